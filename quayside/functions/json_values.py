@@ -20,7 +20,7 @@ def members(value: str) -> str:
     return f"try_cast({value} AS MAP<STRING, VARIANT>)"
 
 
-def elements(value: str) -> str:
+def array_items(value: str) -> str:
     """An array as an array of values; null for anything else."""
     return f"try_cast({value} AS ARRAY<VARIANT>)"
 

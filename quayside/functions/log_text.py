@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from quayside.functions.sql_text import bind
+
 ERROR_MARK = "ERROR"
 
 # An error is reported with the lines that follow it, this many lines in all.
@@ -17,14 +19,14 @@ def log_lines(content: str) -> str:
     """The lines of a log. They end at LF, CRLF or CR, and a final line end starts no line."""
     unified = rf"replace(replace({content}, '\r\n', '\n'), '\r', '\n')"
     lines = r"split(IF(endswith(text, '\n'), left(text, length(text) - 1), text), '\n')"
-    return _bind(unified, "text", lines)
+    return bind(unified, "text", lines)
 
 
 def error_blocks(content: str) -> str:
     """Every error line of a log with its context, as an array of ``(line_no, lines)`` in log order."""
     block = f"named_struct('line_no', i + 1, 'lines', slice(lines, i + 1, {CONTEXT_LINES}))"
     blocks = f"array_compact(transform(lines, (line, i) -> IF({has_error('line')}, {block}, NULL)))"
-    return f"IF({has_error(content)}, {_bind(log_lines(content), 'lines', blocks)}, array())"
+    return f"IF({has_error(content)}, {bind(log_lines(content), 'lines', blocks)}, array())"
 
 
 def error_line_count(content: str) -> str:
@@ -49,8 +51,3 @@ def final_message(blocks: str) -> str:
 def mask_numbers(message: str) -> str:
     """The message with every run of digits replaced by one ``#``."""
     return f"regexp_replace({message}, '[0-9]+', '#')"
-
-
-def _bind(value: str, name: str, body: str) -> str:
-    """Evaluate ``value`` once and use it in ``body`` under a name."""
-    return f"transform(array({value}), {name} -> {body})[0]"

@@ -48,6 +48,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
+def bind(value: str, name: str, body: str) -> str:
+    """Evaluate a costly value once, and use it in ``body`` under a name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def ceil_divide(count: str, size: str) -> str:
     """How many parts of ``size`` it takes to hold ``count``, exact over the whole bigint range."""
     return f"(({count}) DIV ({size}) + IF(({count}) % ({size}) > 0, 1, 0))"

@@ -18,16 +18,14 @@ _QUANTILE_ERROR = 0.0005
 _EXACT_DOUBLES = 2**53
 
 
-def assign_chunks(
-    rows: DataFrame, key: str, chunk_size: int, max_inline_bounds: int = MAX_INLINE_BOUNDS
-) -> tuple[DataFrame, int]:
+def assign_chunks(rows: DataFrame, key: str, chunk_size: int) -> tuple[DataFrame, int]:
     """Add ``chunk_no``: 1 for the ``chunk_size`` lowest keys, 2 for the next, and so on.
 
     Only the keys are sorted. The wide rows find their chunk by searching the chunks' last keys, or by a
     join if there are too many chunks for that. Returns the rows and their number.
     """
     numbered, row_count = number_rows(rows.select(key), [key])
-    if row_count // chunk_size > max_inline_bounds:
+    if row_count // chunk_size > MAX_INLINE_BOUNDS:
         chunks = numbered.select(key, *named(chunk_no=ceil_divide("row_num", str(chunk_size))))
         return rows.join(chunks, key), row_count
 

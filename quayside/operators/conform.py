@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quayside.functions import json_values as json
+from quayside.functions.json_values import json_encoded, json_text, member, read_json, unwrap_link
 from quayside.functions.readable import first_unreadable, read_text
-from quayside.functions.sql_text import quoted
+from quayside.functions.sql_text import bind, quoted
 from quayside.schemas.columns import Columns, ddl
 from quayside.schemas.crm import Entity
 
@@ -47,14 +47,14 @@ def conform_records(
     plain = {name: "string" for name, sql_type in wanted.items() if name not in nested and sql_type != "boolean"}
 
     def read(name: str, sql_type: str) -> str:
-        value = json.member(record, name)
+        value = member(record, name)
         if name in entity.links:
-            return json.read_json(json.unwrap_link(value), sql_type)
+            return bind(unwrap_link(value), "link", read_json("link", sql_type))
         if name in entity.json_fields:
-            return json.json_text(value)
+            return json_text(value)
         if name in entity.encoded_fields:
-            return json.json_encoded(value)
-        return json.read_json(value, sql_type, f"_texts.{quoted(name)}" if name in plain else None)
+            return json_encoded(value)
+        return read_json(value, sql_type, f"_texts.{quoted(name)}" if name in plain else None)
 
     # One cast visits every member once, where a path lookup per field would search the record each time.
     with_texts = rows.selectExpr("*", f"try_cast({record} AS STRUCT<{ddl(plain)}>) AS _texts")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.sql_text import quoted
 from quayside.operators.latest import keep_latest
-from quayside.operators.ordered import greatest_before, next_value, position, with_running
+from quayside.operators.ordered import greatest_before, largest_group, next_value, position, with_running
 
 
 def validity_periods(rows: DataFrame, keys: Sequence[str], time: str, tiebreak: Sequence[str]) -> DataFrame:
@@ -16,9 +16,10 @@ def validity_periods(rows: DataFrame, keys: Sequence[str], time: str, tiebreak:
 
     Rows without a time are left out; among rows that share one, the greatest ``tiebreak`` stays.
     """
-    versions = keep_latest(rows.where(f"{quoted(time)} IS NOT NULL"), [*keys, time], tiebreak)
+    dated = rows.where(f"{quoted(time)} IS NOT NULL")
+    versions = keep_latest(dated, [*keys, time], tiebreak)
     periods = {"version_no": position(), "valid_to": next_value(quoted(time))}
-    return with_running(versions, keys, [quoted(time)], periods)
+    return with_running(versions, keys, [quoted(time)], periods, group_bound=largest_group(dated, keys))
 
 
 def uncovered_spans(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -11,7 +11,7 @@ from quayside.functions.sql_text import name_list, named, quoted
 from quayside.sources.scratch import materialize_measured
 
 BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 
 # Keys are counted in this many hash cells, which bounds the list of crowded cells that is broadcast.
 _CELLS = 2**20
@@ -20,23 +20,15 @@ _CELLS = 2**20
 class Lookup:
     """The side that is looked up. It is computed once and measured, and can serve several joins.
 
-    Up to ``broadcast_bytes`` it is broadcast, and the large side is not shuffled at all. Beyond that both
+    Up to ``BROADCAST_BYTES`` it is broadcast, and the large side is not shuffled at all. Beyond that both
     sides are shuffled, with the rows of every crowded key dealt out over as many tasks as they need.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        broadcast_bytes: int | None = None,
-        rows_per_task: int | None = None,
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self.rows, measured = materialize_measured(rows, count="count(*)", size=f"sum({_row_bytes(rows)})")
         self.count: int = measured["count"]
-        limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
-        self.is_small: bool = (measured["size"] or 0) <= limit
-        self._rows_per_task = rows_per_task or ROWS_PER_TASK
+        self.is_small: bool = (measured["size"] or 0) <= BROADCAST_BYTES
 
     def join(self, large: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join on the keys; ``how`` is inner, left, left_semi or left_anti.
@@ -51,7 +43,7 @@ class Lookup:
         crowded, measured = materialize_measured(
             large.selectExpr(cell)
             .groupBy("_cell")
-            .agg(*named(_ways=f"count(*) DIV {self._rows_per_task} + 1"))
+            .agg(*named(_ways=f"count(*) DIV {ROWS_PER_TASK} + 1"))
             .where("_ways > 1"),
             count="count(*)",
         )

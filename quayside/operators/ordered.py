@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.sql_text import literal_list, name_list, named, quoted
 from quayside.sources.scratch import materialize
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 100_000
 
 # monotonically_increasing_id keeps the partition above these bits and the row's position in them.
 _POSITION_BITS = 33
@@ -84,40 +84,53 @@ def greatest_before(column: str) -> Running:
     )
 
 
+def largest_group(rows: DataFrame, group_by: Sequence[str]) -> int:
+    """How many rows the largest group has."""
+    return rows.groupBy(*group_by).count().selectExpr("coalesce(max(count), 0)").first()[0]
+
+
 def with_running(
     rows: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[str],
-    columns: dict[str, Running],
-    rows_per_task: int | None = None,
+    *stages: dict[str, Running],
+    group_bound: int | None = None,
 ) -> DataFrame:
-    """Add window columns over groups ordered by ascending expressions.
+    """Add window columns over groups ordered by ascending expressions. A stage may use those before it.
 
-    The groups are measured first. If each fits a task, this is a plain window; otherwise the rows are
-    range-partitioned, so that a large group spreads over many tasks.
+    The groups are measured first, unless the caller knows a ``group_bound`` on their size. If each fits a
+    task, this is a plain window; otherwise the rows are range-partitioned, so that a large group spreads
+    over many tasks.
     """
     groups, order = name_list(group_by), ", ".join(order_by)
-    if rows.groupBy(*group_by).count().where(f"count > {rows_per_task or ROWS_PER_TASK}").isEmpty():
+    if (largest_group(rows, group_by) if group_bound is None else group_bound) <= ROWS_PER_TASK:
         window = f"PARTITION BY {groups} ORDER BY {order}"
-        values = {
-            name: step.combined.format(within=step.within.format(window=window), across="NULL")
-            for name, step in columns.items()
-        }
-        return rows.select("*", *named(**values))
+        for columns in stages:
+            values = {
+                name: step.combined.format(within=step.within.format(window=window), across="NULL")
+                for name, step in columns.items()
+            }
+            rows = rows.select("*", *named(**values))
+        return rows
 
-    # Range bounds come from a sample, so the segments are stored before two plans rely on them.
     ranged = rows.repartitionByRange(*group_by, *map(F.expr, order_by))
-    segmented = materialize(ranged.selectExpr("*", "spark_partition_id() AS _segment"))
+    rows = ranged.selectExpr("*", "spark_partition_id() AS _segment")
+    for columns in stages:
+        # Range bounds come from a sample, so the segments are stored before two plans rely on them.
+        rows = _across_segments(materialize(rows), groups, order, columns)
+    return rows.drop("_segment")
+
+
+def _across_segments(segmented: DataFrame, groups: str, order: str, columns: dict[str, Running]) -> DataFrame:
     window = f"PARTITION BY _segment, {groups} ORDER BY {order}"
     within = {f"_within_{name}": step.within.format(window=window) for name, step in columns.items()}
     combined = {
-        name: step.combined.format(within=f"_within_{name}", across=f"_across_{name}")
-        for name, step in columns.items()
+        name: step.combined.format(within=f"_within_{name}", across=f"_across_{name}") for name, step in columns.items()
     }
     return (
         segmented.select("*", *named(_group=f"struct({groups})", **within))
         .join(F.broadcast(_carried(segmented, groups, order, columns)), ["_segment", "_group"], "left")
-        .select(*map(quoted, rows.columns), *named(**combined))
+        .select(*map(quoted, segmented.columns), *named(**combined))
     )
 
 

@@ -28,15 +28,15 @@ class FeedDisabledError(RuntimeError):
 
 
 def switched_on(switches: DataFrame) -> DataFrame:
-    """Each ``entity`` and ``region`` that some switch turns on. A switch that is off cancels nothing."""
+    """``entity`` and ``region``, once for every switch that turns them on. A switch that is off cancels nothing."""
     turned_on = switches.where("disabled = 0 AND entity IS NOT NULL")
-    return turned_on.select("entity", *named(region=f"explode({_REGIONS_OF_CODE})")).distinct()
+    return turned_on.select("entity", *named(region=f"explode({_REGIONS_OF_CODE})"))
 
 
 def enabled_regions(switches: DataFrame) -> dict[str, list[str]]:
     """The regions in which each entity is switched on."""
     regions = defaultdict(list)
-    for entity, region in sorted(read_configuration(switched_on(switches), "enabled feeds")):
+    for entity, region in sorted(set(read_configuration(switched_on(switches), "feed switches"))):
         regions[entity].append(region)
     return dict(regions)
 
@@ -72,13 +72,15 @@ def planned_pulls(
 
 
 def enabled_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every entity and region whether it may be fetched, with the labels that notices use."""
-    feeds = from_records(
-        spark,
-        ({"entity": entity, "region": region, "country": COUNTRIES[region]} for entity in ENTITIES for region in REGIONS),
-        {"entity": "string", "region": "string", "country": "string"},
-    )
-    turned_on = switched_on(read_input(spark, data_dir, "feed_switches")).selectExpr("*", "true AS is_on")
+    """Say for every entity and region whether it may be fetched, with the labels that notices use.
+
+    The sync jobs apply the same rule through ``regions_to_run``, which refuses a feed that is off.
+    """
+    all_feeds = [
+        {"entity": entity, "region": region, "country": COUNTRIES[region]} for entity in ENTITIES for region in REGIONS
+    ]
+    feeds = from_records(spark, all_feeds, {"entity": "string", "region": "string", "country": "string"})
+    turned_on = switched_on(read_input(spark, data_dir, "feed_switches")).distinct().selectExpr("*", "true AS is_on")
     return feeds.join(turned_on, ["entity", "region"], "left").select(
         "entity",
         "region",

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions import json_values as json
+from quayside.functions.json_values import array_items, is_object, json_text, member, read_json, with_default
 from quayside.functions.sql_text import literal, named, quoted
 from quayside.operators.conform import conform_records
 from quayside.operators.latest import keep_latest
@@ -20,15 +20,15 @@ from quayside.sources.scratch import materialize
 from quayside.sources.small import read_configuration
 from quayside.sources.warehouse import Warehouse
 
-_PICTURE = json.with_default(json.member("record", "picture_id"), "file_size", 0)
+_PICTURE = with_default(member("record", "picture_id"), "file_size", 0)
 
 # Columns that repair a manifest field or are stored after the manifest's.
 _DERIVED_COLUMNS = {
     PERSONS.name: {
-        "picture_id": json.json_text(_PICTURE),
-        "picture_file_size": json.read_json(json.member(_PICTURE, "file_size"), "bigint"),
+        "picture_id": json_text(_PICTURE),
+        "picture_file_size": read_json(member(_PICTURE, "file_size"), "bigint"),
     },
-    PRODUCTS.name: {"price_count": f"array_size({json.elements(json.member('record', 'prices'))})"},
+    PRODUCTS.name: {"price_count": f"array_size({array_items(member('record', 'prices'))})"},
 }
 
 
@@ -61,7 +61,7 @@ class Intake:
         self.columns = list(dict.fromkeys([*FEED_KEY, *(fields or entity.manifest), *derived]))
 
         elements = page_elements(pages.where(f"entity = {literal(entity.name)}"), keep_pages=True)
-        checks = {"is_record": json.is_object("record"), "unkeyed_text": "IF(id IS NULL, to_json(record), NULL)"}
+        checks = {"is_record": is_object("record"), "unkeyed_text": "IF(id IS NULL, to_json(record), NULL)"}
         added = {name: F.expr(expression) for name, expression in (derived | checks).items()}
         self._rows = materialize(conform_records(elements, entity, fields).withColumns(added).drop("record"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions import json_values as json
+from quayside.functions.json_values import encode_objects, is_object, member, members, object_names, read_json
 from quayside.functions.sql_text import literal_list, named
 from quayside.operators.conform import compute_once
 from quayside.schemas.crm import ENTITIES, IDENTITY, PAGES
@@ -28,20 +28,20 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``envelope`` (the parsed body), ``records`` (its data array, if it has one) and ``page_state``."""
+    """Add ``records`` (the body's data array, if it has one), its ``pagination`` and the ``page_state``."""
     # The parser stops after the first JSON value; only inside an array does it notice text that follows.
     framed = compute_once(pages, "_framed", "try_parse_json(concat('[', body, ',null]'))")
-    is_whole = "is_variant_null(variant_get(_framed, '$[1]')) AND variant_get(_framed, '$[2]') IS NULL"
-    enveloped = framed.select("*", *named(envelope=f"IF({is_whole}, variant_get(_framed, '$[0]'), NULL)"))
-    records = f"IF({is_whole}, try_variant_get(_framed, '$[0].data', 'array<variant>'), NULL)"
+    is_json = "is_variant_null(variant_get(_framed, '$[1]')) AND variant_get(_framed, '$[2]') IS NULL"
+    records = f"IF({is_json}, try_variant_get(_framed, '$[0].data', 'array<variant>'), NULL)"
     state = f"""CASE
         WHEN records IS NOT NULL THEN '{OK}'
-        WHEN envelope IS NULL THEN 'NOT_JSON'
-        WHEN NOT is_variant_null({json.member("envelope", "data")}) THEN 'NO_DATA'
+        WHEN NOT ({is_json}) THEN 'NOT_JSON'
+        WHEN NOT is_variant_null(variant_get(_framed, '$[0].data')) THEN 'NO_DATA'
         WHEN start_offset = 0 THEN '{EMPTY}'
         ELSE 'DATA_LOST'
     END"""
-    return compute_once(enveloped, "records", records).select("*", *named(page_state=state)).drop("_framed")
+    described = named(pagination="variant_get(_framed, '$[0].additional_data.pagination')", page_state=state)
+    return compute_once(framed, "records", records).select("*", *described).drop("_framed")
 
 
 def page_elements(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
@@ -57,12 +57,12 @@ def page_elements(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """Like ``page_elements``, for the elements that are objects."""
-    return page_elements(pages).where(json.is_object("record"))
+    return page_elements(pages).where(is_object("record"))
 
 
 def with_identity(elements: DataFrame) -> DataFrame:
     """Add each record's ``id`` and ``update_time``, null where they are missing or unreadable."""
-    fields = {name: json.read_json(json.member("record", name), sql_type) for name, sql_type in IDENTITY.items()}
+    fields = {name: read_json(member("record", name), sql_type) for name, sql_type in IDENTITY.items()}
     return elements.select("*", *named(**fields))
 
 
@@ -83,14 +83,14 @@ def page_explode(spark: SparkSession, data_dir: str, *, warehouse_dir: str | Non
 
 def json_encode_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten records for staging: every member that holds an object now holds that object's JSON text."""
-    records = page_records(read_pages(spark, data_dir)).select("*", *named(members=json.members("record")))
+    records = page_records(read_pages(spark, data_dir)).select("*", *named(members=members("record")))
     return records.select(
         "page_id",
         "position",
         "entity",
         *named(
-            encoded_fields=f"array_join({json.object_names('members')}, ',')",
-            record=f"to_json({json.encode_objects('members')})",
+            encoded_fields=f"array_join({object_names('members')}, ',')",
+            record=f"to_json({encode_objects('members')})",
         ),
     )
 
@@ -104,10 +104,10 @@ def manifest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     records = page_records(read_pages(spark, data_dir).where(f"entity IN ({literal_list(ENTITIES)})"))
 
     # Every record also counts under the null field, which gives the totals in the same pass.
-    member = "named_struct('field', entry.key, 'is_null', is_variant_null(entry.value))"
-    members = f"transform(map_entries({json.members('record')}), entry -> {member})"
+    described = "named_struct('field', entry.key, 'is_null', is_variant_null(entry.value))"
+    present = f"transform(map_entries({members('record')}), entry -> {described})"
     counts = materialize(
-        records.selectExpr("entity", f"inline(array_append({members}, NULL))")
+        records.selectExpr("entity", f"inline(array_append({present}, NULL))")
         .groupBy("entity", "field")
         .agg(*named(present="count(*)", nulls="count_if(is_null)"))
     )

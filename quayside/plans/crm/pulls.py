@@ -8,13 +8,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions import json_values as json
+from quayside.functions.json_values import member, read_json
 from quayside.functions.sql_text import named
 from quayside.operators.chains import reachable
 from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import Lookup
 from quayside.plans.crm.feeds import planned_pulls
 from quayside.plans.crm.pages import EMPTY, OK, parse_pages, read_pages
+from quayside.plans.defaults import RUN_TIME
+from quayside.sources.inputs import read_input
 from quayside.sources.rest import PageSource, fetch_pages
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.warehouse import Table, Warehouse
@@ -49,19 +51,16 @@ def land_feeds(
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Parsed pages with ``record_count``, ``goes_on`` (more pages are announced) and ``next_start``."""
-    pagination = parse_pages(pages).select("*", *named(_paging=json.member("envelope", "additional_data.pagination")))
-    has_more = json.read_json(json.member("_paging", "more_items_in_collection"), "boolean")
-    return pagination.select(
-        "*",
-        *named(
-            record_count="coalesce(array_size(records), 0)",
-            goes_on=f"page_state = '{OK}' AND {has_more} IS TRUE",
-            next_start=json.read_json(json.member("_paging", "next_start"), "bigint"),
-        ),
-    ).drop("_paging")
+    has_more = read_json(member("pagination", "more_items_in_collection"), "boolean")
+    links = named(
+        record_count="coalesce(array_size(records), 0)",
+        goes_on=f"page_state = '{OK}' AND {has_more} IS TRUE",
+        next_start=read_json(member("pagination", "next_start"), "bigint"),
+    )
+    return parse_pages(pages).select("*", *links).drop("pagination")
 
 
-def walk_pulls(links: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> Walk:
+def walk_pulls(links: DataFrame) -> Walk:
     """Follow every pull of ``page_links`` from offset 0 along ``next_start``.
 
     The last page landed for an offset is its answer. A pull ends COMPLETE, EMPTY, BROKEN (a faulty
@@ -70,7 +69,7 @@ def walk_pulls(links: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) ->
     Pages that lead to the very next offset form a run, which one window finds. Only the jumps between
     runs are followed by joins, and most pulls are a single run.
     """
-    answers = materialize(_runs_of_answers(links, offsets_per_block))
+    answers = materialize(_runs_of_answers(links))
     targets = answers.selectExpr("pull_id", "start_offset AS next_start", "run AS successor")
     jumps = materialize(
         answers.where("page_id = run AND goes_on")
@@ -116,25 +115,22 @@ def walk_pulls(links: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) ->
     return Walk(outcomes, walked.where("is_read").select("pull_id", "page_id"))
 
 
-def _runs_of_answers(links: DataFrame, offsets_per_block: int) -> DataFrame:
+def _runs_of_answers(links: DataFrame) -> DataFrame:
     """The answers, each with its ``run``: the page at which its unbroken sequence of offsets ends."""
     facts = links.select("pull_id", "start_offset", "page_id", "page_state", "record_count", "goes_on", "next_start")
     answers = keep_latest(facts, ["pull_id", "start_offset"], ["page_id"])
-    backwards = f"(PARTITION BY pull_id, start_offset DIV {offsets_per_block} ORDER BY start_offset DESC)"
+    backwards = f"(PARTITION BY pull_id, start_offset DIV {OFFSETS_PER_BLOCK} ORDER BY start_offset DESC)"
     leads_to_next = f"goes_on AND next_start = lag(start_offset) OVER {backwards}"
     marked = answers.select("*", *named(run_end=f"IF({leads_to_next}, NULL, page_id)"))
     return marked.select("*", *named(run=f"last(run_end, true) OVER {backwards}")).drop("run_end")
 
 
 def scan_pulls(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the records of all complete pulls, as JSON text, and return every pull's outcome.
-
-    The pages may be recorded ones or come straight from ``land_feeds``.
-    """
+    """Store the records of all complete pulls, as JSON text, and return every pull's outcome."""
     links = materialize(
         page_links(pages)
         .select("*", *named(record_texts="transform(records, record -> to_json(record))"))
-        .drop("body", "envelope", "records")
+        .drop("body", "records")
     )
     walk = walk_pulls(links)
     complete = Lookup(walk.outcomes.where("outcome = 'COMPLETE'").select("pull_id"), ["pull_id"])
@@ -146,6 +142,21 @@ def scan_pulls(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return walk.outcomes
 
 
-def rest_paged_scan(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Walk every landed pull, keep the records of the complete ones and say how each pull ended."""
-    return scan_pulls(read_pages(spark, data_dir), Warehouse(spark, warehouse_dir))
+def rest_paged_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: PageSource | None = None,
+    saved_filters: Mapping[tuple[str, str, str], str] | None = None,
+    warehouse_dir: str | None = None,
+    as_of: datetime = RUN_TIME,
+) -> DataFrame:
+    """Walk every pull, keep the records of the complete ones and say how each pull ended.
+
+    With a page ``source``, the enabled feeds are pulled from it now; otherwise the recorded pages are walked.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if source is None:
+        return scan_pulls(read_pages(spark, data_dir), warehouse)
+    switches, landed = read_input(spark, data_dir, "feed_switches"), warehouse.table("raw", "crm_pages")
+    return scan_pulls(land_feeds(switches, source, saved_filters or {}, landed, as_of), warehouse)

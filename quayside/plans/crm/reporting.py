@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions import json_values as json
+from quayside.functions.json_values import array_items, is_object, member, read_json
 from quayside.functions.readable import read_text
 from quayside.functions.sql_text import named
 from quayside.operators.conform import conform_records
@@ -33,10 +33,10 @@ def product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         "region",
         "id AS product_id",
         "name",
-        f"posexplode({json.elements('parse_json(prices)')}) AS (position, entry)",
+        f"posexplode({array_items('parse_json(prices)')}) AS (position, entry)",
     )
-    fields = {name: json.read_json(json.member("entry", name), sql_type) for name, sql_type in PRICE_FIELDS.items()}
-    return entries.where(json.is_object("entry")).select("region", "product_id", "position", "name", *named(**fields))
+    fields = {name: read_json(member("entry", name), sql_type) for name, sql_type in PRICE_FIELDS.items()}
+    return entries.where(is_object("entry")).select("region", "product_id", "position", "name", *named(**fields))
 
 
 def organization_names(pages: DataFrame) -> DataFrame:

@@ -215,6 +215,5 @@ def sync_all_feeds(
     """Run all enabled CRM feeds and report what each one staged and loaded."""
     switches = read_input(spark, data_dir, "feed_switches")
     report = sync_feeds(read_pages(spark, data_dir), switches, Warehouse(spark, warehouse_dir), as_of)
-    return report.selectExpr(
-        "entity", *FEED_KEY, f"outcome != '{DISABLED}' AS enabled", "pulls", "broken_pulls", "staged_rows", "loaded_rows"
-    )
+    enabled = f"outcome != '{DISABLED}' AS enabled"
+    return report.selectExpr("entity", *FEED_KEY, enabled, "pulls", "broken_pulls", "staged_rows", "loaded_rows")

@@ -48,7 +48,7 @@ FEATURES = {
 def with_roles(deals: DataFrame, train_before: datetime) -> DataFrame:
     """Add ``is_won`` (null for a deal that is not closed) and ``role``: TRAIN, TEST or SCORE."""
     labelled = deals.select("*", *named(is_won="CASE status WHEN 'won' THEN true WHEN 'lost' THEN false END"))
-    role = f"CASE WHEN is_won IS NULL THEN 'SCORE' WHEN add_time < {literal(train_before)} THEN 'TRAIN' ELSE 'TEST' END"
+    role = f"IF(is_won IS NULL, 'SCORE', IF(add_time < {literal(train_before)}, 'TRAIN', 'TEST'))"
     return labelled.select("*", *named(role=role))
 
 
@@ -66,8 +66,8 @@ def fit_weights(closed: DataFrame) -> dict[str, float]:
 
 def score(deals: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Add ``win_probability`` to rows that have the deal fields. It is never null."""
-    terms = [f"{literal(weight)} * {FEATURES[name]}" for name, weight in weights.items() if name != INTERCEPT and weight]
-    log_odds = " + ".join([literal(weights[INTERCEPT]), *terms])
+    inputs = {INTERCEPT: "1D", **FEATURES}
+    log_odds = " + ".join(f"{literal(weight)} * {inputs[name]}" for name, weight in weights.items())
     return deals.select("*", *named(win_probability=f"1 / (1 + exp(-({log_odds})))"))
 
 

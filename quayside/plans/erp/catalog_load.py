@@ -14,23 +14,26 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from quayside.functions.csv_text import parse_record
-from quayside.functions.names import merge_keys, table_of_file
+from quayside.functions.names import merge_keys
 from quayside.functions.sql_text import literal, name_list, named
 from quayside.operators.conform import compute_once
 from quayside.operators.lookup import Lookup
 from quayside.plans.erp.landing import (
     BAD_KEY,
     BAD_SHAPE,
+    IS_BAD,
     IS_VALID,
     LINE_PLACE,
     LINEAGE,
     SENTINEL,
     VALID,
+    file_headers,
+    places_in_header,
     quarantine_lines,
     read_landed,
     route_files,
 )
-from quayside.schemas.erp import KEY_EXTRACT_SUFFIX, LANDED_LINES, SENTINEL_KEY
+from quayside.schemas.erp import KEY_EXTRACT_SUFFIX, SENTINEL_KEY
 from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
@@ -40,17 +43,6 @@ from quayside.sources.warehouse import Table, Warehouse
 logger = logging.getLogger(__name__)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with its ``table_name`` and its ``header``, an array of names or null."""
-    files = lines.groupBy("file_name").agg(*named(first_line="max(line) FILTER (WHERE line_no = 1)"))
-    return files.select("file_name", *named(table_name=table_of_file("file_name"), header=parse_record("first_line")))
-
-
-def field_named(name: str) -> str:
-    """The value under a name in a row that has ``fields`` and their ``header``; null if there is none."""
-    return f"get(fields, CAST(array_position(header, {name}) AS INT) - 1)"
-
-
 def load_by_catalog(lines: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge every routed file into its job's target; per key, the line landed last wins.
 
@@ -59,13 +51,11 @@ def load_by_catalog(lines: DataFrame, catalog: DataFrame, warehouse: Warehouse)
     """
     routes = warehouse.table("control", "file_routes")
     routes.overwrite(route_files(file_headers(lines), catalog).select("*", *named(keys=merge_keys("merge_condition"))))
-    loadable = routes.read().where(f"size(keys) > 0 AND NOT endswith(table_name, '{KEY_EXTRACT_SUFFIX}')")
-    files = Lookup(loadable.select("file_name", "table_name", "tgt_table", "keys", "header"), ["file_name"])
-
-    checked = materialize(_checked_lines(lines, files))
-    steps = [partial(_winning_lines, checked), partial(_job_layouts, files.rows)]
-    winners, jobs, _ = run_together(warehouse.spark, [*steps, partial(quarantine_lines, checked, warehouse)])
-    claims = Counter(job.tgt_table for job in jobs)
+    files = routes.read().where(f"size(keys) > 0 AND NOT endswith(table_name, '{KEY_EXTRACT_SUFFIX}')")
+    layouts = materialize(_job_layouts(files))
+    jobs = read_configuration(layouts, "jobs")
+    sifted = materialize(_last_lines(_checked_lines(lines, files, layouts)), partition_by=["table_name"])
+    winners, claims = sifted.where(IS_VALID), Counter(job.tgt_table for job in jobs)
 
     def merge(job: Row) -> None:
         if job.tgt_table is not None and claims[job.tgt_table] == 1:
@@ -73,53 +63,59 @@ def load_by_catalog(lines: DataFrame, catalog: DataFrame, warehouse: Warehouse)
         else:
             logger.warning("%s has no target of its own and is stored under its job name", job.table_name)
             target = warehouse.table("jobs", job.table_name)
-        won = winners.where(f"table_name = {literal(job.table_name)}").select(*LANDED_LINES)
-        _merge_job(files.join(won, "inner", spread_by=["line_no"]), job.columns, job.keys, target)
+        _merge_job(winners.where(f"table_name = {literal(job.table_name)}"), job.columns, job.keys, target)
 
-    run_together(warehouse.spark, [partial(merge, job) for job in jobs])
+    merges = [partial(merge, job) for job in jobs]
+    run_together(warehouse.spark, [*merges, partial(quarantine_lines, sifted, warehouse)])
     return winners
 
 
-def _checked_lines(lines: DataFrame, files: Lookup) -> DataFrame:
-    """The lines of loadable files with their ``key_values`` and a verdict."""
-    routed = files.join(lines.where("line_no > 1"), "inner", spread_by=["line_no"])
-    keyed = compute_once(routed, "fields", parse_record("line")).select(
-        "*", *named(key_values=f"transform(keys, key -> {field_named('key')})")
+def _job_layouts(files: DataFrame) -> DataFrame:
+    """Per job: its target, its ``keys``, and as ``columns`` the keys and then the other names in its headers."""
+    job = ["table_name", "tgt_table", "keys"]
+    names = files.selectExpr(*job, "posexplode(concat(keys, coalesce(header, array()))) AS (place, name)")
+    places = names.where("name IS NOT NULL").groupBy(*job, "name").agg(*named(place="min(place)"))
+    return places.groupBy(*job).agg(*named(columns="sort_array(collect_list(struct(place, name))).name"))
+
+
+def _checked_lines(lines: DataFrame, files: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The files' lines with a verdict, their ``key_values``, and all ``column_values`` in their job's order."""
+    places = named(width="array_size(header)", key_places=places_in_header("keys"), places=places_in_header("columns"))
+    laid_out = files.join(layouts.select("table_name", "columns"), "table_name")
+    per_file = Lookup(laid_out.select("file_name", "table_name", "tgt_table", *places), ["file_name"])
+
+    routed = per_file.join(lines.where("line_no > 1"), "inner", spread_by=["line_no"])
+    values = named(
+        key_values="transform(key_places, place -> get(fields, place))",
+        column_values="transform(places, place -> get(fields, place))",
     )
     verdict = f"""CASE
-        WHEN (array_size(fields) = array_size(header)) IS NOT TRUE THEN '{BAD_SHAPE}'
+        WHEN (array_size(fields) = width) IS NOT TRUE THEN '{BAD_SHAPE}'
         WHEN exists(key_values, value -> value IS NULL) THEN '{BAD_KEY}'
         WHEN key_values[0] = '{SENTINEL_KEY}' THEN '{SENTINEL}'
         ELSE '{VALID}'
     END"""
-    judged = named(verdict=verdict, failing_column="CAST(NULL AS STRING)")
-    return keyed.select(*LANDED_LINES, "table_name", "tgt_table", "key_values", *judged)
-
-
-def _winning_lines(checked: DataFrame) -> DataFrame:
-    """The last valid line of every key, stored by table so that each job then reads only its own."""
-    place = name_list(LINE_PLACE)
-    per_key = checked.where(IS_VALID).groupBy("table_name", "tgt_table", "key_values")
-    newest = per_key.agg(*named(versions="count(*)", newest=f"max_by(struct({place}, line), struct({place}))"))
-    return materialize(newest.selectExpr("* EXCEPT (newest)", "newest.*"), partition_by=["table_name"])
-
-
-def _job_layouts(files: DataFrame) -> list[Row]:
-    """Per job: its target, its ``keys``, and as ``columns`` the keys and then the other names in its headers."""
-    job = ["table_name", "tgt_table", "keys"]
-    names = files.selectExpr(*job, "posexplode(concat(keys, coalesce(header, array()))) AS (place, name)")
-    places = names.where("name IS NOT NULL").groupBy(*job, "name").agg(*named(place="min(place)"))
-    layouts = places.groupBy(*job).agg(*named(columns="sort_array(collect_list(struct(place, name))).name"))
-    return read_configuration(layouts, "jobs")
+    split = compute_once(routed, "fields", parse_record("line"))
+    return split.select("*", *values).select("*", *named(verdict=verdict))
+
+
+def _last_lines(checked: DataFrame) -> DataFrame:
+    """The last valid line of every key with its number of ``versions``. Bad lines pass as groups of one."""
+    place = f"struct({name_list(LINE_PLACE)})"
+    kept = f"struct({name_list(LINE_PLACE)}, column_values, IF({IS_VALID}, NULL, line) AS line)"
+    group = ["table_name", "tgt_table", "verdict", "key_values"]
+    return (
+        checked.select(*group, *named(place=place, kept=kept, bad_place=f"IF({IS_BAD}, {place}, NULL)"))
+        .groupBy(*group, "bad_place")
+        .agg(*named(versions="count(*)", kept="max_by(kept, place)"))
+        .selectExpr(*group, "versions", "kept.*", "CAST(NULL AS STRING) AS failing_column")
+    )
 
 
 def _merge_job(lines: DataFrame, columns: Sequence[str], keys: Sequence[str], target: Table) -> None:
     stored_names = dict(zip(columns, _distinct_names(columns)))
-    rows = (
-        compute_once(lines, "fields", parse_record("line"))
-        .selectExpr(*(field_named(literal(name)) for name in columns), *LINE_PLACE)
-        .toDF(*stored_names.values(), *LINEAGE)
-    )
+    values = (f"get(column_values, {place})" for place in range(len(columns)))
+    rows = lines.selectExpr(*values, *LINE_PLACE).toDF(*stored_names.values(), *LINEAGE)
     if target.exists():
         target.merge_newest(rows, [stored_names[key] for key in dict.fromkeys(keys)], LINEAGE)
     else:

@@ -71,7 +71,8 @@ class Extract:
     rows: DataFrame
     row_count: int
     chunk_size: int
-    is_bulk: bool
+    is_bulk: bool = False
+    rows_before: int = 0
 
     @property
     def chunks(self) -> int:
@@ -84,7 +85,7 @@ class Extract:
         ``row_num`` is a row's place in the whole extract, and 0 where ``is_sentinel``.
         """
         in_chunk = f"row_number() OVER (PARTITION BY chunk_no ORDER BY {quoted(self.table.key)})"
-        row_num = f"(chunk_no - 1) * {self.chunk_size} + {in_chunk} AS row_num"
+        row_num = f"{self.rows_before} + (chunk_no - 1) * {self.chunk_size} + {in_chunk} AS row_num"
         data = self.rows.selectExpr("chunk_no", row_num, *_as_text(self.table), "false AS is_sentinel")
         return data.union(self._chunk_numbers().selectExpr("chunk_no", "0L", *_sentinel(self.table, as_of), "true"))
 
@@ -111,7 +112,7 @@ def row_count_table(warehouse: Warehouse) -> Table:
 def plan_extract(source: Source, chunk_size: int, bulk_rows: int = 0) -> Extract:
     """Divide rows by ascending key into chunks of ``chunk_size``; up to ``bulk_rows`` stay in one chunk."""
     if bulk_rows and (row_count := source.rows.count()) <= bulk_rows:
-        return Extract(source.table, source.rows.selectExpr("*", "1L AS chunk_no"), row_count, bulk_rows, False)
+        return Extract(source.table, source.rows.selectExpr("*", "1L AS chunk_no"), row_count, bulk_rows)
     rows, row_count = assign_chunks(source.rows, source.table.key, chunk_size)
     return Extract(source.table, rows, row_count, chunk_size, row_count > bulk_rows)
 
@@ -123,7 +124,8 @@ def extract_row_range(source: Source, row_from: int, row_to: int) -> Extract:
     in_range = numbered.where(f"row_num >= {row_from} AND row_num < {row_to}")
     first, last, row_count = in_range.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
     rows = source.rows.where(f"{key} >= {literal(first)} AND {key} <= {literal(last)}")
-    return Extract(source.table, rows.selectExpr("*", "1L AS chunk_no"), row_count, max(row_count, 1), False)
+    chunk = rows.selectExpr("*", "1L AS chunk_no")
+    return Extract(source.table, chunk, row_count, chunk_size=max(row_count, 1), rows_before=max(row_from - 1, 0))
 
 
 class Outbox:
@@ -246,12 +248,22 @@ def extract_key_snapshot(
 
 
 def _extract_one(
-    spark: SparkSession, data_dir: str, table: SourceTable, since: datetime, warehouse_dir: str | None, as_of: datetime
+    table: SourceTable,
+    data_dir: str,
+    since: datetime,
+    row_range: Sequence[int] | None,
+    warehouse: Warehouse,
+    as_of: datetime,
 ) -> DataFrame:
-    [source] = read_sources(spark, data_dir, [table])
-    chunk_size = chunk_sizes_of(read_input(spark, data_dir, "job_catalog"), [table.name])[table.name]
-    extract = plan_extract(source.changed_in(ChangeWindow.of_days(since, as_of)), chunk_size)
-    Outbox(Warehouse(spark, warehouse_dir), table.name).deliver([extract], as_of)
+    [source] = read_sources(warehouse.spark, data_dir, [table])
+    changed = source.changed_in(ChangeWindow.of_days(since, as_of))
+    if row_range:
+        row_from, row_to = row_range
+        extract, outbox = extract_row_range(changed, row_from, row_to), f"{table.name}_rows_{row_from}_{row_to}"
+    else:
+        sizes = chunk_sizes_of(read_input(warehouse.spark, data_dir, "job_catalog"), [table.name])
+        extract, outbox = plan_extract(changed, sizes[table.name]), table.name
+    Outbox(warehouse, outbox).deliver([extract], as_of)
     return extract.lines(as_of).drop("is_sentinel")
 
 
@@ -260,11 +272,15 @@ def extract_aging_lines(
     data_dir: str,
     *,
     since: datetime = RECENT_CHANGES_SINCE,
+    row_range: Sequence[int] | None = None,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Extract the changed aging lines into chunk files, and return their lines with chunk and row number."""
-    return _extract_one(spark, data_dir, AGING_LINES, since, warehouse_dir, as_of)
+    """Extract the changed aging lines into chunk files, and return their lines with chunk and row number.
+
+    A ``row_range`` (first row, row after the last) extracts just those rows again, into an outbox of their own.
+    """
+    return _extract_one(AGING_LINES, data_dir, since, row_range, Warehouse(spark, warehouse_dir), as_of)
 
 
 def extract_accounts(
@@ -272,11 +288,12 @@ def extract_accounts(
     data_dir: str,
     *,
     since: datetime = RECENT_CHANGES_SINCE,
+    row_range: Sequence[int] | None = None,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Extract the changed ledger accounts into chunk files, and return their lines with chunk and row number."""
-    return _extract_one(spark, data_dir, ACCOUNTS, since, warehouse_dir, as_of)
+    """Extract the changed rows of the wide ledger-account table, as ``extract_aging_lines`` does."""
+    return _extract_one(ACCOUNTS, data_dir, since, row_range, Warehouse(spark, warehouse_dir), as_of)
 
 
 def global_row_number(

@@ -1,6 +1,15 @@
 """The results of the jobs in ``extract``, as DuckDB SQL."""
 
-from quayside.plans.shared_sql import BULK_ROWS, NOW, SETTINGS, SOURCE_JOBS, WINDOW_END, chunk_size, in_window, time_text
+from quayside.plans.shared_sql import (
+    BULK_ROWS,
+    NOW,
+    SETTINGS,
+    SOURCE_JOBS,
+    WINDOW_END,
+    chunk_size,
+    in_window,
+    time_text,
+)
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SourceTable
 
 

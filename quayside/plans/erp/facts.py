@@ -15,8 +15,7 @@ from quayside.functions.sql_text import literal, named
 from quayside.operators.conform import compute_once
 from quayside.operators.lookup import Lookup
 from quayside.plans.defaults import INCREMENTAL_FLOW, RUN_TIME
-from quayside.plans.erp.catalog_load import field_named, file_headers
-from quayside.plans.erp.landing import lines_of
+from quayside.plans.erp.landing import lines_of, places_in_header
 from quayside.schemas.control import EXTRACT, FULL, INCR
 from quayside.schemas.erp import SENTINEL_KEY, SourceTable
 from quayside.session import run_together
@@ -94,13 +93,15 @@ def aging_fact_table(warehouse: Warehouse) -> Table:
 def posting_activity(lines: DataFrame) -> DataFrame:
     """Per ``fact_date``: how many postings were first recorded that day, and how many older ones changed."""
     postings = lines_of(lines, POSTINGS)
-    headers = Lookup(file_headers(postings.where("line_no = 1")).select("file_name", "header"), ["file_name"])
-    with_headers = headers.join(postings.where("line_no > 1"), "inner", spread_by=["line_no"])
-    posting_id = read_text(field_named("'POSTING_ID'"), "bigint")
-    changed_at = read_text(field_named("'LAST_UPDATE_DATE'"), "timestamp_ntz", SourceTable.time_layout)
+    headers = postings.where("line_no = 1").select("file_name", *named(header=parse_record("line")))
+    places = named(width="array_size(header)", places=places_in_header("array('POSTING_ID', 'LAST_UPDATE_DATE')"))
+    per_file = Lookup(headers.select("file_name", *places), ["file_name"])
+    placed = per_file.join(postings.where("line_no > 1"), "inner", spread_by=["line_no"])
+    posting_id = read_text("get(fields, places[0])", "bigint")
+    changed_at = read_text("get(fields, places[1])", "timestamp_ntz", SourceTable.time_layout)
     changes = (
-        compute_once(with_headers, "fields", parse_record("line"))
-        .where("array_size(fields) = array_size(header)")
+        compute_once(placed, "fields", parse_record("line"))
+        .where("array_size(fields) = width")
         .select(*named(posting_id=posting_id, fact_date=f"CAST({changed_at} AS DATE)"))
         .where(f"posting_id != {SENTINEL_KEY} AND fact_date IS NOT NULL")
         .distinct()

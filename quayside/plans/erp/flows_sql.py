@@ -6,9 +6,14 @@ from quayside.schemas.erp import AGING_LINES, SOURCE_TABLES, SourceTable
 _AFTER_FILES = {"string": "nullif({}, '')", "timestamp_ntz": "date_trunc('second', {})"}
 
 
-def _extracted(table: SourceTable, flow: str) -> str:
+def after_files(table: SourceTable) -> str:
+    """The columns of a row ``t`` as they are after passing through an extract file."""
     values = (f"{_AFTER_FILES.get(kind, '{}').format(f't.{name}')} AS {name}" for name, kind in table.columns.items())
-    return f"SELECT {', '.join(values)} FROM {table.name.lower()} t WHERE t.{in_window(flow)} AND {table.key} <> -1"
+    return ", ".join(values)
+
+
+def _extracted(table: SourceTable, flow: str) -> str:
+    return f"SELECT {after_files(table)} FROM {table.name.lower()} t WHERE t.{in_window(flow)} AND {table.key} <> -1"
 
 
 _IS_DELETED = """EXISTS (FROM ap_aging_period_lines)

@@ -52,9 +52,21 @@ def landed_files(lines: DataFrame) -> DataFrame:
     return files.select("*", *named(table_name=table_of_file("file_name")))
 
 
-def in_load_order(files: DataFrame) -> DataFrame:
+def in_load_order(files: DataFrame, file_count: int | None = None) -> DataFrame:
     """Add ``load_order``, which numbers each table's files by their time and then by their name."""
-    return with_running(files, ["table_name"], ["modified_at", "file_name"], {"load_order": position()})
+    order = {"load_order": position()}
+    return with_running(files, ["table_name"], ["modified_at", "file_name"], order, group_bound=file_count)
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``landed_files`` with each file's ``header``: an array of names, or null if it has no readable one."""
+    headers = lines.where("line_no = 1").select("file_name", *named(header=parse_record("line")))
+    return landed_files(lines).join(headers, "file_name", "left")
+
+
+def places_in_header(names: str) -> str:
+    """Where each of the names stands in a row's ``header``, counted from 0; -1 for one that it lacks."""
+    return f"transform({names}, name -> CAST(array_position(header, name) AS INT) - 1)"
 
 
 def parse_lines(lines: DataFrame, table: SourceTable) -> DataFrame:

@@ -69,13 +69,13 @@ def load_pending_files(
         files, done = landed_files(lines_of(lines, table.name)), 0
         if committed.exists():
             files, done = files.join(committed.read(), "file_name", "left_anti"), committed.read().count()
-        numbered = in_load_order(files).selectExpr(
+        files, measured = materialize_measured(files, count="count(*)")
+        waiting = measured["count"]
+        pending = in_load_order(files, waiting).selectExpr(
             "file_name", "modified_at", f"load_order + {done} AS load_order", f"{run_no} AS run_no"
         )
-        pending, measured = materialize_measured(numbered, count="count(*)")
-        waiting = measured["count"]
-        last = done + (waiting if max_files is None else min(max_files, waiting))
 
+        last = done + (waiting if max_files is None else min(max_files, waiting))
         for before in range(done, last, files_per_commit):
             group = pending.where(f"load_order > {before} AND load_order <= {min(before + files_per_commit, last)}")
             _commit_files(lines, group, table, warehouse)
@@ -84,15 +84,15 @@ def load_pending_files(
 
 
 @scratch_scope()
-def _commit_files(lines: DataFrame, files: DataFrame, table: SourceTable, warehouse: Warehouse) -> None:
+def _commit_files(lines: DataFrame, group: DataFrame, table: SourceTable, warehouse: Warehouse) -> None:
     # Every line takes its file's time, so that ties between files follow the load order.
-    times = Lookup(files.select("file_name", "modified_at"), ["file_name"])
-    parsed = materialize(parse_lines(times.join(lines.drop("modified_at"), "inner", spread_by=["line_no"]), table))
+    files = Lookup(group, ["file_name"])
+    parsed = materialize(parse_lines(files.join(lines.drop("modified_at"), "inner", spread_by=["line_no"]), table))
     merge = partial(merge_rows, valid_rows(parsed, table), table, target_table(warehouse, table))
     run_together(warehouse.spark, [partial(quarantine_lines, parsed, warehouse), merge])
 
-    counts = parsed.groupBy("file_name").agg(*named(valid_lines=f"count_if({IS_VALID})"))
-    committed_files(warehouse, table).append(files.join(counts, "file_name").select(*COMMITTED_FILES))
+    counts = parsed.groupBy("file_name", "load_order", "run_no").agg(*named(valid_lines=f"count_if({IS_VALID})"))
+    committed_files(warehouse, table).append(counts)
 
 
 def file_effects(warehouse: Warehouse, table: SourceTable) -> DataFrame:

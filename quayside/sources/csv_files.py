@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,13 @@ from quayside.functions.sql_text import quoted
 from quayside.schemas.columns import Columns, ddl
 from quayside.schemas.erp import SourceTable
 from quayside.session import run_together
-from quayside.sources.files import Files, escape_glob
+from quayside.sources.files import Files, TemporaryFolder, escape_glob
 
 # A file with quoted line breaks or gzip cannot be split, so each must stay small enough for one task.
 ROWS_PER_FILE = 250_000
 
+_RENAMES_PER_THREAD = 50
+
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 _READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
@@ -34,7 +37,8 @@ def write_staging(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
     options = _WRITE_OPTIONS | _STAGING_TIMES | {"compression": "gzip" if gzip else "none"}
     rows.write.options(**options, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
     if partition_by and not Files(rows.sparkSession, path).find(path, f"{partition_by[0]}=*"):
-        rows.drop(*partition_by).where("false").write.options(**options).csv(path, mode="append")
+        null_partition = "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in partition_by)
+        rows.drop(*partition_by).where("false").write.options(**options).csv(f"{path}/{null_partition}")
 
 
 def read_by_name(spark: SparkSession, path: str, columns: Columns, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,17 +66,24 @@ def write_chunks(chunks: DataFrame, table: SourceTable, path: str, run_token: st
     """Write one file per ``chunk_no`` to a new folder: header, rows by key, then the ``is_sentinel`` row."""
     spark = chunks.sparkSession
     in_order = chunks.repartition("chunk_no").sortWithinPartitions("chunk_no", "is_sentinel", table.key)
-    lines = in_order.selectExpr("chunk_no", *(f"{quoted(name)} AS {quoted(name.upper())}" for name in table.columns))
-    parts = f"{path}/_parts"
-    lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0).partitionBy("chunk_no").csv(parts)
+    lines = in_order.selectExpr("chunk_no", *(_extract_field(*column) for column in table.columns.items()))
+    parts = TemporaryFolder(spark, path, "_parts")
+    lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0).partitionBy("chunk_no").csv(parts.path)
+
+    def give_names(files: Sequence[str]) -> None:
+        for file in files:
+            chunk_no = int(re.search(r"chunk_no=(\d+)/[^/]+$", file)[1])
+            parts.move(file, f"{path}/{chunk_file_name(table.name, run_token, chunk_no)}")
 
-    files = Files(spark, path)
+    written = parts.find(parts.path, "chunk_no=*/*.csv")
+    run_together(spark, [partial(give_names, files) for files in batched(written, _RENAMES_PER_THREAD)])
+    parts.remove()
 
-    def give_name(part: str) -> None:
-        chunk_no = int(re.search(r"chunk_no=(\d+)/[^/]+$", part)[1])
-        files.move(part, f"{path}/{chunk_file_name(table.name, run_token, chunk_no)}")
 
-    run_together(spark, [partial(give_name, part) for part in files.find(parts, "chunk_no=*/*.csv")])
+def _extract_field(name: str, sql_type: str) -> str:
+    """A column under its header name. Decimals are spelled out, since the writer gives small ones an exponent."""
+    value = f"format_number({quoted(name)}, '0.{'#' * 38}')" if sql_type.startswith("decimal") else quoted(name)
+    return f"{value} AS {quoted(name.upper())}"
 
 
 def read_chunks(spark: SparkSession, table: SourceTable, path: str) -> DataFrame:

@@ -25,7 +25,7 @@ from quayside.operators.latest import keep_latest
 from quayside.operators.merge import merge_newest
 from quayside.schemas.columns import Columns, columns_of, ddl
 from quayside.sources.files import Files, escape_glob
-from quayside.sources.inputs import INPUT_TABLES, input_path, read_input
+from quayside.sources.inputs import INPUT_TABLES, input_path
 from quayside.sources.scratch import scratch_path
 
 # A table of this many files is rewritten whole: finding the affected ones would take as long.
@@ -134,6 +134,11 @@ class Table:
             else:
                 self.overwrite(keep_latest(rows, keys, order))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold no current rows, for a retention policy to remove while no job is writing."""
+        current = " ".join(self._current().paths)
+        return [path for path in self._files.find(self.path, "write=*") if path.rpartition("/")[2] not in current]
+
     @contextmanager
     def transaction(self, bookmark: str | None = None) -> Iterator[None]:
         """Make all writes of the block, and the bookmark, current at once; after an error, none of them."""

@@ -58,4 +58,5 @@ def start_error_counts(attempts: DataFrame, warehouse: Warehouse, every: str | N
     def store(changed: DataFrame, _: int) -> None:
         table.merge_newest(materialize(changed), ["flow", "run_day"], order=["attempts"])
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(store), warehouse, "error_counts", every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    return start(writer, warehouse, "error_counts", every, state_partitions=4)

@@ -6,8 +6,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.sources.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    """Start a stream. It looks for input ``every`` so often (``"1 minute"``), or takes what is there and ends."""
+
+def start(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a stream. It looks for input ``every`` so often (``"1 minute"``), or takes what is there and ends.
+
+    A stream keeps its state in as many partitions as the session has when it first starts, and writes each
+    of them in every batch. ``state_partitions`` sets that number for a stream whose state is small.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", warehouse.folder("checkpoints", name)).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", warehouse.folder("checkpoints", name)).trigger(**trigger)
+    if state_partitions is None:
+        return writer.start()
+
+    settings = warehouse.spark.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, state_partitions)
+    try:
+        return writer.start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)

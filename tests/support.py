@@ -35,6 +35,9 @@ def start_session() -> SparkSession:
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            # Test queries end long before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -46,7 +46,7 @@ def _apply(function, texts: pd.Series, columns: list[str]) -> pd.DataFrame:
     with warnings.catch_warnings():
         # The compiler warns about every unknown escape in the data.
         warnings.simplefilter("ignore")
-        results = {text: function(text) for text in texts.unique()}
+        results = {text: function(text) for text in set(texts)}
     return pd.DataFrame([results[text] for text in texts], columns=columns, dtype=object)
 
 

@@ -74,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         catalog_load.load_all_landed_tables,
         recovery.resume_stopped_load,
         recovery.catch_up_daily_loads,
+        flows.nightly_run,
         flows.incremental_load,
         flows.full_load,
         flows.reconcile_from_source,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quayside.sources.scratch import materialize, materialize_measured
+from quayside.sources.scratch import materialize
 
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     reached = starts
     while True:
         arrivals = edges.join(reached, "node", "left_semi").selectExpr("successor AS node").distinct()
-        found, measured = materialize_measured(arrivals.join(reached, "node", "left_anti"), count="count(*)")
-        if not measured["count"]:
+        found = materialize(arrivals.join(reached, "node", "left_anti"))
+        if found.isEmpty():
             return reached
         reached = reached.unionByName(found)
         edges = materialize(_two_steps(edges, "inner").selectExpr("node", "further AS successor"))
@@ -30,13 +30,10 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     while True:
-        advanced = _two_steps(edges, "left").selectExpr(
-            "node", "coalesce(further, successor) AS successor", "further != successor AS moved"
-        )
-        advanced, measured = materialize_measured(advanced, moves="count_if(moved)")
-        edges = advanced.drop("moved")
-        if not measured["moves"]:
+        stepped = materialize(_two_steps(edges, "left"))
+        if stepped.where("further != successor").isEmpty():
             return edges
+        edges = stepped.selectExpr("node", "coalesce(further, successor) AS successor")
 
 
 def _two_steps(edges: DataFrame, how: str) -> DataFrame:

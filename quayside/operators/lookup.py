@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import name_list, named, quoted
-from quayside.sources.scratch import materialize_measured
+from quayside.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 100_000
@@ -26,9 +26,9 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.rows, measured = materialize_measured(rows, count="count(*)", size=f"sum({_row_bytes(rows)})")
-        self.count: int = measured["count"]
-        self.is_small: bool = (measured["size"] or 0) <= BROADCAST_BYTES
+        self.rows = materialize(rows)
+        self.count, size = self.rows.selectExpr("count(*)", f"coalesce(sum({_row_bytes(rows)}), 0)").first()
+        self.is_small: bool = size <= BROADCAST_BYTES
 
     def join(self, large: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join on the keys; ``how`` is inner, left, left_semi or left_anti.
@@ -40,14 +40,9 @@ class Lookup:
             return large.join(F.broadcast(self.rows), self.keys, how)
 
         cell = f"pmod(xxhash64({name_list(self.keys)}), {_CELLS}) AS _cell"
-        crowded, measured = materialize_measured(
-            large.selectExpr(cell)
-            .groupBy("_cell")
-            .agg(*named(_ways=f"count(*) DIV {ROWS_PER_TASK} + 1"))
-            .where("_ways > 1"),
-            count="count(*)",
-        )
-        if not measured["count"]:
+        ways = large.selectExpr(cell).groupBy("_cell").agg(*named(_ways=f"count(*) DIV {ROWS_PER_TASK} + 1"))
+        crowded = materialize(ways.where("_ways > 1"))
+        if crowded.isEmpty():
             return large.join(self.rows, self.keys, how)
 
         def salted(side: DataFrame, salt: str) -> DataFrame:

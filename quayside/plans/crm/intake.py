@@ -101,17 +101,15 @@ class Intake:
         return [Feed(*row) for row in sorted(read_configuration(totals, "feeds"))]
 
     def set_aside(self, warehouse: Warehouse) -> None:
-        """List the pages that broke their pull, and keep the elements without an id, in quarantine."""
-        reason = f"CASE WHEN {IS_BROKEN} THEN page_state WHEN is_record THEN 'NO_ID' ELSE 'NOT_A_RECORD' END"
-        rejects = self._rows.where(f"{IS_BROKEN} OR unkeyed_text IS NOT NULL").select(
-            "entity",
-            *FEED_KEY,
-            "pull_id",
-            "page_id",
-            *named(position="coalesce(position, -1)", reason=reason, record="unkeyed_text"),
+        """Keep the pages that broke their pull, and the elements without an id, in quarantine with their text."""
+        rejection = named(
+            position="coalesce(position, -1)",
+            reason=f"CASE WHEN {IS_BROKEN} THEN page_state WHEN is_record THEN 'NO_ID' ELSE 'NOT_A_RECORD' END",
+            text="coalesce(broken_body, unkeyed_text)",
         )
-        table = warehouse.table("quarantine", self.entity.name)
-        table.append_missing(rejects, ["page_id", "position"])
+        rejects = self._rows.where(f"{IS_BROKEN} OR unkeyed_text IS NOT NULL")
+        rejects = rejects.select(*FEED_KEY, "pull_id", "page_id", *rejection)
+        warehouse.table("quarantine", self.entity.name).append_missing(rejects, ["page_id", "position"])
 
     @cached_property
     def _spoiled_pulls(self) -> Lookup:

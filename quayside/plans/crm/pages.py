@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.json_values import encode_objects, is_object, member, members, object_names, read_json
 from quayside.functions.sql_text import literal_list, named
 from quayside.operators.conform import compute_once
-from quayside.schemas.crm import ENTITIES, IDENTITY, PAGES
+from quayside.schemas.crm import ENTITIES, IDENTITY
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
 from quayside.sources.small import from_records
@@ -21,6 +22,8 @@ IS_BROKEN = f"page_state NOT IN ('{OK}', '{EMPTY}')"
 # Among versions of a record, the latest wins; then the one that arrived last.
 VERSION_ORDER = ("update_time", "page_id", "position")
 
+_PAGE_FACTS = ("page_id", "pull_id", "entity", "region", "slice", "page_state")
+
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed pages, spread over all cores for parsing."""
@@ -48,11 +51,11 @@ def page_elements(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """One row per element of each page's data array: its feed, ``position`` and the ``record`` itself.
 
     With ``keep_pages``, a page without elements still gives one row, whose position and record are null.
+    If that page is broken, ``broken_body`` is its text.
     """
+    described = parse_pages(pages).select(*_PAGE_FACTS, "records", *named(broken_body=f"IF({IS_BROKEN}, body, NULL)"))
     explode = "posexplode_outer" if keep_pages else "posexplode"
-    return parse_pages(pages).selectExpr(
-        "page_id", "pull_id", "entity", "region", "slice", "page_state", f"{explode}(records) AS (position, record)"
-    )
+    return described.selectExpr(*_PAGE_FACTS, "broken_body", f"{explode}(records) AS (position, record)")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -66,19 +69,17 @@ def with_identity(elements: DataFrame) -> DataFrame:
     return elements.select("*", *named(**fields))
 
 
-def set_aside_broken_pages(pages: DataFrame, warehouse: Warehouse) -> None:
-    """Keep the pages that are errors or not JSON in quarantine, whole and with their state."""
-    broken = parse_pages(pages).where(IS_BROKEN).select(*PAGES, "page_state")
-    warehouse.table("quarantine", "crm_pages").append_missing(broken, ["page_id"])
-
-
 def page_explode(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Turn landed responses into one row per record, with its place in the feed."""
-    pages = read_pages(spark, data_dir)
-    set_aside_broken_pages(pages, Warehouse(spark, warehouse_dir))
-    return with_identity(page_elements(pages)).selectExpr(
-        "page_id", "position", "entity", "region", "slice", "id", "update_time", "to_json(record) AS record"
-    )
+    """Turn landed responses into one row per record, with its place in the feed.
+
+    Pages that are errors or not JSON give no rows and are kept whole in ``quarantine/crm_pages``.
+    """
+    elements = with_identity(page_elements(read_pages(spark, data_dir), keep_pages=True))
+    exploded = materialize(elements.withColumn("record", F.to_json("record")))
+    broken = exploded.where(IS_BROKEN).selectExpr(*_PAGE_FACTS, "broken_body AS body")
+    Warehouse(spark, warehouse_dir).table("quarantine", "crm_pages").append_missing(broken, ["page_id"])
+    records = exploded.where("position IS NOT NULL")
+    return records.select("page_id", "position", "entity", "region", "slice", "id", "update_time", "record")
 
 
 def json_encode_structs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +113,10 @@ def manifest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(present="count(*)", nulls="count_if(is_null)"))
     )
     totals = counts.where("field IS NULL").selectExpr("entity", "present AS total")
-    expected = from_records(
-        spark, ({"entity": name, "fields": ",".join(entity.manifest)} for name, entity in ENTITIES.items()),
-        {"entity": "string", "fields": "string"},
-    ).selectExpr("entity", "explode(split(fields, ',')) AS field", "true AS expected")
+    manifests = [{"entity": name, "fields": ",".join(entity.manifest)} for name, entity in ENTITIES.items()]
+    expected = from_records(spark, manifests, {"entity": "string", "fields": "string"}).selectExpr(
+        "entity", "explode(split(fields, ',')) AS field", "true AS expected"
+    )
 
     fields = counts.where("field IS NOT NULL").join(expected, ["entity", "field"], "full")
     return fields.join(totals, "entity").select(

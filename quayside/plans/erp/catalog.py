@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.sql_text import named
 from quayside.plans.defaults import CHUNK_ROWS, LIVE_BATCH
+from quayside.schemas.erp import SOURCE_TABLES, SourceTable
 from quayside.sources.small import read_configuration
 
 # The job that flags deleted rows.
@@ -35,9 +36,10 @@ def only_configured(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(names, "table_name", "left_semi").select(*rows.columns)
 
 
-def configured_names(catalog: DataFrame) -> set[str]:
-    """The names of all source jobs."""
-    return {row.job_name for row in read_configuration(catalog.where(_LOADS_SOURCE).select("job_name"), "source jobs")}
+def configured_tables(catalog: DataFrame) -> list[SourceTable]:
+    """The declared source tables that have a source job."""
+    jobs = read_configuration(catalog.where(_LOADS_SOURCE).select("job_name"), "source jobs")
+    return [table for table in SOURCE_TABLES if any(job.job_name == table.name for job in jobs)]
 
 
 def chunk_sizes(catalog: DataFrame) -> DataFrame:

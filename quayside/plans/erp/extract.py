@@ -22,13 +22,13 @@ from quayside.functions.times import format_time
 from quayside.operators.chunks import assign_chunks
 from quayside.operators.ordered import number_rows
 from quayside.plans.defaults import INCREMENTAL_FLOW, KEY_FLOW, RUN_TIME
-from quayside.plans.erp.catalog import chunk_sizes_of, configured_names
+from quayside.plans.erp.catalog import chunk_sizes_of, configured_tables
 from quayside.plans.runs.ledger import Batch, RunLedger
 from quayside.plans.runs.settings import ChangeWindow, FlowSettings
 from quayside.schemas.columns import declare
 from quayside.schemas.control import EXTRACT, FULL, ROW_COUNTS
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
-from quayside.session import run_together
+from quayside.session import MAX_CONCURRENT_ACTIONS, run_together
 from quayside.sources.csv_files import read_chunks, swap_in, write_chunks
 from quayside.sources.inputs import read_input
 from quayside.sources.small import from_records
@@ -136,7 +136,13 @@ class Outbox:
         self._name = name
         self.path = warehouse.folder("outbox", name)
 
-    def deliver(self, extracts: Sequence[Extract], as_of: datetime, batch: Batch | None = None) -> None:
+    def deliver(
+        self,
+        extracts: Sequence[Extract],
+        as_of: datetime,
+        batch: Batch | None = None,
+        at_once: int = MAX_CONCURRENT_ACTIONS,
+    ) -> None:
         """Write the extracts' files, as jobs of the batch if there is one.
 
         Only when all are complete do they replace the previous run's, which move to the archive. So a run
@@ -149,7 +155,7 @@ class Outbox:
             with batch.job(source=extract.table.name, target="OUTBOX") if batch else nullcontext():
                 write_chunks(extract.lines(as_of), extract.table, f"{fresh}/{extract.table.name}", run_token)
 
-        run_together(spark, [partial(write, extract) for extract in extracts])
+        run_together(spark, [partial(write, extract) for extract in extracts], at_once)
         swap_in(spark, fresh, self.path, self._warehouse.folder("archive", self._name))
 
     def read(self, table: SourceTable) -> DataFrame:
@@ -182,8 +188,9 @@ def run_extract(
         row_count_table(warehouse).replace_where(f"flow = {literal(settings.flow)}", rows)
 
     with ledger.batch(settings.flow, EXTRACT, **settings.batch_details(window)) as batch:
-        extracts = run_together(spark, [partial(plan, source) for source in sources])
-        deliver = partial(Outbox(warehouse, settings.flow).deliver, extracts, ledger.as_of, batch)
+        extracts = run_together(spark, [partial(plan, source) for source in sources], settings.tables_at_once)
+        outbox = Outbox(warehouse, settings.flow)
+        deliver = partial(outbox.deliver, extracts, ledger.as_of, batch, settings.tables_at_once)
         run_together(spark, [partial(store_counts, extracts), deliver])
     return batch.id, extracts
 
@@ -199,8 +206,7 @@ def extract_run(
     """Run a flow's whole extract for the tables in the catalog, and list the files it wrote."""
     warehouse, catalog = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "job_catalog")
     settings = FlowSettings.read(read_input(spark, data_dir, "batch_parameters"), flow)
-    configured = configured_names(catalog)
-    sources = read_sources(spark, data_dir, [table for table in SOURCE_TABLES if table.name in configured])
+    sources = read_sources(spark, data_dir, configured_tables(catalog))
     sizes = chunk_sizes_of(catalog, [source.table.name for source in sources])
     _, extracts = run_extract(sources, settings, sizes, warehouse, RunLedger(warehouse, as_of))
     return reduce(DataFrame.union, (extract.files() for extract in extracts), from_records(spark, [], _FILE_COLUMNS))

@@ -15,18 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.sql_text import literal, named, quoted
 from quayside.operators.merge import KEPT, flag_deleted, outdated_flags, upsert
 from quayside.plans.defaults import HISTORY_FLOW, INCREMENTAL_FLOW, KEY_FLOW, RUN_TIME
+from quayside.plans.erp.catalog import chunk_sizes_of, configured_tables
+from quayside.plans.erp.derived import ACCOUNT_MIX_JOBS, build_derived_tables
 from quayside.plans.erp.extract import Extract, Outbox, Source, delivered_keys, extract_keys, read_sources, run_extract
-from quayside.plans.erp.load import deleted_flag, reconcile_deletes, target_table
+from quayside.plans.erp.load import reconcile_deletes, target_table, with_deleted_flag
 from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.settings import FlowSettings
 from quayside.plans.runs.watermark import parameter_table, set_watermark
+from quayside.schemas.columns import declare
 from quayside.schemas.control import FULL, INCR, LOAD
-from quayside.schemas.erp import AGING_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
+from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
 from quayside.session import run_together
 from quayside.sources.inputs import read_input
-from quayside.sources.scratch import materialize_measured, scratch_scope
+from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.small import from_records
 from quayside.sources.warehouse import Table, Warehouse
 
+_RUN_SUMMARY = declare("table_name string, written_rows bigint, target_rows bigint, deleted_rows bigint")
+
 _SHARED_COLUMNS = (
     "last_update_date",
     "last_updated_by",
@@ -100,8 +106,8 @@ def _check_complete(arrived: int, extract: Extract) -> None:
 
 def _staged(rows: DataFrame, extract: Extract) -> DataFrame:
     """The rows of an extract's files, parsed once and checked against the extract's count."""
-    staged, measured = materialize_measured(rows, count="count(*)")
-    _check_complete(measured["count"], extract)
+    staged = materialize(rows)
+    _check_complete(staged.count(), extract)
     return staged
 
 
@@ -130,6 +136,41 @@ def _merge_and_flag(staged: DataFrame, source: Source, target: Table) -> None:
         target.rewrite(staged.select(*keys), change)
 
 
+def nightly_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    flow: str = INCREMENTAL_FLOW,
+    warehouse_dir: str | None = None,
+    as_of: datetime = RUN_TIME,
+) -> DataFrame:
+    """Run a flow as its settings and the catalog say: every source table, then the derived tables.
+
+    Returns per table how many rows the run wrote, and how many the target holds and has flagged as deleted.
+    """
+    warehouse, catalog = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "job_catalog")
+    tables = configured_tables(catalog)
+    targets = {table.name: target_table(warehouse, table, data_dir) for table in tables}
+
+    def derive() -> None:
+        if ACCOUNTS.name in targets:
+            accounts = with_deleted_flag(targets[ACCOUNTS.name].read()).where("NOT is_deleted")
+            build_derived_tables(ACCOUNT_MIX_JOBS, {"accounts": accounts}, warehouse)
+
+    batch_id = run_flow(
+        read_sources(spark, data_dir, tables),
+        parameter_table(warehouse, data_dir),
+        flow,
+        warehouse,
+        as_of,
+        chunk_sizes=chunk_sizes_of(catalog, list(targets)),
+        after_load=derive,
+    )
+    figures = f"count_if(load_batch_id = {batch_id})", "count(*)", "count_if(is_deleted)"
+    per_table = (with_deleted_flag(targets[name].read()).selectExpr(literal(name), *figures) for name in targets)
+    return reduce(DataFrame.union, per_table, from_records(spark, [], _RUN_SUMMARY))
+
+
 def incremental_load(
     spark: SparkSession,
     data_dir: str,
@@ -138,14 +179,16 @@ def incremental_load(
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """The daily flow for the aging lines. Returns the whole target, with what this run did to each row."""
+    """The daily flow for the aging lines. Returns the whole target, with what this run did to each row.
+
+    It moves the flow's watermark, so a flow that has more tables than this one is run by ``nightly_run``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     target = target_table(warehouse, AGING_LINES, data_dir)
     sources = read_sources(spark, data_dir, [AGING_LINES])
     batch_id = run_flow(sources, parameter_table(warehouse, data_dir), flow, warehouse, as_of, load_type=INCR)
-    stored = target.read()
     action = f"IF(load_batch_id = {batch_id}, action, '{KEPT}') AS action"
-    return stored.selectExpr(*map(quoted, AGING_LINES.columns), action, deleted_flag(stored))
+    return with_deleted_flag(target.read()).selectExpr(*map(quoted, AGING_LINES.columns), action, "is_deleted")
 
 
 def full_load(
@@ -185,5 +228,4 @@ def reconcile_from_source(
         with ledger.batch(flow, LOAD, batch_id=batch_id, load_type=FULL):
             keys = _staged(delivered_keys(Outbox(warehouse, flow), extract.table), extract)
             reconcile_deletes(keys, AGING_LINES, target, warehouse, as_of)
-    stored = target.read()
-    return stored.selectExpr(AGING_LINES.key, AGING_LINES.change_column, deleted_flag(stored))
+    return with_deleted_flag(target.read()).select(AGING_LINES.key, AGING_LINES.change_column, "is_deleted")

@@ -1,7 +1,7 @@
 """The results of the jobs in ``flows``, as DuckDB SQL."""
 
-from quayside.plans.shared_sql import SETTINGS, in_window
-from quayside.schemas.erp import AGING_LINES, SOURCE_TABLES, SourceTable
+from quayside.plans.shared_sql import SETTINGS, SOURCE_JOBS, in_window
+from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SOURCE_TABLES, SourceTable
 
 _AFTER_FILES = {"string": "nullif({}, '')", "timestamp_ntz": "date_trunc('second', {})"}
 
@@ -31,6 +31,18 @@ SELECT *, {_IS_DELETED} FROM (
 )
 """
 
+# For a flow whose LOAD_TYPE is INCR.
+NIGHTLY_RUN_SQL = f"""
+WITH {SETTINGS}, {SOURCE_JOBS}
+SELECT * FROM (
+    SELECT 'AP_AGING_PERIOD_LINES' AS table_name, count(*) FILTER (WHERE action <> 'KEPT') AS written_rows,
+           count(*) AS target_rows, count(*) FILTER (WHERE is_deleted) AS deleted_rows
+    FROM ({INCREMENTAL_LOAD_SQL})
+    UNION ALL SELECT 'GL_CODE_COMBINATIONS', count(*), count(*), 0 FROM ({_extracted(ACCOUNTS, "MAIN_INCR")})
+)
+WHERE table_name IN (SELECT job_name FROM source_jobs)
+"""
+
 FULL_LOAD_SQL = f"WITH {SETTINGS} " + " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, {table.key} AS row_id, last_update_date, last_updated_by, creation_date,

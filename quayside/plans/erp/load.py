@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import literal, quoted
 from quayside.operators.compare import differences
@@ -110,9 +111,10 @@ def reconcile_deletes(
     return True
 
 
-def deleted_flag(stored: DataFrame) -> str:
-    """The ``is_deleted`` column of a target, false for rows that have not been reconciled yet."""
-    return f"{'coalesce(is_deleted, false)' if 'is_deleted' in stored.columns else 'false'} AS is_deleted"
+def with_deleted_flag(stored: DataFrame) -> DataFrame:
+    """A target's rows with an ``is_deleted`` that is false, not null or absent, until they are reconciled."""
+    is_flagged = "is_deleted" in stored.columns
+    return stored.withColumn("is_deleted", F.expr("is_deleted IS TRUE" if is_flagged else "false"))
 
 
 def key_reconciliation(
@@ -123,8 +125,7 @@ def key_reconciliation(
     target = target_table(warehouse, AGING_LINES, data_dir)
     landed_keys = valid_rows(parse_lines(read_input(spark, data_dir, "landed_lines"), key_table), key_table)
     reconcile_deletes(landed_keys, AGING_LINES, target, warehouse, as_of)
-    stored = target.read()
-    return stored.selectExpr(AGING_LINES.key, "aging_period_id", "last_update_date", deleted_flag(stored))
+    return with_deleted_flag(target.read()).select(AGING_LINES.key, "aging_period_id", "last_update_date", "is_deleted")
 
 
 def merge_upsert(

@@ -27,7 +27,7 @@ from quayside.schemas.columns import declare
 from quayside.schemas.control import LOAD
 from quayside.schemas.erp import AGING_LINES, SourceTable
 from quayside.session import run_together
-from quayside.sources.scratch import materialize, materialize_measured, scratch_scope
+from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.small import from_records, read_configuration
 from quayside.sources.warehouse import Table, Warehouse
 
@@ -69,8 +69,8 @@ def load_pending_files(
         files, done = landed_files(lines_of(lines, table.name)), 0
         if committed.exists():
             files, done = files.join(committed.read(), "file_name", "left_anti"), committed.read().count()
-        files, measured = materialize_measured(files, count="count(*)")
-        waiting = measured["count"]
+        files = materialize(files)
+        waiting = files.count()
         pending = in_load_order(files, waiting).selectExpr(
             "file_name", "modified_at", f"load_order + {done} AS load_order", f"{run_no} AS run_no"
         )

@@ -18,7 +18,7 @@ from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import Lookup
 from quayside.plans.runs.logs import HAS_FAILED, TASK_KEY
 from quayside.sources.inputs import read_input
-from quayside.sources.scratch import materialize, materialize_measured
+from quayside.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.5
 
@@ -44,9 +44,9 @@ def message_template(message: str) -> str:
 
 def group_templates(templates: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """To rows of a distinct ``template`` and its ``attempts``, add ``cause``: the template that heads its group."""
-    templates, measured = materialize_measured(templates, count="count(*)")
+    templates = materialize(templates)
     comparable = templates.where(f"template NOT IN ('{NO_LOG}', '{NO_ERROR_LINE}')")
-    vectors = Lookup(_word_vectors(comparable, measured["count"]), ["candidate"])
+    vectors = Lookup(_word_vectors(comparable, templates.count()), ["candidate"])
     asking = vectors.rows.selectExpr("candidate AS template", "weights AS own", "explode(leaders) AS candidate")
     compared = vectors.join(asking.where("template != candidate"), "inner", spread_by=["template"])
 

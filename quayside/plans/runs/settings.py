@@ -12,6 +12,7 @@ from quayside.functions.sql_text import literal, named, quoted
 from quayside.plans.defaults import BULK_ROWS
 from quayside.schemas.columns import declare
 from quayside.schemas.control import FULL, INCR
+from quayside.session import MAX_CONCURRENT_ACTIONS
 from quayside.sources.inputs import read_input
 
 # Each is read from the parameter of the same name in upper case.
@@ -67,6 +68,11 @@ class FlowSettings:
         """A table with more changed rows than this is extracted in several files."""
         return self.no_of_rows if self.no_of_rows and self.no_of_rows > 0 else BULK_ROWS
 
+    @property
+    def tables_at_once(self) -> int:
+        """How many tables an extract may read from the source at the same time."""
+        return self.no_of_files if self.no_of_files and self.no_of_files > 0 else MAX_CONCURRENT_ACTIONS
+
     def window(self, as_of: datetime) -> ChangeWindow:
         return ChangeWindow.of_days(self.src_extract_start_date, as_of)
 

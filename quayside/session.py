@@ -32,13 +32,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent actions at once, so that a small one does not leave the cluster idle.
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
+    """Run independent actions side by side, so that a small one does not leave the cluster idle.
 
     Every action runs to its end, whatever happens to the others; then the first failure is raised.
     The actions inherit the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]

@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.sql_text import quoted
 from quayside.operators.conform import conform
 from quayside.operators.latest import keep_latest
+from quayside.operators.lookup import Lookup
 from quayside.operators.merge import merge_newest
 from quayside.schemas.columns import Columns, columns_of, ddl
 from quayside.sources.files import Files, escape_glob
@@ -69,7 +70,7 @@ class Table:
     def start_from(self, data_dir: str, input_name: str) -> Table:
         """Begin as a working copy of an input table, unless the table exists already.
 
-        The copy shares the input's files until it has to change them, so they must stay in place.
+        The copy shares the input's files until it has to change them, so they must stay as they are.
         """
         with self.transaction():
             if not self.exists():
@@ -108,19 +109,31 @@ class Table:
         with self.transaction():
             others = []
             if self.exists():
-                affected, others = self._split(lambda stored: stored.where(condition), few_files=1)
+                affected, others = self._split(lambda stored: stored.where(condition))
                 rows = affected.where(f"({condition}) IS NOT TRUE").unionByName(rows, allowMissingColumns=True)
             self._write(rows.repartitionByRange(*cluster_by) if cluster_by else rows, keep=others)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold one of the keys by ``change`` of their rows.
+        """Replace the stored rows that have one of the keys by ``change`` of them.
 
-        All other files stay in place, so the cost follows the change and not the size of the table.
-        ``change`` also sees the other rows of the affected files and must pass them through.
+        Files without such a row stay in place. If the keys are few enough to broadcast, the other rows of
+        the affected files are copied without a shuffle; otherwise ``change`` gets them too and must pass
+        them through. So the cost follows the change and not the size of the table.
         """
         with self.transaction():
-            affected, others = self._split(lambda rows: rows.join(keys, keys.columns, "left_semi"), FEW_FILES)
-            self._write(change(affected), keep=others)
+            stored = self.read()
+            if len(stored.inputFiles()) <= FEW_FILES:
+                self._write(change(stored), keep=[])
+                return
+
+            wanted = Lookup(keys.distinct(), keys.columns)
+            matching = partial(wanted.join, how="left_semi", spread_by=keys.columns)
+            affected, others = self._split(matching)
+            if wanted.is_small:
+                copied = wanted.join(affected, "left_anti", spread_by=keys.columns)
+                self._write(change(matching(affected)).unionByName(copied, allowMissingColumns=True), keep=others)
+            else:
+                self._write(change(affected), keep=others)
 
     def merge_newest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Keep, per key, the stored or offered row with the greatest ``order`` values.
@@ -187,16 +200,14 @@ class Table:
             scans.append(scan(self.path, own, own_values))
         return reduce(DataFrame.union, scans)
 
-    def _split(self, select: Callable[[DataFrame], DataFrame], few_files: int) -> tuple[DataFrame, list[str]]:
+    def _split(self, select: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
         """All rows of the files that hold a selected row, and the paths of the other files."""
         stored = self._read(self._version.paths, "_metadata.file_path AS _file")
-        files = stored.inputFiles()
-        if len(files) <= few_files:
+        files = {_local_part(file): unquote(file) for file in stored.inputFiles()}
+        if len(files) <= 1:
             return stored.drop("_file"), []
-        hit = {_local_part(row[0]) for row in select(stored).select("_file").distinct().collect()}
-        affected = [unquote(file) for file in files if _local_part(file) in hit]
-        others = [unquote(file) for file in files if _local_part(file) not in hit]
-        return self._read(affected), others
+        affected = [files.pop(_local_part(file)) for (file,) in select(stored).select("_file").distinct().collect()]
+        return self._read(affected), list(files.values())
 
     def _current(self) -> _Version:
         """The newest version, found by probing ahead of the last known one in doubling steps."""

@@ -38,9 +38,9 @@ def test_a_sync_replaces_delivered_slices_and_keeps_failed_and_disabled_ones(spa
         expected = [("CANADA", "HIST", 1), ("US", "HIST", 2), ("US", "INACTIVE", 1)]
         assert rows_of(stored, "region", "slice", "id") == expected
 
-    assert rows_of(warehouse.table("quarantine", "DEALS").read(), "page_id", "reason", "record") == [
+    assert rows_of(warehouse.table("quarantine", "DEALS").read(), "page_id", "reason", "text") == [
         (5, "NO_ID", '{"title":"no id"}'),
-        (7, "NO_DATA", None),
+        (7, "NO_DATA", '{"success": false}'),
     ]
     reports = warehouse.table("control", "feed_reports").read()
     report = rows_of(reports, "slice", "outcome", "staged_rows", "loaded_rows")

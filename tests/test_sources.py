@@ -91,7 +91,7 @@ def test_database_ranges_cover_the_window_once_and_evenly_although_keys_cluster(
     start, end = at("2024-01-01"), at("2024-02-01")
     inside = [(key, at("2024-01-15 02:30:00.25")) for key in range(-100, 200)] + [(-(2**63), start), (2**63 - 1, end)]
     outside = [(500, at("2024-02-01 00:00:00.000001")), (501, at("2023-12-31 23:59:59")), (502, None)]
-    frame(spark, "ID bigint, CHANGED timestamp_ntz", inside + outside).write.jdbc(database.url, "T")
+    database.append(frame(spark, "ID bigint, CHANGED timestamp_ntz", inside + outside), "T")
 
     rows = read_changes(spark, database, "T", "ID", "CHANGED", start, end, max_rows_per_range=20)
     per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
@@ -101,7 +101,7 @@ def test_database_ranges_cover_the_window_once_and_evenly_although_keys_cluster(
 
 
 def test_database_credentials_are_not_printed(spark, database, capsys):
-    frame(spark, "ID bigint, CHANGED timestamp_ntz", [(1, NOW)]).write.jdbc(database.url, "T")
+    database.append(frame(spark, "ID bigint, CHANGED timestamp_ntz", [(1, NOW)]), "T")
     read_changes(spark, database, "T", "ID", "CHANGED", NOW, NOW).explain("extended")
     assert SECRET not in capsys.readouterr().out + repr(database)
 

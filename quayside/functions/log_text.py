@@ -17,9 +17,8 @@ def has_error(text: str) -> str:
 
 def log_lines(content: str) -> str:
     """The lines of a log. They end at LF, CRLF or CR, and a final line end starts no line."""
-    unified = rf"replace(replace({content}, '\r\n', '\n'), '\r', '\n')"
     lines = r"split(IF(endswith(text, '\n'), left(text, length(text) - 1), text), '\n')"
-    return bind(unified, "text", lines)
+    return bind(_with_line_feeds(content), "text", lines)
 
 
 def error_blocks(content: str) -> str:
@@ -44,10 +43,23 @@ def error_summary(blocks: str) -> str:
 
 
 def final_message(blocks: str) -> str:
-    """The last non-empty line of the last error block, where a stack trace names its cause."""
+    """The last non-empty line of the last error block."""
     return f"try_element_at(array_remove(try_element_at({blocks}, -1).lines, ''), -1)"
 
 
+def last_error_entry(content: str) -> str:
+    """The lines of a log's last error entry, without blank and indented ones; null if it has no error.
+
+    An entry runs on to the next line that opens with a bracketed time, however long its stack trace is.
+    """
+    entries = rf"regexp_extract_all({_with_line_feeds(content)}, r'(?md)^.*{ERROR_MARK}.*(?:\n(?!\[).*)*+', 0)"
+    return rf"regexp_extract_all(try_element_at({entries}, -1), r'(?md)\A.+|^\S.*', 0)"
+
+
 def mask_numbers(message: str) -> str:
     """The message with every run of digits replaced by one ``#``."""
     return f"regexp_replace({message}, '[0-9]+', '#')"
+
+
+def _with_line_feeds(content: str) -> str:
+    return rf"replace(replace({content}, '\r\n', '\n'), '\r', '\n')"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import array_items, is_object, json_text, member, read_json, with_default
-from quayside.functions.sql_text import literal, named, quoted
+from quayside.functions.sql_text import bind, literal, named, quoted
 from quayside.operators.conform import conform_records
 from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import Lookup
@@ -25,8 +25,8 @@ _PICTURE = with_default(member("record", "picture_id"), "file_size", 0)
 # Columns that repair a manifest field or are stored after the manifest's.
 _DERIVED_COLUMNS = {
     PERSONS.name: {
-        "picture_id": json_text(_PICTURE),
-        "picture_file_size": read_json(member(_PICTURE, "file_size"), "bigint"),
+        "picture_id": bind(_PICTURE, "picture", json_text("picture")),
+        "picture_file_size": bind(member(_PICTURE, "file_size"), "size", read_json("size", "bigint")),
     },
     PRODUCTS.name: {"price_count": f"array_size({array_items(member('record', 'prices'))})"},
 }
@@ -34,18 +34,24 @@ _DERIVED_COLUMNS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """What arrived for one region and slice. ``staged_rows`` counts usable records before deduplication."""
+    """What arrived for one region and slice.
+
+    Attributes:
+        staged_rows: its usable records before deduplication.
+        is_whole: whether each of its status feeds (deals have two) has a pull that is not broken.
+    """
 
     region: str
     slice: str
-    pulls: int
-    broken_pulls: int
-    staged_rows: int
+    pulls: int = 0
+    broken_pulls: int = 0
+    staged_rows: int = 0
+    is_whole: bool = False
 
 
-def in_feeds(feeds: Iterable[tuple[str, str]]) -> str:
-    """The condition that a row belongs to one of the (region, slice) pairs."""
-    conditions = [f"region = {literal(region)} AND slice = {literal(name)}" for region, name in feeds]
+def in_feeds(feeds: Iterable[Feed]) -> str:
+    """The condition that a row belongs to one of the feeds."""
+    conditions = [f"region = {literal(feed.region)} AND slice = {literal(feed.slice)}" for feed in feeds]
     return " OR ".join(conditions) or "false"
 
 
@@ -85,18 +91,14 @@ class Intake:
     def feeds(self) -> list[Feed]:
         """The feeds that have at least one page."""
         pulls = self._rows.groupBy(*FEED_KEY, "pull_id").agg(
-            *named(is_broken=f"bool_or({IS_BROKEN})", records="count_if(is_record)")
+            *named(status="max(status_filter)", is_broken=f"bool_or({IS_BROKEN})", records="count_if(is_record)")
         )
         totals = (
             self._spoiled_pulls.join(pulls, "left", spread_by=FEED_KEY)
+            .groupBy(*FEED_KEY, "status")
+            .agg(*named(pulls="count(*)", broken="count_if(is_broken)", staged="sum(IF(is_spoiled, 0, records))"))
             .groupBy(*FEED_KEY)
-            .agg(
-                *named(
-                    pulls="count(*)",
-                    broken_pulls="count_if(is_broken)",
-                    staged_rows="sum(IF(is_spoiled, 0, records))",
-                )
-            )
+            .agg(*named(pulls="sum(pulls)", broken="sum(broken)", staged="sum(staged)", whole="every(broken < pulls)"))
         )
         return [Feed(*row) for row in sorted(read_configuration(totals, "feeds"))]
 

@@ -13,7 +13,7 @@ from quayside.operators.latest import keep_latest, repeated_keys
 from quayside.operators.lookup import Lookup
 from quayside.operators.merge import new_rows
 from quayside.plans.crm.feeds import DELETED_FEED, LIVE_FEED
-from quayside.plans.crm.intake import Intake, in_feeds
+from quayside.plans.crm.intake import Feed, Intake, in_feeds
 from quayside.plans.crm.pages import read_pages
 from quayside.plans.crm.sync import KEPT, REPLACED, report_line, store_report
 from quayside.plans.defaults import RUN_TIME
@@ -48,10 +48,10 @@ def _stamped(deals: DataFrame, table: Table, as_of: datetime) -> DataFrame:
 
 
 @scratch_scope()
-def replace_slices(pages: DataFrame, table: Table, warehouse: Warehouse, as_of: datetime) -> list[tuple[str, str]]:
+def replace_slices(pages: DataFrame, table: Table, warehouse: Warehouse, as_of: datetime) -> list[Feed]:
     """Replace every slice whose feed has no broken page, even by nothing; return the slices replaced."""
     intake = Intake(pages, DEALS)
-    sound = [(feed.region, feed.slice) for feed in intake.feeds if not feed.broken_pulls]
+    sound = [feed for feed in intake.feeds if not feed.broken_pulls]
     fetched = intake.newest(whole_pulls=False).where(in_feeds(sound))
 
     def load() -> None:
@@ -111,8 +111,13 @@ def history_purge(spark: SparkSession, data_dir: str, *, warehouse_dir: str | No
 def deduplicate_deals(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Leave one row per deal in each slice, the newest. Rows without an id cannot be matched and all stay."""
     table = loaded_deals_table(Warehouse(spark, warehouse_dir), data_dir)
-    rows = table.read().select("*", *named(unmatched="IF(id IS NULL, load_row_id, NULL)"))
-    table.overwrite(keep_latest(rows, [*RECORD_KEY, "unmatched"], LOAD_ORDER).drop("unmatched"))
+    repeated = repeated_keys(table.read().where("id IS NOT NULL"), RECORD_KEY, "update_time").select(*RECORD_KEY)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        told_apart = rows.select("*", *named(unmatched="IF(id IS NULL, load_row_id, NULL)"))
+        return keep_latest(told_apart, [*RECORD_KEY, "unmatched"], LOAD_ORDER).drop("unmatched")
+
+    table.rewrite(repeated, newest)
     return table.read()
 
 

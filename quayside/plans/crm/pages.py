@@ -22,7 +22,7 @@ IS_BROKEN = f"page_state NOT IN ('{OK}', '{EMPTY}')"
 # Among versions of a record, the latest wins; then the one that arrived last.
 VERSION_ORDER = ("update_time", "page_id", "position")
 
-_PAGE_FACTS = ("page_id", "pull_id", "entity", "region", "slice", "page_state")
+_PAGE_FACTS = ("page_id", "pull_id", "entity", "region", "slice", "status_filter", "page_state")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

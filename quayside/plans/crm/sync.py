@@ -11,10 +11,10 @@ from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.sql_text import literal_list
+from quayside.operators.merge import new_rows
 from quayside.plans.crm.feeds import enabled_regions, regions_to_run
 from quayside.plans.crm.intake import Feed, Intake, in_feeds
 from quayside.plans.crm.pages import read_pages
@@ -31,6 +31,7 @@ from quayside.schemas.crm import (
     ORGANIZATIONS,
     PERSONS,
     PRODUCTS,
+    RECORD_KEY,
     Entity,
 )
 from quayside.session import run_together
@@ -39,8 +40,9 @@ from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records, read_configuration
 from quayside.sources.warehouse import Table, Warehouse
 
-# What became of a feed's slice. KEPT means that the feed failed and the slice holds its old rows.
-REPLACED, KEPT, DISABLED = "REPLACED", "KEPT", "DISABLED"
+# What became of a feed's slice: all its rows are new; the fetched ids are new and the others old; all are
+# old because the feed is broken; it is switched off; or its entity's sync raised an error.
+REPLACED, MERGED, KEPT, DISABLED, FAILED = "REPLACED", "MERGED", "KEPT", "DISABLED", "FAILED"
 
 FEED_REPORT = declare("""
     run_time timestamp_ntz, entity string, region string, slice string, outcome string, pulls bigint,
@@ -49,6 +51,7 @@ FEED_REPORT = declare("""
 
 
 def entity_table(warehouse: Warehouse, entity: Entity) -> Table:
+    """The entity's table, with one row per region, slice and id."""
     return warehouse.table("crm", entity.name, partition_by=FEED_KEY)
 
 
@@ -67,30 +70,31 @@ def store_report(warehouse: Warehouse, lines: Sequence[dict], as_of: datetime) -
 def sync_entity(pages: DataFrame, entity: Entity, regions: Sequence[str], warehouse: Warehouse) -> list[dict]:
     """Replace an entity's slices in the given regions by the newest records of their feeds.
 
-    A feed that says it is empty clears its slice. One whose every pull is broken keeps its old rows.
-    Returns a report line per feed.
+    A feed that says it is empty clears its slice. A feed that is not whole loses no rows: what it did deliver
+    replaces the rows with the same ids, and the others stay. Returns a report line per feed.
     """
-    intake = Intake(pages.where(f"region IN ({literal_list(regions or [None])})"), entity)
-    delivered = [(feed.region, feed.slice) for feed in intake.feeds if feed.broken_pulls < feed.pulls]
+    intake = Intake(pages.where(F.col("region").isin(*regions)), entity)
+    whole = [feed for feed in intake.feeds if feed.is_whole]
+    in_part = [feed for feed in intake.feeds if feed.staged_rows and not feed.is_whole]
     table = entity_table(warehouse, entity)
 
-    def load() -> dict[tuple[str, str], int]:
+    def load() -> None:
+        rows = intake.newest()
         with table.transaction():
-            table.replace_where(in_feeds(delivered), intake.newest())
+            if in_part and table.exists():
+                rows = rows.unionByName(new_rows(table.read().where(in_feeds(in_part)), intake.records(), RECORD_KEY))
+            table.replace_where(in_feeds(whole + in_part), rows)
             if entity is PRODUCTS:
-                _rebuild_flag_slices(table, delivered, fed=[(feed.region, feed.slice) for feed in intake.feeds])
-        sizes = table.read().where(in_feeds(delivered)).groupBy(*FEED_KEY).count()
-        return {(region, name): rows for region, name, rows in read_configuration(sizes, "feeds")}
+                _rebuild_flag_slices(table, whole + in_part, fed=intake.feeds)
 
-    loaded, _ = run_together(warehouse.spark, [load, partial(intake.set_aside, warehouse)])
+    ids = intake.records().select(*RECORD_KEY).distinct()
+    count_ids = partial(read_configuration, ids.groupBy(*FEED_KEY).count(), "feeds")
+    counts, _, _ = run_together(warehouse.spark, [count_ids, load, partial(intake.set_aside, warehouse)])
+    loaded = {(region, name): count for region, name, count in counts}
+    outcomes = dict.fromkeys(intake.feeds, KEPT) | dict.fromkeys(in_part, MERGED) | dict.fromkeys(whole, REPLACED)
     return [
-        report_line(
-            entity.name,
-            feed,
-            REPLACED if (feed.region, feed.slice) in delivered else KEPT,
-            loaded_rows=loaded.get((feed.region, feed.slice), 0),
-        )
-        for feed in intake.feeds
+        report_line(entity.name, feed, outcome, loaded_rows=loaded.get((feed.region, feed.slice), 0))
+        for feed, outcome in outcomes.items()
     ]
 
 
@@ -100,10 +104,15 @@ def split_by_flag(history: DataFrame) -> DataFrame:
     return flagged.withColumn("slice", F.expr(f"IF(active_flag, '{ACTIVE}', '{INACTIVE}')"))
 
 
-def _rebuild_flag_slices(table: Table, delivered: list[tuple[str, str]], fed: list[tuple[str, str]]) -> None:
-    """Where the history was replaced, derive from it the slices that have no feed of their own in this run."""
-    refreshed = [region for region, name in delivered if name == HIST]
-    derived = [(region, name) for region in refreshed for name in (ACTIVE, INACTIVE) if (region, name) not in fed]
+def _rebuild_flag_slices(table: Table, loaded: list[Feed], fed: list[Feed]) -> None:
+    """Where the history was loaded, derive from it the slices that have no feed of their own in this run."""
+    has_feed = {(feed.region, feed.slice) for feed in fed}
+    derived = [
+        Feed(feed.region, name)
+        for feed in loaded
+        for name in (ACTIVE, INACTIVE)
+        if feed.slice == HIST and (feed.region, name) not in has_feed
+    ]
     if derived:
         slices = split_by_flag(table.read().where(f"slice = '{HIST}'"))
         table.replace_where(in_feeds(derived), slices.where(in_feeds(derived)))
@@ -126,15 +135,15 @@ def sync_feeds(pages: DataFrame, switches: DataFrame, warehouse: Warehouse, as_o
     enabled = [feed for feed in feeds if feed.region in regions.get(feed.entity, ())]
     errors = []
 
-    def untouched(feed, outcome: str, **more: object) -> dict:
-        return report_line(feed.entity, Feed(feed.region, feed.slice, 0, 0, 0), outcome, loaded_rows=0, **more)
+    def untouched(feed: Row, outcome: str, **more: object) -> dict:
+        return report_line(feed.entity, Feed(feed.region, feed.slice), outcome, loaded_rows=0, **more)
 
     def run(name: str) -> list[dict]:
         try:
             return sync_entity(pages, ENTITIES.get(name) or Entity(name, IDENTITY), regions[name], warehouse)
         except Exception as error:
             errors.append(error)
-            return [untouched(feed, KEPT, error=str(error)) for feed in enabled if feed.entity == name]
+            return [untouched(feed, FAILED, error=str(error)) for feed in enabled if feed.entity == name]
 
     reports = run_together(spark, [partial(run, name) for name in sorted({feed.entity for feed in enabled})])
     lines = [line for report in reports for line in report]

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.csv_text import parse_record
 from quayside.functions.readable import read_text
-from quayside.functions.sql_text import literal, named
+from quayside.functions.sql_text import literal, literal_list, named
 from quayside.operators.conform import compute_once
 from quayside.operators.lookup import Lookup
 from quayside.plans.defaults import INCREMENTAL_FLOW, RUN_TIME
 from quayside.plans.erp.landing import lines_of, places_in_header
 from quayside.schemas.control import EXTRACT, FULL, INCR
 from quayside.schemas.erp import SENTINEL_KEY, SourceTable
-from quayside.session import run_together
 from quayside.sources.inputs import read_input
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import scratch_scope
+from quayside.sources.small import from_records
 from quayside.sources.warehouse import Table, Warehouse
 
 FULL_REFRESH_YEARS = 3
@@ -111,17 +110,23 @@ def posting_activity(lines: DataFrame) -> DataFrame:
     return judged.groupBy("fact_date").agg(*named(joined="count_if(is_first)", changed="count_if(NOT is_first)"))
 
 
-def daily_head_count(activity: DataFrame, days: DayRange) -> DataFrame:
-    """One row per day of the range: its ``joined`` and ``changed`` postings, and the ``head_count`` at its end."""
-    length = max((days.last - days.first).days + 1, 0) if days.first else 0
-    calendar = activity.sparkSession.range(length, numPartitions=1).select(
-        *named(fact_date=f"date_sub({literal(days.last)}, CAST(id AS INT))", joined="0L", changed="0L")
+def refresh_head_count(fact: Table, activity: DataFrame, ranges: Mapping[str, DayRange]) -> None:
+    """Recompute each mode's days: their ``joined`` and ``changed`` postings, and the ``head_count`` at their end."""
+    bounds = [{"mode": mode, "first": days.first, "last": days.last} for mode, days in ranges.items()]
+    calendar = (
+        from_records(fact.spark, bounds, {"mode": "string", "first": "date", "last": "date"})
+        .where("first <= last")
+        .select("mode", *named(fact_date="explode(sequence(first, last))", joined="0L", changed="0L"))
     )
-    totals = named(joined="sum(joined)", changed="sum(changed)")
-    daily = calendar.unionByName(activity).groupBy("fact_date").agg(*totals)
-    # The running total is over one row per calendar day.
-    counted = daily.select("fact_date", *named(head_count="sum(joined) OVER (ORDER BY fact_date)"), "joined", "changed")
-    return counted.where(days.holds("fact_date"))
+    daily = (
+        calendar.unionByName(activity.select("*", *named(mode=f"explode(array({literal_list(ranges)}))")))
+        .groupBy("mode", "fact_date")
+        .agg(*named(joined="sum(joined)", changed="sum(changed)"))
+    )
+    # A mode has one row per calendar day.
+    counted = daily.select("*", *named(head_count="sum(joined) OVER (PARTITION BY mode ORDER BY fact_date)"))
+    in_range = " OR ".join(f"mode = {literal(mode)} AND {days.holds('fact_date')}" for mode, days in ranges.items())
+    fact.replace_where(in_range, counted.where(in_range))
 
 
 def head_count_fact(
@@ -133,16 +138,14 @@ def head_count_fact(
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Refresh the daily head count, one stored fact per mode, and return these facts.
+    """Refresh the stored daily head count, which keeps its days apart for each mode, and return it.
 
     The landed postings carry no start or end date. A posting therefore counts from the day of its first
     recorded change and never leaves.
     """
-    warehouse, events = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "run_ledger")
-    activity = materialize(posting_activity(read_input(spark, data_dir, "landed_lines")))
-
-    def refresh(mode: str) -> DataFrame:
-        fact, days = warehouse.table("derived", f"head_count_{mode}"), refresh_range(mode, events, flow, as_of)
-        return refresh_days(fact, daily_head_count(activity, days), days).selectExpr(f"{literal(mode)} AS mode", "*")
-
-    return reduce(DataFrame.union, run_together(spark, [partial(refresh, mode) for mode in modes]))
+    events = read_input(spark, data_dir, "run_ledger")
+    ranges = {mode: refresh_range(mode, events, flow, as_of) for mode in modes}
+    fact = Warehouse(spark, warehouse_dir).table("derived", "head_count")
+    with scratch_scope():
+        refresh_head_count(fact, posting_activity(read_input(spark, data_dir, "landed_lines")), ranges)
+    return fact.read()

@@ -28,10 +28,9 @@ WITH {LINES}, changes AS (
     SELECT mode, CAST(unnest(generate_series(first_day, DATE '2024-03-10', INTERVAL 1 DAY)) AS DATE) AS fact_date
     FROM (VALUES ('FULL', DATE '2021-03-10'), ('INCR', {LAST_EXTRACT_DAY})) ranges(mode, first_day)
 )
-SELECT mode, fact_date, (SELECT count(*) FROM postings WHERE joined_on <= fact_date) AS head_count,
-       (SELECT count(*) FROM postings WHERE joined_on = fact_date) AS joined,
+SELECT mode, fact_date, (SELECT count(*) FROM postings WHERE joined_on = fact_date) AS joined,
        (SELECT count(*) FROM changes JOIN postings USING (posting_id)
         WHERE changed_on = fact_date AND joined_on < fact_date) AS changed,
-       true AS refreshed
+       (SELECT count(*) FROM postings WHERE joined_on <= fact_date) AS head_count
 FROM calendar
 """

@@ -1,17 +1,19 @@
 """Grouping failed attempts by their cause, although the messages differ in wording, tables and numbers.
 
-Messages are first reduced to templates, which leaves far fewer rows than there are logs. Words are then
-weighted by how rare they are among templates, so that boilerplate counts for little. For each word, the
-most frequent template that uses it is its leader. A template joins the leader of its words that it
-resembles most, if that is close enough, and groups are the trees that result. A template is compared
-with one leader per word, never with all other templates.
+An attempt's message is the last line of its last error. Messages are reduced to templates, which leaves far
+fewer rows than there are logs. A template that in most logs only leads in to another line names no cause.
+
+Words are then weighted by how rare they are among templates, and for each word the most frequent template
+that uses it is its leader. A template joins the leader of its words that it resembles most, if that is
+close enough, and groups are the trees that result. So a template is compared with one leader per word,
+never with all other templates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.log_text import error_blocks, final_message
+from quayside.functions.log_text import last_error_entry
 from quayside.functions.sql_text import literal, named
 from quayside.operators.chains import chain_ends
 from quayside.operators.latest import keep_latest
@@ -22,7 +24,7 @@ from quayside.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.5
 
-NO_LOG, NO_ERROR_LINE = "(no log)", "(no error line)"
+NO_LOG, NO_ERROR_LINE, NO_CAUSE = "(no log)", "(no error line)", "(no cause given)"
 
 # The parts of a message that vary between occurrences of one cause, and what stands in for them.
 _VARIABLE_PARTS = (
@@ -44,9 +46,7 @@ def message_template(message: str) -> str:
 
 def group_templates(templates: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """To rows of a distinct ``template`` and its ``attempts``, add ``cause``: the template that heads its group."""
-    templates = materialize(templates)
-    comparable = templates.where(f"template NOT IN ('{NO_LOG}', '{NO_ERROR_LINE}')")
-    vectors = Lookup(_word_vectors(comparable, templates.count()), ["candidate"])
+    vectors = Lookup(_word_vectors(templates), ["candidate"])
     asking = vectors.rows.selectExpr("candidate AS template", "weights AS own", "explode(leaders) AS candidate")
     compared = vectors.join(asking.where("template != candidate"), "inner", spread_by=["template"])
 
@@ -64,12 +64,12 @@ def group_templates(templates: DataFrame, min_similarity: float = MIN_SIMILARITY
     return with_heads.selectExpr("template", "attempts", "coalesce(head, template) AS cause")
 
 
-def _word_vectors(templates: DataFrame, template_count: int) -> DataFrame:
+def _word_vectors(templates: DataFrame) -> DataFrame:
     """Each template, as ``candidate``, with the squared ``weights`` of its words and their ``leaders``."""
     uses = templates.selectExpr("template", "attempts", f"explode({_WORDS}) AS word")
     vocabulary = uses.groupBy("word").agg(
         *named(
-            weight=f"pow(ln(1 + {template_count} / count(*)), 2)",
+            weight=f"pow(ln(1 + {templates.count()} / count(*)), 2)",
             leader="max_by(template, struct(attempts, template))",
         )
     )
@@ -83,31 +83,43 @@ def _word_vectors(templates: DataFrame, template_count: int) -> DataFrame:
 
 
 def group_failures(attempts: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Every failed attempt with its final ``message``, and its group's ``group_id``, ``cause`` and size.
+    """Every failed attempt with the ``message`` of its last error, and its group's ``group_id``, ``cause`` and size.
 
     The id is a hash of the cause, so a group keeps it from run to run.
     """
-    template = f"""CASE
-        WHEN message IS NOT NULL THEN {message_template("message")}
-        WHEN has_log THEN '{NO_ERROR_LINE}'
-        ELSE '{NO_LOG}'
-    END"""
-    identity = ["attempt_id", *TASK_KEY]
-    failures = materialize(
-        attempts.where(HAS_FAILED)
-        .select(*identity, *named(message=final_message(error_blocks("content")), has_log="content != ''"))
-        .select(*identity, "message", *named(template=template))
+    failures = materialize(_messages(attempts.where(HAS_FAILED)))
+    endings = failures.selectExpr("template", "1 AS ends", "0 AS leads_in")
+    mentions = materialize(
+        endings.union(failures.selectExpr("explode(lead_ins)", "0", "1"))
+        .groupBy("template")
+        .agg(*named(attempts="sum(ends)", is_lead_in="sum(leads_in) > sum(ends)"))
+    )
+    names_cause = f"NOT is_lead_in AND template NOT IN ('{NO_LOG}', '{NO_ERROR_LINE}')"
+    unexplained = mentions.where(f"NOT ({names_cause})").selectExpr(
+        "template", "attempts", f"IF(is_lead_in, '{NO_CAUSE}', template) AS cause"
     )
+    grouped = group_templates(mentions.where(names_cause), min_similarity).union(unexplained)
 
-    templates = failures.groupBy("template").agg(*named(attempts="count(*)"))
-    grouped = group_templates(templates, min_similarity)
     sizes = Lookup(grouped.groupBy("cause").agg(*named(group_attempts="sum(attempts)")), ["cause"])
     groups = Lookup(sizes.join(grouped.drop("attempts"), "inner", spread_by=["template"]), ["template"])
     return groups.join(failures, "inner", spread_by=["attempt_id"]).select(
-        *identity, "message", *named(group_id="xxhash64(cause)"), "cause", "group_attempts"
+        "attempt_id", *TASK_KEY, "message", *named(group_id="xxhash64(cause)"), "cause", "group_attempts"
     )
 
 
+def _messages(attempts: DataFrame) -> DataFrame:
+    """Each attempt's ``message`` with its ``template``, and as ``lead_ins`` the templates of the lines before."""
+    template = f"""CASE
+        WHEN entry IS NOT NULL THEN {message_template("element_at(entry, -1)")}
+        WHEN has_log THEN '{NO_ERROR_LINE}'
+        ELSE '{NO_LOG}'
+    END"""
+    lead_ins = f"array_distinct(transform(slice(entry, 1, array_size(entry) - 1), line -> {message_template('line')}))"
+    entries = attempts.select("*", *named(entry=last_error_entry("content"), has_log="content != ''"))
+    described = named(message="element_at(entry, -1)", template=template, lead_ins=lead_ins)
+    return entries.select("attempt_id", *TASK_KEY, *described)
+
+
 def failure_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which failed attempts share a cause, and give each attempt its group."""
     return group_failures(read_input(spark, data_dir, "task_logs"))

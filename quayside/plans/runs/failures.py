@@ -17,7 +17,7 @@ from quayside.plans.runs.logs import HAS_FAILED, LOG_ORDER
 from quayside.plans.runs.status import RUN_KEY
 from quayside.schemas.control import FAILED, LOAD, RUN_LEDGER, RUNNING
 from quayside.sources.inputs import read_input
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.warehouse import Table, Warehouse
 
 _CHAIN = ["flow", "batch_name"]
@@ -41,21 +41,21 @@ def handle_failures(attempts: DataFrame, ledger: RunLedger, errors: Table) -> Da
         latest = latest.join(errors.read().selectExpr("attempt_id AS failed_attempt"), "failed_attempt", "left_anti")
     failures = Lookup(latest, _CHAIN)
 
-    new_job_id = ledger.new_ids("job_id", f"job IS NOT NULL, {name_list(_CHAIN)}")
-    found = materialize(
+    described = (
         failures.rows.join(_log_summaries(attempts, failures), _CHAIN, "left")
         .join(_stopped_runs(ledger.events(), failures), _CHAIN, "left")
-        .selectExpr(
-            *_CHAIN,
-            "failed_attempt AS attempt_id",
-            "failed_task AS task_id",
-            "error_summary",
-            "batch.batch_id",
-            "job.job_id AS running_job_id",
-            f"coalesce(job.job_id, {new_job_id}) AS job_id",
-            "batch",
-            "job",
-        )
+        .selectExpr("*", "job.job_id AS running_job_id")
+    )
+    found = ledger.with_new_ids(described, ["job_id"], order_by=["running_job_id", *_CHAIN]).selectExpr(
+        *_CHAIN,
+        "failed_attempt AS attempt_id",
+        "failed_task AS task_id",
+        "error_summary",
+        "batch.batch_id",
+        "running_job_id",
+        "coalesce(running_job_id, job_id) AS job_id",
+        "batch",
+        "job",
     )
     recorded = errors.append(found.drop("batch", "job"))
     ledger.append(_failed_events(found, ledger.now()))
@@ -85,7 +85,7 @@ def _stopped_runs(events: DataFrame, failures: Lookup) -> DataFrame:
 
 
 def _failed_events(found: DataFrame, now: datetime) -> DataFrame:
-    stopped = found.selectExpr("inline(array_compact(array(batch, job)))")
+    stopped = found.selectExpr("inline(array_compact(array(batch, job)))").drop("event_time")
     own_jobs = found.where("job IS NULL").select(
         *_CHAIN, "batch_id", "job_id", *named(job_target="task_id", start_date=literal(now))
     )

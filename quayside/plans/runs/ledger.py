@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -12,10 +12,12 @@ from threading import Lock
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayside.functions.sql_text import literal, name_list, named
+from quayside.functions.sql_text import literal, named
 from quayside.operators.conform import conform
+from quayside.operators.ordered import number_rows
 from quayside.plans.runs.status import IS_BATCH_EVENT, RUN_KEY
 from quayside.schemas.control import COMPLETED, FAILED, RUN_LEDGER, RUNNING
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records
 from quayside.sources.warehouse import Warehouse
 
@@ -42,25 +44,22 @@ class RunLedger:
     def now(self) -> datetime:
         return self.as_of + timedelta(seconds=int(time.monotonic() - self._started))
 
-    def new_ids(self, counter: str, order_by: str) -> str:
-        """An expression that gives rows consecutive ids above all in the ledger.
-
-        It is meant for the handful of rows per flow that one step adds, and numbers them in one task.
-        """
-        return f"{self._highest[counter]}L + row_number() OVER (ORDER BY {order_by})"
+    def with_new_ids(self, rows: DataFrame, counters: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+        """Give the rows, in order, consecutive values above the ledger's for each counter, such as ``job_id``."""
+        numbered, count = number_rows(rows, order_by, "_number")
+        ids = {counter: F.expr(f"_number + {self._reserve(counter, count)}") for counter in counters}
+        return numbered.withColumns(ids).drop("_number")
 
     def next_id(self, counter: str) -> int:
         """One new ``event_seq``, ``batch_id`` or ``job_id``."""
-        with self._lock:
-            self._highest[counter] += 1
-            return self._highest[counter]
+        return self._reserve(counter, 1) + 1
 
-    def append(self, events: DataFrame) -> DataFrame:
-        """Append rows as events, with new sequence numbers and the run's time; return them as stored."""
-        stamps = {"event_seq": self.new_ids("event_seq", name_list(RUN_KEY)), "event_time": literal(self.now())}
-        stamped = conform(events, RUN_LEDGER).withColumns({name: F.expr(stamp) for name, stamp in stamps.items()})
-        del self._highest
-        return self._table.append(stamped)
+    @scratch_scope()
+    def append(self, events: DataFrame, new_id: str | None = None) -> DataFrame:
+        """Append rows as events and return them as stored. ``new_id`` names an id that each row is to get."""
+        stamped = conform(events.select("*", *named(event_time=literal(self.now()))), RUN_LEDGER)
+        counters = ["event_seq", new_id] if new_id else ["event_seq"]
+        return self._table.append(self.with_new_ids(stamped, counters, order_by=[*RUN_KEY, "job_source"]))
 
     def record(self, *events: dict) -> None:
         """Append a few events of the run itself, in the order given."""
@@ -104,6 +103,12 @@ class RunLedger:
         )
         return last if last and last.status != COMPLETED else None
 
+    def _reserve(self, counter: str, count: int) -> int:
+        """Take the next ``count`` values of a counter; return the value before the first."""
+        with self._lock:
+            self._highest[counter] += count
+            return self._highest[counter] - count
+
     @cached_property
     def _highest(self) -> dict[str, int]:
         if not self._table.exists():

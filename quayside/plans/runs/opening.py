@@ -48,11 +48,11 @@ def start_extracts(ledger: RunLedger, parameters: DataFrame) -> DataFrame:
     overlapping_start = f"IF(load_type = '{INCR}', {minus_days('completed_window_end', 'prune_days')}, NULL)"
     described = named(
         **_running_since(ledger, EXTRACT),
-        batch_id=ledger.new_ids("batch_id", "flow"),
         src_extr_start_date=f"coalesce({overlapping_start}, src_extract_start_date)",
         src_extr_end_date=literal(ledger.as_of + timedelta(days=1)),
     )
-    return ledger.append(typed_settings(parameters).join(completed, "flow", "left").select("*", *described))
+    flows = typed_settings(parameters).join(completed, "flow", "left")
+    return ledger.append(flows.select("*", *described), new_id="batch_id")
 
 
 def start_loads(ledger: RunLedger, parameters: DataFrame) -> DataFrame:
@@ -82,12 +82,8 @@ def start_extract_jobs(ledger: RunLedger) -> DataFrame:
     kinds = ", ".join(f"struct({literal_list(job)})" for job in EXTRACT_JOBS)
     flows = events.select("flow").distinct().join(open_batches, "flow", "left")
     jobs = flows.selectExpr("*", f"inline(array({kinds})) AS (job_source, job_target)")
-    described = named(
-        **_running_since(ledger, EXTRACT),
-        job_id=ledger.new_ids("job_id", "flow, job_source"),
-        job_type=literal(EXTRACT_JOB_TYPE),
-    )
-    return ledger.append(jobs.select("*", *described))
+    described = named(**_running_since(ledger, EXTRACT), job_type=literal(EXTRACT_JOB_TYPE))
+    return ledger.append(jobs.select("*", *described), new_id="job_id")
 
 
 def open_extract_batches(

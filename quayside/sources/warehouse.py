@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import reduce
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -27,7 +27,8 @@ from quayside.operators.merge import merge_newest
 from quayside.schemas.columns import Columns, columns_of, ddl
 from quayside.sources.files import Files, escape_glob
 from quayside.sources.inputs import INPUT_TABLES, input_path
-from quayside.sources.scratch import scratch_path
+from quayside.sources.scratch import scratch_path, scratch_scope
+from quayside.sources.small import from_records
 
 # A table of this many files is rewritten whole: finding the affected ones would take as long.
 FEW_FILES = 8
@@ -113,6 +114,7 @@ class Table:
                 rows = affected.where(f"({condition}) IS NOT TRUE").unionByName(rows, allowMissingColumns=True)
             self._write(rows.repartitionByRange(*cluster_by) if cluster_by else rows, keep=others)
 
+    @scratch_scope()
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows that have one of the keys by ``change`` of them.
 
@@ -127,13 +129,15 @@ class Table:
                 return
 
             wanted = Lookup(keys.distinct(), keys.columns)
-            matching = partial(wanted.join, how="left_semi", spread_by=keys.columns)
-            affected, others = self._split(matching)
-            if wanted.is_small:
-                copied = wanted.join(affected, "left_anti", spread_by=keys.columns)
-                self._write(change(matching(affected)).unionByName(copied, allowMissingColumns=True), keep=others)
-            else:
+            affected, others = self._split(lambda rows: wanted.join(rows, "left_semi", spread_by=["_file"]))
+            if not wanted.is_small:
                 self._write(change(affected), keep=others)
+                return
+            matching, copied = (
+                wanted.join(affected, how, spread_by=keys.columns).selectExpr(*map(quoted, affected.columns))
+                for how in ("left_semi", "left_anti")
+            )
+            self._write(change(matching).unionByName(copied, allowMissingColumns=True), keep=others)
 
     def merge_newest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Keep, per key, the stored or offered row with the greatest ``order`` values.
@@ -195,10 +199,9 @@ class Table:
         ]
         own = [path for path in paths if _local_part(path).startswith(_local_part(self.path) + "/")]
         shared = sorted(set(paths) - set(own))
-        scans = [scan(version.origin, shared, list(map(quoted, version.columns)))] if shared else []
-        if own or not shared:
-            scans.append(scan(self.path, own, own_values))
-        return reduce(DataFrame.union, scans)
+        parts = ((version.origin, shared, list(map(quoted, version.columns))), (self.path, own, own_values))
+        scans = [scan(base, members, values) for base, members, values in parts if members]
+        return reduce(DataFrame.union, scans) if scans else from_records(self.spark, [], version.columns)
 
     def _split(self, select: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
         """All rows of the files that hold a selected row, and the paths of the other files."""

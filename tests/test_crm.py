@@ -47,6 +47,17 @@ def test_a_sync_replaces_delivered_slices_and_keeps_failed_and_disabled_ones(spa
     assert {("HIST", "REPLACED", 3, 1), ("ACTIVE", "REPLACED", 0, 0), ("INACTIVE", "KEPT", 0, 0)} <= set(report)
 
 
+def test_live_deals_are_not_lost_when_only_the_deleted_feed_answers(spark, tmp_path, warehouse):
+    deleted, live = {"status_filter": "deleted"}, {"status_filter": "all_not_deleted"}
+    first = [page(1, None) | deleted, page(2, [{"id": 1}, {"id": 2}]) | live]
+    second = [page(3, [{"id": 2, "deleted": True}]) | deleted, page(4, '{"success": false}') | live]
+    for name, landed in (("1", first), ("2", second)):
+        data = write_inputs(tmp_path / name, crm_pages=landed, feed_switches=ALL_ON)
+        stored = sync.sync_deals(spark, data, warehouse_dir=warehouse.path)
+    assert rows_of(stored, "id", "deleted") == [(1, None), (2, True)]
+    assert rows_of(warehouse.table("control", "feed_reports").read(), "outcome") == [("MERGED",), ("REPLACED",)]
+
+
 def test_product_slices_change_together_with_their_history_or_not_at_all(spark, tmp_path, warehouse, monkeypatch):
     def run(name: str, is_active: bool) -> None:
         products = [page(1, [{"id": 1, "active_flag": is_active}], "PRODUCTS/US/HIST")]
@@ -74,7 +85,7 @@ def test_a_failing_entity_is_reported_and_does_not_stop_the_others(spark, tmp_pa
         sync.sync_all_feeds(spark, data, warehouse_dir=warehouse.path)
     assert sync.entity_table(warehouse, ORGANIZATIONS).read().count() == 1
     assert rows_of(warehouse.table("control", "feed_reports").read(), "entity", "outcome", "error") == [
-        ("DEALS", "KEPT", "division by zero"),
+        ("DEALS", "FAILED", "division by zero"),
         ("ORGANIZATIONS", "REPLACED", None),
     ]
 

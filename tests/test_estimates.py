@@ -109,10 +109,13 @@ def test_failures_are_grouped_by_cause_across_wordings(spark, request, tmp_path,
         cause = chance.choice(list(wordings))
         details = {"n": chance.randrange(999), "table": chance.choice(["A_B", "FIN_RATES"])}
         message = chance.choice(wordings[cause]).format(**details)
-        logs.append(attempt(number, f"[2024-03-01 10:00:00] ERROR - step ended with a fault\nCause:\n{message}\n"))
+        trace = ["Cause:", *["\tin step 'run'"] * chance.randrange(4), message, "\tat line 3"]
+        lines = ["[2024-03-01 10:00:00] ERROR - step ended with a fault", *trace, "[2024-03-01 10:00:01] INFO - bye"]
+        logs.append(attempt(number, chance.choice(["\n", "\r\n"]).join(lines)))
         truth[cause].add(number)
     logs += [attempt(100, None), attempt(101, ""), attempt(102, "killed"), attempt(103, "ERROR", state="success")]
-    truth |= {"no log": {100, 101}, "no error line": {102}}
+    logs += [attempt(104, lines[0]), attempt(105, "\n".join(lines[:2]))]
+    truth |= {"no log": {100, 101}, "no error line": {102}, "cut off before the cause": {104, 105}}
     if is_large:
         request.getfixturevalue("as_if_large")
 

@@ -10,9 +10,11 @@ from datetime import datetime
 
 from quayside.jobs import JOBS, STREAMS
 from quayside.session import build_session
-from quayside.sources.folders import read_landing_folder
 from quayside.sources.inputs import stream_input
 from quayside.sources.warehouse import Warehouse
+from quayside.streaming.landing import start_file_pickup
+
+_EVERY_HELP = "keep running and look for input this often, such as '1 minute'; otherwise take what is there and end"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,12 +41,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="STREAM")
     stream.add_argument("--arrivals", required=True, help="the folder in which the input's Parquet files arrive")
     stream.add_argument("--warehouse", required=True)
-    stream.add_argument("--every", help="keep running, such as '1 minute'; otherwise take what is there and end")
+    stream.add_argument("--every", help=_EVERY_HELP)
     stream.set_defaults(command=_stream)
 
-    land = commands.add_parser("land", help="turn a folder of CSV extract files into landed lines")
-    land.add_argument("--files", required=True, help="the folder with the files")
-    land.add_argument("--output", required=True, help="a new folder for the lines as Parquet")
+    land = commands.add_parser("land", help="turn the CSV files that are new in a folder into landed lines")
+    land.add_argument("--files", required=True, help="the folder in which the files arrive")
+    land.add_argument("--output", required=True, help="the folder of the landed_lines table")
+    land.add_argument("--warehouse", required=True)
+    land.add_argument("--every", help=_EVERY_HELP)
     land.set_defaults(command=_land)
     return parser
 
@@ -73,7 +77,8 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _land(options: argparse.Namespace) -> None:
-    read_landing_folder(build_session(), options.files).write.parquet(options.output)
+    warehouse = Warehouse(build_session(), options.warehouse)
+    start_file_pickup(options.files, options.output, warehouse, options.every).awaitTermination()
 
 
 def job_arguments(job: Callable, options: argparse.Namespace) -> dict:

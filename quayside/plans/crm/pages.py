@@ -27,7 +27,7 @@ _PAGE_FACTS = ("page_id", "pull_id", "entity", "region", "slice", "status_filter
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed pages, spread over all cores for parsing."""
-    return read_input(spark, data_dir, "crm_pages", spread_by="page_id")
+    return read_input(spark, data_dir, "crm_pages", spread_by=["page_id"])
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.warehouse import Table, Warehouse
 
 # Pages are put in order within blocks of this many offsets, which bounds the work of one task.
-OFFSETS_PER_BLOCK = 2**18
+OFFSETS_PER_BLOCK = 2**16
 
 
 class Walk(NamedTuple):

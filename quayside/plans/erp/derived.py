@@ -8,8 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.sql_text import quoted
+from quayside.plans.erp.catalog import IS_LIVE
+from quayside.schemas.erp import ACCOUNTS
 from quayside.session import run_together
+from quayside.sources.files import Files
 from quayside.sources.inputs import read_input
+from quayside.sources.small import read_configuration
 from quayside.sources.warehouse import Warehouse
 
 
@@ -17,8 +22,8 @@ from quayside.sources.warehouse import Warehouse
 class SqlJob:
     """A query whose result is stored as the table ``name``.
 
-    The text names its inputs in braces, such as ``{accounts}``: a given table or a job of lower depth.
-    Values are bound as ``:name`` from ``parameters`` and never pasted into the text.
+    It may read the given tables and the jobs of lower depth by their names. Values are bound as ``:name``
+    from ``parameters`` and never pasted into the text.
     """
 
     name: str
@@ -35,6 +40,18 @@ class DerivedTableError(RuntimeError):
         self.job = job
 
 
+def jobs_from_catalog(catalog: DataFrame, sql_dir: str, parameters: Mapping[str, object] | None = None) -> list[SqlJob]:
+    """The live catalog jobs above depth 0 whose query lies in a folder as ``<job name>.sql``."""
+    files = Files(catalog.sparkSession, sql_dir)
+    paths = {path.rpartition("/")[2].removesuffix(".sql"): path for path in files.find(sql_dir, "*.sql")}
+    depths = catalog.where(f"{IS_LIVE} AND depth > 0").groupBy("job_name").max("depth")
+    return [
+        SqlJob(name, depth, files.read_text(paths[name]), parameters or {})
+        for name, depth in sorted(read_configuration(depths, "derived jobs"))
+        if name in paths
+    ]
+
+
 def build_derived_tables(
     jobs: Sequence[SqlJob], tables: Mapping[str, DataFrame], warehouse: Warehouse
 ) -> dict[str, DataFrame]:
@@ -47,7 +64,7 @@ def build_derived_tables(
     def build(job: SqlJob) -> tuple[str, DataFrame]:
         target = warehouse.table("derived", job.name)
         try:
-            target.overwrite(warehouse.spark.sql(job.sql, args=dict(job.parameters), **tables))
+            target.overwrite(_result_of(job, tables, warehouse.spark))
         except Exception as error:
             raise DerivedTableError(job) from error
         return job.name, target.read()
@@ -57,6 +74,16 @@ def build_derived_tables(
     return tables
 
 
+def _result_of(job: SqlJob, tables: Mapping[str, DataFrame], spark: SparkSession) -> DataFrame:
+    """The tables get their names within the one query, so that runs sharing a session cannot see each other's."""
+    inputs = {f"input{number}": rows for number, rows in enumerate(tables.values())}
+    names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{given}}})" for name, given in zip(tables, inputs))
+    query = job.sql.strip().removesuffix(";")
+    if tables:
+        query = f"WITH {names} SELECT * FROM (\n{query.replace('{', '{{').replace('}', '}}')}\n)"
+    return spark.sql(query, args=dict(job.parameters), **inputs)
+
+
 ACCOUNT_MIX_JOBS = (
     SqlJob(
         "posting_accounts",
@@ -64,7 +91,7 @@ ACCOUNT_MIX_JOBS = (
         sql="""
             SELECT code_combination_id, chart_of_accounts_id, account_type, last_update_date,
                    array_join(array(segment1, segment2, segment3, segment4), '-', '') AS account_code
-            FROM {accounts}
+            FROM gl_code_combinations
             WHERE enabled_flag = :enabled AND summary_flag = :summary
         """,
         parameters={"enabled": "Y", "summary": "N"},
@@ -75,7 +102,7 @@ ACCOUNT_MIX_JOBS = (
         sql="""
             SELECT chart_of_accounts_id, account_type, count(*) AS accounts,
                    count(DISTINCT account_code) AS distinct_codes, max(last_update_date) AS last_change
-            FROM {posting_accounts}
+            FROM posting_accounts
             GROUP BY chart_of_accounts_id, account_type
         """,
     ),
@@ -84,10 +111,10 @@ ACCOUNT_MIX_JOBS = (
         depth=3,
         sql="""
             SELECT types.*, types.accounts / charts.accounts AS share
-            FROM {account_types} AS types
+            FROM account_types AS types
             JOIN (
                 SELECT chart_of_accounts_id, sum(accounts) AS accounts
-                FROM {account_types}
+                FROM account_types
                 GROUP BY chart_of_accounts_id
             ) AS charts ON types.chart_of_accounts_id <=> charts.chart_of_accounts_id
         """,
@@ -97,5 +124,5 @@ ACCOUNT_MIX_JOBS = (
 
 def derived_tables_by_depth(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Build the three-depth account mix: each account type's share of the posting accounts of its chart."""
-    inputs = {"accounts": read_input(spark, data_dir, "gl_code_combinations")}
+    inputs = {ACCOUNTS.name: read_input(spark, data_dir, "gl_code_combinations")}
     return build_derived_tables(ACCOUNT_MIX_JOBS, inputs, Warehouse(spark, warehouse_dir))["account_mix"]

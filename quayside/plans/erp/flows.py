@@ -16,7 +16,7 @@ from quayside.functions.sql_text import literal, named, quoted
 from quayside.operators.merge import KEPT, flag_deleted, outdated_flags, upsert
 from quayside.plans.defaults import HISTORY_FLOW, INCREMENTAL_FLOW, KEY_FLOW, RUN_TIME
 from quayside.plans.erp.catalog import chunk_sizes_of, configured_tables
-from quayside.plans.erp.derived import ACCOUNT_MIX_JOBS, build_derived_tables
+from quayside.plans.erp.derived import ACCOUNT_MIX_JOBS, build_derived_tables, jobs_from_catalog
 from quayside.plans.erp.extract import Extract, Outbox, Source, delivered_keys, extract_keys, read_sources, run_extract
 from quayside.plans.erp.load import reconcile_deletes, target_table, with_deleted_flag
 from quayside.plans.runs.ledger import RunLedger
@@ -141,21 +141,24 @@ def nightly_run(
     data_dir: str,
     *,
     flow: str = INCREMENTAL_FLOW,
+    sql_dir: str = "",
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Run a flow as its settings and the catalog say: every source table, then the derived tables.
 
-    Returns per table how many rows the run wrote, and how many the target holds and has flagged as deleted.
+    Those are the catalog jobs that have a query in ``sql_dir``, or else the account mix; they see the rows
+    that are not deleted. Returns per source table how many rows the run wrote, and how many the target holds
+    and has flagged as deleted.
     """
     warehouse, catalog = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "job_catalog")
     tables = configured_tables(catalog)
     targets = {table.name: target_table(warehouse, table, data_dir) for table in tables}
 
     def derive() -> None:
-        if ACCOUNTS.name in targets:
-            accounts = with_deleted_flag(targets[ACCOUNTS.name].read()).where("NOT is_deleted")
-            build_derived_tables(ACCOUNT_MIX_JOBS, {"accounts": accounts}, warehouse)
+        default_jobs = ACCOUNT_MIX_JOBS if ACCOUNTS.name in targets else ()
+        loaded = {name: with_deleted_flag(target.read()).where("NOT is_deleted") for name, target in targets.items()}
+        build_derived_tables(jobs_from_catalog(catalog, sql_dir) if sql_dir else default_jobs, loaded, warehouse)
 
     batch_id = run_flow(
         read_sources(spark, data_dir, tables),

@@ -38,7 +38,7 @@ LINE_PLACE = ("modified_at", "file_name", "line_no")
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines, spread over all cores for parsing."""
-    return read_input(spark, data_dir, "landed_lines", spread_by="line_no")
+    return read_input(spark, data_dir, "landed_lines", spread_by=["file_name", "line_no"])
 
 
 def lines_of(lines: DataFrame, table_name: str) -> DataFrame:

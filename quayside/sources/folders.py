@@ -16,14 +16,14 @@ _OPENS_QUOTE = rf'^(?:{FIELD},)*+"{QUOTED_CONTENT}\z'
 _STAYS_IN_QUOTE = rf'^{QUOTED_CONTENT}(?:",(?:{FIELD},)*+"{QUOTED_CONTENT})?\z'
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV record of every file below a folder, numbered within its file and still unparsed.
+def read_landed_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per CSV record of the files at or below the paths, numbered within its file and still unparsed.
 
     Spark's CSV reader gives a file with quoted line breaks to a single task and cannot number its records.
     Here files are split like any text, and running totals find the text lines that continue a record. A
     stray quote spoils only its own line. File names must be unique across subfolders.
     """
-    text = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True).select(
+    text = spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True).select(
         "value",
         *named(
             file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.sql_text import quoted
 from quayside.schemas import control, crm, erp
 from quayside.schemas.columns import ddl
 from quayside.sources.files import Files, escape_glob
@@ -23,31 +26,39 @@ INPUT_TABLES = {
     "task_logs": control.TASK_LOGS,
 }
 
-# Below this range a shuffle costs more than it saves; above it the scan splits well by itself.
-_SPREAD_BYTES = range(2**19, 2**30)
+# By default a file stream skips a new file whose time is a week before the newest it has seen.
+STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
+# Less than this is not worth a task of its own, and a table larger than that splits well by itself.
+_MIN_BYTES_PER_TASK = 2**17
+_MAX_SPREAD_BYTES = 2**30
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """An input table with its declared schema.
 
     Compressed text in a few files gives fewer scan tasks than there are cores. A job that parses such
-    text names a column with many values as ``spread_by``, and the rows are then dealt out to all cores.
+    text names the table's key as ``spread_by``, and the rows are then dealt out to all cores.
     """
-    path = input_path(data_dir, name)
-    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(escape_glob(path))
+    path, columns = input_path(data_dir, name), INPUT_TABLES[name]
+    rows = spark.read.schema(ddl(columns)).parquet(escape_glob(path))
+    if rows.columns != list(columns):
+        # Partition folders add their columns at the end.
+        rows = rows.selectExpr(*map(quoted, columns))
     if spread_by:
-        cores = spark.sparkContext.defaultParallelism
         file_count, size = Files(spark, path).measure(path)
-        if file_count < cores and size in _SPREAD_BYTES:
-            return rows.repartition(cores, spread_by)
+        tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+        if file_count < tasks and size < _MAX_SPREAD_BYTES:
+            return rows.repartition(tasks, *spread_by)
     return rows
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.options(**STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(ddl(INPUT_TABLES[name])).parquet(folder)

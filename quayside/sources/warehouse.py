@@ -209,6 +209,7 @@ class Table:
         files = {_local_part(file): unquote(file) for file in stored.inputFiles()}
         if len(files) <= 1:
             return stored.drop("_file"), []
+        # At most one name per file comes back, a part of the listing that Spark holds for any scan.
         affected = [files.pop(_local_part(file)) for (file,) in select(stored).select("_file").distinct().collect()]
         return self._read(affected), list(files.values())
 

@@ -1,7 +1,9 @@
-"""Streams of landed ERP lines."""
+"""Streams of landed ERP files and their lines."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +12,40 @@ from quayside.functions.sql_text import named
 from quayside.plans.erp.load import load_lines, target_table
 from quayside.schemas.columns import ddl
 from quayside.schemas.erp import LANDED_LINES, SourceTable
+from quayside.sources.files import Files
+from quayside.sources.folders import read_landed_files
+from quayside.sources.inputs import STREAM_OPTIONS
+from quayside.sources.scratch import scratch_scope
+from quayside.sources.small import read_configuration
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.runner import start
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def start_file_pickup(
+    folder: str, output: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int = 1000
+) -> StreamingQuery:
+    """Turn each CSV file that appears below a folder into landed lines in ``output``, exactly once.
+
+    The stream carries only the files' names, so that large files can still be read in splits. A batch's lines
+    appear all at once, as one subfolder, and are then input for the batch jobs and the other streams alike.
+    """
+    spark = warehouse.spark
+    files = Files(spark, output)
+
+    @scratch_scope()
+    def convert(batch: DataFrame, batch_id: int) -> None:
+        draft, finished = f"{output}/_draft-{uuid4().hex}", f"{output}/pickup={batch_id}"
+        if not files.exists(finished):
+            paths = [row.path for row in read_configuration(batch, "files in one batch")]
+            read_landed_files(spark, *paths).write.parquet(draft)
+            files.move(draft, finished)
+
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    arrivals = reader.load(folder, **STREAM_OPTIONS, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
+    return start(arrivals.select("path").writeStream.foreachBatch(convert), warehouse, "file_pickup", every)
+
 
 def start_raw_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the data lines of every file that belongs to a table, unparsed, to the raw table.

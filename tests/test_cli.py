@@ -1,3 +1,6 @@
+import os
+import time
+
 import pytest
 
 from quayside import cli
@@ -27,10 +30,16 @@ def test_a_job_takes_its_time_and_settings_from_the_command_line(spark, tmp_path
         cli.main([*command, "--set", "until=2025-01-02"])
 
 
-def test_csv_files_reach_the_warehouse_through_land_and_stream(tmp_path, warehouse):
-    files, lines = tmp_path / "files", str(tmp_path / "lines")
+def test_each_csv_file_is_landed_once_and_reaches_batch_jobs_and_streams(spark, tmp_path, warehouse):
+    files, lines = tmp_path / "landing area", str(tmp_path / "data" / "landed_lines.parquet")
     files.mkdir()
-    (files / "AP_AGING_PERIOD_LINES_UCM1.csv").write_text(f"{header(AGING_LINES)}\n{extract_line(7)}\n")
-    cli.main(["land", "--files", str(files), "--output", lines])
+    for key, age_in_days in ((7, 0), (8, 400)):
+        file = files / f"AP_AGING_PERIOD_LINES_UCM{key}.csv"
+        file.write_text(f"{header(AGING_LINES)}\n{extract_line(key)}\n")
+        os.utime(file, (0, time.time() - age_in_days * 86_400))
+        (files / f"{file.name}.tmp").write_text("still being written")
+        cli.main(["land", "--files", str(files), "--output", lines, "--warehouse", warehouse.path])
+
+    assert rows_of(JOBS["validate_landed_files"](spark, str(tmp_path / "data")), "valid_lines") == [(1,), (1,)]
     cli.main(["stream", "upsert_ap_aging_period_lines", "--arrivals", lines, "--warehouse", warehouse.path])
-    assert rows_of(warehouse.table("ods", AGING_LINES.name).read(), AGING_LINES.key) == [(7,)]
+    assert rows_of(warehouse.table("ods", AGING_LINES.name).read(), AGING_LINES.key) == [(7,), (8,)]

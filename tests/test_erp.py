@@ -9,7 +9,7 @@ from quayside.plans.defaults import RUN_TIME
 from quayside.plans.erp import catalog_load, extract, facts, flows, landing, load, recovery, sizing
 from quayside.plans.erp.derived import DerivedTableError, SqlJob, build_derived_tables
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, LANDED_LINES
-from quayside.sources.folders import read_landing_folder
+from quayside.sources.folders import read_landed_files
 from tests.builders import AWKWARD_TEXTS, aging, aging_file, at, event, extract_line, job, landed, parameters
 from tests.support import frame, rows_of, write_inputs
 
@@ -71,7 +71,7 @@ def test_extracted_files_pass_the_landing_checks(spark, tmp_path, warehouse):
         batch_parameters=DAILY,
     )
     extract.extract_run(spark, data, warehouse_dir=warehouse.path)
-    lines = read_landing_folder(spark, extract.Outbox(warehouse, "MAIN_INCR").path)
+    lines = read_landed_files(spark, extract.Outbox(warehouse, "MAIN_INCR").path)
     checked = landing.check_files(lines, [AGING_LINES, ACCOUNTS], warehouse)
     assert rows_of(checked, "table_name", "valid_lines", "header_ok AND is_complete") == [
         (AGING_LINES.name, len(AWKWARD_TEXTS) - 20, True),
@@ -262,10 +262,10 @@ def test_catching_up_resumes_and_reports_like_one_merge_per_day(spark, warehouse
 
 def test_derived_tables_stop_at_the_failing_job_and_name_it(spark, warehouse):
     jobs = [
-        SqlJob("too_deep", 3, "SELECT * FROM {doubled}"),
-        SqlJob("broken", 2, "SELECT missing FROM {kept}"),
-        SqlJob("doubled", 2, "SELECT concat(text, text) AS text FROM {kept}"),
-        SqlJob("kept", 1, "SELECT * FROM {given} WHERE text = :wanted", {"wanted": "' OR '1'='1"}),
+        SqlJob("too_deep", 3, "SELECT * FROM doubled"),
+        SqlJob("broken", 2, "SELECT missing FROM kept"),
+        SqlJob("doubled", 2, "SELECT concat(text, text) AS text FROM kept"),
+        SqlJob("kept", 1, "SELECT * FROM given WHERE text = :wanted", {"wanted": "' OR '1'='1"}),
     ]
     with pytest.raises(DerivedTableError, match=r"broken \(depth 2\)"):
         build_derived_tables(jobs, {"given": frame(spark, "text string", [("a",), ("' OR '1'='1",)])}, warehouse)
@@ -273,6 +273,21 @@ def test_derived_tables_stop_at_the_failing_job_and_name_it(spark, warehouse):
     assert not warehouse.table("derived", "too_deep").exists()
 
 
+def test_the_nightly_run_follows_load_type_and_builds_the_catalogs_queries(spark, tmp_path, warehouse):
+    (tmp_path / "SHORT.sql").write_text("SELECT * FROM ap_aging_period_lines WHERE type RLIKE '^.{2}$';\n")
+    (tmp_path / "TOTAL.sql").write_text("WITH counted AS (SELECT count(*) AS n FROM short) FROM counted -- one row")
+    data = write_inputs(
+        tmp_path,
+        ap_aging_period_lines=[aging(1, "2024-03-02", type="ab"), aging(2, "2024-03-02", type="abc")],
+        ods_aging_period_lines=[aging(3, None, type="cd")],
+        job_catalog=[job(AGING_LINES.name), job("NO_QUERY", depth=1), job("SHORT", depth=2), job("TOTAL", depth=3)],
+        batch_parameters=HISTORY,
+    )
+    summary = flows.nightly_run(spark, data, flow="MAIN_HIST", sql_dir=str(tmp_path), warehouse_dir=warehouse.path)
+    assert rows_of(summary) == [(AGING_LINES.name, 2, 2, 0)]
+    assert rows_of(warehouse.table("derived", "TOTAL").read()) == [(1,)]
+
+
 def test_a_fact_refresh_clears_emptied_days_and_leaves_older_ones(spark, tmp_path, warehouse):
     ledger = [event(1, "MAIN_INCR/EXTRACT/1", "RUNNING", window=("2024-03-05 10:00", None))]
     for mode, days in (("FULL", ["2021-03-09", "2024-03-04", "2024-03-05"]), ("INCR", ["2024-03-03", "2024-03-10"])):

@@ -10,7 +10,7 @@ import pytest
 from quayside.schemas.columns import declare
 from quayside.sources import csv_files
 from quayside.sources.database import Database, read_changes
-from quayside.sources.folders import attach_logs, read_landing_folder
+from quayside.sources.folders import attach_logs, read_landed_files
 from quayside.sources.rest import HttpPageSource, Pull, fetch_pages
 from tests.builders import AWKWARD_TEXTS, at, body
 from tests.support import frame, rows_of
@@ -59,7 +59,7 @@ def test_a_landing_folder_is_read_record_by_record(spark, request, tmp_path, blo
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
 
-    assert rows_of(read_landing_folder(spark, str(tmp_path)), "file_name", "line_no", "line") == [
+    assert rows_of(read_landed_files(spark, str(tmp_path)), "file_name", "line_no", "line") == [
         *(("T a+b_UCM1.csv", number, record) for number, record in enumerate(records, 1)),
         ("T_UCM2.csv", 1, "ID"),
         ("T_UCM2.csv", 2, "7"),

@@ -43,7 +43,7 @@ class Lookup:
         ways = large.selectExpr(cell).groupBy("_cell").agg(*named(_ways=f"count(*) DIV {ROWS_PER_TASK} + 1"))
         crowded = materialize(ways.where("_ways > 1"))
         if crowded.isEmpty():
-            return large.join(self.rows, self.keys, how)
+            return large.join(self.rows.hint("merge"), self.keys, how)
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             with_ways = side.selectExpr("*", cell).join(F.broadcast(crowded), "_cell", "left")
@@ -51,7 +51,7 @@ class Lookup:
 
         dealt = salted(large, f"pmod(xxhash64({name_list(spread_by)}), coalesce(_ways, 1))")
         copied = salted(self.rows, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
-        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(rows: DataFrame) -> str:

@@ -125,8 +125,9 @@ def _merge_and_flag(staged: DataFrame, source: Source, target: Table) -> None:
     can_flag = not live_keys.isEmpty()
 
     def change(stored: DataFrame) -> DataFrame:
-        merged = upsert(stored, staged, keys, version=source.table.change_column)
-        return flag_deleted(merged, live_keys, keys) if can_flag else merged
+        # Extracted rows are live, so flagging can come first and share the merge's one shuffle of wide rows.
+        flagged = flag_deleted(stored, live_keys, keys) if can_flag else stored
+        return upsert(flagged, staged.selectExpr("*", "false AS is_deleted"), keys, version=source.table.change_column)
 
     if not target.exists():
         target.overwrite(change(staged.where("false")))

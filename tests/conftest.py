@@ -29,9 +29,13 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(chunks, "MAX_INLINE_BOUNDS", 1)
     monkeypatch.setattr(pulls, "OFFSETS_PER_BLOCK", 4)
     monkeypatch.setattr(warehouse_module, "FEW_FILES", 0)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    usual = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for name, value in usual.items():
+        spark.conf.set(name, value)

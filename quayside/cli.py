@@ -18,6 +18,7 @@ _EVERY_HELP = "keep running and look for input this often, such as '1 minute'; o
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name; by default those of the process."""
     options = _parser().parse_args(arguments)
     options.command(options)
 

@@ -49,6 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reporting.organization_deal_totals,
         reporting.deal_version_history,
         win_model.deal_win_model,
+        win_model.score_deals,
         sizing.table_row_counts,
         sizing.load_row_count_report,
         sizing.tables_by_size,

@@ -1,9 +1,9 @@
 """The jobs: ``crm`` syncs API feeds, ``erp`` extracts and loads tables, ``runs`` keeps the run ledger.
 
 Every job has an entry function ``job(spark, data_dir, ...)`` that reads its input tables from a folder
-and returns its result. A job that writes takes ``warehouse_dir``; without it the job is a trial run into
-a scratch warehouse. A job that depends on the date takes ``as_of``. The steps behind the entry functions
-work on DataFrames and can be used on their own.
+and returns its result. A job that writes, or reads a table that other jobs change, takes ``warehouse_dir``;
+without it the job is a trial run on the inputs alone. A job that depends on the date takes ``as_of``. The
+steps behind the entry functions work on DataFrames and can be used on their own.
 
 Beside each module, a ``*_sql`` module states the same results as DuckDB SQL for the tests.
 """

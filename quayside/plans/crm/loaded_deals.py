@@ -19,9 +19,8 @@ from quayside.plans.crm.sync import KEPT, REPLACED, report_line, store_report
 from quayside.plans.defaults import RUN_TIME
 from quayside.schemas.crm import ACTIVE, DEALS, FEED_KEY, HIST, INACTIVE, RECORD_KEY
 from quayside.session import run_together
-from quayside.sources.inputs import read_input
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.warehouse import Table, Warehouse, read_current
 
 # Among rows of one deal, the latest version wins; then the one loaded last.
 LOAD_ORDER = ("update_time", "load_row_id")
@@ -30,11 +29,6 @@ ACTIVE_SINCE = date(2024, 1, 1)
 INACTIVE_DAYS = 90
 
 
-def loaded_deals_table(warehouse: Warehouse, data_dir: str) -> Table:
-    """The warehouse's working copy of the loaded deals, stored by region and slice."""
-    return warehouse.table("crm", "wh_deals", partition_by=FEED_KEY).start_from(data_dir, "wh_deals")
-
-
 def current_deals(loaded: DataFrame) -> DataFrame:
     """The newest row of every deal in each region, whatever slices it was loaded to."""
     return keep_latest(loaded.where("id IS NOT NULL"), ["region", "id"], LOAD_ORDER)
@@ -69,7 +63,7 @@ def refresh_deal_slices(
 ) -> DataFrame:
     """Refresh a filled deals table safely: an empty feed clears its slice, a failed one keeps the old rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    table = loaded_deals_table(warehouse, data_dir)
+    table = warehouse.working_copy("wh_deals", data_dir)
     replaced = replace_slices(read_pages(spark, data_dir), table, warehouse, as_of)
     origin = f"IF({in_feeds(replaced)}, 'FETCHED', 'KEPT') AS origin"
     return table.read().selectExpr(*FEED_KEY, origin, "id", "title", "value", "status", "org_id", "update_time")
@@ -86,7 +80,7 @@ def append_new_deals(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Append only the fetched deals whose id is new. Known ids are skipped even if they are newer."""
-    table = loaded_deals_table(Warehouse(spark, warehouse_dir), data_dir)
+    table = Warehouse(spark, warehouse_dir).working_copy("wh_deals", data_dir)
     return append_unknown_deals(read_pages(spark, data_dir), table, as_of).select(
         *RECORD_KEY, "title", "value", "currency", "status", "org_id", "user_id", "update_time"
     )
@@ -101,7 +95,7 @@ def purged_history(loaded: DataFrame) -> DataFrame:
 
 def history_purge(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Remove from the deal history every id that the active slice now holds, and return what remains."""
-    table = loaded_deals_table(Warehouse(spark, warehouse_dir), data_dir)
+    table = Warehouse(spark, warehouse_dir).working_copy("wh_deals", data_dir)
     is_history = f"slice = '{HIST}'"
     with scratch_scope():
         table.replace_where(is_history, purged_history(table.read()))
@@ -110,7 +104,7 @@ def history_purge(spark: SparkSession, data_dir: str, *, warehouse_dir: str | No
 
 def deduplicate_deals(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Leave one row per deal in each slice, the newest. Rows without an id cannot be matched and all stay."""
-    table = loaded_deals_table(Warehouse(spark, warehouse_dir), data_dir)
+    table = Warehouse(spark, warehouse_dir).working_copy("wh_deals", data_dir)
     repeated = repeated_keys(table.read().where("id IS NOT NULL"), RECORD_KEY, "update_time").select(*RECORD_KEY)
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -121,14 +115,15 @@ def deduplicate_deals(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     return table.read()
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """List the deal ids loaded more than once into a slice, with their oldest and newest versions."""
-    return repeated_keys(read_input(spark, data_dir, "wh_deals").where("id IS NOT NULL"), RECORD_KEY, "update_time")
+    loaded = read_current(spark, data_dir, "wh_deals", warehouse_dir)
+    return repeated_keys(loaded.where("id IS NOT NULL"), RECORD_KEY, "update_time")
 
 
-def deal_status_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_status_split(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Say which of the API's two status feeds each deal belongs to. A null ``deleted`` flag gives neither."""
-    flagged = read_input(spark, data_dir, "wh_deals").where("deleted IS NOT NULL")
+    flagged = read_current(spark, data_dir, "wh_deals", warehouse_dir).where("deleted IS NOT NULL")
     status_feed = f"IF(deleted, '{DELETED_FEED}', '{LIVE_FEED}') AS status_feed"
     return flagged.selectExpr("load_row_id", status_feed, *RECORD_KEY, "status", "update_time")
 
@@ -139,7 +134,9 @@ def assign_slices(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     return rows.select("*", *named(new_slice=f"explode(array({choices}))")).where("new_slice IS NOT NULL")
 
 
-def lifecycle_slice(spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME) -> DataFrame:
+def lifecycle_slice(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Assign deals to the historical, active and inactive slices by their last change. Slices may overlap."""
     day, today = "CAST(update_time AS DATE)", as_of.date()
     conditions = {
@@ -147,18 +144,18 @@ def lifecycle_slice(spark: SparkSession, data_dir: str, *, as_of: datetime = RUN
         ACTIVE: f"{day} BETWEEN {literal(ACTIVE_SINCE)} AND {literal(today)}",
         INACTIVE: f"{day} BETWEEN {literal(today - timedelta(INACTIVE_DAYS))} AND {literal(today)}",
     }
-    sliced = assign_slices(read_input(spark, data_dir, "wh_deals"), conditions)
+    sliced = assign_slices(read_current(spark, data_dir, "wh_deals", warehouse_dir), conditions)
     return sliced.select("load_row_id", "new_slice", "region", "id", "update_time")
 
 
-def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_ids(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate how many different deals each feed loaded per month; far more rows than ids means duplication.
 
     Sketches of 2^14 registers are within about 1% and are all that crosses the shuffle.
     """
     estimate = "coalesce(hll_sketch_estimate(hll_sketch_agg(id, 14)), 0)"
     return (
-        read_input(spark, data_dir, "wh_deals")
+        read_current(spark, data_dir, "wh_deals", warehouse_dir)
         .groupBy(*FEED_KEY, *named(load_month="trunc(CAST(loaded_at AS DATE), 'MONTH')"))
         .agg(*named(row_count="count(*)", distinct_ids=f"least({estimate}, count(id))"))
     )

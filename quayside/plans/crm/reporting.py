@@ -21,7 +21,7 @@ from quayside.schemas.crm import IDENTITY, ORGANIZATIONS, PRODUCTS
 from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Warehouse, read_current
 
 PRICE_FIELDS = declare("currency string, price decimal(18,4), cost decimal(18,4), overhead_cost decimal(18,4)")
 
@@ -81,7 +81,7 @@ def deals_with_parties(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     with scratch_scope():
         table.overwrite(
             link_parties(
-                current_deals(read_input(spark, data_dir, "wh_deals")),
+                current_deals(read_current(spark, data_dir, "wh_deals", warehouse_dir)),
                 organization_names(read_pages(spark, data_dir)),
                 person_names(read_input(spark, data_dir, "staged_persons")),
             )
@@ -89,13 +89,13 @@ def deals_with_parties(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     return table.read()
 
 
-def organization_deal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def organization_deal_totals(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Total each organization's current, undeleted deals by status, apart for every currency."""
 
     def value_of(status: str) -> str:
         return f"CAST(coalesce(sum(value) FILTER (WHERE status = '{status}'), 0) AS DECIMAL(28, 4))"
 
-    deals = current_deals(read_input(spark, data_dir, "wh_deals")).where("deleted IS NOT TRUE")
+    deals = current_deals(read_current(spark, data_dir, "wh_deals", warehouse_dir)).where("deleted IS NOT TRUE")
     return deals.groupBy("region", "org_id", "currency").agg(
         *named(
             deals="count(*)",
@@ -109,9 +109,9 @@ def organization_deal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deal_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_version_history(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the repeated loads of each deal into numbered versions with the period in which each held."""
-    loaded = read_input(spark, data_dir, "wh_deals").where("id IS NOT NULL")
+    loaded = read_current(spark, data_dir, "wh_deals", warehouse_dir).where("id IS NOT NULL")
     tracked = loaded.select("region", "id", "update_time", "load_row_id", "status", "stage_id", "value")
     return validity_periods(tracked, ["region", "id"], "update_time", tiebreak=["load_row_id"]).selectExpr(
         "region",

@@ -17,7 +17,7 @@ from quayside.session import run_together
 from quayside.sources.csv_files import read_by_name, read_by_position, swap_in, write_staging
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.warehouse import Table, Warehouse, read_current
 
 
 def stage_files(
@@ -33,7 +33,8 @@ def stage_files(
 def stage_deals_csv(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the loaded deals as CSV files per region and slice, in manifest order, and read them back."""
     columns = dict.fromkeys(FEED_KEY, "string") | DEALS.manifest
-    deals = read_input(spark, data_dir, "wh_deals").selectExpr(*map(quoted, columns))
+    loaded = read_current(spark, data_dir, "wh_deals", warehouse_dir, spread_by=["load_row_id"])
+    deals = loaded.selectExpr(*map(quoted, columns))
     folder = stage_files(deals, Warehouse(spark, warehouse_dir), "deals", partition_by=FEED_KEY)
     return read_by_name(spark, folder, columns, partition_by=FEED_KEY)
 

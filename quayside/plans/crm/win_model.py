@@ -21,10 +21,9 @@ from quayside.functions.sql_text import literal, named
 from quayside.plans.crm.loaded_deals import current_deals
 from quayside.schemas.crm import DEALS
 from quayside.session import run_together
-from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
 from quayside.sources.small import from_records, read_configuration
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Warehouse, read_current
 
 # Closed deals added before this time train the model; later ones test it.
 TRAIN_BEFORE = datetime(2024, 1, 1)
@@ -80,6 +79,7 @@ def area_under_curve(scored: DataFrame) -> float:
 
 
 def store_weights(warehouse: Warehouse, weights: Mapping[str, float]) -> None:
+    """Make the weights the warehouse's current model."""
     records = ({"feature": name, "weight": weight} for name, weight in weights.items())
     rows = from_records(warehouse.spark, records, {"feature": "string", "weight": "double"})
     warehouse.table("models", "deal_win_weights").overwrite(rows)
@@ -99,7 +99,7 @@ def deal_win_model(
 ) -> DataFrame:
     """Train the win model, store it with its quality on the held-out deals, and score every current deal."""
     warehouse = Warehouse(spark, warehouse_dir)
-    current = with_roles(current_deals(read_input(spark, data_dir, "wh_deals")), train_before)
+    current = with_roles(current_deals(read_current(spark, data_dir, "wh_deals", warehouse_dir)), train_before)
     deals = materialize(current.select("region", "id", "role", "is_won", "pipeline_id", *_AMOUNTS))
     weights = fit_weights(deals.where("role = 'TRAIN'"))
     scored = score(deals, weights)
@@ -111,3 +111,9 @@ def deal_win_model(
 
     run_together(spark, [partial(store_weights, warehouse, weights), store_quality])
     return scored.select("region", "id", "role", "is_won", "win_probability")
+
+
+def score_deals(spark: SparkSession, data_dir: str, *, warehouse_dir: str) -> DataFrame:
+    """Score every current deal with the model that ``deal_win_model`` stored, without training again."""
+    deals = current_deals(read_current(spark, data_dir, "wh_deals", warehouse_dir))
+    return score(deals, load_weights(Warehouse(spark, warehouse_dir))).select("region", "id", "win_probability")

@@ -32,7 +32,7 @@ from quayside.session import MAX_CONCURRENT_ACTIONS, run_together
 from quayside.sources.csv_files import read_chunks, swap_in, write_chunks
 from quayside.sources.inputs import read_input
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.warehouse import Table, Warehouse, read_current
 
 # The sentinel holds -1 in numbers, this text in strings, the run's time in these two columns and this
 # time in all other time columns.
@@ -57,9 +57,11 @@ class Source:
     rows: DataFrame
 
     def changed_in(self, window: ChangeWindow) -> Source:
+        """The rows whose last change lies in the window."""
         return Source(self.table, self.rows.where(window.holds(self.table.change_column)))
 
     def keys_only(self) -> Source:
+        """All keys, as the source of a key extract."""
         return Source(self.table.keys_only(), self.rows.select(self.table.key))
 
 
@@ -102,10 +104,12 @@ class Extract:
 
 
 def read_sources(spark: SparkSession, data_dir: str, tables: Sequence[SourceTable]) -> list[Source]:
+    """The tables with their rows from the data folder."""
     return [Source(table, read_input(spark, data_dir, table.name.lower())) for table in tables]
 
 
 def row_count_table(warehouse: Warehouse) -> Table:
+    """The last count of changed rows per flow and table."""
     return warehouse.table("control", "row_counts")
 
 
@@ -205,10 +209,10 @@ def extract_run(
 ) -> DataFrame:
     """Run a flow's whole extract for the tables in the catalog, and list the files it wrote."""
     warehouse, catalog = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "job_catalog")
-    settings = FlowSettings.read(read_input(spark, data_dir, "batch_parameters"), flow)
+    settings = FlowSettings.read(read_current(spark, data_dir, "batch_parameters", warehouse_dir), flow)
     sources = read_sources(spark, data_dir, configured_tables(catalog))
     sizes = chunk_sizes_of(catalog, [source.table.name for source in sources])
-    _, extracts = run_extract(sources, settings, sizes, warehouse, RunLedger(warehouse, as_of))
+    _, extracts = run_extract(sources, settings, sizes, warehouse, RunLedger(warehouse, as_of, data_dir))
     return reduce(DataFrame.union, (extract.files() for extract in extracts), from_records(spark, [], _FILE_COLUMNS))
 
 
@@ -244,7 +248,7 @@ def extract_key_snapshot(
     """Extract only the keys of every source table, so that the warehouse can find deleted rows."""
     warehouse = Warehouse(spark, warehouse_dir)
     sources, catalog = read_sources(spark, data_dir, SOURCE_TABLES), read_input(spark, data_dir, "job_catalog")
-    _, extracts = extract_keys(sources, catalog, flow, warehouse, RunLedger(warehouse, as_of))
+    _, extracts = extract_keys(sources, catalog, flow, warehouse, RunLedger(warehouse, as_of, data_dir))
 
     def as_written(table: SourceTable) -> DataFrame:
         described = named(job_name=literal(table.name), key_id=quoted(table.key), chunk_no=chunk_of_file("source_file"))

@@ -20,7 +20,7 @@ from quayside.schemas.erp import SENTINEL_KEY, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.warehouse import Table, Warehouse, read_current
 
 FULL_REFRESH_YEARS = 3
 
@@ -80,12 +80,13 @@ def refresh_aging_fact(
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Recompute the stored daily aging fact for the mode's range of days, and return the whole fact."""
-    days = refresh_range(mode, read_input(spark, data_dir, "run_ledger"), flow, as_of)
+    days = refresh_range(mode, read_current(spark, data_dir, "run_ledger", warehouse_dir), flow, as_of)
     rows = daily_aging_fact(read_input(spark, data_dir, "ap_aging_period_lines"))
     return refresh_days(aging_fact_table(Warehouse(spark, warehouse_dir)), rows, days)
 
 
 def aging_fact_table(warehouse: Warehouse) -> Table:
+    """Where ``daily_aging_fact`` is stored."""
     return warehouse.table("derived", "daily_aging")
 
 
@@ -143,7 +144,7 @@ def head_count_fact(
     The landed postings carry no start or end date. A posting therefore counts from the day of its first
     recorded change and never leaves.
     """
-    events = read_input(spark, data_dir, "run_ledger")
+    events = read_current(spark, data_dir, "run_ledger", warehouse_dir)
     ranges = {mode: refresh_range(mode, events, flow, as_of) for mode in modes}
     fact = Warehouse(spark, warehouse_dir).table("derived", "head_count")
     with scratch_scope():

@@ -21,7 +21,7 @@ from quayside.plans.erp.extract import Extract, Outbox, Source, delivered_keys,
 from quayside.plans.erp.load import reconcile_deletes, target_table, with_deleted_flag
 from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.settings import FlowSettings
-from quayside.plans.runs.watermark import parameter_table, set_watermark
+from quayside.plans.runs.watermark import set_watermark
 from quayside.schemas.columns import declare
 from quayside.schemas.control import FULL, INCR, LOAD
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
@@ -50,9 +50,9 @@ class IncompleteExtractError(RuntimeError):
 @scratch_scope()
 def run_flow(
     sources: Sequence[Source],
-    parameters: Table,
     flow: str,
     warehouse: Warehouse,
+    data_dir: str,
     as_of: datetime,
     *,
     load_type: str | None = None,
@@ -66,9 +66,10 @@ def run_flow(
     batch, for example to build derived tables. After a failure the watermark is where it was, so the
     next run covers the same changes again.
     """
+    parameters = warehouse.working_copy("batch_parameters", data_dir)
     settings = FlowSettings.read(parameters.read(), flow)
     settings = replace(settings, load_type=load_type or settings.load_type)
-    ledger, outbox, window = RunLedger(warehouse, as_of), Outbox(warehouse, flow), settings.window(as_of)
+    ledger, outbox, window = RunLedger(warehouse, as_of, data_dir), Outbox(warehouse, flow), settings.window(as_of)
 
     # In a file, a row with the sentinel's key could not be told from the sentinel.
     extractable = [Source(each.table, _without_sentinels(each.rows, each.table)) for each in sources]
@@ -161,15 +162,8 @@ def nightly_run(
         loaded = {name: with_deleted_flag(target.read()).where("NOT is_deleted") for name, target in targets.items()}
         build_derived_tables(jobs_from_catalog(catalog, sql_dir) if sql_dir else default_jobs, loaded, warehouse)
 
-    batch_id = run_flow(
-        read_sources(spark, data_dir, tables),
-        parameter_table(warehouse, data_dir),
-        flow,
-        warehouse,
-        as_of,
-        chunk_sizes=chunk_sizes_of(catalog, list(targets)),
-        after_load=derive,
-    )
+    sources, sizes = read_sources(spark, data_dir, tables), chunk_sizes_of(catalog, list(targets))
+    batch_id = run_flow(sources, flow, warehouse, data_dir, as_of, chunk_sizes=sizes, after_load=derive)
     figures = f"count_if(load_batch_id = {batch_id})", "count(*)", "count_if(is_deleted)"
     per_table = (with_deleted_flag(targets[name].read()).selectExpr(literal(name), *figures) for name in targets)
     return reduce(DataFrame.union, per_table, from_records(spark, [], _RUN_SUMMARY))
@@ -190,7 +184,7 @@ def incremental_load(
     warehouse = Warehouse(spark, warehouse_dir)
     target = target_table(warehouse, AGING_LINES, data_dir)
     sources = read_sources(spark, data_dir, [AGING_LINES])
-    batch_id = run_flow(sources, parameter_table(warehouse, data_dir), flow, warehouse, as_of, load_type=INCR)
+    batch_id = run_flow(sources, flow, warehouse, data_dir, as_of, load_type=INCR)
     action = f"IF(load_batch_id = {batch_id}, action, '{KEPT}') AS action"
     return with_deleted_flag(target.read()).selectExpr(*map(quoted, AGING_LINES.columns), action, "is_deleted")
 
@@ -207,7 +201,7 @@ def full_load(
     warehouse = Warehouse(spark, warehouse_dir)
     targets = [target_table(warehouse, table, data_dir) for table in SOURCE_TABLES]
     sources = read_sources(spark, data_dir, SOURCE_TABLES)
-    run_flow(sources, parameter_table(warehouse, data_dir), flow, warehouse, as_of, load_type=FULL)
+    run_flow(sources, flow, warehouse, data_dir, as_of, load_type=FULL)
     stored = (
         target.read().select(*named(table_name=literal(table.name), row_id=quoted(table.key)), *_SHARED_COLUMNS)
         for table, target in zip(SOURCE_TABLES, targets)
@@ -225,7 +219,7 @@ def reconcile_from_source(
 ) -> DataFrame:
     """The key flow for the aging lines: extract all keys, load them, and flag the stored rows they lack."""
     warehouse = Warehouse(spark, warehouse_dir)
-    ledger, target = RunLedger(warehouse, as_of), target_table(warehouse, AGING_LINES, data_dir)
+    ledger, target = RunLedger(warehouse, as_of, data_dir), target_table(warehouse, AGING_LINES, data_dir)
     sources, catalog = read_sources(spark, data_dir, [AGING_LINES]), read_input(spark, data_dir, "job_catalog")
     with scratch_scope():
         batch_id, [extract] = extract_keys(sources, catalog, flow, warehouse, ledger)

@@ -23,7 +23,7 @@ from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.warehouse import Table, Warehouse, read_current
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,8 @@ def _load_landed(
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     target = target_table(warehouse, table, data_dir)
-    with RunLedger(warehouse, as_of).batch(flow, LOAD, load_type=INCR) as batch, batch.job("LANDING", table.name):
+    ledger = RunLedger(warehouse, as_of, data_dir)
+    with ledger.batch(flow, LOAD, load_type=INCR) as batch, batch.job(source="LANDING", target=table.name):
         load_lines(read_landed(spark, data_dir), table, target, warehouse)
     return target.read().selectExpr(*map(quoted, table.columns), "source_file")
 
@@ -151,8 +152,8 @@ def merge_insert_only(
     return marked(before, False).union(marked(added, True))
 
 
-def source_target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_target_audit(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """List every aging line that is missing from the warehouse, deleted at the source, stale or changed."""
     source = read_input(spark, data_dir, "ap_aging_period_lines")
-    target = read_input(spark, data_dir, "ods_aging_period_lines")
+    target = read_current(spark, data_dir, "ods_aging_period_lines", warehouse_dir)
     return differences(source, target, [AGING_LINES.key], AGING_LINES.change_column)

@@ -40,6 +40,7 @@ class LoadStopped(RuntimeError):
 
 
 def committed_files(warehouse: Warehouse, table: SourceTable) -> Table:
+    """The landed files that have taken effect in the table's target."""
     return warehouse.table("control", f"{table.name}_committed_files")
 
 
@@ -49,7 +50,7 @@ def load_pending_files(
     table: SourceTable,
     warehouse: Warehouse,
     flow: str,
-    as_of: datetime,
+    ledger: RunLedger,
     files_per_commit: int = 10_000,
     max_files: int | None = None,
 ) -> None:
@@ -60,12 +61,13 @@ def load_pending_files(
     second time changes nothing, so every file takes effect exactly once wherever a run stops. With
     ``max_files``, the run stops after that many and raises ``LoadStopped`` if more are waiting.
     """
-    ledger, committed = RunLedger(warehouse, as_of), committed_files(warehouse, table)
-    unfinished = ledger.unfinished_batch(flow, LOAD)
+    committed = committed_files(warehouse, table)
+    this_load = {"flow": flow, "batch_name": LOAD, "job_type": "RESUMABLE_LOAD", "job_target": table.name}
+    unfinished = ledger.unfinished_batch(**this_load)
     resumed = {"batch_id": unfinished.batch_id, "start_date": unfinished.start_date} if unfinished else {}
     run_no = unfinished.runs + 1 if unfinished else 1
 
-    with ledger.batch(flow, LOAD, **resumed):
+    with ledger.batch(**this_load, **resumed):
         files, done = landed_files(lines_of(lines, table.name)), 0
         if committed.exists():
             files, done = files.join(committed.read(), "file_name", "left_anti"), committed.read().count()
@@ -117,8 +119,8 @@ def resume_stopped_load(
     warehouse, lines = Warehouse(spark, warehouse_dir), read_landed(spark, data_dir)
     half = landed_files(lines_of(lines, AGING_LINES.name)).count() // 2
     with suppress(LoadStopped):
-        load_pending_files(lines, AGING_LINES, warehouse, flow, as_of, max_files=half)
-    load_pending_files(lines, AGING_LINES, warehouse, flow, as_of)
+        load_pending_files(lines, AGING_LINES, warehouse, flow, RunLedger(warehouse, as_of, data_dir), max_files=half)
+    load_pending_files(lines, AGING_LINES, warehouse, flow, RunLedger(warehouse, as_of))
     return file_effects(warehouse, AGING_LINES)
 
 

@@ -25,7 +25,7 @@ from quayside.schemas.columns import declare
 from quayside.schemas.erp import ACCOUNTS, KEY_EXTRACT_SUFFIX, SOURCE_TABLES
 from quayside.sources.inputs import read_input
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Warehouse, read_current
 
 # The ERP lands its own count of each table's changed rows as files of this name.
 COUNT_REPORT = "ERP_TABLE_ROW_CNT"
@@ -63,7 +63,7 @@ def table_row_counts(
     """Count each source table's changed rows for every flow, zeros included, and store the counts."""
     sources = read_sources(spark, data_dir, SOURCE_TABLES)
     table = row_count_table(Warehouse(spark, warehouse_dir))
-    table.overwrite(count_changes(sources, read_input(spark, data_dir, "batch_parameters"), as_of))
+    table.overwrite(count_changes(sources, read_current(spark, data_dir, "batch_parameters", warehouse_dir), as_of))
     return table.read()
 
 
@@ -138,10 +138,12 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chunk_ranges(spark: SparkSession, data_dir: str, *, flow: str = INCREMENTAL_FLOW) -> DataFrame:
+def chunk_ranges(
+    spark: SparkSession, data_dir: str, *, flow: str = INCREMENTAL_FLOW, warehouse_dir: str | None = None
+) -> DataFrame:
     """Expand each reported row count into the row ranges to extract: one, or several for a bulk table."""
     catalog = read_input(spark, data_dir, "job_catalog")
-    bulk_rows = FlowSettings.read(read_input(spark, data_dir, "batch_parameters"), flow).bulk_rows
+    bulk_rows = FlowSettings.read(read_current(spark, data_dir, "batch_parameters", warehouse_dir), flow).bulk_rows
     entries = only_configured(report_entries(read_input(spark, data_dir, "landed_lines")), catalog)
     size = f"IF(row_count > {bulk_rows}, coalesce(chunk_size, {CHUNK_ROWS}), {bulk_rows}L)"
     sized = entries.join(chunk_sizes(catalog), "table_name", "left").select("*", *named(rows_per_chunk=size))
@@ -149,9 +151,11 @@ def chunk_ranges(spark: SparkSession, data_dir: str, *, flow: str = INCREMENTAL_
     return ranges.select("file_name", "table_name", "chunk_no", "row_from", "row_to")
 
 
-def classify_jobs(spark: SparkSession, data_dir: str, *, flow: str = INCREMENTAL_FLOW) -> DataFrame:
+def classify_jobs(
+    spark: SparkSession, data_dir: str, *, flow: str = INCREMENTAL_FLOW, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sort the live jobs into source, key-only, bulk and delete jobs, and say which take the regular path."""
-    bulk_rows = FlowSettings.read(read_input(spark, data_dir, "batch_parameters"), flow).bulk_rows
+    bulk_rows = FlowSettings.read(read_current(spark, data_dir, "batch_parameters", warehouse_dir), flow).bulk_rows
     counts = report_entries(newest_report(read_input(spark, data_dir, "landed_lines")))
     jobs = (
         read_input(spark, data_dir, "job_catalog")
@@ -173,10 +177,10 @@ def classify_jobs(spark: SparkSession, data_dir: str, *, flow: str = INCREMENTAL
     return excluded.select("*", *named(is_regular="is_source AND excluded_for = ''"))
 
 
-def control_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_extremes(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Collect what a new run starts from: each flow's highest ids and latest start, and the catalog's limits."""
     per_flow = (
-        read_input(spark, data_dir, "run_ledger")
+        read_current(spark, data_dir, "run_ledger", warehouse_dir)
         .groupBy("flow", "batch_name")
         .agg(*named(max_batch_id="max(batch_id)", max_job_id="max(job_id)", max_start_date="max(start_date)"))
     )

@@ -32,16 +32,16 @@ class RunLedger:
 
     def __init__(self, warehouse: Warehouse, as_of: datetime, data_dir: str | None = None) -> None:
         self.as_of = as_of
-        self._table = warehouse.table("control", "run_ledger")
-        if data_dir:
-            self._table.start_from(data_dir, "run_ledger")
+        self._table = warehouse.working_copy("run_ledger", data_dir)
         self._started = time.monotonic()
         self._lock = Lock()
 
     def events(self) -> DataFrame:
+        """All events so far."""
         return self._table.read() if self._table.exists() else from_records(self._table.spark, [], RUN_LEDGER)
 
     def now(self) -> datetime:
+        """The run's start plus the time that has passed since."""
         return self.as_of + timedelta(seconds=int(time.monotonic() - self._started))
 
     def with_new_ids(self, rows: DataFrame, counters: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -83,13 +83,12 @@ class RunLedger:
         finally:
             self.record(*batch.finished_jobs, row | {"status": status, "end_date": self.now()})
 
-    def unfinished_batch(self, flow: str, batch_name: str) -> Row | None:
-        """The flow's last batch of that name unless it completed: ``batch_id``, ``start_date``, ``runs``."""
-        if not self._table.exists():
-            return None
+    def unfinished_batch(self, **described: str) -> Row | None:
+        """The last batch with these column values, unless it completed: ``batch_id``, ``start_date``, ``runs``."""
+        matches = [f"{column} = {literal(value)}" for column, value in described.items()]
         last = (
             self.events()
-            .where(f"{IS_BATCH_EVENT} AND flow = {literal(flow)} AND batch_name = {literal(batch_name)}")
+            .where(" AND ".join([IS_BATCH_EVENT, *matches]))
             .groupBy("batch_id")
             .agg(
                 *named(
@@ -98,7 +97,7 @@ class RunLedger:
                     runs=f"count(DISTINCT IF(status = '{RUNNING}', event_seq, NULL))",
                 )
             )
-            .orderBy(F.desc("start_date"), F.desc("batch_id"))
+            .orderBy(F.desc("batch_id"))
             .first()
         )
         return last if last and last.status != COMPLETED else None

@@ -13,8 +13,7 @@ from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.settings import typed_settings
 from quayside.plans.runs.status import IS_COMPLETED, extract_batches, newest_batches
 from quayside.schemas.control import EXTRACT, INCR, LOAD, RUNNING
-from quayside.sources.inputs import read_input
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Warehouse, read_current
 
 # The two jobs of an extract as the ledger names them (source, target): run the report, download its file.
 EXTRACT_JOBS = (("BIP_ON_DEMAND", "UCM"), ("UCM_EXTRACT", "VM"))
@@ -91,7 +90,8 @@ def open_extract_batches(
 ) -> DataFrame:
     """Open a new extract batch for every flow, with its load type and the change window to record."""
     ledger = RunLedger(Warehouse(spark, warehouse_dir), as_of, data_dir)
-    return start_extracts(ledger, read_input(spark, data_dir, "batch_parameters")).select(*_BATCH_COLUMNS)
+    parameters = read_current(spark, data_dir, "batch_parameters", warehouse_dir)
+    return start_extracts(ledger, parameters).select(*_BATCH_COLUMNS)
 
 
 def open_load_batches(
@@ -99,7 +99,8 @@ def open_load_batches(
 ) -> DataFrame:
     """Open a load batch for every flow under its latest extract's id and window."""
     ledger = RunLedger(Warehouse(spark, warehouse_dir), as_of, data_dir)
-    return start_loads(ledger, read_input(spark, data_dir, "batch_parameters")).select(*_BATCH_COLUMNS)
+    parameters = read_current(spark, data_dir, "batch_parameters", warehouse_dir)
+    return start_loads(ledger, parameters).select(*_BATCH_COLUMNS)
 
 
 def open_jobs(

@@ -13,7 +13,7 @@ from quayside.plans.defaults import BULK_ROWS
 from quayside.schemas.columns import declare
 from quayside.schemas.control import FULL, INCR
 from quayside.session import MAX_CONCURRENT_ACTIONS
-from quayside.sources.inputs import read_input
+from quayside.sources.warehouse import read_current
 
 # Each is read from the parameter of the same name in upper case.
 TYPED_SETTINGS = declare("""
@@ -24,6 +24,7 @@ WATERMARK = "SRC_EXTRACT_START_DATE"
 
 
 def start_of_day(moment: datetime) -> datetime:
+    """Midnight at the start of the moment's day."""
     return datetime.combine(moment.date(), time.min)
 
 
@@ -60,6 +61,7 @@ class FlowSettings:
 
     @classmethod
     def read(cls, parameters: DataFrame, flow: str) -> FlowSettings:
+        """The flow's settings; all defaults for a flow that has none."""
         row = typed_settings(parameters.where(f"flow = {literal(flow)}")).first()
         return cls(**row.asDict()) if row else cls(flow)
 
@@ -74,6 +76,7 @@ class FlowSettings:
         return self.no_of_files if self.no_of_files and self.no_of_files > 0 else MAX_CONCURRENT_ACTIONS
 
     def window(self, as_of: datetime) -> ChangeWindow:
+        """The changes that a run at ``as_of`` extracts."""
         return ChangeWindow.of_days(self.src_extract_start_date, as_of)
 
     def batch_details(self, window: ChangeWindow) -> dict:
@@ -93,6 +96,6 @@ def typed_settings(parameters: DataFrame) -> DataFrame:
     return parameters.groupBy("flow").agg(*named(**texts)).select("flow", *named(load_type=load_type, **typed))
 
 
-def parameter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def parameter_pivot(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the name and value rows of the parameter table into one typed row of settings per flow."""
-    return typed_settings(read_input(spark, data_dir, "batch_parameters"))
+    return typed_settings(read_current(spark, data_dir, "batch_parameters", warehouse_dir))

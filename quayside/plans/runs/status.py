@@ -13,7 +13,7 @@ from quayside.functions.times import duration_seconds
 from quayside.operators.intervals import uncovered_spans
 from quayside.operators.latest import keep_latest
 from quayside.schemas.control import COMPLETED, EXTRACT, FAILED, RUNNING
-from quayside.sources.inputs import read_input
+from quayside.sources.warehouse import read_current
 
 BATCH_KEY = ("flow", "batch_name", "batch_id")
 RUN_KEY = (*BATCH_KEY, "job_id")
@@ -53,15 +53,15 @@ def newest_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def latest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_batches(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Find each flow's most recent batch, its latest open batch and its latest completed window end."""
-    return newest_batches(current_batches(read_input(spark, data_dir, "run_ledger")))
+    return newest_batches(current_batches(read_current(spark, data_dir, "run_ledger", warehouse_dir)))
 
 
-def current_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_run_status(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Reduce the ledger to the current state of every batch and job, with how often each one failed."""
     runs = (
-        read_input(spark, data_dir, "run_ledger")
+        read_current(spark, data_dir, "run_ledger", warehouse_dir)
         .select(*RUN_KEY, "event_seq", "status", "start_date", "end_date")
         .distinct()
         .groupBy(*RUN_KEY)
@@ -77,10 +77,10 @@ def current_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select(*RUN_KEY, "state.*", "last_event_seq", "events", "failures")
 
 
-def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_report(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Report per flow and day how many batches completed, failed or were rerun, and how long they took."""
     batches = (
-        read_input(spark, data_dir, "run_ledger")
+        read_current(spark, data_dir, "run_ledger", warehouse_dir)
         .where(IS_BATCH_EVENT)
         .groupBy(*BATCH_KEY)
         .agg(
@@ -106,15 +106,15 @@ def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_gaps(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Find the spans of change time that no completed extract covered, where rows may have been missed."""
-    completed = extract_batches(read_input(spark, data_dir, "run_ledger")).where(IS_COMPLETED)
+    completed = extract_batches(read_current(spark, data_dir, "run_ledger", warehouse_dir)).where(IS_COMPLETED)
     return uncovered_spans(completed, ["flow"], "src_extr_start_date", "src_extr_end_date")
 
 
-def approx_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_run_durations(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate the typical (median) and the slow (95th percentile) duration of every kind of job."""
-    job_events = read_input(spark, data_dir, "run_ledger").where("job_id IS NOT NULL")
+    job_events = read_current(spark, data_dir, "run_ledger", warehouse_dir).where("job_id IS NOT NULL")
     finished = keep_latest(job_events, ["job_id"], ["event_seq"]).where(f"{IS_COMPLETED} AND end_date >= start_date")
     seconds = duration_seconds("start_date", "end_date")
     return (

@@ -21,7 +21,7 @@ from quayside.schemas.control import COMPLETED, EXTRACT, LOAD
 from quayside.schemas.erp import ACCOUNTS, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.warehouse import Table, Warehouse, read_current
 
 LOOKBACK_DAYS = 3
 
@@ -29,11 +29,6 @@ _IS_INCREMENTAL_FLOW = "endswith(flow, '_INCR')"
 _WINDOW_DATE_LAYOUT = "MM-dd-yyyy"
 
 
-def parameter_table(warehouse: Warehouse, data_dir: str) -> Table:
-    """The warehouse's own parameters, which hold the moving watermarks. They start as the input's."""
-    return warehouse.table("control", "batch_parameters").start_from(data_dir, "batch_parameters")
-
-
 def watermark_moves(parameters: DataFrame, events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per flow with a watermark: ``old_value``, ``new_value`` and whether it is ``advanced``.
 
@@ -73,8 +68,8 @@ def set_watermark(table: Table, flow: str, extracted_to: datetime, lookback_days
 
 def advance_watermark(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Move the watermark of every incremental flow whose last load succeeded, and report the moves."""
-    table = parameter_table(Warehouse(spark, warehouse_dir), data_dir)
-    moves = materialize(watermark_moves(table.read(), read_input(spark, data_dir, "run_ledger")))
+    table = Warehouse(spark, warehouse_dir).working_copy("batch_parameters", data_dir)
+    moves = materialize(watermark_moves(table.read(), read_current(spark, data_dir, "run_ledger", warehouse_dir)))
     store_watermarks(table, moves)
     return moves
 
@@ -105,9 +100,12 @@ def rows_per_flow(rows: DataFrame, table: SourceTable, starts: DataFrame, end: d
     return paired.where(f"{changed_at} >= start").drop("_month")
 
 
-def lookback_extract(spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME) -> DataFrame:
+def lookback_extract(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Select the ledger accounts that each incremental flow reads next, overlap included."""
-    starts = next_starts(read_input(spark, data_dir, "batch_parameters"), read_input(spark, data_dir, "run_ledger"))
+    parameters = read_current(spark, data_dir, "batch_parameters", warehouse_dir)
+    starts = next_starts(parameters, read_current(spark, data_dir, "run_ledger", warehouse_dir))
     end = start_of_day(as_of)
     return rows_per_flow(read_input(spark, data_dir, "gl_code_combinations"), ACCOUNTS, starts, end).select(
         "flow",

@@ -29,6 +29,7 @@ class SourceTable:
 
     @property
     def key(self) -> str:
+        """The name of the key column."""
         return next(iter(self.columns))
 
     def keys_only(self) -> SourceTable:

@@ -42,8 +42,8 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """An input table with its declared schema.
 
-    Compressed text in a few files gives fewer scan tasks than there are cores. A job that parses such
-    text names the table's key as ``spread_by``, and the rows are then dealt out to all cores.
+    Compressed text in a few files gives fewer scan tasks than there are cores. A job that parses or
+    prints such text names the table's key as ``spread_by``, and the rows are then dealt out to all cores.
     """
     path, columns = input_path(data_dir, name), INPUT_TABLES[name]
     rows = spark.read.schema(ddl(columns)).parquet(escape_glob(path))

@@ -25,14 +25,24 @@ from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import Lookup
 from quayside.operators.merge import merge_newest
 from quayside.schemas.columns import Columns, columns_of, ddl
+from quayside.schemas.crm import FEED_KEY
+from quayside.schemas.erp import AGING_LINES
 from quayside.sources.files import Files, escape_glob
-from quayside.sources.inputs import INPUT_TABLES, input_path
+from quayside.sources.inputs import INPUT_TABLES, input_path, read_input
 from quayside.sources.scratch import scratch_path, scratch_scope
 from quayside.sources.small import from_records
 
 # A table of this many files is rewritten whole: finding the affected ones would take as long.
 FEW_FILES = 8
 
+# The input tables that jobs change, and where the warehouse keeps its copy: layer, name, partition columns.
+_WORKING_COPIES = {
+    "wh_deals": ("crm", "wh_deals", FEED_KEY),
+    "ods_aging_period_lines": ("ods", AGING_LINES.name, ()),
+    "batch_parameters": ("control", "batch_parameters", ()),
+    "run_ledger": ("control", "run_ledger", ()),
+}
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -55,6 +65,7 @@ class Table:
         self._in_transaction = False
 
     def exists(self) -> bool:
+        """Whether the table has been written or started, even with no rows."""
         return bool(self._current().columns)
 
     @property
@@ -69,16 +80,16 @@ class Table:
         return self._read(self._version.paths)
 
     def start_from(self, data_dir: str, input_name: str) -> Table:
-        """Begin as a working copy of an input table, unless the table exists already.
+        """Begin as a working copy of an input table, if there is that input and the table does not exist yet.
 
         The copy shares the input's files until it has to change them, so they must stay as they are.
         """
+        source = input_path(data_dir, input_name)
+        files = Files(self.spark, source)
         with self.transaction():
-            if not self.exists():
-                source = input_path(data_dir, input_name)
-                origin = Files(self.spark, source).qualify(source)
-                columns = INPUT_TABLES[input_name]
-                self._version = replace(self._version, columns=columns, origin=origin, paths=[origin])
+            if not self.exists() and files.exists(source):
+                origin = files.qualify(source)
+                self._version = replace(self._version, columns=INPUT_TABLES[input_name], origin=origin, paths=[origin])
         return self
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -254,4 +265,19 @@ class Warehouse:
         return f"{self.path}/{layer}/{segment or '%'}"
 
     def table(self, layer: str, name: str, partition_by: Sequence[str] = ()) -> Table:
+        """The table of that name, whether or not it exists yet."""
         return Table(self.spark, self.folder(layer, name), partition_by)
+
+    def working_copy(self, input_name: str, data_dir: str | None = None) -> Table:
+        """The warehouse's own version of an input table. With ``data_dir`` it starts from the input's rows."""
+        table = self.table(*_WORKING_COPIES[input_name])
+        return table.start_from(data_dir, input_name) if data_dir else table
+
+
+def read_current(
+    spark: SparkSession, data_dir: str, input_name: str, warehouse_dir: str | None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """An input table that jobs change: the warehouse's working copy if it has one, and otherwise the input."""
+    if warehouse_dir and (copy := Warehouse(spark, warehouse_dir).working_copy(input_name)).exists():
+        return copy.read()
+    return read_input(spark, data_dir, input_name, spread_by)

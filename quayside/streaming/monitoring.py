@@ -15,10 +15,12 @@ from quayside.streaming.runner import start
 
 
 def status_board(warehouse: Warehouse) -> Table:
+    """The table that ``start_status_board`` keeps."""
     return warehouse.table("live", "status_board")
 
 
 def error_counts(warehouse: Warehouse) -> Table:
+    """The table that ``start_error_counts`` keeps."""
     return warehouse.table("live", "error_counts")
 
 

@@ -104,7 +104,7 @@ def test_upkeep_of_the_loaded_deals_can_be_repeated(spark, tmp_path, warehouse,
     data = write_inputs(tmp_path, wh_deals=loaded, crm_pages=[page(1, [{"id": 1}, {"id": 2}])])
     for _ in range(2):
         job(spark, data, warehouse_dir=warehouse.path)
-        stored = loaded_deals.loaded_deals_table(warehouse, data).read()
+        stored = warehouse.working_copy("wh_deals").read()
         assert rows_of(stored, "slice", "id") == expected
         assert set(DEALS.manifest) < set(stored.columns)
         assert rows_of(stored, "count(DISTINCT load_row_id)") == [(len(expected),)]

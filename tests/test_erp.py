@@ -8,6 +8,9 @@ import pytest
 from quayside.plans.defaults import RUN_TIME
 from quayside.plans.erp import catalog_load, extract, facts, flows, landing, load, recovery, sizing
 from quayside.plans.erp.derived import DerivedTableError, SqlJob, build_derived_tables
+from quayside.plans.runs.ledger import RunLedger
+from quayside.plans.runs.settings import parameter_pivot
+from quayside.plans.runs.status import latest_batches
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, LANDED_LINES
 from quayside.sources.folders import read_landed_files
 from tests.builders import AWKWARD_TEXTS, aging, aging_file, at, event, extract_line, job, landed, parameters
@@ -119,6 +122,17 @@ def test_the_watermark_moves_only_after_a_successful_load(spark, tmp_path, wareh
     assert rows_of(again.drop("action")) == rows_of(stored.drop("action"))
 
 
+def test_reports_see_what_a_run_changed_in_the_warehouse(spark, tmp_path, warehouse):
+    source, ledger = [aging(1, "2024-03-02")], [event(7, "MAIN_INCR/LOAD/40", "FAILED")]
+    data = write_inputs(tmp_path, ap_aging_period_lines=source, batch_parameters=DAILY, run_ledger=ledger)
+    flows.incremental_load(spark, data, warehouse_dir=warehouse.path)
+
+    assert rows_of(latest_batches(spark, data), "recent_batch_id") == [(40,)]
+    assert rows_of(latest_batches(spark, data, warehouse_dir=warehouse.path), "recent_batch_id") == [(41,), (41,)]
+    assert parameter_pivot(spark, data, warehouse_dir=warehouse.path).first().src_extract_start_date == at("2024-03-07")
+    assert load.source_target_audit(spark, data, warehouse_dir=warehouse.path).isEmpty()
+
+
 def test_daily_loads_with_late_rows_end_like_one_full_load(spark, tmp_path, warehouse):
     monday = {1: aging(1, "2024-03-02", type="first"), 2: aging(2, "2024-03-03"), 3: aging(3, "2024-03-03")}
     tuesday = {**monday, 1: aging(1, "2024-03-04 12:00", type="second"), 4: aging(4, "2024-03-02", type="late")}
@@ -229,11 +243,11 @@ def fail_on_second_call(function):
 
 
 def test_a_load_that_dies_between_merge_and_commit_resumes_its_batch(spark, warehouse, monkeypatch, backlog):
-    arguments = backlog_lines(spark, backlog), AGING_LINES, warehouse, "MAIN_INCR", RUN_TIME
+    arguments = backlog_lines(spark, backlog), AGING_LINES, warehouse, "MAIN_INCR"
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
         patch.setattr(recovery, "merge_rows", fail_on_second_call(recovery.merge_rows))
-        recovery.load_pending_files(*arguments, files_per_commit=2)
-    recovery.load_pending_files(*arguments)
+        recovery.load_pending_files(*arguments, RunLedger(warehouse, RUN_TIME), files_per_commit=2)
+    recovery.load_pending_files(*arguments, RunLedger(warehouse, RUN_TIME))
 
     effects = recovery.file_effects(warehouse, AGING_LINES)
     assert rows_of(effects, "load_order", "run_no") == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2)]

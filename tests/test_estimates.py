@@ -11,7 +11,6 @@ import pytest
 from quayside.plans.crm import loaded_deals, win_model
 from quayside.plans.erp.sizing import approx_chunk_bounds
 from quayside.plans.runs import causes, status
-from quayside.sources.inputs import read_input
 from tests.builders import at, attempt, deal, event
 from tests.support import rows_of, run_sql, sample_dir, write_inputs
 
@@ -66,9 +65,8 @@ def test_the_win_model_ranks_held_out_deals_and_scores_later_loads_alike(spark,
     assert area >= 0.62
     assert warehouse.table("models", "deal_win_quality").read().first().test_auc == pytest.approx(area, abs=0.005)
 
-    later = loaded_deals.current_deals(read_input(spark, data, "wh_deals"))
-    rescored = win_model.score(later, win_model.load_weights(warehouse))
-    assert rows_of(rescored, "region", "id", "win_probability") == rows_of(scored, "region", "id", "win_probability")
+    rescored = win_model.score_deals(spark, data, warehouse_dir=warehouse.path)
+    assert rows_of(rescored) == rows_of(scored, "region", "id", "win_probability")
 
 
 @pytest.mark.parametrize("second_outcome", ["won", "lost"])

@@ -75,4 +75,5 @@ def test_only_estimates_models_and_python_literals_lack_sql():
         "failure_message_groups",
         "nested_default",
         "retype_nested_text",
+        "score_deals",
     }

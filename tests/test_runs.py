@@ -31,7 +31,7 @@ def test_only_the_watermark_of_a_flow_with_a_good_load_is_rewritten(spark, tmp_p
     watermark.advance_watermark(spark, data, warehouse_dir=warehouse.path)
 
     settings[1] = ("A_INCR", "SRC_EXTRACT_START_DATE", "2024-03-08 00:15:00")
-    assert rows_of(watermark.parameter_table(warehouse, data).read()) == settings
+    assert rows_of(warehouse.working_copy("batch_parameters").read()) == settings
 
 
 def test_a_failure_is_recorded_once_and_fails_only_its_own_runs(spark, tmp_path, warehouse):

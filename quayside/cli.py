@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -20,6 +21,8 @@ _EVERY_HELP = "keep running and look for input this often, such as '1 minute'; o
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name; by default those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.command(options)
 
 

@@ -32,7 +32,7 @@ from quayside.session import MAX_CONCURRENT_ACTIONS, run_together
 from quayside.sources.csv_files import read_chunks, swap_in, write_chunks
 from quayside.sources.inputs import read_input
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse, read_current
+from quayside.sources.warehouse import Table, Warehouse, read_current, retry_on_conflict
 
 # The sentinel holds -1 in numbers, this text in strings, the run's time in these two columns and this
 # time in all other time columns.
@@ -189,7 +189,7 @@ def run_extract(
         shared = {"flow": settings.flow, "window_start": window.start}
         counts = [shared | {"table_name": each.table.name, "row_count": each.row_count} for each in extracts]
         rows = from_records(spark, counts, ROW_COUNTS)
-        row_count_table(warehouse).replace_where(f"flow = {literal(settings.flow)}", rows)
+        retry_on_conflict(partial(row_count_table(warehouse).replace_where, f"flow = {literal(settings.flow)}", rows))
 
     with ledger.batch(settings.flow, EXTRACT, **settings.batch_details(window)) as batch:
         extracts = run_together(spark, [partial(plan, source) for source in sources], settings.tables_at_once)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from quayside.plans.runs.watermark import LOOKBACK_DAYS
 from quayside.schemas.erp import AGING_LINES, LANDED_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Warehouse, retry_on_conflict
 
 # What a line turns out to be, in the order in which the verdicts are tried.
 HEADER = "HEADER"
@@ -107,7 +107,8 @@ def valid_rows(parsed: DataFrame, table: SourceTable) -> DataFrame:
 def quarantine_lines(parsed: DataFrame, warehouse: Warehouse) -> None:
     """Keep every bad line once, with its file, its number and the reason."""
     rejected = parsed.where(IS_BAD).selectExpr(*LANDED_LINES, "verdict AS reason", "failing_column")
-    warehouse.table("quarantine", "landed_lines").append_missing(rejected, ["file_name", "line_no"])
+    quarantine = warehouse.table("quarantine", "landed_lines")
+    retry_on_conflict(partial(quarantine.append_missing, rejected, ["file_name", "line_no"]))
 
 
 def route_files(files: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -170,7 +170,8 @@ def catch_up(
         first, last = days[start], days[start : start + days_per_commit][-1]
         due = rows.where(f"load_day BETWEEN {literal(first)} AND {literal(last)}")
         changes = daily_changes(due, target.read() if target.exists() else due.where("false"), table)
-        with target.transaction(bookmark=last.isoformat()):
+        with target.transaction():
+            target.set_bookmark(last.isoformat())
             merge = partial(merge_rows, due.drop("load_day"), table, target)
             run_together(spark, [partial(_record_days, changes, first, report), merge])
     return report

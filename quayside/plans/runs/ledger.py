@@ -1,13 +1,14 @@
-"""Writing to the run ledger. Events are only ever appended, and the ledger has one writer at a time."""
+"""Writing to the run ledger. Events are only ever appended, and several flows may write at the same time."""
 
 from __future__ import annotations
 
+import json
+import logging
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from functools import cached_property
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from quayside.plans.runs.status import IS_BATCH_EVENT, RUN_KEY
 from quayside.schemas.control import COMPLETED, FAILED, RUN_LEDGER, RUNNING
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Warehouse, retry_on_conflict
+
+logger = logging.getLogger(__name__)
 
 _COUNTERS = ("event_seq", "batch_id", "job_id")
 
@@ -34,7 +37,6 @@ class RunLedger:
         self.as_of = as_of
         self._table = warehouse.working_copy("run_ledger", data_dir)
         self._started = time.monotonic()
-        self._lock = Lock()
 
     def events(self) -> DataFrame:
         """All events so far."""
@@ -50,21 +52,19 @@ class RunLedger:
         ids = {counter: F.expr(f"_number + {self._reserve(counter, count)}") for counter in counters}
         return numbered.withColumns(ids).drop("_number")
 
-    def next_id(self, counter: str) -> int:
-        """One new ``event_seq``, ``batch_id`` or ``job_id``."""
-        return self._reserve(counter, 1) + 1
-
     @scratch_scope()
     def append(self, events: DataFrame, new_id: str | None = None) -> DataFrame:
         """Append rows as events and return them as stored. ``new_id`` names an id that each row is to get."""
         stamped = conform(events.select("*", *named(event_time=literal(self.now()))), RUN_LEDGER)
         counters = ["event_seq", new_id] if new_id else ["event_seq"]
-        return self._table.append(self.with_new_ids(stamped, counters, order_by=[*RUN_KEY, "job_source"]))
+        numbered = self.with_new_ids(stamped, counters, order_by=[*RUN_KEY, "job_source"])
+        return retry_on_conflict(partial(self._table.append, numbered))
 
     def record(self, *events: dict) -> None:
         """Append a few events of the run itself, in the order given."""
-        stamped = [event | {"event_seq": self.next_id("event_seq"), "event_time": self.now()} for event in events]
-        self._table.append(from_records(self._table.spark, stamped, RUN_LEDGER))
+        first = self._reserve("event_seq", len(events)) + 1
+        stamped = [event | {"event_seq": seq, "event_time": self.now()} for seq, event in enumerate(events, first)]
+        retry_on_conflict(partial(self._table.append, from_records(self._table.spark, stamped, RUN_LEDGER)))
 
     @contextmanager
     def batch(self, flow: str, batch_name: str, **details: object) -> Iterator[Batch]:
@@ -74,14 +74,17 @@ class RunLedger:
         """
         row = {"flow": flow, "batch_name": batch_name, "start_date": self.now()} | details
         if "batch_id" not in row:
-            row["batch_id"] = self.next_id("batch_id")
+            row["batch_id"] = self._reserve("batch_id", 1) + 1
         self.record(row | {"status": RUNNING})
         batch, status = Batch(self, row), FAILED
         try:
             yield batch
             status = COMPLETED
         finally:
-            self.record(*batch.finished_jobs, row | {"status": status, "end_date": self.now()})
+            logger.info("%s batch %s of %s: %s", batch_name, batch.id, flow, status)
+            first = self._reserve("job_id", len(batch.finished_jobs)) + 1
+            jobs = (job | {"job_id": job_id} for job_id, job in enumerate(batch.finished_jobs, first))
+            self.record(*jobs, row | {"status": status, "end_date": self.now()})
 
     def unfinished_batch(self, **described: str) -> Row | None:
         """The last batch with these column values, unless it completed: ``batch_id``, ``start_date``, ``runs``."""
@@ -103,13 +106,20 @@ class RunLedger:
         return last if last and last.status != COMPLETED else None
 
     def _reserve(self, counter: str, count: int) -> int:
-        """Take the next ``count`` values of a counter; return the value before the first."""
-        with self._lock:
-            self._highest[counter] += count
-            return self._highest[counter] - count
+        """Take the next ``count`` values of a counter; return the value before the first.
+
+        The highest values taken are the table's bookmark, so no two runs are given the same ones.
+        """
+
+        def take() -> int:
+            with self._table.transaction():
+                highest = json.loads(self._table.bookmark) if self._table.bookmark else self._highest_in_events()
+                self._table.set_bookmark(json.dumps(highest | {counter: highest[counter] + count}))
+            return highest[counter]
+
+        return retry_on_conflict(take)
 
-    @cached_property
-    def _highest(self) -> dict[str, int]:
+    def _highest_in_events(self) -> dict[str, int]:
         if not self._table.exists():
             return dict.fromkeys(_COUNTERS, 0)
         highest = {counter: f"coalesce(max({counter}), 0)" for counter in _COUNTERS}
@@ -128,7 +138,7 @@ class Batch:
     @contextmanager
     def job(self, source: str, target: str) -> Iterator[None]:
         """Time a step of the batch and note whether it succeeded."""
-        job = {"job_id": self._ledger.next_id("job_id"), "start_date": self._ledger.now(), "status": FAILED}
+        job = {"start_date": self._ledger.now(), "status": FAILED}
         try:
             yield
             job["status"] = COMPLETED

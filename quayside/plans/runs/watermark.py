@@ -6,6 +6,7 @@ rows that appear late. The merge absorbs what is read twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from quayside.schemas.control import COMPLETED, EXTRACT, LOAD
 from quayside.schemas.erp import ACCOUNTS, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.warehouse import Table, Warehouse, read_current
+from quayside.sources.warehouse import Table, Warehouse, read_current, retry_on_conflict
 
 LOOKBACK_DAYS = 3
 
@@ -55,15 +56,25 @@ def watermark_moves(parameters: DataFrame, events: DataFrame, lookback_days: int
 def store_watermarks(table: Table, moves: DataFrame) -> None:
     """Write the advanced watermarks of ``watermark_moves``, leaving every other parameter as it is."""
     advanced = moves.where("advanced").selectExpr("flow", f"'{WATERMARK}' AS parameter_name", "new_value")
-    updated = table.read().join(advanced, ["flow", "parameter_name"], "left")
-    table.overwrite(updated.selectExpr("flow", "parameter_name", "coalesce(new_value, value) AS value"))
+    columns = "flow", "parameter_name", "coalesce(new_value, value) AS value"
+    _update(table, lambda stored: stored.join(advanced, ["flow", "parameter_name"], "left").selectExpr(*columns))
 
 
 def set_watermark(table: Table, flow: str, extracted_to: datetime, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Move one flow's watermark after a run that has loaded everything up to ``extracted_to``."""
     start = (extracted_to - timedelta(days=lookback_days)).isoformat(" ", "seconds")
     is_watermark = f"flow = {literal(flow)} AND parameter_name = '{WATERMARK}'"
-    table.overwrite(table.read().withColumn("value", F.expr(f"IF({is_watermark}, {literal(start)}, value)")))
+    _update(table, lambda stored: stored.withColumn("value", F.expr(f"IF({is_watermark}, {literal(start)}, value)")))
+
+
+def _update(table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Change the parameters without undoing what another flow changes in the meantime."""
+
+    def write() -> None:
+        with table.transaction():
+            table.overwrite(change(table.read()))
+
+    retry_on_conflict(write)
 
 
 def advance_watermark(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,16 +2,17 @@
 
 Overwriting a Parquet folder empties it before the new rows exist. Here every write goes to a new folder
 and then becomes current through one small file that lists the table's live paths. A job that stops
-early leaves the table as it was, a plan may read the table it replaces, and nothing is deleted. A table
-has one writer at a time.
+early leaves the table as it was, a plan may read the table it replaces, and nothing is deleted. Of two
+writers that overlap, the second to finish fails with ``FileExistsError``.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -27,14 +28,19 @@ from quayside.operators.merge import merge_newest
 from quayside.schemas.columns import Columns, columns_of, ddl
 from quayside.schemas.crm import FEED_KEY
 from quayside.schemas.erp import AGING_LINES
+from quayside.session import Result
 from quayside.sources.files import Files, escape_glob
 from quayside.sources.inputs import INPUT_TABLES, input_path, read_input
 from quayside.sources.scratch import scratch_path, scratch_scope
 from quayside.sources.small import from_records
 
+logger = logging.getLogger(__name__)
+
 # A table of this many files is rewritten whole: finding the affected ones would take as long.
 FEW_FILES = 8
 
+_WRITE_ATTEMPTS = 25
+
 # The input tables that jobs change, and where the warehouse keeps its copy: layer, name, partition columns.
 _WORKING_COPIES = {
     "wh_deals": ("crm", "wh_deals", FEED_KEY),
@@ -70,9 +76,14 @@ class Table:
 
     @property
     def bookmark(self) -> str | None:
-        """How far the table's loader has got; it changes together with the rows (see ``transaction``)."""
+        """How far the table's loader has got, in the loader's own terms."""
         return self._current().bookmark
 
+    def set_bookmark(self, bookmark: str) -> None:
+        """Note how far the loader has got. Inside a ``transaction`` this changes together with the rows."""
+        with self.transaction():
+            self._version = replace(self._version, bookmark=bookmark)
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         if not self.exists():
@@ -168,14 +179,12 @@ class Table:
         return [path for path in self._files.find(self.path, "write=*") if path.rpartition("/")[2] not in current]
 
     @contextmanager
-    def transaction(self, bookmark: str | None = None) -> Iterator[None]:
-        """Make all writes of the block, and the bookmark, current at once; after an error, none of them."""
+    def transaction(self) -> Iterator[None]:
+        """Make all writes of the block current at once; after an error, none of them."""
         before, outermost = self._current(), not self._in_transaction
         self._in_transaction = True
         try:
             yield
-            if bookmark is not None:
-                self._version = replace(self._version, bookmark=bookmark)
             if outermost and self._version is not before:
                 self._version = replace(self._version, number=before.number + 1)
                 text = json.dumps(asdict(self._version))
@@ -189,6 +198,7 @@ class Table:
     def _write(self, rows: DataFrame, keep: Sequence[str]) -> str:
         folder = f"{self.path}/write={uuid4().hex}"
         rows.write.parquet(folder, partitionBy=list(self._version.partition_by) or None)
+        logger.info("wrote %s", folder)
         self._version = replace(self._version, columns=columns_of(rows), paths=[*keep, folder])
         return folder
 
@@ -241,6 +251,14 @@ class Table:
         return f"{self.path}/_versions/{number:012d}.json"
 
 
+def retry_on_conflict(write: Callable[[], Result]) -> Result:
+    """Repeat a write until no other writer gets in between. For the small tables that all flows share."""
+    for _ in range(_WRITE_ATTEMPTS - 1):
+        with suppress(FileExistsError):
+            return write()
+    return write()
+
+
 def _local_part(uri: str) -> str:
     """A location without its scheme and host, which Spark and Hadoop spell in several ways."""
     return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", uri)

@@ -1,4 +1,7 @@
+import pytest
+
 from quayside.plans.runs import failures, opening, watermark
+from quayside.plans.runs.ledger import RunLedger
 from quayside.sources.inputs import read_input
 from tests.builders import at, attempt, event, parameters
 from tests.support import rows_of, write_inputs
@@ -21,6 +24,21 @@ def test_opened_runs_are_appended_and_build_on_each_other(spark, tmp_path, wareh
     ]
 
 
+def test_flows_that_overlap_never_get_the_same_ids(warehouse):
+    first, second = (RunLedger(warehouse, at("2024-03-10")) for _ in range(2))
+    with first.batch("A", "LOAD") as outer, outer.job("x", "y"):
+        with pytest.raises(ZeroDivisionError), second.batch("B", "LOAD") as inner, inner.job("x", "y"):
+            raise ZeroDivisionError
+    assert rows_of(first.events(), "event_seq", "flow", "batch_id", "job_id", "status") == [
+        (1, "A", 1, None, "RUNNING"),
+        (2, "B", 2, None, "RUNNING"),
+        (3, "B", 2, 1, "FAILED"),
+        (4, "B", 2, None, "FAILED"),
+        (5, "A", 1, 2, "COMPLETED"),
+        (6, "A", 1, None, "COMPLETED"),
+    ]
+
+
 def test_only_the_watermark_of_a_flow_with_a_good_load_is_rewritten(spark, tmp_path, warehouse):
     ledger, settings = [], []
     for number, (flow, outcome) in enumerate([("A_INCR", "COMPLETED"), ("B_INCR", "FAILED"), ("C_HIST", "COMPLETED")]):

@@ -6,7 +6,7 @@ import pytest
 
 from quayside.session import run_together
 from quayside.sources.scratch import materialize, scratch_scope, shared_folder
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Warehouse, retry_on_conflict
 from tests.builders import deal
 from tests.support import frame, rows_of, write_inputs
 
@@ -27,10 +27,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 def test_a_transaction_shows_all_of_its_writes_or_none(spark, warehouse):
     table, other_reader = warehouse.table("test", "t"), warehouse.table("test", "t")
     table.overwrite(numbers(spark, ("a", 1, 1)))
-    with pytest.raises(KeyboardInterrupt), table.transaction(bookmark="lost"):
+    with pytest.raises(KeyboardInterrupt), table.transaction():
+        table.set_bookmark("lost")
         table.append(numbers(spark, ("a", 2, 1)))
         raise KeyboardInterrupt
-    with table.transaction(bookmark="day 1"):
+    with table.transaction():
+        table.set_bookmark("day 1")
         table.append(numbers(spark, ("a", 3, 1)))
         table.append(numbers(spark, ("a", 4, 1)))
         assert (other_reader.read().count(), other_reader.bookmark) == (1, None)
@@ -45,6 +47,19 @@ def test_a_second_writer_cannot_undo_the_first(spark, warehouse):
     assert rows_of(slow.read(), "part") == [("fast",)]
 
 
+def test_a_write_that_lost_to_another_can_be_repeated_on_top_of_it(spark, warehouse):
+    table, rivals = warehouse.table("test", "t"), [warehouse.table("test", "t")]
+
+    def write() -> None:
+        with table.transaction():
+            table.append(numbers(spark, ("mine", 1, 1)))
+            if rivals:
+                rivals.pop().append(numbers(spark, ("theirs", 1, 1)))
+
+    retry_on_conflict(write)
+    assert rows_of(table.read(), "part") == [("mine",), ("theirs",)]
+
+
 def test_a_dataframe_keeps_the_rows_it_was_read_with(spark, warehouse):
     table = warehouse.table("test", "t")
     table.overwrite(numbers(spark, ("a", 1, 1)))

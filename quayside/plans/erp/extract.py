@@ -157,7 +157,8 @@ class Outbox:
 
         def write(extract: Extract) -> None:
             with batch.job(source=extract.table.name, target="OUTBOX") if batch else nullcontext():
-                write_chunks(extract.lines(as_of), extract.table, f"{fresh}/{extract.table.name}", run_token)
+                folder = f"{fresh}/{extract.table.name}"
+                write_chunks(extract.lines(as_of), extract.chunks, extract.table, folder, run_token)
 
         run_together(spark, [partial(write, extract) for extract in extracts], at_once)
         swap_in(spark, fresh, self.path, self._warehouse.folder("archive", self._name))

@@ -13,6 +13,7 @@ from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.names import chunk_file_name
 from quayside.functions.sql_text import quoted
@@ -24,6 +25,7 @@ from quayside.sources.files import Files, TemporaryFolder, escape_glob
 # A file with quoted line breaks or gzip cannot be split, so each must stay small enough for one task.
 ROWS_PER_FILE = 250_000
 
+_TASKS_PER_CORE = 4
 _RENAMES_PER_THREAD = 50
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -62,10 +64,13 @@ def read_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> Da
     return reader.csv(escape_glob(path), ddl(dict.fromkeys(names, "string")))
 
 
-def write_chunks(chunks: DataFrame, table: SourceTable, path: str, run_token: str) -> None:
+def write_chunks(chunks: DataFrame, chunk_count: int, table: SourceTable, path: str, run_token: str) -> None:
     """Write one file per ``chunk_no`` to a new folder: header, rows by key, then the ``is_sentinel`` row."""
     spark = chunks.sparkSession
-    in_order = chunks.repartition("chunk_no").sortWithinPartitions("chunk_no", "is_sentinel", table.key)
+    # Chunks are equally large, so dealing them out in turn loads the tasks more evenly than hashing would.
+    tasks = min(chunk_count, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    dealt = chunks.repartitionById(tasks, F.expr(f"CAST(chunk_no % {tasks} AS INT)"))
+    in_order = dealt.sortWithinPartitions("chunk_no", "is_sentinel", table.key)
     lines = in_order.selectExpr("chunk_no", *(_extract_field(*column) for column in table.columns.items()))
     parts = TemporaryFolder(spark, path, "_parts")
     lines.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0).partitionBy("chunk_no").csv(parts.path)

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import accumulate
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -36,8 +37,8 @@ from quayside.sources.small import from_records
 
 logger = logging.getLogger(__name__)
 
-# A table of this many files is rewritten whole: finding the affected ones would take as long.
-FEW_FILES = 8
+# A table up to this size is rewritten whole: finding the affected files would take as long.
+SMALL_TABLE_BYTES = 32 * 2**20
 
 _WRITE_ATTEMPTS = 25
 
@@ -145,9 +146,9 @@ class Table:
         them through. So the cost follows the change and not the size of the table.
         """
         with self.transaction():
-            stored = self.read()
-            if len(stored.inputFiles()) <= FEW_FILES:
-                self._write(change(stored), keep=[])
+            sizes = accumulate(self._files.measure(path)[1] for path in self._version.paths)
+            if all(size <= SMALL_TABLE_BYTES for size in sizes):
+                self._write(change(self.read()), keep=[])
                 return
 
             wanted = Lookup(keys.distinct(), keys.columns)

@@ -28,7 +28,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(chunks, "MAX_INLINE_BOUNDS", 1)
     monkeypatch.setattr(pulls, "OFFSETS_PER_BLOCK", 4)
-    monkeypatch.setattr(warehouse_module, "FEW_FILES", 0)
+    monkeypatch.setattr(warehouse_module, "SMALL_TABLE_BYTES", 0)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",

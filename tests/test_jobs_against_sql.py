@@ -66,6 +66,12 @@ def test_paths_for_large_data_give_the_same_result(spark, data_dirs, name):
     assert_matches_sql(JOBS[name](spark, data_dirs["odd"]), sql_of(name), data_dirs["odd"])
 
 
+@pytest.mark.parametrize("name", ["deduplicate_deals", "incremental_load", "load_landed_incremental"])
+def test_a_small_change_to_a_large_target_gives_the_same_result(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr("quayside.sources.warehouse.SMALL_TABLE_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, data_dirs["odd"]), sql_of(name), data_dirs["odd"])
+
+
 def test_only_estimates_models_and_python_literals_lack_sql():
     assert {name for name in JOBS if not sql_of(name)} == {
         "approx_chunk_bounds",

@@ -80,7 +80,8 @@ def test_replacing_a_partition_leaves_the_files_of_the_others_in_place(spark, tm
     assert len(files & set(table.read().inputFiles())) == len(others)
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quayside.sources.warehouse.SMALL_TABLE_BYTES", 0)
     table = warehouse.table("test", "t")
     table.overwrite(spark.range(0, 120, 1, 12).selectExpr("'old' AS part", "CAST(id AS INT) AS key", "1 AS version"))
     files = set(table.read().inputFiles())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.crm import feeds, loaded_deals, pages, pulls, reporting, staging, sync, win_model
-from quayside.plans.erp import catalog_load, derived, extract, facts, flows, landing, load, recovery, sizing
+from quayside.plans.erp import catalog_load, derived, extract, facts, flows, head_count, landing, load, recovery, sizing
 from quayside.plans.runs import causes, failures, logs, opening, settings, status, watermark
 from quayside.schemas.crm import ENTITIES
 from quayside.schemas.erp import SOURCE_TABLES
@@ -81,7 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         flows.reconcile_from_source,
         derived.derived_tables_by_depth,
         facts.refresh_aging_fact,
-        facts.head_count_fact,
+        head_count.head_count_fact,
         settings.parameter_pivot,
         status.current_run_status,
         status.latest_batches,

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import name_list, named, quoted
 from quayside.sources.scratch import materialize
 
-BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 100_000
 
 # Keys are counted in this many hash cells, which bounds the list of crowded cells that is broadcast.
 _CELLS = 2**20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes the session allows a measured join side to have for a broadcast; negative for none."""
+    adaptive = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    setting = adaptive or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
 class Lookup:
     """The side that is looked up. It is computed once and measured, and can serve several joins.
 
-    Up to ``BROADCAST_BYTES`` it is broadcast, and the large side is not shuffled at all. Beyond that both
+    Up to ``broadcast_limit`` it is broadcast, and the large side is not shuffled at all. Beyond that both
     sides are shuffled, with the rows of every crowded key dealt out over as many tasks as they need.
     """
 
@@ -28,7 +36,7 @@ class Lookup:
         self.keys = list(keys)
         self.rows = materialize(rows)
         self.count, size = self.rows.selectExpr("count(*)", f"coalesce(sum({_row_bytes(rows)}), 0)").first()
-        self.is_small: bool = size <= BROADCAST_BYTES
+        self.is_small: bool = size <= broadcast_limit(rows.sparkSession)
 
     def join(self, large: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """Join on the keys; ``how`` is inner, left, left_semi or left_anti.

@@ -1,7 +1,5 @@
 """The results of the jobs in ``facts`` on an empty warehouse, as DuckDB SQL."""
 
-from quayside.plans.shared_sql import LINES, from_text
-
 LAST_EXTRACT_DAY = """(
     SELECT CAST(src_extr_start_date AS DATE) FROM run_ledger
     WHERE flow = 'MAIN_INCR' AND batch_name = 'EXTRACT' AND job_id IS NULL
@@ -13,24 +11,3 @@ SELECT CAST(creation_date AS DATE) AS fact_date, type, count(*) AS line_count,
        count(DISTINCT aging_period_id) AS periods, true AS refreshed
 FROM ap_aging_period_lines WHERE fact_date BETWEEN {LAST_EXTRACT_DAY} AND DATE '2024-03-10' GROUP BY ALL
 """
-
-_CHANGED_AT = from_text("l.fields[list_position(h.fields, 'LAST_UPDATE_DATE')]", "timestamp_ntz", "MM-dd-yyyy HH:mm:ss")
-
-HEAD_COUNT_FACT_SQL = f"""
-WITH {LINES}, changes AS (
-    SELECT DISTINCT {from_text("l.fields[list_position(h.fields, 'POSTING_ID')]", "bigint")} AS posting_id,
-           CAST({_CHANGED_AT} AS DATE) AS changed_on
-    FROM split_lines l JOIN split_lines h USING (file_name)
-    WHERE l.table_name = 'HR_POSTINGS' AND h.line_no = 1 AND l.line_no > 1 AND len(l.fields) = len(h.fields)
-), postings AS (
-    SELECT posting_id, min(changed_on) AS joined_on FROM changes WHERE posting_id <> -1 GROUP BY posting_id
-), calendar AS (
-    SELECT mode, CAST(unnest(generate_series(first_day, DATE '2024-03-10', INTERVAL 1 DAY)) AS DATE) AS fact_date
-    FROM (VALUES ('FULL', DATE '2021-03-10'), ('INCR', {LAST_EXTRACT_DAY})) ranges(mode, first_day)
-)
-SELECT mode, fact_date, (SELECT count(*) FROM postings WHERE joined_on = fact_date) AS joined,
-       (SELECT count(*) FROM changes JOIN postings USING (posting_id)
-        WHERE changed_on = fact_date AND joined_on < fact_date) AS changed,
-       (SELECT count(*) FROM postings WHERE joined_on <= fact_date) AS head_count
-FROM calendar
-"""

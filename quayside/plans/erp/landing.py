@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.csv_text import parse_record
 from quayside.functions.names import belongs_to, schema_part, table_of_file, table_part
 from quayside.functions.readable import first_unreadable, read_text
-from quayside.functions.sql_text import literal, named, quoted
+from quayside.functions.sql_text import literal, literal_list, named, quoted
 from quayside.operators.conform import compute_once
+from quayside.operators.lookup import Lookup
 from quayside.operators.ordered import position, with_running
 from quayside.plans.erp.catalog import source_jobs
 from quayside.plans.runs.watermark import LOOKBACK_DAYS
@@ -69,6 +70,26 @@ def places_in_header(names: str) -> str:
     return f"transform({names}, name -> CAST(array_position(header, name) AS INT) - 1)"
 
 
+def read_by_header(lines: DataFrame, table: SourceTable) -> DataFrame:
+    """Some of a landed table's columns, found by each file's header, from the lines that fit that header.
+
+    A column that a file lacks, and a value that is unreadable, is null.
+    """
+    lines = lines_of(lines, table.name)
+    wanted = literal_list(name.upper() for name in table.columns)
+    headers = lines.where("line_no = 1").select("file_name", *named(header=parse_record("line")))
+    places = named(width="array_size(header)", places=places_in_header(f"array({wanted})"))
+    per_file = Lookup(headers.select("file_name", *places), ["file_name"])
+
+    placed = per_file.join(lines.where("line_no > 1"), "inner", spread_by=["line_no"])
+    values = {
+        name: read_text(f"get(fields, places[{index}])", sql_type, table.time_layout)
+        for index, (name, sql_type) in enumerate(table.columns.items())
+    }
+    fitting = compute_once(placed, "fields", parse_record("line")).where("array_size(fields) = width")
+    return fitting.select(*LINE_PLACE, *named(**values))
+
+
 def parse_lines(lines: DataFrame, table: SourceTable) -> DataFrame:
     """Read a table's landed lines by position.
 

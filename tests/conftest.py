@@ -23,7 +23,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Lower every size threshold, so that a few rows take the paths meant for very large data."""
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "ROWS_PER_TASK", 3)
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(chunks, "MAX_INLINE_BOUNDS", 1)

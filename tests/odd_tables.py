@@ -201,6 +201,16 @@ LANDED_LINES = [
     *landed("NO_TARGET_UCM1.csv", "2024-03-08", ["A", "1", "01"]),
     *landed("HR_POSTINGS_UCM1.csv", "2024-03-08", ["LAST_UPDATE_DATE,POSTING_ID", f"{_MARCH_2},1", "soon,2"]),
     *landed("HR_POSTINGS_UCM2.csv", "2024-03-09", ["POSTING_ID,LAST_UPDATE_DATE", "1,01-01-2020 00:00:00", "-1,"]),
+    *landed(
+        "HR_POSTINGS_UCM3.csv",
+        "2024-03-09",
+        [
+            "POSTING_ID,LAST_UPDATE_DATE,START_DATE,END_DATE",
+            f"3,{_MARCH_2},01-01-2022 00:00:00,12-31-4712 00:00:00",
+            f"3,{_MARCH_2},01-01-2023 00:00:00,03-04-2024 00:00:00",
+            f"4,{_MARCH_2},,01-01-2024 00:00:00",
+        ],
+    ),
     *landed(
         "ERP_TABLE_ROW_CNT_UCM1.csv",
         "2024-03-09",

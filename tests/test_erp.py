@@ -8,6 +8,7 @@ import pytest
 from quayside.plans.defaults import RUN_TIME
 from quayside.plans.erp import catalog_load, extract, facts, flows, landing, load, recovery, sizing
 from quayside.plans.erp.derived import DerivedTableError, SqlJob, build_derived_tables
+from quayside.plans.erp.head_count import head_count_fact
 from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.settings import parameter_pivot
 from quayside.plans.runs.status import latest_batches
@@ -311,5 +312,21 @@ def test_a_fact_refresh_clears_emptied_days_and_leaves_older_ones(spark, tmp_pat
     assert rows_of(fact, "fact_date", "refreshed") == [(date(2024, 3, 4), False), (date(2024, 3, 10), True)]
 
 
+def test_head_count_follows_each_postings_newest_start_and_end(spark, tmp_path):
+    def line(posting: int, *days: int | None) -> str:
+        return ",".join([str(posting), *(f"03-{day:02}-2024 09:00:00" if day else "" for day in days)])
+
+    rows = [line(1, 1, None, None), line(2, 1, 2, None), line(2, 7, 2, 8), line(3, 6, 10, None)]
+    lines = landed("HR_POSTINGS_UCM1.csv", "2024-03-09", ["POSTING_ID,LAST_UPDATE_DATE,START_DATE,END_DATE", *rows])
+    ledger = [event(1, "MAIN_INCR/EXTRACT/1", "COMPLETED", window=("2024-03-07", None))]
+    fact = head_count_fact(spark, write_inputs(tmp_path, landed_lines=lines, run_ledger=ledger), modes=["INCR"])
+    assert rows_of(fact, "day(fact_date)", "head_count", "joined", "departed", "changed") == [
+        (7, 2, 0, 0, 1),
+        (8, 2, 0, 0, 0),
+        (9, 1, 0, 1, 0),
+        (10, 2, 1, 0, 0),
+    ]
+
+
 def test_three_years_before_a_leap_day_is_the_end_of_february():
     assert facts.refresh_range("FULL", None, "MAIN_INCR", at("2024-02-29")).first == date(2021, 2, 28)

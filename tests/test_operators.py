@@ -9,7 +9,7 @@ from quayside.operators.chunks import assign_chunks, even_key_ranges, row_ranges
 from quayside.operators.conform import conform, conform_text
 from quayside.operators.intervals import uncovered_spans
 from quayside.operators.latest import keep_latest
-from quayside.operators.lookup import Lookup
+from quayside.operators.lookup import Lookup, broadcast_limit
 from quayside.operators.merge import flag_deleted, new_rows, outdated_flags, upsert
 from quayside.operators.ordered import greatest_before, next_value, number_rows, position, running_total, with_running
 from quayside.schemas.columns import declare
@@ -122,6 +122,12 @@ def test_lookup_spreads_a_crowded_key_over_tasks(spark):
     assert max(count for _, count in per_task.collect()) < 200
 
 
+def test_lookup_judges_size_by_content_and_not_by_compressed_files(spark):
+    repetitive = spark.range(40).selectExpr("id", f"repeat('x', {2**20}) AS text")
+    assert broadcast_limit(spark) == 32 * 2**20
+    assert Lookup(repetitive.where("id < 2"), ["id"]).is_small and not Lookup(repetitive, ["id"]).is_small
+
+
 def test_chains_are_followed_to_any_length_and_through_loops(spark):
     edges = [(node, node + 1) for node in range(20)] + [(20, 10), (50, 51), (60, 60), (70, 5)]
     reached = reachable(frame(spark, "node int", [(0,), (60,), (99,)]), frame(spark, "node int, successor int", edges))

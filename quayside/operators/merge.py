@@ -35,9 +35,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], version: s
         )
         return side.selectExpr(*map(quoted, keys), f"struct({', '.join(fields)}) AS {name}")
 
-    stored_is_newer = f"_old.{quoted(version)} > _new.{quoted(version)}" if version else "false"
-    if version:
-        stored_is_newer += f" OR _old.{quoted(version)} IS NOT NULL AND _new.{quoted(version)} IS NULL"
+    # Inside a struct a null compares as least.
+    stored_is_newer = f"struct(_old.{quoted(version)}) > struct(_new.{quoted(version)})" if version else "false"
     action = f"""CASE
         WHEN _old IS NULL THEN '{INSERTED}'
         WHEN _new IS NULL OR {stored_is_newer} THEN '{KEPT}'

@@ -25,10 +25,10 @@ from quayside.sources.files import Files, TemporaryFolder, escape_glob
 # A file with quoted line breaks or gzip cannot be split, so each must stay small enough for one task.
 ROWS_PER_FILE = 250_000
 
-_TASKS_PER_CORE = 4
 _RENAMES_PER_THREAD = 50
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Unless charToEscapeQuoteEscaping is set, the reader drops a NUL character that stands next to a quote.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 _READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _STAGING_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
@@ -68,7 +68,7 @@ def write_chunks(chunks: DataFrame, chunk_count: int, table: SourceTable, path:
     """Write one file per ``chunk_no`` to a new folder: header, rows by key, then the ``is_sentinel`` row."""
     spark = chunks.sparkSession
     # Chunks are equally large, so dealing them out in turn loads the tasks more evenly than hashing would.
-    tasks = min(chunk_count, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    tasks = min(chunk_count, int(spark.conf.get("spark.sql.shuffle.partitions")))
     dealt = chunks.repartitionById(tasks, F.expr(f"CAST(chunk_no % {tasks} AS INT)"))
     in_order = dealt.sortWithinPartitions("chunk_no", "is_sentinel", table.key)
     lines = in_order.selectExpr("chunk_no", *(_extract_field(*column) for column in table.columns.items()))

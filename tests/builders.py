@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Iterable
 from datetime import datetime
@@ -36,6 +37,11 @@ AWKWARD_TEXTS = (
 )
 
 
+def all_texts(pieces: Iterable[str], longest: int) -> list[str]:
+    """Every text made of up to ``longest`` of the pieces."""
+    return ["".join(parts) for size in range(longest + 1) for parts in itertools.product(pieces, repeat=size)]
+
+
 def body(records: object, next_start: object = None) -> str:
     """An API response. With ``next_start`` it announces more pages."""
     pagination = {"more_items_in_collection": next_start is not None, "next_start": next_start}

@@ -126,7 +126,7 @@ AGING_SOURCE = [
     aging(6, "2023-01-01 00:00:00.25"),
     aging(2**63 - 1, "2024-03-02 00:00:00", creation_date=at("1969-12-31 23:59:59.5")),
     *(
-        aging(100 + number, "2024-03-05 00:00:00", attribute1=text, seed_data_source=text)
+        aging(100 + number, "2024-03-05 00:00:00", report_heading2=text, attribute1=text, seed_data_source=text)
         for number, text in enumerate(AWKWARD_TEXTS)
     ),
 ]

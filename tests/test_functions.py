@@ -1,6 +1,5 @@
 import csv
 import io
-import itertools
 import json
 import re
 from datetime import date
@@ -12,7 +11,7 @@ from quayside.functions import json_values, log_text, names, times
 from quayside.functions.csv_text import parse_record
 from quayside.functions.readable import read_text
 from quayside.functions.sql_text import ceil_divide, literal
-from tests.builders import AWKWARD_TEXTS, at
+from tests.builders import AWKWARD_TEXTS, all_texts, at
 from tests.support import frame
 
 
@@ -26,10 +25,6 @@ def assert_maps(spark, expression: str, expected: dict, sql_type: str = "string"
     assert dict(zip(expected, evaluate(spark, expression, expected, sql_type))) == expected
 
 
-def all_texts(pieces: list[str], longest: int) -> list[str]:
-    return ["".join(parts) for size in range(longest + 1) for parts in itertools.product(pieces, repeat=size)]
-
-
 @pytest.mark.parametrize(
     ("sql_type", "readable", "unreadable"),
     [

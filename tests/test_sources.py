@@ -12,7 +12,7 @@ from quayside.sources import csv_files
 from quayside.sources.database import Database, read_changes
 from quayside.sources.folders import attach_logs, read_landed_files
 from quayside.sources.rest import HttpPageSource, Pull, fetch_pages
-from tests.builders import AWKWARD_TEXTS, at, body
+from tests.builders import AWKWARD_TEXTS, all_texts, at, body
 from tests.support import frame, rows_of
 
 NOW = at("2024-03-10 00:15")
@@ -24,7 +24,8 @@ SECRET = "made-up-token-123"
 @pytest.mark.parametrize("gzip", [False, True])
 def test_staging_files_give_back_every_text_by_name_and_by_position(spark, tmp_path, gzip):
     path = str(tmp_path / "staged")
-    rows = [(text, n, text) for n, text in enumerate(AWKWARD_TEXTS)]
+    texts = [*AWKWARD_TEXTS, *all_texts('a,"\n\r \t\\#\x00\x1a\ufeff\uffff\u2028', 4)]
+    rows = [(text, n, text) for n, text in enumerate(texts)]
     csv_files.write_staging(frame(spark, "first string, n int, last string", rows), path, gzip=gzip)
     expected = [(n, text or None, text or None) for text, n, _ in rows]
     assert rows_of(csv_files.read_by_name(spark, path, declare("n int, last string, first string"))) == expected
@@ -66,6 +67,13 @@ def test_a_landing_folder_is_read_record_by_record(spark, request, tmp_path, blo
     ]
 
 
+def test_every_short_text_survives_as_part_of_a_landed_record(spark, tmp_path):
+    fields = ['"' + text.replace('"', '""') + '"' for text in all_texts('a,"\n\r', 5)]
+    records = [f"{first},x,{second}" for first, second in zip(fields, reversed(fields))]
+    (tmp_path / "T_UCM1.csv").write_bytes("".join(f"{record}\r\n" for record in records).encode())
+    assert rows_of(read_landed_files(spark, str(tmp_path)), "line_no", "line") == list(enumerate(records, 1))
+
+
 def test_attempts_get_the_text_and_time_of_their_log_files(spark, tmp_path):
     log = tmp_path / "flow a" / "1.log"
     log.parent.mkdir()

@@ -33,9 +33,7 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
-def conform_records(
-    rows: DataFrame, entity: Entity, fields: Sequence[str] | None = None, record: str = "record"
-) -> DataFrame:
+def conform_records(rows: DataFrame, entity: Entity, fields: Sequence[str] = (), record: str = "record") -> DataFrame:
     """Add an entity's manifest fields, or the named ones among them, read from a JSON record column.
 
     Links are reduced to their ids and nested fields become JSON text. Fields that the manifest does not

@@ -61,7 +61,7 @@ class Intake:
     ``fields`` limits the work to some manifest fields; ``id`` and ``update_time`` must be among them.
     """
 
-    def __init__(self, pages: DataFrame, entity: Entity, fields: Sequence[str] | None = None) -> None:
+    def __init__(self, pages: DataFrame, entity: Entity, fields: Sequence[str] = ()) -> None:
         derived = {} if fields else _DERIVED_COLUMNS.get(entity.name, {})
         self.entity = entity
         self.columns = list(dict.fromkeys([*FEED_KEY, *(fields or entity.manifest), *derived]))

@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# For writes whose completion is recorded elsewhere, so that a _SUCCESS file would only cost time.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Files:
     """The Hadoop file system that holds ``root``."""

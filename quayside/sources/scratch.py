@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.files import TemporaryFolder, escape_glob
+from quayside.sources.files import NO_SUCCESS_FILE, TemporaryFolder, escape_glob
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and continue from their stored copy."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -30,7 +30,7 @@ from quayside.schemas.columns import Columns, columns_of, ddl
 from quayside.schemas.crm import FEED_KEY
 from quayside.schemas.erp import AGING_LINES
 from quayside.session import Result
-from quayside.sources.files import Files, escape_glob
+from quayside.sources.files import NO_SUCCESS_FILE, Files, escape_glob
 from quayside.sources.inputs import INPUT_TABLES, input_path, read_input
 from quayside.sources.scratch import scratch_path, scratch_scope
 from quayside.sources.small import from_records
@@ -198,7 +198,7 @@ class Table:
 
     def _write(self, rows: DataFrame, keep: Sequence[str]) -> str:
         folder = f"{self.path}/write={uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=list(self._version.partition_by) or None)
+        rows.write.options(**NO_SUCCESS_FILE).parquet(folder, partitionBy=list(self._version.partition_by) or None)
         logger.info("wrote %s", folder)
         self._version = replace(self._version, columns=columns_of(rows), paths=[*keep, folder])
         return folder

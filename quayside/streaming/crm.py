@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,9 @@ def live_table(warehouse: Warehouse, entity: Entity) -> Table:
 
 
 def start_entity_sync(
-    pages: DataFrame, warehouse: Warehouse, entity: Entity, every: str | None = None
+    pages: DataFrame, warehouse: Warehouse, entity: Entity, fields: Sequence[str] = (), every: str | None = None
 ) -> StreamingQuery:
-    """Keep an entity's live table up to date as pages land.
+    """Keep an entity's live table up to date as pages land, with all manifest fields or the named ones.
 
     A stream cannot wait for the end of a pull, so each page counts alone; broken ones are set aside. The
     stored origin of each row settles ties, which makes arrival order and replays irrelevant.
@@ -34,7 +35,7 @@ def start_entity_sync(
 
     @scratch_scope()
     def merge_batch(batch: DataFrame, _: int) -> None:
-        intake = Intake(batch, entity)
+        intake = Intake(batch, entity, fields)
         arrived = intake.records(whole_pulls=False).selectExpr(*map(quoted, intake.columns), "page_id", "position")
         merge = partial(table.merge_newest, arrived, RECORD_KEY, VERSION_ORDER)
         run_together(warehouse.spark, [merge, partial(intake.set_aside, warehouse)])

@@ -16,9 +16,11 @@ from quayside.operators.lookup import Lookup
 from quayside.plans.crm.feeds import planned_pulls
 from quayside.plans.crm.pages import EMPTY, OK, parse_pages, read_pages
 from quayside.plans.defaults import RUN_TIME
+from quayside.schemas.crm import PAGES
 from quayside.sources.inputs import read_input
 from quayside.sources.rest import PageSource, fetch_pages
 from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.small import from_records
 from quayside.sources.warehouse import Table, Warehouse
 
 # Pages are put in order within blocks of this many offsets, which bounds the work of one task.
@@ -41,12 +43,15 @@ def land_feeds(
     as_of: datetime,
     **fetch_options: int,
 ) -> DataFrame:
-    """Pull every enabled feed from the API, append the pages to the landed table and return them."""
-    last_page, last_pull = (None, None)
-    if landed.exists():
-        last_page, last_pull = landed.read().selectExpr("max(page_id)", "max(pull_id)").first()
-    pulls = planned_pulls(switches, saved_filters, (last_pull or 0) + 1)
-    return landed.append(fetch_pages(landed.spark, source, pulls, as_of, (last_page or 0) + 1, **fetch_options))
+    """Pull every enabled feed from the API and return the pages. They join the landed table all at once."""
+    with landed.transaction():
+        if not landed.exists():
+            landed.overwrite(from_records(landed.spark, [], PAGES))
+        last_page, last_pull = (last or 0 for last in landed.read().selectExpr("max(page_id)", "max(pull_id)").first())
+        pulls = planned_pulls(switches, saved_filters, last_pull + 1)
+        for wave in fetch_pages(landed.spark, source, pulls, as_of, last_page + 1, **fetch_options):
+            landed.append(wave)
+    return landed.read().where(f"page_id > {last_page}")
 
 
 def page_links(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.sql_text import literal, literal_list, named
 from quayside.schemas.crm import PAGES
 from quayside.sources.scratch import materialize
-from quayside.sources.small import from_records
 
 # Ship these classes with the tasks, so that executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -97,8 +95,8 @@ def fetch_pages(
     page_size: int = PAGE_SIZE,
     pages_per_task: int = 50,
     max_connections: int = 32,
-) -> DataFrame:
-    """Walk every pull from offset 0 along ``next_start`` and return its responses as landed pages.
+) -> Iterator[DataFrame]:
+    """Walk every pull from offset 0 along ``next_start`` and yield the responses as landed pages, wave by wave.
 
     Only a page tells where the next one starts, but full pages follow each other at ``page_size``. So a
     long pull is fetched in waves of more and more stretches at once, each from the offset at which it
@@ -106,11 +104,10 @@ def fetch_pages(
     it arrives: a lost executor costs one stretch, and later steps never call the API again.
     """
     resume_at = dict.fromkeys(pulls, 0)
-    started = set()
-    waves = [from_records(spark, [], PAGES)]
+    started, lanes = set(), 0
     while resume_at:
         open_pulls = list(resume_at)[:max_connections]
-        lanes = min(2 ** (len(waves) - 1), max_connections // len(open_pulls))
+        lanes = min(2 * lanes or 1, max_connections // len(open_pulls))
         stretches = [
             _Stretch(pull, resume_at[pull] + lane * pages_per_task * page_size)
             for pull in open_pulls
@@ -133,9 +130,8 @@ def fetch_pages(
 
         page_id = f"{first_page_id} + stretch * {pages_per_task} + page_no"
         pages = fetched.where(f"stretch IN ({literal_list(accepted)})")
-        waves.append(pages.select("*", *named(page_id=page_id, fetched_at=literal(fetched_at))).select(*PAGES))
+        yield pages.select("*", *named(page_id=page_id, fetched_at=literal(fetched_at))).select(*PAGES)
         first_page_id += len(stretches) * pages_per_task
-    return reduce(DataFrame.unionByName, waves)
 
 
 def _fetch_stretches(

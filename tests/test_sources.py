@@ -1,11 +1,13 @@
 import io
 import json
 import os
+from functools import reduce
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrame
 
 from quayside.schemas.columns import declare
 from quayside.sources import csv_files
@@ -131,7 +133,8 @@ def test_pulls_are_fetched_along_next_start_each_page_once(spark):
     def source(pull, start, limit):
         return answers.get((pull.pull_id, start)) if limit == 10 else None
 
-    pages = fetch_pages(spark, source, pulls, NOW, first_page_id=100, page_size=10, pages_per_task=2, max_connections=4)
+    waves = fetch_pages(spark, source, pulls, NOW, first_page_id=100, page_size=10, pages_per_task=2, max_connections=4)
+    pages = reduce(DataFrame.union, waves)
     expected = {place: text for place, text in answers.items() if place != (2, 50)}
     assert rows_of(pages, "pull_id", "start_offset", "body") == sorted((*place, expected[place]) for place in expected)
     assert rows_of(pages, "count(DISTINCT page_id)", "min(page_id)", "min(status_filter)") == [

@@ -18,7 +18,7 @@ from quayside.plans.runs.status import RUN_KEY
 from quayside.schemas.control import FAILED, LOAD, RUN_LEDGER, RUNNING
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.warehouse import Warehouse
 
 _CHAIN = ["flow", "batch_name"]
 
@@ -30,13 +30,13 @@ def latest_failures(attempts: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def handle_failures(attempts: DataFrame, ledger: RunLedger, errors: Table) -> DataFrame:
+def handle_failures(attempts: DataFrame, ledger: RunLedger) -> DataFrame:
     """Record every flow's latest failure, unless it is recorded already; return the new error rows.
 
     Each row has a summary of the task's newest log, and the batch and job that were running. Those are
     set to FAILED in the ledger. A failure outside any running job gets a failed job of its own.
     """
-    latest = latest_failures(attempts)
+    latest, errors = latest_failures(attempts), ledger.errors
     if errors.exists():
         latest = latest.join(errors.read().selectExpr("attempt_id AS failed_attempt"), "failed_attempt", "left_anti")
     failures = Lookup(latest, _CHAIN)
@@ -97,6 +97,5 @@ def failure_log(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Find each flow's latest failed task, summarize its log, and fail the batch and job it belonged to."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    ledger = RunLedger(warehouse, as_of, data_dir)
-    return handle_failures(read_input(spark, data_dir, "task_logs"), ledger, warehouse.table("control", "errors"))
+    ledger = RunLedger(Warehouse(spark, warehouse_dir), as_of, data_dir)
+    return handle_failures(read_input(spark, data_dir, "task_logs"), ledger)

@@ -17,7 +17,7 @@ from quayside.functions.sql_text import literal, named
 from quayside.operators.conform import conform
 from quayside.operators.ordered import number_rows
 from quayside.plans.runs.status import IS_BATCH_EVENT, RUN_KEY
-from quayside.schemas.control import COMPLETED, FAILED, RUN_LEDGER, RUNNING
+from quayside.schemas.control import COMPLETED, ERRORS, FAILED, RUN_LEDGER, RUNNING
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records
 from quayside.sources.warehouse import Warehouse, retry_on_conflict
@@ -28,13 +28,14 @@ _COUNTERS = ("event_seq", "batch_id", "job_id")
 
 
 class RunLedger:
-    """The warehouse's ledger, as a run that started at ``as_of`` writes to it.
+    """The warehouse's ledger and table of ``errors``, as a run that started at ``as_of`` writes to them.
 
     With ``data_dir``, a warehouse that has no ledger yet starts with a working copy of the input ledger.
     """
 
     def __init__(self, warehouse: Warehouse, as_of: datetime, data_dir: str | None = None) -> None:
         self.as_of = as_of
+        self.errors = warehouse.table("control", "errors")
         self._table = warehouse.working_copy("run_ledger", data_dir)
         self._started = time.monotonic()
 
@@ -70,21 +71,23 @@ class RunLedger:
     def batch(self, flow: str, batch_name: str, **details: object) -> Iterator[Batch]:
         """Record a batch as RUNNING and, after the block, as COMPLETED or FAILED together with its jobs.
 
-        ``details`` are further ledger columns. With a ``batch_id`` among them, no new id is drawn.
+        ``details`` are further ledger columns. With a ``batch_id`` among them, no new id is drawn. The error
+        of a failed batch goes to the error table and is raised again.
         """
         row = {"flow": flow, "batch_name": batch_name, "start_date": self.now()} | details
         if "batch_id" not in row:
             row["batch_id"] = self._reserve("batch_id", 1) + 1
         self.record(row | {"status": RUNNING})
-        batch, status = Batch(self, row), FAILED
+        batch = Batch(self, row)
         try:
             yield batch
-            status = COMPLETED
-        finally:
-            logger.info("%s batch %s of %s: %s", batch_name, batch.id, flow, status)
-            first = self._reserve("job_id", len(batch.finished_jobs)) + 1
-            jobs = (job | {"job_id": job_id} for job_id, job in enumerate(batch.finished_jobs, first))
-            self.record(*jobs, row | {"status": status, "end_date": self.now()})
+        except BaseException as error:
+            self._close(batch, row, FAILED)
+            summary = f"{type(error).__name__}: {error}".partition("\n")[0]
+            failure = from_records(self._table.spark, [row | {"error_summary": summary}], ERRORS)
+            retry_on_conflict(partial(self.errors.append, failure))
+            raise
+        self._close(batch, row, COMPLETED)
 
     def unfinished_batch(self, **described: str) -> Row | None:
         """The last batch with these column values, unless it completed: ``batch_id``, ``start_date``, ``runs``."""
@@ -105,6 +108,12 @@ class RunLedger:
         )
         return last if last and last.status != COMPLETED else None
 
+    def _close(self, batch: Batch, row: dict, status: str) -> None:
+        logger.info("%s batch %s of %s: %s", row["batch_name"], batch.id, row["flow"], status)
+        first = self._reserve("job_id", len(batch.finished_jobs)) + 1
+        jobs = (job | {"job_id": job_id} for job_id, job in enumerate(batch.finished_jobs, first))
+        self.record(*jobs, row | {"status": status, "end_date": self.now()})
+
     def _reserve(self, counter: str, count: int) -> int:
         """Take the next ``count`` values of a counter; return the value before the first.
 

@@ -26,3 +26,8 @@ TASK_LOGS = declare("""
 """)
 
 ROW_COUNTS = declare("flow string, table_name string, window_start timestamp_ntz, row_count bigint")
+
+ERRORS = declare("""
+    flow string, batch_name string, attempt_id bigint, task_id string, error_summary string, batch_id bigint,
+    running_job_id bigint, job_id bigint
+""")

@@ -94,6 +94,8 @@ def test_a_stopped_extract_is_recorded_and_its_rerun_leaves_each_file_once(spark
     extract.extract_run(spark, data, warehouse_dir=warehouse.path)
     assert [len(file) for file in files_below(warehouse, "outbox")] == [2, 2]
     assert [status for _, _, status in batch_history(warehouse)] == ["RUNNING", "FAILED", "RUNNING", "COMPLETED"]
+    errors = warehouse.table("control", "errors").read()
+    assert rows_of(errors, "batch_name", "batch_id", "error_summary") == [("EXTRACT", 1, "OSError: made-up outage")]
 
 
 def test_the_watermark_moves_only_after_a_successful_load(spark, tmp_path, warehouse, monkeypatch):

@@ -155,16 +155,18 @@ def sync_feeds(pages: DataFrame, switches: DataFrame, warehouse: Warehouse, as_o
 
 
 def _sync_one(
-    entity: Entity,
-    pages: DataFrame,
+    spark: SparkSession,
     data_dir: str,
+    entity: Entity,
     regions: Sequence[str] | None,
     warehouse_dir: str | None,
     as_of: datetime,
+    only_slice: str | None = None,
 ) -> DataFrame:
-    spark = pages.sparkSession
     regions = regions_to_run(read_input(spark, data_dir, "feed_switches"), entity.name, regions)
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, pages = Warehouse(spark, warehouse_dir), read_pages(spark, data_dir)
+    if only_slice:
+        pages = pages.where(F.col("slice") == only_slice)
     store_report(warehouse, sync_entity(pages, entity, regions, warehouse), as_of)
     return entity_table(warehouse, entity).read()
 
@@ -178,7 +180,7 @@ def sync_deals(
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Refresh the deals from both status feeds, with users, person and organization reduced to their ids."""
-    return _sync_one(DEALS, read_pages(spark, data_dir), data_dir, regions, warehouse_dir, as_of)
+    return _sync_one(spark, data_dir, DEALS, regions, warehouse_dir, as_of)
 
 
 def sync_organizations(
@@ -190,7 +192,7 @@ def sync_organizations(
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Refresh the organizations, keeping each one's owner and picture whole as JSON."""
-    return _sync_one(ORGANIZATIONS, read_pages(spark, data_dir), data_dir, regions, warehouse_dir, as_of)
+    return _sync_one(spark, data_dir, ORGANIZATIONS, regions, warehouse_dir, as_of)
 
 
 def sync_persons(
@@ -202,7 +204,7 @@ def sync_persons(
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Refresh the persons, with organization and owner reduced to their ids and picture sizes filled in."""
-    return _sync_one(PERSONS, read_pages(spark, data_dir), data_dir, regions, warehouse_dir, as_of)
+    return _sync_one(spark, data_dir, PERSONS, regions, warehouse_dir, as_of)
 
 
 def sync_products(
@@ -214,8 +216,7 @@ def sync_products(
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Refresh the product history and rebuild the active and inactive products from it."""
-    history_pages = read_pages(spark, data_dir).where(f"slice = '{HIST}'")
-    return _sync_one(PRODUCTS, history_pages, data_dir, regions, warehouse_dir, as_of)
+    return _sync_one(spark, data_dir, PRODUCTS, regions, warehouse_dir, as_of, only_slice=HIST)
 
 
 def sync_all_feeds(

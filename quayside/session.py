@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     # Estimates from file sizes are far too low for sparse tables, so only measured sides are broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # A full API page or a long log is about a megabyte, so the usual 4,096 rows would not fit a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Generated code for very wide rows is otherwise too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,12 +1,14 @@
 """Every job that has SQL gives that SQL's result: on the sample tables, on odd rows and on no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from quayside.jobs import JOBS
+from quayside.session import run_together
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_matches_sql, sample_dir, write_inputs
 
@@ -25,16 +27,17 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     }
 
 
+def compare(spark, name: str, data_dir: str) -> None:
+    assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
+
+
 @pytest.fixture(scope="class")
 def comparisons(request, spark, data_dirs):
     """The selected comparisons, run several at a time because one small job leaves most cores idle."""
-
-    def compare(name: str, data: str) -> None:
-        assert_matches_sql(JOBS[name](spark, data_dirs[data]), sql_of(name), data_dirs[data])
-
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(each["name"], each["data"]): pool.submit(compare, **each) for each in selected}
+    pairs = [(each["name"], each["data"]) for each in selected]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(name, data): pool.submit(compare, spark, name, data_dirs[data]) for name, data in pairs}
         pool.shutdown(cancel_futures=True)
 
 
@@ -47,29 +50,22 @@ class TestResults:
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "name",
+    "names",
     [
-        "deal_version_history",
-        "deals_with_parties",
-        "history_purge",
-        "incremental_load",
-        "key_reconciliation",
-        "load_all_landed_tables",
-        "lookback_extract",
-        "route_landed_files",
-        "sync_deals",
-        "tables_by_size",
-        "window_gaps",
+        ["deals_with_parties", "history_purge", "load_all_landed_tables", "lookback_extract", "sync_deals"],
+        ["deal_version_history", "route_landed_files", "tables_by_size", "window_gaps"],
+        ["incremental_load", "key_reconciliation"],
     ],
+    ids=["salted joins", "segmented windows", "file rewrites"],
 )
-def test_paths_for_large_data_give_the_same_result(spark, data_dirs, name):
-    assert_matches_sql(JOBS[name](spark, data_dirs["odd"]), sql_of(name), data_dirs["odd"])
+def test_paths_for_large_data_give_the_same_results(spark, data_dirs, names):
+    run_together(spark, [partial(compare, spark, name, data_dirs["odd"]) for name in names])
 
 
-@pytest.mark.parametrize("name", ["deduplicate_deals", "incremental_load", "load_landed_incremental"])
-def test_a_small_change_to_a_large_target_gives_the_same_result(spark, data_dirs, monkeypatch, name):
+def test_a_small_change_to_a_large_target_gives_the_same_results(spark, data_dirs, monkeypatch):
     monkeypatch.setattr("quayside.sources.warehouse.SMALL_TABLE_BYTES", 0)
-    assert_matches_sql(JOBS[name](spark, data_dirs["odd"]), sql_of(name), data_dirs["odd"])
+    names = ["deduplicate_deals", "incremental_load", "load_landed_incremental"]
+    run_together(spark, [partial(compare, spark, name, data_dirs["odd"]) for name in names])
 
 
 def test_only_estimates_models_and_python_literals_lack_sql():

@@ -74,13 +74,11 @@ def _contacts(text: str | None) -> tuple[bool, list[dict]]:
 def _filled(text: str | None, name: str, default: int) -> tuple[str | None, int | None]:
     try:
         parsed = ast.literal_eval(text)
+        if isinstance(parsed, dict) and parsed.get(name) is None:
+            return repr(parsed | {name: default}), default
     except _PARSE_ERRORS:
         return None, None
-    if not isinstance(parsed, dict):
-        return None, None
-    value = parsed.get(name)
-    if value is None:
-        return repr(parsed | {name: default}), default
+    value = parsed.get(name) if isinstance(parsed, dict) else None
     return None, value if type(value) is int and -(2**63) <= value < 2**63 else None
 
 

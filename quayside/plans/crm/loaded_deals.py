@@ -20,7 +20,8 @@ from quayside.plans.defaults import RUN_TIME
 from quayside.schemas.crm import ACTIVE, DEALS, FEED_KEY, HIST, INACTIVE, RECORD_KEY
 from quayside.session import run_together
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.warehouse import Table, Warehouse, read_current
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse, read_current
 
 # Among rows of one deal, the latest version wins; then the one loaded last.
 LOAD_ORDER = ("update_time", "load_row_id")

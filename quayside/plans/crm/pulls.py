@@ -21,7 +21,8 @@ from quayside.sources.inputs import read_input
 from quayside.sources.rest import PageSource, fetch_pages
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse
 
 # Pages are put in order within blocks of this many offsets, which bounds the work of one task.
 OFFSETS_PER_BLOCK = 2**16

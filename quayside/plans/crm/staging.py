@@ -17,7 +17,8 @@ from quayside.session import run_together
 from quayside.sources.csv_files import read_by_name, read_by_position, swap_in, write_staging
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.warehouse import Table, Warehouse, read_current
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse, read_current
 
 
 def stage_files(

@@ -38,7 +38,8 @@ from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records, read_configuration
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse
 
 # What became of a feed's slice: all its rows are new; the fetched ids are new and the others old; all are
 # old because the feed is broken; it is switched off; or its entity's sync raised an error.

@@ -38,7 +38,8 @@ from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
 from quayside.sources.small import read_configuration
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -1,173 +1,47 @@
-"""Extracting the changed rows of ERP tables into numbered CSV files.
-
-Every file ends with a sentinel row, so that a load can tell a complete file from one cut short and an
-empty extract from a missing one.
-"""
+"""The extract jobs: the changed rows, or all keys, of ERP tables as numbered CSV files."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.names import chunk_of_file
-from quayside.functions.readable import is_number_type
 from quayside.functions.sql_text import literal, named, quoted
-from quayside.functions.times import format_time
-from quayside.operators.chunks import assign_chunks
 from quayside.operators.ordered import number_rows
 from quayside.plans.defaults import INCREMENTAL_FLOW, KEY_FLOW, RUN_TIME
 from quayside.plans.erp.catalog import chunk_sizes_of, configured_tables
-from quayside.plans.runs.ledger import Batch, RunLedger
+from quayside.plans.erp.outbox import (
+    EXTRACT_FILES,
+    Extract,
+    Outbox,
+    Source,
+    extract_row_range,
+    plan_extract,
+    read_sources,
+)
+from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.settings import ChangeWindow, FlowSettings
-from quayside.schemas.columns import declare
 from quayside.schemas.control import EXTRACT, FULL, ROW_COUNTS
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
-from quayside.session import MAX_CONCURRENT_ACTIONS, run_together
-from quayside.sources.csv_files import read_chunks, swap_in, write_chunks
+from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse, read_current, retry_on_conflict
-
-# The sentinel holds -1 in numbers, this text in strings, the run's time in these two columns and this
-# time in all other time columns.
-SENTINEL_TEXT = "X"
-SENTINEL_RUN_TIMES = ("last_update_date", "creation_date")
-SENTINEL_TIME = datetime(1900, 1, 1)
+from quayside.sources.table import Table, retry_on_conflict
+from quayside.sources.warehouse import Warehouse, read_current
 
 # The first days of the single-table jobs below, unless their caller names another.
 RECENT_CHANGES_SINCE = datetime(2024, 2, 28)
 ALL_CHANGES_SINCE = datetime(2019, 1, 1)
 
-_FILE_COLUMNS = declare("""
-    table_name string, chunk_no bigint, is_bulk boolean, data_rows bigint, first_id bigint, last_id bigint
-""")
-
-
-@dataclass(frozen=True)
-class Source:
-    """A source table and its rows. They are scanned more than once and must not change during a run."""
-
-    table: SourceTable
-    rows: DataFrame
-
-    def changed_in(self, window: ChangeWindow) -> Source:
-        """The rows whose last change lies in the window."""
-        return Source(self.table, self.rows.where(window.holds(self.table.change_column)))
-
-    def keys_only(self) -> Source:
-        """All keys, as the source of a key extract."""
-        return Source(self.table.keys_only(), self.rows.select(self.table.key))
-
-
-@dataclass(frozen=True)
-class Extract:
-    """The rows of one table divided into files: ``rows`` has the table's columns and ``chunk_no``."""
-
-    table: SourceTable
-    rows: DataFrame
-    row_count: int
-    chunk_size: int
-    is_bulk: bool = False
-    rows_before: int = 0
-
-    @property
-    def chunks(self) -> int:
-        """The number of files. No rows still make one."""
-        return max((self.row_count + self.chunk_size - 1) // self.chunk_size, 1)
-
-    def lines(self, as_of: datetime) -> DataFrame:
-        """What the files hold: the rows with their times as text, and one sentinel per chunk.
-
-        ``row_num`` is a row's place in the whole extract, and 0 where ``is_sentinel``.
-        """
-        in_chunk = f"row_number() OVER (PARTITION BY chunk_no ORDER BY {quoted(self.table.key)})"
-        row_num = f"{self.rows_before} + (chunk_no - 1) * {self.chunk_size} + {in_chunk} AS row_num"
-        data = self.rows.selectExpr("chunk_no", row_num, *_as_text(self.table), "false AS is_sentinel")
-        return data.union(self._chunk_numbers().selectExpr("chunk_no", "0L", *_sentinel(self.table, as_of), "true"))
-
-    def files(self) -> DataFrame:
-        """One row per file, with its number of rows and its lowest and highest key."""
-        key = quoted(self.table.key)
-        keys = self.rows.selectExpr("chunk_no", key).union(self._chunk_numbers().selectExpr("chunk_no", "NULL"))
-        described = named(table_name=literal(self.table.name), is_bulk=literal(self.is_bulk))
-        contents = named(data_rows=f"count({key})", first_id=f"min({key})", last_id=f"max({key})")
-        return keys.groupBy("chunk_no").agg(*described, *contents).select(*_FILE_COLUMNS)
-
-    def _chunk_numbers(self) -> DataFrame:
-        return self.rows.sparkSession.range(1, self.chunks + 1, numPartitions=1).toDF("chunk_no")
-
-
-def read_sources(spark: SparkSession, data_dir: str, tables: Sequence[SourceTable]) -> list[Source]:
-    """The tables with their rows from the data folder."""
-    return [Source(table, read_input(spark, data_dir, table.name.lower())) for table in tables]
-
 
 def row_count_table(warehouse: Warehouse) -> Table:
     """The last count of changed rows per flow and table."""
     return warehouse.table("control", "row_counts")
 
 
-def plan_extract(source: Source, chunk_size: int, bulk_rows: int = 0) -> Extract:
-    """Divide rows by ascending key into chunks of ``chunk_size``; up to ``bulk_rows`` stay in one chunk."""
-    if bulk_rows and (row_count := source.rows.count()) <= bulk_rows:
-        return Extract(source.table, source.rows.selectExpr("*", "1L AS chunk_no"), row_count, bulk_rows)
-    rows, row_count = assign_chunks(source.rows, source.table.key, chunk_size)
-    return Extract(source.table, rows, row_count, chunk_size, row_count > bulk_rows)
-
-
-def extract_row_range(source: Source, row_from: int, row_to: int) -> Extract:
-    """One range of an extract again, as a single chunk: rows ``row_from`` up to but excluding ``row_to``."""
-    key = quoted(source.table.key)
-    numbered, _ = number_rows(source.rows.select(key), [key])
-    in_range = numbered.where(f"row_num >= {row_from} AND row_num < {row_to}")
-    first, last, row_count = in_range.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
-    rows = source.rows.where(f"{key} >= {literal(first)} AND {key} <= {literal(last)}")
-    chunk = rows.selectExpr("*", "1L AS chunk_no")
-    return Extract(source.table, chunk, row_count, chunk_size=max(row_count, 1), rows_before=max(row_from - 1, 0))
-
-
-class Outbox:
-    """The folder from which one flow's extract files are picked up. It has a subfolder per table."""
-
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._warehouse = warehouse
-        self._name = name
-        self.path = warehouse.folder("outbox", name)
-
-    def deliver(
-        self,
-        extracts: Sequence[Extract],
-        as_of: datetime,
-        batch: Batch | None = None,
-        at_once: int = MAX_CONCURRENT_ACTIONS,
-    ) -> None:
-        """Write the extracts' files, as jobs of the batch if there is one.
-
-        Only when all are complete do they replace the previous run's, which move to the archive. So a run
-        that stops, and its rerun, never leave a file half written or there twice.
-        """
-        spark, fresh = self._warehouse.spark, self._warehouse.folder("incoming", uuid4().hex)
-        run_token = f"{as_of:%Y%m%d%H%M%S}" + (f"_{batch.id}" if batch else "")
-
-        def write(extract: Extract) -> None:
-            with batch.job(source=extract.table.name, target="OUTBOX") if batch else nullcontext():
-                folder = f"{fresh}/{extract.table.name}"
-                write_chunks(extract.lines(as_of), extract.chunks, extract.table, folder, run_token)
-
-        run_together(spark, [partial(write, extract) for extract in extracts], at_once)
-        swap_in(spark, fresh, self.path, self._warehouse.folder("archive", self._name))
-
-    def read(self, table: SourceTable) -> DataFrame:
-        """The typed rows of a table's files, sentinels included, with their ``source_file``."""
-        return read_chunks(self._warehouse.spark, table, f"{self.path}/{table.name}")
-
-
 def run_extract(
     sources: Sequence[Source],
     settings: FlowSettings,
@@ -214,7 +88,7 @@ def extract_run(
     sources = read_sources(spark, data_dir, configured_tables(catalog))
     sizes = chunk_sizes_of(catalog, [source.table.name for source in sources])
     _, extracts = run_extract(sources, settings, sizes, warehouse, RunLedger(warehouse, as_of, data_dir))
-    return reduce(DataFrame.union, (extract.files() for extract in extracts), from_records(spark, [], _FILE_COLUMNS))
+    return reduce(DataFrame.union, (extract.files() for extract in extracts), from_records(spark, [], EXTRACT_FILES))
 
 
 def extract_keys(
@@ -315,21 +189,3 @@ def global_row_number(
     changed = source.changed_in(ChangeWindow.of_days(since, as_of)).rows
     numbered, _ = number_rows(changed.select(ACCOUNTS.key, ACCOUNTS.change_column), [ACCOUNTS.key])
     return numbered
-
-
-def _as_text(table: SourceTable) -> list[str]:
-    def value(name: str, sql_type: str) -> str:
-        return format_time(quoted(name), table.time_layout) if sql_type == "timestamp_ntz" else quoted(name)
-
-    return [f"{value(name, sql_type)} AS {quoted(name)}" for name, sql_type in table.columns.items()]
-
-
-def _sentinel(table: SourceTable, as_of: datetime) -> list[str]:
-    def value(name: str, sql_type: str) -> str:
-        if is_number_type(sql_type):
-            return f"CAST({SENTINEL_KEY} AS {sql_type})"
-        if sql_type == "timestamp_ntz":
-            return format_time(literal(as_of if name in SENTINEL_RUN_TIMES else SENTINEL_TIME), table.time_layout)
-        return literal(SENTINEL_TEXT) if sql_type == "string" else f"CAST(NULL AS {sql_type})"
-
-    return [f"{value(name, sql_type)} AS {quoted(name)}" for name, sql_type in table.columns.items()]

@@ -11,7 +11,8 @@ from quayside.functions.sql_text import literal, named
 from quayside.plans.defaults import INCREMENTAL_FLOW, RUN_TIME
 from quayside.schemas.control import EXTRACT, FULL, INCR
 from quayside.sources.inputs import read_input
-from quayside.sources.warehouse import Table, Warehouse, read_current
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse, read_current
 
 FULL_REFRESH_YEARS = 3
 

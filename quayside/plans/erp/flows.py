@@ -17,8 +17,9 @@ from quayside.operators.merge import KEPT, flag_deleted, outdated_flags, upsert
 from quayside.plans.defaults import HISTORY_FLOW, INCREMENTAL_FLOW, KEY_FLOW, RUN_TIME
 from quayside.plans.erp.catalog import chunk_sizes_of, configured_tables
 from quayside.plans.erp.derived import ACCOUNT_MIX_JOBS, build_derived_tables, jobs_from_catalog
-from quayside.plans.erp.extract import Extract, Outbox, Source, delivered_keys, extract_keys, read_sources, run_extract
+from quayside.plans.erp.extract import delivered_keys, extract_keys, run_extract
 from quayside.plans.erp.load import reconcile_deletes, target_table, with_deleted_flag
+from quayside.plans.erp.outbox import Extract, Outbox, Source, read_sources
 from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.settings import FlowSettings
 from quayside.plans.runs.watermark import set_watermark
@@ -29,7 +30,8 @@ from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse
 
 _RUN_SUMMARY = declare("table_name string, written_rows bigint, target_rows bigint, deleted_rows bigint")
 

@@ -17,7 +17,8 @@ from quayside.schemas.erp import SENTINEL_KEY, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse, read_current
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse, read_current
 
 POSTINGS = SourceTable(
     "HR_POSTINGS",

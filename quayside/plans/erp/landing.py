@@ -19,7 +19,8 @@ from quayside.plans.runs.watermark import LOOKBACK_DAYS
 from quayside.schemas.erp import AGING_LINES, LANDED_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.warehouse import Warehouse, retry_on_conflict
+from quayside.sources.table import retry_on_conflict
+from quayside.sources.warehouse import Warehouse
 
 # What a line turns out to be, in the order in which the verdicts are tried.
 HEADER = "HEADER"

@@ -23,7 +23,8 @@ from quayside.session import run_together
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Table, Warehouse, read_current
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse, read_current
 
 logger = logging.getLogger(__name__)
 

@@ -29,7 +29,8 @@ from quayside.schemas.erp import AGING_LINES, SourceTable
 from quayside.session import run_together
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.small import from_records, read_configuration
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse
 
 COMMITTED_FILES = declare("file_name string, load_order bigint, run_no int, valid_lines bigint")
 LOADED_DAYS = declare("load_day date, inserted bigint, updated bigint, stale bigint, target_rows bigint")

@@ -18,8 +18,9 @@ from quayside.operators.conform import compute_once
 from quayside.operators.ordered import position, with_running
 from quayside.plans.defaults import CHUNK_ROWS, INCREMENTAL_FLOW, RUN_TIME
 from quayside.plans.erp.catalog import DELETE_JOB, IS_LIVE, chunk_sizes, only_configured
-from quayside.plans.erp.extract import Source, read_sources, row_count_table
+from quayside.plans.erp.extract import row_count_table
 from quayside.plans.erp.landing import lines_of
+from quayside.plans.erp.outbox import Source, read_sources
 from quayside.plans.runs.settings import FlowSettings, start_of_day, typed_settings
 from quayside.schemas.columns import declare
 from quayside.schemas.erp import ACCOUNTS, KEY_EXTRACT_SUFFIX, SOURCE_TABLES

@@ -20,7 +20,8 @@ from quayside.plans.runs.status import IS_BATCH_EVENT, RUN_KEY
 from quayside.schemas.control import COMPLETED, ERRORS, FAILED, RUN_LEDGER, RUNNING
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.warehouse import Warehouse, retry_on_conflict
+from quayside.sources.table import retry_on_conflict
+from quayside.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

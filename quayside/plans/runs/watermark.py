@@ -22,7 +22,8 @@ from quayside.schemas.control import COMPLETED, EXTRACT, LOAD
 from quayside.schemas.erp import ACCOUNTS, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.warehouse import Table, Warehouse, read_current, retry_on_conflict
+from quayside.sources.table import Table, retry_on_conflict
+from quayside.sources.warehouse import Warehouse, read_current
 
 LOOKBACK_DAYS = 3
 

@@ -14,7 +14,8 @@ from quayside.plans.crm.pages import VERSION_ORDER
 from quayside.schemas.crm import RECORD_KEY, Entity
 from quayside.session import run_together
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse
 from quayside.streaming.runner import start
 
 

@@ -10,7 +10,8 @@ from quayside.functions.sql_text import named
 from quayside.plans.runs.logs import HAS_FAILED
 from quayside.plans.runs.status import BATCH_KEY, IS_BATCH_EVENT
 from quayside.sources.scratch import materialize, scratch_scope
-from quayside.sources.warehouse import Table, Warehouse
+from quayside.sources.table import Table
+from quayside.sources.warehouse import Warehouse
 from quayside.streaming.runner import start
 
 

@@ -9,6 +9,7 @@ from quayside.plans.defaults import RUN_TIME
 from quayside.plans.erp import catalog_load, extract, facts, flows, landing, load, recovery, sizing
 from quayside.plans.erp.derived import DerivedTableError, SqlJob, build_derived_tables
 from quayside.plans.erp.head_count import head_count_fact
+from quayside.plans.erp.outbox import Outbox
 from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.settings import parameter_pivot
 from quayside.plans.runs.status import latest_batches
@@ -75,7 +76,7 @@ def test_extracted_files_pass_the_landing_checks(spark, tmp_path, warehouse):
         batch_parameters=DAILY,
     )
     extract.extract_run(spark, data, warehouse_dir=warehouse.path)
-    lines = read_landed_files(spark, extract.Outbox(warehouse, "MAIN_INCR").path)
+    lines = read_landed_files(spark, Outbox(warehouse, "MAIN_INCR").path)
     checked = landing.check_files(lines, [AGING_LINES, ACCOUNTS], warehouse)
     assert rows_of(checked, "table_name", "valid_lines", "header_ok AND is_complete") == [
         (AGING_LINES.name, len(AWKWARD_TEXTS) - 20, True),
@@ -88,7 +89,7 @@ def test_extracted_files_pass_the_landing_checks(spark, tmp_path, warehouse):
 def test_a_stopped_extract_is_recorded_and_its_rerun_leaves_each_file_once(spark, tmp_path, warehouse, monkeypatch):
     data = write_inputs(tmp_path, job_catalog=[job(AGING_LINES.name), job(ACCOUNTS.name)], batch_parameters=DAILY)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
-        patch.setattr(extract, "swap_in", fail)
+        patch.setattr("quayside.plans.erp.outbox.swap_in", fail)
         extract.extract_run(spark, data, warehouse_dir=warehouse.path)
     assert files_below(warehouse, "outbox") == []
     extract.extract_run(spark, data, warehouse_dir=warehouse.path)
@@ -155,8 +156,8 @@ def test_daily_loads_with_late_rows_end_like_one_full_load(spark, tmp_path, ware
 def test_a_full_load_keeps_the_old_target_if_rows_went_missing(spark, tmp_path, warehouse, monkeypatch):
     source, old = [aging(1, "2024-03-02"), aging(2, "2024-03-02")], [aging(7, None)]
     data = write_inputs(tmp_path, ap_aging_period_lines=source, ods_aging_period_lines=old, batch_parameters=HISTORY)
-    read = extract.Outbox.read
-    monkeypatch.setattr(extract.Outbox, "read", lambda outbox, table: read(outbox, table).where(f"{table.key} != 2"))
+    read = Outbox.read
+    monkeypatch.setattr(Outbox, "read", lambda outbox, table: read(outbox, table).where(f"{table.key} != 2"))
     with pytest.raises(flows.IncompleteExtractError, match="2 rows extracted, 1 arrived"):
         flows.full_load(spark, data, warehouse_dir=warehouse.path)
     assert rows_of(load.target_table(warehouse, AGING_LINES).read(), KEY) == [(7,)]

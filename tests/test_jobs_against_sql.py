@@ -63,7 +63,7 @@ def test_paths_for_large_data_give_the_same_results(spark, data_dirs, names):
 
 
 def test_a_small_change_to_a_large_target_gives_the_same_results(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr("quayside.sources.warehouse.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("quayside.sources.table.SMALL_TABLE_BYTES", 0)
     names = ["deduplicate_deals", "incremental_load", "load_landed_incremental"]
     run_together(spark, [partial(compare, spark, name, data_dirs["odd"]) for name in names])
 

@@ -6,7 +6,8 @@ import pytest
 
 from quayside.session import run_together
 from quayside.sources.scratch import materialize, scratch_scope, shared_folder
-from quayside.sources.warehouse import Warehouse, retry_on_conflict
+from quayside.sources.table import retry_on_conflict
+from quayside.sources.warehouse import Warehouse
 from tests.builders import deal
 from tests.support import frame, rows_of, write_inputs
 
@@ -81,7 +82,7 @@ def test_replacing_a_partition_leaves_the_files_of_the_others_in_place(spark, tm
 
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("quayside.sources.warehouse.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("quayside.sources.table.SMALL_TABLE_BYTES", 0)
     table = warehouse.table("test", "t")
     table.overwrite(spark.range(0, 120, 1, 12).selectExpr("'old' AS part", "CAST(id AS INT) AS key", "1 AS version"))
     files = set(table.read().inputFiles())

@@ -7,7 +7,7 @@ columns they need.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -51,11 +51,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once and continue from their stored copy."""
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute the rows once and continue from their stored copy. ``options`` are for the Parquet writer."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**NO_SUCCESS_FILE, **(options or {})).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import language, packing, sharding, token_files
+from quayside.llm import (
+    cross_entropy,
+    decontamination,
+    html_extraction,
+    language,
+    near_duplicates,
+    neighbour_graph,
+    neighbour_search,
+    packing,
+    secret_scan,
+    sharding,
+    token_files,
+)
+from quayside.llm.starter_findings import starter_findings
+from quayside.llm.starter_pages import starter_pages
 from quayside.llm.tables import read_table
 from quayside.sources.scratch import scratch_path
 
@@ -44,3 +58,39 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     verdicts = language.identify_languages(docs, language.fit_dictionaries(docs.where(~held_out)))
     return verdicts.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each credential in the documents lies, after the forest has removed the false candidates."""
+    forest = secret_scan.fit_secret_filter(starter_findings(spark))
+    return secret_scan.find_secrets(read_table(spark, sf_dir, "documents"), forest)
+
+
+def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of exact and near copies that each document belongs to, and whether it is the one to keep."""
+    return near_duplicates.group_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    extractor = html_extraction.fit_extractor(starter_pages(spark))
+    texts = html_extraction.extract_main_text(read_table(spark, sf_dir, "pages"), extractor)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled good and not toxic than the corpus as a whole."""
+    examples = read_table(spark, sf_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
+    return cross_entropy.score_documents(read_table(spark, sf_dir, "documents"), examples)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds a passage of the benchmark."""
+    docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    return decontamination.mark_contaminated(docs, benchmark)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest of each one whose id is divisible by 20."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbour_search.search(neighbour_graph.build_index(vectors), vectors.where("vec_id % 20 = 0"))

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources.files import escape_glob
 from quayside.sources.inputs import input_path
+from quayside.sources.scratch import scratch_path, scratch_scope
+
+# For Parquet tables whose rows take megabytes. Small row groups keep a reader's batch small and let it skip rows.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +40,14 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     while wanted in taken:
         wanted += "_"
     return wanted
+
+
+def keep_only_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store what ``compute`` returns in the shared scratch folder, and remove the tables it made on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope():
+        result = compute()
+        result.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(result.schema).parquet(escape_glob(path))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.grammar import MAX_RULES, Grammar, compress
 from quayside.llm.offsets import partition_starts, with_stream_offset
-from quayside.llm.tables import ids_and_texts
+from quayside.llm.tables import LARGE_ROWS, ids_and_texts
 from quayside.llm.tasks import Batches, Ragged, map_batches, slices
 from quayside.llm.tokens import END_ID, Encoder, share_encoder
 from quayside.sources.files import escape_glob
@@ -30,13 +30,6 @@ _SHARDS = """part int, part_offset long, n_tokens long, first_doc_id long, last_
     terminals binary, rules binary, lengths binary, symbols binary, marks binary"""
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
-# Shards are rows of megabytes. Small row groups keep a reader's batch small and let it skip to one shard.
-_LARGE_ROW_OPTIONS = {
-    "parquet.block.size": str(8 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
-
 
 def write_token_files(
     docs: DataFrame,
@@ -57,7 +50,7 @@ def write_token_files(
     rows = ids_and_texts(docs).withColumn("tie", F.xxhash64("text"))
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie")
     encode = partial(_compress_shards, share_encoder(spark, tokenizer_file, end_id), shard_text_bytes, max_rules)
-    map_batches(in_order, encode, _SHARDS).write.options(**_LARGE_ROW_OPTIONS).parquet(f"{path}/shards")
+    map_batches(in_order, encode, _SHARDS).write.options(**LARGE_ROWS).parquet(f"{path}/shards")
     partition_starts(_stored_shards(spark, path)).write.parquet(f"{path}/starts")
 
 

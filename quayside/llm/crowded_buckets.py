@@ -38,8 +38,14 @@ def remaining_merges(members: DataFrame, texts: DataFrame, similarity: Similarit
             outsiders.alias("a")
             .join(partners.alias("b"), "shingle")
             .where("a.component != b.component AND a.size <= b.largest_partner AND b.size <= a.largest_partner")
+            .selectExpr(
+                "least(a.doc_id, b.doc_id) AS low",
+                "greatest(a.doc_id, b.doc_id) AS high",
+                "least(a.component, b.component) AS one",
+                "greatest(a.component, b.component) AS other",
+            )
         )
-        moves = connected_components(similarity.confirm(ordered_pairs(pairs, "a.doc_id", "b.doc_id"), texts))
+        moves = connected_components(ordered_pairs(similarity.confirm(pairs.distinct(), texts), "one", "other"))
         covered, postings = wider, postings.where(f"list_length > {wider}")
         if not moves.isEmpty():
             yield moves

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from quayside.llm.tasks import Batches, map_batches
 from quayside.llm.words import hash_words, masked_hashes
+from quayside.schemas.columns import columns_of, ddl
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,14 @@ class Similarity:
                 yield np.empty(0, np.uint64)
 
     def confirm(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ``pairs(low, high)`` of ids whose ``texts(doc_id, text)`` are alike, judged on the words themselves.
+        """The rows of ``pairs(low, high, ...)`` whose ``texts(doc_id, text)`` are alike, by the words themselves.
 
         Very many pairs may share their low id. It is joined last, when the rows have their full size, so that
         adaptive execution splits it evenly and its text is not shuffled once per pair.
         """
         with_high = pairs.join(texts.toDF("high", "high_text"), "high")
-        return map_batches(with_high.join(texts.toDF("low", "low_text"), "low"), self._alike, "low long, high long")
+        with_both = with_high.join(texts.toDF("low", "low_text"), "low").select(*pairs.columns, "low_text", "high_text")
+        return map_batches(with_both, self._alike, ddl(columns_of(pairs)))
 
     def _alike(self, batches: Batches) -> Batches:
         shingles_of = lru_cache(maxsize=4)(self._exact_set)
@@ -61,7 +63,7 @@ class Similarity:
                 one, other = shingles_of(low.as_py()), shingles_of(high.as_py())
                 shared = len(one & other)
                 verdicts.append(shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared))
-            yield batch.select(["low", "high"]).filter(pa.array(verdicts, pa.bool_()))
+            yield batch.drop_columns(["low_text", "high_text"]).filter(pa.array(verdicts, pa.bool_()))
 
     def _exact_set(self, text: str) -> set[tuple[bytes, ...]]:
         words = text.encode().lower().split()

@@ -105,7 +105,8 @@ def _encode(vocabulary: Broadcast[np.ndarray], batches: Batches) -> Batches:
         words = hash_words(batch["text"], plain_words)
         ranks = pc.index_in(pa.array(words.values), value_set=pa.array(vocabulary.value))
         tokens = np.insert(pc.add(ranks, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy(), words.offsets[1:], _BOUNDARY)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": pack(Ragged(tokens, offsets_of(words.lengths + 1)))})
+        packed = pack(Ragged(tokens, offsets_of(words.lengths + 1)))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": packed})
 
 
 def _gather_blocks(block_bytes: int, batches: Batches) -> Batches:

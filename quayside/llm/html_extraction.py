@@ -71,7 +71,7 @@ def _extract(extractor: Ensemble, batches: Batches) -> Batches:
     for batch in slices(batches, "html", _SLICE_BYTES):
         pages = [dom.parse_page(html) for html in batch["html"].to_pylist()]
         scores = np.split(extractor.total(_features(pages)), np.cumsum([len(page.parent) for page in pages[:-1]]))
-        texts = [page.text(decode_hierarchy(page.parent, own.tolist())) for page, own in zip(pages, scores, strict=True)]
+        texts = [page.text(decode_hierarchy(page.parent, own)) for page, own in zip(pages, scores, strict=True)]
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
@@ -139,7 +139,8 @@ def _features(pages: Sequence[dom.Page]) -> np.ndarray:
     siblings = np.bincount(parent, (chars > 0) & (nodes != root), len(nodes))[parent]
     paragraphs = np.bincount(parent, traits & (dom.PARAGRAPH | dom.HEADING) > 0, len(nodes))
     position = ratio(offsets_of(own_chars)[:-1] - offsets_of(own_chars)[root], chars[root])
-    family = [above(np.ones(len(nodes))), position, siblings, ratio(chars, chars[parent]), ratio(chars[parent], siblings)]
+    depth, mean_sibling_chars = above(np.ones(len(nodes))), ratio(chars[parent], siblings)
+    family = [depth, position, siblings, ratio(chars, chars[parent]), mean_sibling_chars]
     for relative in (nodes, parent, parent[parent], parent[parent[parent]]):
         family += [paragraphs[relative], link_density[parent[relative]], page_share[parent[relative]]]
     return np.column_stack(density + tokens + family).astype(float)

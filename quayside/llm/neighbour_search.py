@@ -58,7 +58,9 @@ def _best(index: GraphIndex, queries: DataFrame, k: int, shortlists: Shortlists)
     blocks = max(ceil(asked.count() / QUERIES_PER_TASK), 1)
     segments = index.segments.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
     visits = asked.selectExpr(
-        "*", f"pmod(xxhash64(vec_id), {blocks}) AS block", f"explode(sequence(0L, {index.segment_count - 1})) AS segment"
+        "*",
+        f"pmod(xxhash64(vec_id), {blocks}) AS block",
+        f"explode(sequence(0L, {index.segment_count - 1})) AS segment",
     )
     meetings = segments.groupBy("segment", "block").cogroup(visits.groupBy("segment", "block"))
     found = meetings.applyInArrow(

@@ -48,7 +48,8 @@ class _PageMaker(Random):
 
     def article_block(self, longest: int) -> str:
         def items(tag: str, most_words: int) -> str:
-            return "".join(f"<{tag}>{self.wanted(self.words(1, most_words))}</{tag}>" for _ in range(self.randint(2, 4)))
+            texts = [self.wanted(self.words(1, most_words)) for _ in range(self.randint(2, 4))]
+            return "".join(f"<{tag}>{text}</{tag}>" for text in texts)
 
         match self.choices(["p", "h2", "ul", "table", "blockquote", "linked"], [14, 1, 1, 1, 1, 2])[0]:
             case "ul":

@@ -1,7 +1,9 @@
 """Expressions on JSON values held as variants.
 
 A variant keeps every digit of a decimal and lets one field be an object in one record and a number in
-the next; a fixed ``from_json`` schema does neither.
+the next; a fixed ``from_json`` schema does neither. Two kinds of number do not survive as variants: those
+of more than 38 digits, and those such as ``5.00`` that would pass for integers. ``guard_numbers`` turns them
+into marked strings before parsing, and the expressions here give them back as they were written.
 """
 
 from __future__ import annotations
@@ -9,6 +11,27 @@ from __future__ import annotations
 from quayside.functions.readable import is_number_type, read_text
 from quayside.functions.sql_text import literal
 
+# Two noncharacters, which Unicode reserves for a program's internal use.
+_MARK = "\ufdd0\ufdd1"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_GUARDED = r"-?(?:(?:0|[1-9]\d*+)\.00++|(?=[\d.]{39})(?:0|[1-9]\d*+)(?:\.\d++)?+)(?=\s*+[,\]}])"
+_UP_TO_GUARDED = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_GUARDED})[\d-][\d.eE+-]*+)*+)({_GUARDED})'
+
+
+def guard_numbers(text: str) -> str:
+    """JSON text in which the numbers that a variant would alter have become marked strings."""
+    guarded = f"regexp_replace({text}, r'{_UP_TO_GUARDED}', '$1\"{_MARK}$2{_MARK}\"')"
+    return rf"IF(contains({text}, '.00') OR {text} RLIKE r'\d{{19}}', {guarded}, {text})"
+
+
+def as_json(value: str) -> str:
+    """The value as JSON text; null only if it is missing."""
+    return _unguarded(f"to_json({value})")
+
+
+def _unguarded(json: str) -> str:
+    return f"replace(replace({json}, '\"{_MARK}', ''), '{_MARK}\"', '')"
+
 
 def member(value: str, path: str) -> str:
     """The member of an object at a dotted path; null if it is missing or the value is no object."""
@@ -37,12 +60,12 @@ def unwrap_link(value: str) -> str:
 
 def json_text(value: str) -> str:
     """The value as JSON text; null if it is missing or JSON null."""
-    return f"IF(is_variant_null({value}), NULL, to_json({value}))"
+    return f"IF(is_variant_null({value}), NULL, {as_json(value)})"
 
 
 def json_encoded(value: str) -> str:
     """The value as JSON text; the text ``null`` if it is missing or JSON null."""
-    return f"coalesce(to_json({value}), 'null')"
+    return f"coalesce({as_json(value)}, 'null')"
 
 
 def read_json(value: str, sql_type: str, text: str | None = None) -> str:
@@ -54,7 +77,10 @@ def read_json(value: str, sql_type: str, text: str | None = None) -> str:
     if sql_type == "boolean":
         return f"try_element_at(map('true', true, 'false', false), to_json({value}))"
     text = text or f"CAST({value} AS STRING)"
+    if sql_type == "string":
+        return f"replace({_unguarded(text)}, '{_MARK}', '')"
     if is_number_type(sql_type):
+        text = f"replace({text}, '{_MARK}', '')"
         had_exponent = f"contains({text}, '.') AND schema_of_variant({value}) = 'DOUBLE'"
         return f"IF({had_exponent}, NULL, {read_text(text, sql_type)})"
     return read_text(text, sql_type)
@@ -71,7 +97,7 @@ def with_default(value: str, name: str, default: int) -> str:
 
 def encode_objects(member_map: str) -> str:
     """A map of members in which every object has become a string holding its JSON text."""
-    encoded = f"IF({is_object('item')}, CAST(to_json(item) AS VARIANT), item)"
+    encoded = f"IF({is_object('item')}, CAST({as_json('item')} AS VARIANT), item)"
     return f"transform_values({member_map}, (name, item) -> {encoded})"
 
 

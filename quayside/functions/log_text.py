@@ -50,9 +50,11 @@ def final_message(blocks: str) -> str:
 def last_error_entry(content: str) -> str:
     """The lines of a log's last error entry, without blank and indented ones; null if it has no error.
 
-    An entry runs on to the next line that opens with a bracketed time, however long its stack trace is.
+    An entry runs on to the next line that opens with a bracketed time, however long its stack trace is. Here the
+    mark counts only as a word of its own, as a log level is, and not inside a name such as ``ON_ERROR``.
     """
-    entries = rf"regexp_extract_all({_with_line_feeds(content)}, r'(?md)^.*{ERROR_MARK}.*(?:\n(?!\[).*)*+', 0)"
+    entry = rf"(?md)^.*\b{ERROR_MARK}\b.*(?:\n(?!\[).*)*+"
+    entries = f"regexp_extract_all({_with_line_feeds(content)}, r'{entry}', 0)"
     return rf"regexp_extract_all(try_element_at({entries}, -1), r'(?md)\A.+|^\S.*', 0)"
 
 

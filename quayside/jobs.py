@@ -9,8 +9,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.plans.crm import feeds, loaded_deals, pages, pulls, reporting, staging, sync, win_model
-from quayside.plans.erp import catalog_load, derived, extract, facts, flows, head_count, landing, load, recovery, sizing
+from quayside.plans.crm import arrivals, feeds, loaded_deals, pages, pulls, reporting, staging, sync, win_model
+from quayside.plans.erp import (
+    catalog_load,
+    catalog_runs,
+    derived,
+    extract,
+    facts,
+    flows,
+    head_count,
+    landing,
+    load,
+    recovery,
+    repair,
+    sizing,
+)
 from quayside.plans.runs import causes, failures, logs, opening, settings, status, watermark
 from quayside.schemas.crm import ENTITIES
 from quayside.schemas.erp import SOURCE_TABLES
@@ -27,6 +40,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         pages.json_encode_structs,
         pages.manifest_drift,
         pulls.rest_paged_scan,
+        arrivals.feed_arrival_check,
+        arrivals.fetch_and_sync,
         sync.sync_deals,
         sync.sync_organizations,
         sync.sync_persons,
@@ -63,6 +78,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         extract.extract_run,
         extract.extract_key_snapshot,
         extract.global_row_number,
+        repair.repair_aging_extract,
+        landing.raw_file_records,
         landing.route_landed_files,
         landing.validate_landed_files,
         landing.overlap_and_late_rows,
@@ -75,7 +92,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         catalog_load.load_all_landed_tables,
         recovery.resume_stopped_load,
         recovery.catch_up_daily_loads,
-        flows.nightly_run,
+        catalog_runs.load_run,
+        catalog_runs.nightly_run,
+        catalog_runs.reconcile_all_tables,
         flows.incremental_load,
         flows.full_load,
         flows.reconcile_from_source,

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import quoted
-from quayside.operators.latest import keep_latest
 from quayside.schemas.columns import columns_of
 
 INSERTED, UPDATED, KEPT = "INSERTED", "UPDATED", "KEPT"
@@ -49,11 +48,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], version: s
     return chosen.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in columns), "action")
 
 
-def merge_newest(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, per key, the row of either side with the greatest ``order`` values. Source keys may repeat."""
-    return keep_latest(target.unionByName(source, allowMissingColumns=True), keys, order)
-
-
 def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks. Target keys may repeat or be null."""
     known = target.select(*keys).distinct()
@@ -66,9 +60,11 @@ def flag_deleted(target: DataFrame, live_keys: DataFrame, keys: Sequence[str]) -
     return target.join(live, list(keys), "left").withColumn("is_deleted", F.expr("_live IS NULL")).drop("_live")
 
 
-def outdated_flags(target: DataFrame, live_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose ``is_deleted`` would change under ``flag_deleted``. Only key columns are shuffled."""
-    if "is_deleted" not in target.columns:
-        return target.select(*keys)
-    flags = flag_deleted(target.selectExpr(*map(quoted, keys), "is_deleted AS _stored"), live_keys, keys)
-    return flags.where("NOT is_deleted <=> _stored").select(*keys)
+def changed_flags(target: DataFrame, live_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose flag ``flag_deleted`` would change, with ``now_deleted``. No flag counts as false.
+
+    Only key columns are shuffled.
+    """
+    stored = "is_deleted IS TRUE" if "is_deleted" in target.columns else "false"
+    flags = flag_deleted(target.selectExpr(*map(quoted, keys), f"{stored} AS _stored"), live_keys, keys)
+    return flags.where("is_deleted != _stored").selectExpr(*map(quoted, keys), "is_deleted AS now_deleted")

@@ -50,25 +50,33 @@ def regions_to_run(switches: DataFrame, entity: str, requested: Sequence[str] |
     return enabled if requested is None else list(requested)
 
 
+def planned_feeds(switches: DataFrame) -> list[tuple[str, str, str, str | None]]:
+    """Entity, region, slice and status filter of every pull that the enabled feeds need; deals need two.
+
+    Products have no INACTIVE feed; that slice is derived from their history.
+    """
+    return [
+        (entity, region, slice_name, status)
+        for entity, regions in enabled_regions(switches).items()
+        if entity in ENTITIES
+        for region in regions
+        for slice_name in ((HIST, ACTIVE) if entity == PRODUCTS.name else (HIST, ACTIVE, INACTIVE))
+        for status in ((DELETED_FEED, LIVE_FEED) if entity == DEALS.name else (None,))
+    ]
+
+
 def planned_pulls(
     switches: DataFrame, saved_filters: Mapping[tuple[str, str, str], str], first_pull_id: int
 ) -> list[Pull]:
-    """One pull per enabled feed, and two for deals.
+    """The ``planned_feeds`` as numbered pulls.
 
     ``saved_filters`` maps (entity, region, slice) to the id of the CRM filter that selects the slice.
-    Products take no filter and have no INACTIVE feed; that slice is derived from their history.
+    Products take no filter.
     """
-    pulls = []
-    for entity, regions in enabled_regions(switches).items():
-        if entity not in ENTITIES:
-            continue
-        is_product = entity == PRODUCTS.name
-        for region in regions:
-            for slice_name in (HIST, ACTIVE) if is_product else (HIST, ACTIVE, INACTIVE):
-                filter_id = None if is_product else saved_filters[entity, region, slice_name]
-                for status in (DELETED_FEED, LIVE_FEED) if entity == DEALS.name else (None,):
-                    pulls.append(Pull(first_pull_id + len(pulls), entity, region, slice_name, filter_id, status))
-    return pulls
+    return [
+        Pull(number, *feed, None if feed[0] == PRODUCTS.name else saved_filters[tuple(feed)], status)
+        for number, (*feed, status) in enumerate(planned_feeds(switches), first_pull_id)
+    ]
 
 
 def enabled_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

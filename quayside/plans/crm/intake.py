@@ -9,12 +9,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import array_items, is_object, json_text, member, read_json, with_default
+from quayside.functions.json_values import array_items, as_json, is_object, json_text, member, read_json, with_default
 from quayside.functions.sql_text import bind, literal, named, quoted
 from quayside.operators.conform import conform_records
 from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import Lookup
-from quayside.plans.crm.pages import IS_BROKEN, OK, VERSION_ORDER, page_elements
+from quayside.plans.crm.feeds import DELETED_FEED, LIVE_FEED
+from quayside.plans.crm.pages import IS_BROKEN, OK, PAGE_LINKS, VERSION_ORDER, page_elements
 from quayside.schemas.crm import FEED_KEY, PERSONS, PRODUCTS, RECORD_KEY, Entity
 from quayside.sources.scratch import materialize
 from quayside.sources.small import read_configuration
@@ -38,7 +39,7 @@ class Feed:
 
     Attributes:
         staged_rows: its usable records before deduplication.
-        is_whole: whether each of its status feeds (deals have two) has a pull that is not broken.
+        is_whole: whether it has a pull that is not broken; with status filters, one for each of the two.
     """
 
     region: str
@@ -67,7 +68,7 @@ class Intake:
         self.columns = list(dict.fromkeys([*FEED_KEY, *(fields or entity.manifest), *derived]))
 
         elements = page_elements(pages.where(f"entity = {literal(entity.name)}"), keep_pages=True)
-        checks = {"is_record": is_object("record"), "unkeyed_text": "IF(id IS NULL, to_json(record), NULL)"}
+        checks = {"is_record": is_object("record"), "unkeyed_text": f"IF(id IS NULL, {as_json('record')}, NULL)"}
         added = {name: F.expr(expression) for name, expression in (derived | checks).items()}
         self._rows = materialize(conform_records(elements, entity, fields).withColumns(added).drop("record"))
 
@@ -87,18 +88,24 @@ class Intake:
             return self._spoiled_pulls.join(keyed, "left_anti", spread_by=["page_id"])
         return keyed
 
+    def page_links(self) -> DataFrame:
+        """One row per page, with what the walk of its pull needs to know. Records are not counted."""
+        facts = "entity", *FEED_KEY, "status_filter", "pull_id", "page_id", "page_state", *PAGE_LINKS
+        return self._rows.where("position IS NULL OR position = 0").select(*facts, *named(record_count="0"))
+
     @cached_property
     def feeds(self) -> list[Feed]:
         """The feeds that have at least one page."""
         pulls = self._rows.groupBy(*FEED_KEY, "pull_id").agg(
             *named(status="max(status_filter)", is_broken=f"bool_or({IS_BROKEN})", records="count_if(is_record)")
         )
+        is_whole = f"every(broken < pulls) AND count_if(status IN ('{DELETED_FEED}', '{LIVE_FEED}')) != 1"
         totals = (
             self._spoiled_pulls.join(pulls, "left", spread_by=FEED_KEY)
             .groupBy(*FEED_KEY, "status")
             .agg(*named(pulls="count(*)", broken="count_if(is_broken)", staged="sum(IF(is_spoiled, 0, records))"))
             .groupBy(*FEED_KEY)
-            .agg(*named(pulls="sum(pulls)", broken="sum(broken)", staged="sum(staged)", whole="every(broken < pulls)"))
+            .agg(*named(pulls="sum(pulls)", broken="sum(broken)", staged="sum(staged)", whole=is_whole))
         )
         return [Feed(*row) for row in sorted(read_configuration(totals, "feeds"))]
 

@@ -105,13 +105,8 @@ def history_purge(spark: SparkSession, data_dir: str, *, warehouse_dir: str | No
 def deduplicate_deals(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Leave one row per deal in each slice, the newest. Rows without an id cannot be matched and all stay."""
     table = Warehouse(spark, warehouse_dir).working_copy("wh_deals", data_dir)
-    repeated = repeated_keys(table.read().where("id IS NOT NULL"), RECORD_KEY, "update_time").select(*RECORD_KEY)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        told_apart = rows.select("*", *named(unmatched="IF(id IS NULL, load_row_id, NULL)"))
-        return keep_latest(told_apart, [*RECORD_KEY, "unmatched"], LOAD_ORDER).drop("unmatched")
-
-    table.rewrite(repeated, newest)
+    told_apart = table.read().select("*", *named(unmatched="IF(id IS NULL, load_row_id, NULL)"))
+    table.overwrite(keep_latest(told_apart, [*RECORD_KEY, "unmatched"], LOAD_ORDER).drop("unmatched"))
     return table.read()
 
 

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import encode_objects, is_object, member, members, object_names, read_json
+from quayside.functions.json_values import (
+    as_json,
+    encode_objects,
+    guard_numbers,
+    is_object,
+    member,
+    members,
+    object_names,
+    read_json,
+)
 from quayside.functions.sql_text import literal_list, named
 from quayside.operators.conform import compute_once
 from quayside.schemas.crm import ENTITIES, IDENTITY
@@ -22,18 +31,25 @@ IS_BROKEN = f"page_state NOT IN ('{OK}', '{EMPTY}')"
 # Among versions of a record, the latest wins; then the one that arrived last.
 VERSION_ORDER = ("update_time", "page_id", "position")
 
+PAGE_LINKS = ("start_offset", "goes_on", "next_start")
+
 _PAGE_FACTS = ("page_id", "pull_id", "entity", "region", "slice", "status_filter", "page_state")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed pages, spread over all cores for parsing."""
-    return read_input(spark, data_dir, "crm_pages", spread_by=["page_id"])
+    """The landed pages."""
+    return read_input(spark, data_dir, "crm_pages")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``records`` (the body's data array, if it has one), its ``pagination`` and the ``page_state``."""
+    """Add ``records`` (the data array, if any), ``page_state``, ``goes_on`` (more are announced) and ``next_start``.
+
+    Of two members with one name the last counts. Only a session setting lets the parser accept such objects, so
+    this turns it on in the pages' session.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first JSON value; only inside an array does it notice text that follows.
-    framed = compute_once(pages, "_framed", "try_parse_json(concat('[', body, ',null]'))")
+    framed = compute_once(pages, "_framed", f"try_parse_json(concat('[', {guard_numbers('body')}, ',null]'))")
     is_json = "is_variant_null(variant_get(_framed, '$[1]')) AND variant_get(_framed, '$[2]') IS NULL"
     records = f"IF({is_json}, try_variant_get(_framed, '$[0].data', 'array<variant>'), NULL)"
     state = f"""CASE
@@ -43,8 +59,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         WHEN start_offset = 0 THEN '{EMPTY}'
         ELSE 'DATA_LOST'
     END"""
-    described = named(pagination="variant_get(_framed, '$[0].additional_data.pagination')", page_state=state)
-    return compute_once(framed, "records", records).select("*", *described).drop("_framed")
+    described = named(_links="variant_get(_framed, '$[0].additional_data.pagination')", page_state=state)
+    has_more = read_json(member("_links", "more_items_in_collection"), "boolean")
+    links = named(
+        goes_on=f"records IS NOT NULL AND {has_more} IS TRUE",
+        next_start=read_json(member("_links", "next_start"), "bigint"),
+    )
+    parsed = compute_once(framed, "records", records).select("*", *described)
+    return parsed.select("*", *links).drop("_framed", "_links")
 
 
 def page_elements(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
@@ -53,9 +75,10 @@ def page_elements(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     With ``keep_pages``, a page without elements still gives one row, whose position and record are null.
     If that page is broken, ``broken_body`` is its text.
     """
-    described = parse_pages(pages).select(*_PAGE_FACTS, "records", *named(broken_body=f"IF({IS_BROKEN}, body, NULL)"))
+    facts = [*_PAGE_FACTS, *PAGE_LINKS]
+    described = parse_pages(pages).select(*facts, "records", *named(broken_body=f"IF({IS_BROKEN}, body, NULL)"))
     explode = "posexplode_outer" if keep_pages else "posexplode"
-    return described.selectExpr(*_PAGE_FACTS, "broken_body", f"{explode}(records) AS (position, record)")
+    return described.selectExpr(*facts, "broken_body", f"{explode}(records) AS (position, record)")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -75,7 +98,7 @@ def page_explode(spark: SparkSession, data_dir: str, *, warehouse_dir: str | Non
     Pages that are errors or not JSON give no rows and are kept whole in ``quarantine/crm_pages``.
     """
     elements = with_identity(page_elements(read_pages(spark, data_dir), keep_pages=True))
-    exploded = materialize(elements.withColumn("record", F.to_json("record")))
+    exploded = materialize(elements.withColumn("record", F.expr(as_json("record"))))
     broken = exploded.where(IS_BROKEN).selectExpr(*_PAGE_FACTS, "broken_body AS body")
     Warehouse(spark, warehouse_dir).table("quarantine", "crm_pages").append_missing(broken, ["page_id"])
     records = exploded.where("position IS NOT NULL")
@@ -91,7 +114,7 @@ def json_encode_structs(spark: SparkSession, data_dir: str) -> DataFrame:
         "entity",
         *named(
             encoded_fields=f"array_join({object_names('members')}, ',')",
-            record=f"to_json({encode_objects('members')})",
+            record=as_json(encode_objects("members")),
         ),
     )
 

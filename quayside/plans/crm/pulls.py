@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.json_values import member, read_json
+from quayside.functions.json_values import as_json
 from quayside.functions.sql_text import named
 from quayside.operators.chains import reachable
 from quayside.operators.latest import keep_latest
@@ -45,25 +46,17 @@ def land_feeds(
     **fetch_options: int,
 ) -> DataFrame:
     """Pull every enabled feed from the API and return the pages. They join the landed table all at once."""
-    with landed.transaction():
-        if not landed.exists():
-            landed.overwrite(from_records(landed.spark, [], PAGES))
-        last_page, last_pull = (last or 0 for last in landed.read().selectExpr("max(page_id)", "max(pull_id)").first())
-        pulls = planned_pulls(switches, saved_filters, last_pull + 1)
-        for wave in fetch_pages(landed.spark, source, pulls, as_of, last_page + 1, **fetch_options):
-            landed.append(wave)
-    return landed.read().where(f"page_id > {last_page}")
+    no_pages = from_records(landed.spark, [], PAGES)
+    earlier = landed.read() if landed.exists() else no_pages
+    last_page, last_pull = (last or 0 for last in earlier.selectExpr("max(page_id)", "max(pull_id)").first())
+    pulls = planned_pulls(switches, saved_filters, last_pull + 1)
+    waves = fetch_pages(landed.spark, source, pulls, as_of, last_page + 1, **fetch_options)
+    return landed.append(reduce(DataFrame.union, waves, no_pages))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Parsed pages with ``record_count``, ``goes_on`` (more pages are announced) and ``next_start``."""
-    has_more = read_json(member("pagination", "more_items_in_collection"), "boolean")
-    links = named(
-        record_count="coalesce(array_size(records), 0)",
-        goes_on=f"page_state = '{OK}' AND {has_more} IS TRUE",
-        next_start=read_json(member("pagination", "next_start"), "bigint"),
-    )
-    return parse_pages(pages).select("*", *links).drop("pagination")
+    """Parsed pages with their ``record_count``."""
+    return parse_pages(pages).select("*", *named(record_count="coalesce(array_size(records), 0)"))
 
 
 def walk_pulls(links: DataFrame) -> Walk:
@@ -135,7 +128,7 @@ def scan_pulls(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the records of all complete pulls, as JSON text, and return every pull's outcome."""
     links = materialize(
         page_links(pages)
-        .select("*", *named(record_texts="transform(records, record -> to_json(record))"))
+        .select("*", *named(record_texts=f"transform(records, record -> {as_json('record')})"))
         .drop("body", "records")
     )
     walk = walk_pulls(links)

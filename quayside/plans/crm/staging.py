@@ -34,7 +34,7 @@ def stage_files(
 def stage_deals_csv(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the loaded deals as CSV files per region and slice, in manifest order, and read them back."""
     columns = dict.fromkeys(FEED_KEY, "string") | DEALS.manifest
-    loaded = read_current(spark, data_dir, "wh_deals", warehouse_dir, spread_by=["load_row_id"])
+    loaded = read_current(spark, data_dir, "wh_deals", warehouse_dir)
     deals = loaded.selectExpr(*map(quoted, columns))
     folder = stage_files(deals, Warehouse(spark, warehouse_dir), "deals", partition_by=FEED_KEY)
     return read_by_name(spark, folder, columns, partition_by=FEED_KEY)
@@ -58,7 +58,7 @@ def load_by_position(folder: str, columns: Columns, key: str, target: Table, qua
 def positional_load(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the person rows as gzipped files and load those by position into the typed persons table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    staged = read_input(spark, data_dir, "staged_persons", spread_by=["staged_row_id"])
+    staged = read_input(spark, data_dir, "staged_persons")
     folder = stage_files(staged, warehouse, "persons", gzip=True)
     target = warehouse.table("crm", "loaded_persons")
     load_by_position(folder, TYPED_PERSONS, "staged_row_id", target, warehouse.table("quarantine", "loaded_persons"))
@@ -85,7 +85,7 @@ def retype_nested_text(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
     How many texts of each kind could not be parsed is stored in ``control/contact_parse_counts``.
     """
-    persons = read_input(spark, data_dir, "staged_persons", spread_by=["staged_row_id"])
+    persons = read_input(spark, data_dir, "staged_persons")
     texts = persons.unpivot("staged_row_id", ["email", "phone"], "kind", "text").where("text IS NOT NULL")
     parsed = materialize(texts.select("staged_row_id", "kind", parse_contacts("text").alias("parsed")))
 

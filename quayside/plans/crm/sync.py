@@ -6,7 +6,7 @@ delivered, all at once and only when everything is written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
@@ -45,6 +45,9 @@ from quayside.sources.warehouse import Warehouse
 # old because the feed is broken; it is switched off; or its entity's sync raised an error.
 REPLACED, MERGED, KEPT, DISABLED, FAILED = "REPLACED", "MERGED", "KEPT", "DISABLED", "FAILED"
 
+# Where a stored record came from, for the loads that keep it.
+RECORD_ORIGIN = ("pull_id", "page_id", "position")
+
 FEED_REPORT = declare("""
     run_time timestamp_ntz, entity string, region string, slice string, outcome string, pulls bigint,
     broken_pulls bigint, staged_rows bigint, loaded_rows bigint, error string
@@ -80,13 +83,15 @@ def sync_entity(pages: DataFrame, entity: Entity, regions: Sequence[str], wareho
     table = entity_table(warehouse, entity)
 
     def load() -> None:
-        rows = intake.newest()
-        with table.transaction():
-            if in_part and table.exists():
-                rows = rows.unionByName(new_rows(table.read().where(in_feeds(in_part)), intake.records(), RECORD_KEY))
-            table.replace_where(in_feeds(whole + in_part), rows)
-            if entity is PRODUCTS:
-                _rebuild_flag_slices(table, whole + in_part, fed=intake.feeds)
+        rows, replaced = intake.newest(), whole + in_part
+        if in_part and table.exists():
+            staying = new_rows(table.read().where(in_feeds(in_part)), intake.records(), RECORD_KEY)
+            rows = rows.unionByName(staying, allowMissingColumns=True)
+        if entity is PRODUCTS:
+            derived = _flag_slices(replaced, fed=intake.feeds)
+            flagged = split_by_flag(rows.where(f"slice = '{HIST}'")).where(in_feeds(derived))
+            rows, replaced = rows.union(flagged), replaced + derived
+        table.replace_where(in_feeds(replaced), rows)
 
     ids = intake.records().select(*RECORD_KEY).distinct()
     count_ids = partial(read_configuration, ids.groupBy(*FEED_KEY).count(), "feeds")
@@ -105,21 +110,24 @@ def split_by_flag(history: DataFrame) -> DataFrame:
     return flagged.withColumn("slice", F.expr(f"IF(active_flag, '{ACTIVE}', '{INACTIVE}')"))
 
 
-def _rebuild_flag_slices(table: Table, loaded: list[Feed], fed: list[Feed]) -> None:
-    """Where the history was loaded, derive from it the slices that have no feed of their own in this run."""
+def _flag_slices(loaded: list[Feed], fed: list[Feed]) -> list[Feed]:
+    """The slices to derive where the history was loaded: those that have no feed of their own in this run."""
     has_feed = {(feed.region, feed.slice) for feed in fed}
-    derived = [
+    return [
         Feed(feed.region, name)
         for feed in loaded
         for name in (ACTIVE, INACTIVE)
         if feed.slice == HIST and (feed.region, name) not in has_feed
     ]
-    if derived:
-        slices = split_by_flag(table.read().where(f"slice = '{HIST}'"))
-        table.replace_where(in_feeds(derived), slices.where(in_feeds(derived)))
 
 
-def sync_feeds(pages: DataFrame, switches: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def sync_feeds(
+    pages: DataFrame,
+    switches: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+    sync: Callable[[DataFrame, Entity, Sequence[str], Warehouse], list[dict]] = sync_entity,
+) -> DataFrame:
     """Run every feed that has pages and is switched on; store and return the run's report.
 
     Entities run side by side and do not stop each other. If one raises an error, that is put in the
@@ -141,7 +149,7 @@ def sync_feeds(pages: DataFrame, switches: DataFrame, warehouse: Warehouse, as_o
 
     def run(name: str) -> list[dict]:
         try:
-            return sync_entity(pages, ENTITIES.get(name) or Entity(name, IDENTITY), regions[name], warehouse)
+            return sync(pages, ENTITIES.get(name) or Entity(name, IDENTITY), regions[name], warehouse)
         except Exception as error:
             errors.append(error)
             return [untouched(feed, FAILED, error=str(error)) for feed in enabled if feed.entity == name]
@@ -169,7 +177,7 @@ def _sync_one(
     if only_slice:
         pages = pages.where(F.col("slice") == only_slice)
     store_report(warehouse, sync_entity(pages, entity, regions, warehouse), as_of)
-    return entity_table(warehouse, entity).read()
+    return entity_table(warehouse, entity).read().drop(*RECORD_ORIGIN)
 
 
 def sync_deals(

@@ -29,21 +29,27 @@ from quayside.sources.warehouse import Warehouse, read_current
 TRAIN_BEFORE = datetime(2024, 1, 1)
 
 INTERCEPT = "intercept"
-_PIPELINE_SLOTS = 16
+
+# Pipelines are categories. This many get a weight of their own, those with the most training deals.
+MAX_PIPELINES = 200
+
+_PIPELINE = "pipeline_"
 _AMOUNTS = ["value", *(name for name in DEALS.manifest if name.endswith("_count"))]
 
-# Amounts span orders of magnitude and may be negative, so they enter as signed logarithms. Pipelines
-# are categories; their ids share a fixed number of slots, so that a new pipeline needs no new model.
+# Amounts span orders of magnitude and may be negative, so they enter as signed logarithms.
 FEATURES = {
     **{name: f"coalesce(signum({name}) * log1p(abs(CAST({name} AS DOUBLE))), 0D)" for name in _AMOUNTS},
     "value_unknown": "IF(value IS NULL, 1D, 0D)",
-    **{
-        f"pipeline_slot_{slot}": f"IF(pmod(pipeline_id, {_PIPELINE_SLOTS}) = {slot}, 1D, 0D)"
-        for slot in range(_PIPELINE_SLOTS)
-    },
 }
 
 
+def _input(feature: str) -> str:
+    """The expression that a weight multiplies. A pipeline without a weight adds nothing to the odds."""
+    if feature.startswith(_PIPELINE):
+        return f"IF(pipeline_id = {int(feature.removeprefix(_PIPELINE))}, 1D, 0D)"
+    return "1D" if feature == INTERCEPT else FEATURES[feature]
+
+
 def with_roles(deals: DataFrame, train_before: datetime) -> DataFrame:
     """Add ``is_won`` (null for a deal that is not closed) and ``role``: TRAIN, TEST or SCORE."""
     labelled = deals.select("*", *named(is_won="CASE status WHEN 'won' THEN true WHEN 'lost' THEN false END"))
@@ -55,18 +61,20 @@ def fit_weights(closed: DataFrame) -> dict[str, float]:
     """The weight of each feature. Without both outcomes there is nothing to learn, and all odds are even."""
     if not _has_both_outcomes(closed):
         return {INTERCEPT: 0.0}
+    sizes = closed.where("pipeline_id IS NOT NULL").groupBy("pipeline_id").count()
+    largest = sizes.orderBy(F.desc("count"), "pipeline_id").take(MAX_PIPELINES)
+    features = [*FEATURES, *(f"{_PIPELINE}{row.pipeline_id}" for row in largest)]
     examples = closed.select(
-        array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features"),
+        array_to_vector(F.expr(f"array({', '.join(map(_input, features))})")).alias("features"),
         *named(label="CAST(is_won AS DOUBLE)"),
     )
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
-    return {INTERCEPT: model.intercept} | dict(zip(FEATURES, model.coefficients.toArray().tolist()))
+    return {INTERCEPT: model.intercept} | dict(zip(features, model.coefficients.toArray().tolist()))
 
 
 def score(deals: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Add ``win_probability`` to rows that have the deal fields. It is never null."""
-    inputs = {INTERCEPT: "1D", **FEATURES}
-    log_odds = " + ".join(f"{literal(weight)} * {inputs[name]}" for name, weight in weights.items())
+    log_odds = " + ".join(f"{literal(weight)} * {_input(name)}" for name, weight in weights.items())
     return deals.select("*", *named(win_probability=f"1 / (1 + exp(-({log_odds})))"))
 
 

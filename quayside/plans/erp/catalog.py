@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from quayside.functions.names import merge_keys
 from quayside.functions.sql_text import named
 from quayside.plans.defaults import CHUNK_ROWS, LIVE_BATCH
-from quayside.schemas.erp import SOURCE_TABLES, SourceTable
+from quayside.schemas.erp import KEY_EXTRACT_SUFFIX, SOURCE_TABLES, SourceTable
 from quayside.sources.small import read_configuration
 
 # The job that flags deleted rows.
@@ -30,6 +33,41 @@ def source_jobs(catalog: DataFrame) -> DataFrame:
     return rows.groupBy(*named(table_name="job_name")).agg(*named(is_ambiguous="count(*) > 1", **settings))
 
 
+@dataclass(frozen=True)
+class LoadJob:
+    """One of the ``source_jobs``. It has its own target if no other job names the same ``tgt_table``."""
+
+    name: str
+    keys: tuple[str, ...]
+    tgt_table: str | None
+    has_own_target: bool
+    is_ambiguous: bool
+
+    @property
+    def can_load(self) -> bool:
+        return bool(self.keys) and not self.is_ambiguous
+
+    @property
+    def is_key_job(self) -> bool:
+        return self.name.endswith(KEY_EXTRACT_SUFFIX)
+
+
+def load_jobs(catalog: DataFrame) -> list[LoadJob]:
+    """All source jobs, also those that cannot load."""
+    rows = read_configuration(source_jobs(catalog).select("*", *named(keys=merge_keys("merge_condition"))), "jobs")
+    claims = Counter(row.tgt_table for row in rows if row.tgt_table is not None)
+    return [
+        LoadJob(row.table_name, tuple(row.keys or ()), row.tgt_table, claims[row.tgt_table] == 1, row.is_ambiguous)
+        for row in sorted(rows)
+    ]
+
+
+def derived_depths(catalog: DataFrame) -> dict[str, int | None]:
+    """The live jobs that load no source table, with their greatest depth; None if they have no usable one."""
+    others = catalog.where(f"{IS_LIVE} AND NOT depth <=> 0").groupBy("job_name")
+    return dict(sorted(read_configuration(others.agg(*named(depth="max(IF(depth > 0, depth, NULL))")), "jobs")))
+
+
 def only_configured(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose ``table_name`` is a source job."""
     names = catalog.where(_LOADS_SOURCE).selectExpr("job_name AS table_name")
@@ -37,7 +75,7 @@ def only_configured(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def configured_tables(catalog: DataFrame) -> list[SourceTable]:
-    """The declared source tables that have a source job."""
+    """The source jobs that can be extracted here: those whose table is declared. The others arrive as files."""
     jobs = read_configuration(catalog.where(_LOADS_SOURCE).select("job_name"), "source jobs")
     return [table for table in SOURCE_TABLES if any(job.job_name == table.name for job in jobs)]
 

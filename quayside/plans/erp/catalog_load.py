@@ -6,18 +6,22 @@ from the job's merge condition. All tables are parsed and deduplicated together,
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
 from collections.abc import Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import parse_record
-from quayside.functions.names import merge_keys
+from quayside.functions.names import table_of_file
 from quayside.functions.sql_text import literal, name_list, named
 from quayside.operators.conform import compute_once
+from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import Lookup
+from quayside.plans.erp.catalog import LoadJob, load_jobs
+from quayside.plans.erp.commits import FILE_KEY, committed_files, pending_lines
 from quayside.plans.erp.landing import (
     BAD_KEY,
     BAD_SHAPE,
@@ -28,55 +32,106 @@ from quayside.plans.erp.landing import (
     SENTINEL,
     VALID,
     file_headers,
+    landed_files,
     places_in_header,
     quarantine_lines,
     read_landed,
     route_files,
 )
-from quayside.schemas.erp import KEY_EXTRACT_SUFFIX, SENTINEL_KEY
+from quayside.plans.runs.ledger import Batch
+from quayside.schemas.columns import declare
+from quayside.schemas.erp import SENTINEL_KEY
 from quayside.session import run_together
 from quayside.sources.inputs import read_input
+from quayside.sources.keyed_tables import KEY_RANGE, KeyRangeTable
 from quayside.sources.scratch import materialize
-from quayside.sources.small import read_configuration
-from quayside.sources.table import Table
+from quayside.sources.small import from_records, read_configuration
+from quayside.sources.table import WRITE_ID
 from quayside.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
+LOADED_KEYS = declare("""
+    job_name string, tgt_table string, key_text string, versions bigint, source_file string, line_no bigint
+""")
 
+_OWN_COLUMNS = (*LINEAGE, "is_deleted", KEY_RANGE, WRITE_ID)
 
-def load_by_catalog(lines: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge every routed file into its job's target; per key, the line landed last wins.
 
-    Every file's route is stored in ``control/file_routes``, where unknown tables and ambiguous jobs
-    show. Returns one row per job and key: its number of ``versions`` and the line that won.
+@dataclass(frozen=True)
+class Loaded:
+    """What a load did: one row of ``LOADED_KEYS`` per key, and for each job that had new files its counts."""
+
+    keys: DataFrame
+    counts: dict[str, dict[str, int]] = field(default_factory=dict)
+
+
+def job_target(warehouse: Warehouse, job: LoadJob) -> KeyRangeTable:
+    """A job's table: under its target's name, or under its own if it has no target to itself."""
+    place = ("targets", job.tgt_table) if job.has_own_target else ("jobs", job.name)
+    return warehouse.keyed_table(*place, _distinct_names(list(dict.fromkeys(job.keys))))
+
+
+def store_routes(lines: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> None:
+    """Store every file's route in ``control/file_routes``, where unknown tables and ambiguous jobs show."""
+    warehouse.table("control", "file_routes").overwrite(route_files(landed_files(lines), catalog))
+
+
+def load_new_files(
+    lines: DataFrame, jobs: Sequence[LoadJob], warehouse: Warehouse, batch: Batch | None = None
+) -> Loaded:
+    """Load the jobs' files that no earlier run has taken. Without any, nothing is parsed or written."""
+    committed = committed_files(warehouse, "catalog")
+    pending = pending_lines(_lines_of_jobs(lines, jobs), committed)
+    if pending is None:
+        return Loaded(from_records(warehouse.spark, [], LOADED_KEYS))
+    loaded = load_files(pending, jobs, warehouse, batch)
+    committed.append(landed_files(pending).select(*FILE_KEY, "table_name"))
+    return loaded
+
+
+def load_files(lines: DataFrame, jobs: Sequence[LoadJob], warehouse: Warehouse, batch: Batch | None = None) -> Loaded:
+    """Merge the files of every job that can load into its target; per key, the line landed last wins.
+
+    The files of a key job are a whole snapshot and replace its target. Bad lines go to quarantine. Each job is
+    recorded in the batch, if there is one, and its counts are ``files``, ``rejected``, ``inserted`` and ``updated``.
     """
-    routes = warehouse.table("control", "file_routes")
-    routes.overwrite(route_files(file_headers(lines), catalog).select("*", *named(keys=merge_keys("merge_condition"))))
-    files = routes.read().where(f"size(keys) > 0 AND NOT endswith(table_name, '{KEY_EXTRACT_SUFFIX}')")
+    spark, by_name = warehouse.spark, {job.name: job for job in jobs}
+    settings = ({"table_name": job.name, "tgt_table": job.tgt_table, "keys": ",".join(job.keys)} for job in jobs)
+    keyed = from_records(spark, settings, declare("table_name string, tgt_table string, keys string"))
+    lines = _lines_of_jobs(lines, jobs)
+    files = materialize(file_headers(lines).join(keyed.withColumn("keys", F.split("keys", ",")), "table_name"))
     layouts = materialize(_job_layouts(files))
-    jobs = read_configuration(layouts, "jobs")
     sifted = materialize(_last_lines(_checked_lines(lines, files, layouts)), partition_by=["table_name"])
-    winners, claims = sifted.where(IS_VALID), Counter(job.tgt_table for job in jobs)
+    winners = sifted.where(IS_VALID)
+    totals = sifted.groupBy("table_name").agg(*named(rejected=f"count_if({IS_BAD})", won=f"count_if({IS_VALID})"))
+    work = read_configuration(layouts.join(totals, "table_name", "left").fillna(0), "jobs")
+
+    def load(name: str, columns: list[str], file_count: int, rejected: int, won: int) -> tuple[str, dict[str, int]]:
+        with batch.job(source="LANDING", target=name) if batch else nullcontext():
+            inserted = _store(winners.where(f"table_name = {literal(name)}"), columns, by_name[name], warehouse)
+        return name, {"files": file_count, "rejected": rejected, "inserted": inserted, "updated": won - inserted}
+
+    loads = [partial(load, *row) for row in work]
+    *counts, _ = run_together(spark, [*loads, partial(quarantine_lines, sifted, warehouse)])
+    key_text = "array_join(key_values, '|')"
+    keys = winners.selectExpr("table_name", "tgt_table", key_text, "versions", "file_name", "line_no")
+    return Loaded(keys.toDF(*LOADED_KEYS), dict(counts))
 
-    def merge(job: Row) -> None:
-        if job.tgt_table is not None and claims[job.tgt_table] == 1:
-            target = warehouse.table("targets", job.tgt_table)
-        else:
-            logger.warning("%s has no target of its own and is stored under its job name", job.table_name)
-            target = warehouse.table("jobs", job.table_name)
-        _merge_job(winners.where(f"table_name = {literal(job.table_name)}"), job.columns, job.keys, target)
 
-    merges = [partial(merge, job) for job in jobs]
-    run_together(warehouse.spark, [*merges, partial(quarantine_lines, sifted, warehouse)])
-    return winners
+def _lines_of_jobs(lines: DataFrame, jobs: Sequence[LoadJob]) -> DataFrame:
+    return lines.where(F.expr(table_of_file("file_name")).isin([job.name for job in jobs if job.can_load]))
 
 
 def _job_layouts(files: DataFrame) -> DataFrame:
-    """Per job: its target, its ``keys``, and as ``columns`` the keys and then the other names in its headers."""
-    job = ["table_name", "tgt_table", "keys"]
-    names = files.selectExpr(*job, "posexplode(concat(keys, coalesce(header, array()))) AS (place, name)")
-    places = names.where("name IS NOT NULL").groupBy(*job, "name").agg(*named(place="min(place)"))
-    return places.groupBy(*job).agg(*named(columns="sort_array(collect_list(struct(place, name))).name"))
+    """Per job: as ``columns`` its keys and then the other names in its headers, and its number of ``files``."""
+    names = files.selectExpr(
+        "table_name", "posexplode(array_distinct(concat(keys, coalesce(header, array())))) AS (place, name)"
+    )
+    places = names.where("name IS NOT NULL").groupBy("table_name", "name")
+    return (
+        places.agg(*named(place="min(place)", files="count(*)"))
+        .groupBy("table_name")
+        .agg(*named(columns="sort_array(collect_list(struct(place, name))).name", files="max(files)"))
+    )
 
 
 def _checked_lines(lines: DataFrame, files: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -113,19 +168,22 @@ def _last_lines(checked: DataFrame) -> DataFrame:
     )
 
 
-def _merge_job(lines: DataFrame, columns: Sequence[str], keys: Sequence[str], target: Table) -> None:
-    stored_names = dict(zip(columns, _distinct_names(columns)))
+def _store(lines: DataFrame, columns: Sequence[str], job: LoadJob, warehouse: Warehouse) -> int:
+    """Put one line per key into a job's target; return how many of the keys are new to it."""
     values = (f"get(column_values, {place})" for place in range(len(columns)))
-    rows = lines.selectExpr(*values, *LINE_PLACE).toDF(*stored_names.values(), *LINEAGE)
-    if target.exists():
-        target.merge_newest(rows, [stored_names[key] for key in dict.fromkeys(keys)], LINEAGE)
+    rows = lines.selectExpr(*values, *LINE_PLACE, "false").toDF(*_distinct_names(columns), *LINEAGE, "is_deleted")
+    target, held_before = job_target(warehouse, job), 0
+    if target.exists() and not job.is_key_job:
+        held_before = target.read().count()
+        target.merge(rows, lambda both: keep_latest(both, target.group, LINEAGE))
     else:
         target.overwrite(rows)
+    return target.read().count() - held_before
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:
-    """Column names that differ in more than case, from each other and from the lineage columns."""
-    taken, distinct = set(LINEAGE), []
+    """Column names that differ in more than case, from each other and from the columns that a load adds."""
+    taken, distinct = set(_OWN_COLUMNS), []
     for name in names:
         while name.lower() in taken:
             name += "_"
@@ -135,13 +193,11 @@ def _distinct_names(names: Sequence[str]) -> list[str]:
 
 
 def load_all_landed_tables(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Load every landed table into its target from the catalog's settings, on single or composite keys."""
-    catalog = read_input(spark, data_dir, "job_catalog")
-    return load_by_catalog(read_landed(spark, data_dir), catalog, Warehouse(spark, warehouse_dir)).selectExpr(
-        "table_name AS job_name",
-        "tgt_table",
-        "array_join(key_values, '|') AS key_text",
-        "versions",
-        "file_name AS source_file",
-        "line_no",
-    )
+    """Load every landed table into its target from the catalog's settings, on single or composite keys.
+
+    Returns the keys in the files that this run took, each with its number of lines and the one that won.
+    """
+    warehouse, catalog = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "job_catalog")
+    lines, jobs = read_landed(spark, data_dir), [job for job in load_jobs(catalog) if not job.is_key_job]
+    steps = [partial(load_new_files, lines, jobs, warehouse), partial(store_routes, lines, catalog, warehouse)]
+    return run_together(spark, steps)[0].keys

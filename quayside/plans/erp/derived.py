@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql_text import quoted
-from quayside.plans.erp.catalog import IS_LIVE
-from quayside.schemas.erp import ACCOUNTS
+from quayside.plans.runs.ledger import Batch
+from quayside.schemas.erp import ACCOUNTS, AGING_LINES
 from quayside.session import run_together
 from quayside.sources.files import Files
 from quayside.sources.inputs import read_input
-from quayside.sources.small import read_configuration
 from quayside.sources.warehouse import Warehouse
 
+ACCOUNT_DIM = """
+    SELECT code_combination_id, chart_of_accounts_id, segment1 AS company, segment2 AS cost_centre,
+           segment3 AS account, account_type, description, enabled_flag = 'Y' AS is_enabled,
+           summary_flag = 'Y' AS is_summary, start_date_active, end_date_active
+    FROM gl_code_combinations
+"""
+
+AGING_BUCKET_DIM = """
+    SELECT aging_period_line_id, aging_period_id, period_sequence_num, type, days_start, days_to,
+           concat_ws(' ', report_heading1, report_heading2, report_heading3) AS heading
+    FROM ap_aging_period_lines
+"""
+
 
 @dataclass(frozen=True)
 class SqlJob:
@@ -40,20 +53,23 @@ class DerivedTableError(RuntimeError):
         self.job = job
 
 
-def jobs_from_catalog(catalog: DataFrame, sql_dir: str, parameters: Mapping[str, object] | None = None) -> list[SqlJob]:
-    """The live catalog jobs above depth 0 whose query lies in a folder as ``<job name>.sql``."""
-    files = Files(catalog.sparkSession, sql_dir)
-    paths = {path.rpartition("/")[2].removesuffix(".sql"): path for path in files.find(sql_dir, "*.sql")}
-    depths = catalog.where(f"{IS_LIVE} AND depth > 0").groupBy("job_name").max("depth")
-    return [
-        SqlJob(name, depth, files.read_text(paths[name]), parameters or {})
-        for name, depth in sorted(read_configuration(depths, "derived jobs"))
-        if name in paths
-    ]
+def queries_in(spark: SparkSession, sql_dir: str) -> dict[str, str]:
+    """The queries that lie in a folder as ``<job name>.sql``, by job name; none without a folder."""
+    if not sql_dir:
+        return {}
+    files = Files(spark, sql_dir)
+    paths = files.find(sql_dir, "*.sql")
+    return {path.rpartition("/")[2].removesuffix(".sql"): files.read_text(path) for path in paths}
+
+
+def standard_queries(table_names: Collection[str]) -> dict[str, str]:
+    """The queries for the catalog's dimension jobs that can be built from the named source tables."""
+    offered = {ACCOUNTS.name: ("ACCOUNT_DIM", ACCOUNT_DIM), AGING_LINES.name: ("AGING_BUCKET_DIM", AGING_BUCKET_DIM)}
+    return dict(query for name, query in offered.items() if name in table_names)
 
 
 def build_derived_tables(
-    jobs: Sequence[SqlJob], tables: Mapping[str, DataFrame], warehouse: Warehouse
+    jobs: Sequence[SqlJob], tables: Mapping[str, DataFrame], warehouse: Warehouse, batch: Batch | None = None
 ) -> dict[str, DataFrame]:
     """Build the jobs depth after depth, those of one depth side by side; return all tables by name.
 
@@ -64,7 +80,8 @@ def build_derived_tables(
     def build(job: SqlJob) -> tuple[str, DataFrame]:
         target = warehouse.table("derived", job.name)
         try:
-            target.overwrite(_result_of(job, tables, warehouse.spark))
+            with batch.job(source="WAREHOUSE", target=job.name) if batch else nullcontext():
+                target.overwrite(_result_of(job, tables, warehouse.spark))
         except Exception as error:
             raise DerivedTableError(job) from error
         return job.name, target.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -27,9 +27,10 @@ from quayside.plans.runs.settings import ChangeWindow, FlowSettings
 from quayside.schemas.control import EXTRACT, FULL, ROW_COUNTS
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
 from quayside.session import run_together
+from quayside.sources.database import Database
 from quayside.sources.inputs import read_input
 from quayside.sources.small import from_records
-from quayside.sources.table import Table, retry_on_conflict
+from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse, read_current
 
 # The first days of the single-table jobs below, unless their caller names another.
@@ -48,25 +49,27 @@ def run_extract(
     chunk_sizes: Mapping[str, int],
     warehouse: Warehouse,
     ledger: RunLedger,
+    windows: Mapping[str, ChangeWindow] | None = None,
+    prepare: Callable[[Source], Source] = lambda changed: changed,
 ) -> tuple[int, list[Extract]]:
     """Extract a flow's change window as one recorded batch: count, divide, store the counts, write files.
 
-    A bulk table without an entry in ``chunk_sizes`` is cut at the flow's bulk threshold. Returns the
-    batch id and what was extracted.
+    ``windows`` gives tables a window of their own, and ``prepare`` may narrow the changed rows. A bulk table without
+    an entry in ``chunk_sizes`` is cut at the flow's bulk threshold. Returns the batch id and what was extracted.
     """
     spark, window = warehouse.spark, settings.window(ledger.as_of)
+    windows = {source.table.name: window for source in sources} | dict(windows or {})
 
     def plan(source: Source) -> Extract:
         chunk_size = chunk_sizes.get(source.table.name, settings.bulk_rows)
-        return plan_extract(source.changed_in(window), chunk_size, settings.bulk_rows)
+        return plan_extract(prepare(source.changed_in(windows[source.table.name])), chunk_size, settings.bulk_rows)
 
     def store_counts(extracts: list[Extract]) -> None:
-        shared = {"flow": settings.flow, "window_start": window.start}
-        counts = [shared | {"table_name": each.table.name, "row_count": each.row_count} for each in extracts]
-        rows = from_records(spark, counts, ROW_COUNTS)
-        retry_on_conflict(partial(row_count_table(warehouse).replace_where, f"flow = {literal(settings.flow)}", rows))
+        counts = ((settings.flow, each.table.name, windows[each.table.name].start, each.row_count) for each in extracts)
+        rows = from_records(spark, (dict(zip(ROW_COUNTS, count, strict=True)) for count in counts), ROW_COUNTS)
+        row_count_table(warehouse).replace_where(f"flow = {literal(settings.flow)}", rows)
 
-    with ledger.batch(settings.flow, EXTRACT, **settings.batch_details(window)) as batch:
+    with ledger.batch(settings.flow, EXTRACT, **settings.batch_details(window.spanning(windows))) as batch:
         extracts = run_together(spark, [partial(plan, source) for source in sources], settings.tables_at_once)
         outbox = Outbox(warehouse, settings.flow)
         deliver = partial(outbox.deliver, extracts, ledger.as_of, batch, settings.tables_at_once)
@@ -79,13 +82,14 @@ def extract_run(
     data_dir: str,
     *,
     flow: str = INCREMENTAL_FLOW,
+    database: Database | None = None,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Run a flow's whole extract for the tables in the catalog, and list the files it wrote."""
     warehouse, catalog = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "job_catalog")
     settings = FlowSettings.read(read_current(spark, data_dir, "batch_parameters", warehouse_dir), flow)
-    sources = read_sources(spark, data_dir, configured_tables(catalog))
+    sources = read_sources(spark, data_dir, configured_tables(catalog), database)
     sizes = chunk_sizes_of(catalog, [source.table.name for source in sources])
     _, extracts = run_extract(sources, settings, sizes, warehouse, RunLedger(warehouse, as_of, data_dir))
     return reduce(DataFrame.union, (extract.files() for extract in extracts), from_records(spark, [], EXTRACT_FILES))
@@ -137,10 +141,11 @@ def _extract_one(
     data_dir: str,
     since: datetime,
     row_range: Sequence[int] | None,
+    database: Database | None,
     warehouse: Warehouse,
     as_of: datetime,
 ) -> DataFrame:
-    [source] = read_sources(warehouse.spark, data_dir, [table])
+    [source] = read_sources(warehouse.spark, data_dir, [table], database)
     changed = source.changed_in(ChangeWindow.of_days(since, as_of))
     if row_range:
         row_from, row_to = row_range
@@ -148,8 +153,8 @@ def _extract_one(
     else:
         sizes = chunk_sizes_of(read_input(warehouse.spark, data_dir, "job_catalog"), [table.name])
         extract, outbox = plan_extract(changed, sizes[table.name]), table.name
-    Outbox(warehouse, outbox).deliver([extract], as_of)
-    return extract.lines(as_of).drop("is_sentinel")
+    [lines] = Outbox(warehouse, outbox).deliver([extract], as_of, keep_lines=True)
+    return lines.selectExpr("chunk_no", "row_num", *map(quoted, table.columns))
 
 
 def extract_aging_lines(
@@ -158,6 +163,7 @@ def extract_aging_lines(
     *,
     since: datetime = RECENT_CHANGES_SINCE,
     row_range: Sequence[int] | None = None,
+    database: Database | None = None,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
@@ -165,7 +171,7 @@ def extract_aging_lines(
 
     A ``row_range`` (first row, row after the last) extracts just those rows again, into an outbox of their own.
     """
-    return _extract_one(AGING_LINES, data_dir, since, row_range, Warehouse(spark, warehouse_dir), as_of)
+    return _extract_one(AGING_LINES, data_dir, since, row_range, database, Warehouse(spark, warehouse_dir), as_of)
 
 
 def extract_accounts(
@@ -174,11 +180,12 @@ def extract_accounts(
     *,
     since: datetime = RECENT_CHANGES_SINCE,
     row_range: Sequence[int] | None = None,
+    database: Database | None = None,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Extract the changed rows of the wide ledger-account table, as ``extract_aging_lines`` does."""
-    return _extract_one(ACCOUNTS, data_dir, since, row_range, Warehouse(spark, warehouse_dir), as_of)
+    return _extract_one(ACCOUNTS, data_dir, since, row_range, database, Warehouse(spark, warehouse_dir), as_of)
 
 
 def global_row_number(

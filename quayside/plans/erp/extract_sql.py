@@ -13,7 +13,7 @@ from quayside.plans.shared_sql import (
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SourceTable
 
 
-def _extracted_lines(table: SourceTable) -> str:
+def extracted_lines(table: SourceTable, since: str = "2024-02-28") -> str:
     values, sentinel = [], []
     for name, sql_type in table.columns.items():
         if sql_type == "timestamp_ntz":
@@ -26,7 +26,7 @@ def _extracted_lines(table: SourceTable) -> str:
     return f"""
     WITH numbered AS (
         SELECT *, row_number() OVER (ORDER BY {table.key}) AS row_num FROM {table.name.lower()}
-        WHERE last_update_date BETWEEN TIMESTAMP '2024-02-28' AND {WINDOW_END}
+        WHERE last_update_date BETWEEN TIMESTAMP '{since}' AND {WINDOW_END}
     ), lines AS (
         SELECT (row_num - 1) // {chunk_size(f"'{table.name}'")} + 1 AS chunk_no, row_num, {", ".join(values)}
         FROM numbered
@@ -36,9 +36,9 @@ def _extracted_lines(table: SourceTable) -> str:
     """
 
 
-EXTRACT_AGING_LINES_SQL = _extracted_lines(AGING_LINES)
+EXTRACT_AGING_LINES_SQL = extracted_lines(AGING_LINES)
 
-EXTRACT_ACCOUNTS_SQL = _extracted_lines(ACCOUNTS)
+EXTRACT_ACCOUNTS_SQL = extracted_lines(ACCOUNTS)
 
 _SOURCE_KEYS = """source_keys AS (
     SELECT 'AP_AGING_PERIOD_LINES' AS table_name, aging_period_line_id AS id, last_update_date

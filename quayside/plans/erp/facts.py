@@ -43,11 +43,11 @@ def refresh_range(mode: str, events: DataFrame, flow: str, as_of: datetime) -> D
 def refresh_days(fact: Table, rows: DataFrame, days: DayRange) -> DataFrame:
     """Replace the fact's rows in the range by those of ``rows``, clearing days that have none now.
 
-    ``rows`` may cover all time, since the range is pushed down to its source. Files are cut by date, so the
-    next refresh rewrites only recent ones. Returns the whole fact; ``refreshed`` marks the new rows.
+    ``rows`` may cover all time, since the range is pushed down to its source. Returns the whole fact;
+    ``refreshed`` marks the new rows.
     """
     in_range = days.holds("fact_date")
-    fact.replace_where(in_range, rows.where(in_range), cluster_by=["fact_date"])
+    fact.replace_where(in_range, rows.where(in_range))
     return fact.read().select("*", *named(refreshed=in_range))
 
 

@@ -11,30 +11,27 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import literal, named, quoted
-from quayside.operators.merge import KEPT, flag_deleted, outdated_flags, upsert
+from quayside.operators.latest import keep_latest
+from quayside.operators.merge import INSERTED, KEPT, UPDATED, changed_flags
 from quayside.plans.defaults import HISTORY_FLOW, INCREMENTAL_FLOW, KEY_FLOW, RUN_TIME
-from quayside.plans.erp.catalog import chunk_sizes_of, configured_tables
-from quayside.plans.erp.derived import ACCOUNT_MIX_JOBS, build_derived_tables, jobs_from_catalog
 from quayside.plans.erp.extract import delivered_keys, extract_keys, run_extract
-from quayside.plans.erp.load import reconcile_deletes, target_table, with_deleted_flag
+from quayside.plans.erp.load import apply_flags, reconcile_deletes, target_table, with_deleted_flag
 from quayside.plans.erp.outbox import Extract, Outbox, Source, read_sources
-from quayside.plans.runs.ledger import RunLedger
+from quayside.plans.runs.ledger import Batch, RunLedger
 from quayside.plans.runs.settings import FlowSettings
-from quayside.plans.runs.watermark import set_watermark
-from quayside.schemas.columns import declare
+from quayside.plans.runs.watermark import record_loaded_windows, set_watermark, table_windows
 from quayside.schemas.control import FULL, INCR, LOAD
-from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
+from quayside.schemas.erp import AGING_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
 from quayside.session import run_together
+from quayside.sources.database import Database
 from quayside.sources.inputs import read_input
+from quayside.sources.keyed_tables import IS_CHANGE, KeyRangeTable
 from quayside.sources.scratch import materialize, scratch_scope
-from quayside.sources.small import from_records
-from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse
 
-_RUN_SUMMARY = declare("table_name string, written_rows bigint, target_rows bigint, deleted_rows bigint")
-
 _SHARED_COLUMNS = (
     "last_update_date",
     "last_updated_by",
@@ -59,7 +56,7 @@ def run_flow(
     *,
     load_type: str | None = None,
     chunk_sizes: Mapping[str, int] | None = None,
-    after_load: Callable[[], object] | None = None,
+    after_load: Callable[[Batch], object] | None = None,
 ) -> int:
     """Extract a flow's change window and load it, as its LOAD_TYPE or ``load_type`` says; return the batch id.
 
@@ -72,28 +69,34 @@ def run_flow(
     settings = FlowSettings.read(parameters.read(), flow)
     settings = replace(settings, load_type=load_type or settings.load_type)
     ledger, outbox, window = RunLedger(warehouse, as_of, data_dir), Outbox(warehouse, flow), settings.window(as_of)
+    is_incremental = settings.load_type == INCR
+    windows = table_windows(warehouse, flow, window, [each.table.name for each in sources]) if is_incremental else {}
+
+    def extractable(changed: Source) -> Source:
+        """In a file, a row with the sentinel's key could not be told from the sentinel."""
+        return Source(changed.table, _without_sentinels(changed.rows, changed.table))
 
-    # In a file, a row with the sentinel's key could not be told from the sentinel.
-    extractable = [Source(each.table, _without_sentinels(each.rows, each.table)) for each in sources]
-    batch_id, extracts = run_extract(extractable, settings, chunk_sizes or {}, warehouse, ledger)
+    batch_id, extracts = run_extract(sources, settings, chunk_sizes or {}, warehouse, ledger, windows, extractable)
 
-    with ledger.batch(flow, LOAD, batch_id=batch_id, **settings.batch_details(window)) as batch:
+    with ledger.batch(flow, LOAD, batch_id=batch_id, **settings.batch_details(window.spanning(windows))) as batch:
 
         def load(source: Source, extract: Extract) -> None:
             target = target_table(warehouse, source.table)
             with batch.job(source="OUTBOX", target=source.table.name):
-                rows = _without_sentinels(outbox.read(source.table), source.table)
-                rows = rows.select("*", *named(load_batch_id=f"{batch_id}L"))
-                if settings.load_type == FULL:
-                    _replace(rows, extract, target)
+                stamps = named(insert_batch_id=f"{batch_id}L", load_batch_id=f"{batch_id}L", is_deleted="false")
+                delivered = _without_sentinels(outbox.read(source.table), source.table)
+                rows = _staged(delivered, extract).select("*", *stamps)
+                if is_incremental and target.exists():
+                    _merge_and_flag(rows, source, target)
                 else:
-                    _merge_and_flag(_staged(rows, extract), source, target)
+                    target.overwrite(rows)
 
         run_together(warehouse.spark, [partial(load, *pair) for pair in zip(sources, extracts)])
         if after_load:
-            after_load()
+            after_load(batch)
 
-    if settings.load_type == INCR and window.start is not None:
+    if is_incremental and window.start is not None:
+        record_loaded_windows(warehouse, flow, windows)
         set_watermark(parameters, flow, extracted_to=window.end)
     return batch_id
 
@@ -102,73 +105,26 @@ def _without_sentinels(rows: DataFrame, table: SourceTable) -> DataFrame:
     return rows.where(f"{quoted(table.key)} != {SENTINEL_KEY}")
 
 
-def _check_complete(arrived: int, extract: Extract) -> None:
-    if arrived != extract.row_count:
-        raise IncompleteExtractError(f"{extract.table.name}: {extract.row_count} rows extracted, {arrived} arrived")
-
-
 def _staged(rows: DataFrame, extract: Extract) -> DataFrame:
     """The rows of an extract's files, parsed once and checked against the extract's count."""
     staged = materialize(rows)
-    _check_complete(staged.count(), extract)
+    if (arrived := staged.count()) != extract.row_count:
+        raise IncompleteExtractError(f"{extract.table.name}: {extract.row_count} rows extracted, {arrived} arrived")
     return staged
 
 
-def _replace(rows: DataFrame, extract: Extract, target: Table) -> None:
-    with target.transaction():
-        target.overwrite(rows)
-        _check_complete(target.read().count(), extract)
-
-
-def _merge_and_flag(staged: DataFrame, source: Source, target: Table) -> None:
-    """Merge and flag in one rewrite of the files that hold a changed row or an outdated flag."""
-    keys = [source.table.key]
-    live_keys = source.rows.select(*keys)
+def _merge_and_flag(staged: DataFrame, source: Source, target: KeyRangeTable) -> None:
+    """Find the flags that change, in one pass over the source's keys, and merge them together with the rows."""
+    live_keys = source.rows.select(*target.keys)
     # An empty source is taken for a fault, as in ``reconcile_deletes``.
-    can_flag = not live_keys.isEmpty()
+    flags = changed_flags(target.read(), live_keys, target.keys).where(literal(not live_keys.isEmpty()))
 
-    def change(stored: DataFrame) -> DataFrame:
-        # Extracted rows are live, so flagging can come first and share the merge's one shuffle of wide rows.
-        flagged = flag_deleted(stored, live_keys, keys) if can_flag else stored
-        return upsert(flagged, staged.selectExpr("*", "false AS is_deleted"), keys, version=source.table.change_column)
+    def combine(rows: DataFrame) -> DataFrame:
+        first_insert = F.expr(f"min_by(insert_batch_id, {IS_CHANGE}) {target.over_key}")
+        flagged = apply_flags(target, rows).withColumn("insert_batch_id", first_insert)
+        return keep_latest(flagged, target.group, [source.table.change_column, IS_CHANGE])
 
-    if not target.exists():
-        target.overwrite(change(staged.where("false")))
-    elif can_flag:
-        target.rewrite(staged.select(*keys).union(outdated_flags(target.read(), live_keys, keys)), change)
-    else:
-        target.rewrite(staged.select(*keys), change)
-
-
-def nightly_run(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    flow: str = INCREMENTAL_FLOW,
-    sql_dir: str = "",
-    warehouse_dir: str | None = None,
-    as_of: datetime = RUN_TIME,
-) -> DataFrame:
-    """Run a flow as its settings and the catalog say: every source table, then the derived tables.
-
-    Those are the catalog jobs that have a query in ``sql_dir``, or else the account mix; they see the rows
-    that are not deleted. Returns per source table how many rows the run wrote, and how many the target holds
-    and has flagged as deleted.
-    """
-    warehouse, catalog = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "job_catalog")
-    tables = configured_tables(catalog)
-    targets = {table.name: target_table(warehouse, table, data_dir) for table in tables}
-
-    def derive() -> None:
-        default_jobs = ACCOUNT_MIX_JOBS if ACCOUNTS.name in targets else ()
-        loaded = {name: with_deleted_flag(target.read()).where("NOT is_deleted") for name, target in targets.items()}
-        build_derived_tables(jobs_from_catalog(catalog, sql_dir) if sql_dir else default_jobs, loaded, warehouse)
-
-    sources, sizes = read_sources(spark, data_dir, tables), chunk_sizes_of(catalog, list(targets))
-    batch_id = run_flow(sources, flow, warehouse, data_dir, as_of, chunk_sizes=sizes, after_load=derive)
-    figures = f"count_if(load_batch_id = {batch_id})", "count(*)", "count_if(is_deleted)"
-    per_table = (with_deleted_flag(targets[name].read()).selectExpr(literal(name), *figures) for name in targets)
-    return reduce(DataFrame.union, per_table, from_records(spark, [], _RUN_SUMMARY))
+    target.merge(staged.unionByName(materialize(flags), allowMissingColumns=True), combine)
 
 
 def incremental_load(
@@ -176,19 +132,19 @@ def incremental_load(
     data_dir: str,
     *,
     flow: str = INCREMENTAL_FLOW,
+    database: Database | None = None,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """The daily flow for the aging lines. Returns the whole target, with what this run did to each row.
-
-    It moves the flow's watermark, so a flow that has more tables than this one is run by ``nightly_run``.
-    """
+    """The daily flow for the aging lines. Returns the whole target, with what this run did to each row."""
     warehouse = Warehouse(spark, warehouse_dir)
     target = target_table(warehouse, AGING_LINES, data_dir)
-    sources = read_sources(spark, data_dir, [AGING_LINES])
+    sources = read_sources(spark, data_dir, [AGING_LINES], database)
     batch_id = run_flow(sources, flow, warehouse, data_dir, as_of, load_type=INCR)
-    action = f"IF(load_batch_id = {batch_id}, action, '{KEPT}') AS action"
-    return with_deleted_flag(target.read()).selectExpr(*map(quoted, AGING_LINES.columns), action, "is_deleted")
+    action = f"""CASE {batch_id}
+        WHEN insert_batch_id THEN '{INSERTED}' WHEN load_batch_id THEN '{UPDATED}' ELSE '{KEPT}'
+    END AS action"""
+    return target.read().selectExpr(*map(quoted, AGING_LINES.columns), action, "is_deleted")
 
 
 def full_load(
@@ -196,13 +152,14 @@ def full_load(
     data_dir: str,
     *,
     flow: str = HISTORY_FLOW,
+    database: Database | None = None,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """Reload every source table from the configured start. Returns the main columns that all targets share."""
     warehouse = Warehouse(spark, warehouse_dir)
     targets = [target_table(warehouse, table, data_dir) for table in SOURCE_TABLES]
-    sources = read_sources(spark, data_dir, SOURCE_TABLES)
+    sources = read_sources(spark, data_dir, SOURCE_TABLES, database)
     run_flow(sources, flow, warehouse, data_dir, as_of, load_type=FULL)
     stored = (
         target.read().select(*named(table_name=literal(table.name), row_id=quoted(table.key)), *_SHARED_COLUMNS)
@@ -216,13 +173,15 @@ def reconcile_from_source(
     data_dir: str,
     *,
     flow: str = KEY_FLOW,
+    database: Database | None = None,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
     """The key flow for the aging lines: extract all keys, load them, and flag the stored rows they lack."""
     warehouse = Warehouse(spark, warehouse_dir)
     ledger, target = RunLedger(warehouse, as_of, data_dir), target_table(warehouse, AGING_LINES, data_dir)
-    sources, catalog = read_sources(spark, data_dir, [AGING_LINES]), read_input(spark, data_dir, "job_catalog")
+    sources = read_sources(spark, data_dir, [AGING_LINES], database)
+    catalog = read_input(spark, data_dir, "job_catalog")
     with scratch_scope():
         batch_id, [extract] = extract_keys(sources, catalog, flow, warehouse, ledger)
         with ledger.batch(flow, LOAD, batch_id=batch_id, load_type=FULL):

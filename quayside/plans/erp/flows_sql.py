@@ -1,7 +1,7 @@
 """The results of the jobs in ``flows``, as DuckDB SQL."""
 
-from quayside.plans.shared_sql import SETTINGS, SOURCE_JOBS, in_window
-from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SOURCE_TABLES, SourceTable
+from quayside.plans.shared_sql import SETTINGS, in_window
+from quayside.schemas.erp import AGING_LINES, SOURCE_TABLES, SourceTable
 
 _AFTER_FILES = {"string": "nullif({}, '')", "timestamp_ntz": "date_trunc('second', {})"}
 
@@ -12,7 +12,7 @@ def after_files(table: SourceTable) -> str:
     return ", ".join(values)
 
 
-def _extracted(table: SourceTable, flow: str) -> str:
+def extracted_rows(table: SourceTable, flow: str) -> str:
     return f"SELECT {after_files(table)} FROM {table.name.lower()} t WHERE t.{in_window(flow)} AND {table.key} <> -1"
 
 
@@ -22,7 +22,7 @@ _IS_DELETED = """EXISTS (FROM ap_aging_period_lines)
 INCREMENTAL_LOAD_SQL = f"""
 WITH {SETTINGS}, applied AS (
     SELECT s.*, if(t.aging_period_line_id IS NULL, 'INSERTED', 'UPDATED') AS action
-    FROM ({_extracted(AGING_LINES, "MAIN_INCR")}) s LEFT JOIN ods_aging_period_lines t USING (aging_period_line_id)
+    FROM ({extracted_rows(AGING_LINES, "MAIN_INCR")}) s LEFT JOIN ods_aging_period_lines t USING (aging_period_line_id)
     WHERE NOT coalesce(t.last_update_date > s.last_update_date, false)
 )
 SELECT *, {_IS_DELETED} FROM (
@@ -31,23 +31,11 @@ SELECT *, {_IS_DELETED} FROM (
 )
 """
 
-# For a flow whose LOAD_TYPE is INCR.
-NIGHTLY_RUN_SQL = f"""
-WITH {SETTINGS}, {SOURCE_JOBS}
-SELECT * FROM (
-    SELECT 'AP_AGING_PERIOD_LINES' AS table_name, count(*) FILTER (WHERE action <> 'KEPT') AS written_rows,
-           count(*) AS target_rows, count(*) FILTER (WHERE is_deleted) AS deleted_rows
-    FROM ({INCREMENTAL_LOAD_SQL})
-    UNION ALL SELECT 'GL_CODE_COMBINATIONS', count(*), count(*), 0 FROM ({_extracted(ACCOUNTS, "MAIN_INCR")})
-)
-WHERE table_name IN (SELECT job_name FROM source_jobs)
-"""
-
 FULL_LOAD_SQL = f"WITH {SETTINGS} " + " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, {table.key} AS row_id, last_update_date, last_updated_by, creation_date,
            object_version_number, attribute1, attribute2
-    FROM ({_extracted(table, "MAIN_HIST")})
+    FROM ({extracted_rows(table, "MAIN_HIST")})
     """
     for table in SOURCE_TABLES
 )

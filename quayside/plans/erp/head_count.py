@@ -1,96 +1,90 @@
-"""The daily head count of the workforce, from the landed postings of workers to their jobs."""
+"""The daily head count of every department, from the dated steps of the workers' postings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.sql_text import literal, literal_list, name_list, named
+from quayside.functions.sql_text import literal, named
+from quayside.operators.latest import keep_latest
+from quayside.operators.ordered import greatest_before, with_running
 from quayside.plans.defaults import INCREMENTAL_FLOW, RUN_TIME
-from quayside.plans.erp.facts import DayRange, refresh_range
-from quayside.plans.erp.landing import LINE_PLACE, read_by_header
-from quayside.schemas.columns import declare
+from quayside.plans.erp.facts import DayRange, refresh_days, refresh_range
 from quayside.schemas.control import FULL, INCR
-from quayside.schemas.erp import SENTINEL_KEY, SourceTable
 from quayside.sources.inputs import read_input
-from quayside.sources.scratch import scratch_scope
-from quayside.sources.small import from_records
-from quayside.sources.table import Table
+from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.warehouse import Warehouse, read_current
 
-POSTINGS = SourceTable(
-    "HR_POSTINGS",
-    declare("posting_id bigint, last_update_date timestamp_ntz, start_date timestamp_ntz, end_date timestamp_ntz"),
-)
+NO_DEPARTMENT = "UNKNOWN"
 
-_MOVEMENTS = ("joined", "departed", "changed")
 
+def current_spells(postings: DataFrame) -> DataFrame:
+    """Each step's newest version as a spell: ``worker_id``, ``department``, ``first_day`` and the day ``gone_on``.
 
-def daily_movements(versions: DataFrame) -> DataFrame:
-    """Per ``fact_date``, how many postings ``joined``, ``departed``, or ``changed`` after their first day.
-
-    A posting counts from the start to the end date of its newest version, both included. Without a start
-    date it counts from its first recorded change, and without an end date it stays.
+    A step without worker or start, or that ends before it starts, counts nobody. Departments are compared without
+    case and outer spaces.
     """
-    newest_term = f"max_by(struct(start_date, end_date), struct(last_update_date, {name_list(LINE_PLACE)}))"
-    per_day = (
-        versions.where(f"posting_id != {SENTINEL_KEY} AND last_update_date IS NOT NULL")
-        .groupBy("posting_id", *named(day="CAST(last_update_date AS DATE)"))
-        .agg(*named(term=newest_term))
-    )
-    # A posting has one row per day at most.
-    of_posting = "OVER (PARTITION BY posting_id)"
-    span = named(first_day=f"min(day) {of_posting}", last_day=f"max(day) {of_posting}")
-    joins_on = "coalesce(CAST(term.start_date AS DATE), first_day)"
-    gone_on = f"greatest(date_add(CAST(term.end_date AS DATE), 1), {joins_on})"
-    movements = f"""stack(3,
-        IF(day = last_day, {joins_on}, NULL), 'joined',
-        IF(day = last_day AND term.end_date IS NOT NULL, {gone_on}, NULL), 'departed',
-        IF(day > first_day, day, NULL), 'changed'
-    ) AS (fact_date, movement)"""
-    dated = per_day.select("*", *span).selectExpr(movements).where("fact_date IS NOT NULL")
-    return dated.groupBy("fact_date").agg(*named(**{name: f"count_if(movement = '{name}')" for name in _MOVEMENTS}))
-
-
-def refresh_head_count(fact: Table, movements: DataFrame, ranges: Mapping[str, DayRange]) -> None:
-    """Recompute every day of each mode's range: its movements and its ``head_count``."""
-    bounds = [{"mode": mode, "first": days.first, "last": days.last} for mode, days in ranges.items()]
-    calendar = (
-        from_records(fact.spark, bounds, {"mode": "string", "first": "date", "last": "date"})
-        .where("first <= last")
-        .select("mode", *named(fact_date="explode(sequence(first, last))"))
-    )
-    daily = (
-        movements.select("*", *named(mode=f"explode(array({literal_list(ranges)}))"))
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("mode", "fact_date")
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in _MOVEMENTS}))
+    steps = keep_latest(postings, ["posting_id", "sequence_no"], ["last_update_date", "load_row_id"])
+    spells = steps.select(
+        "worker_id",
+        "load_row_id",
+        *named(
+            department=f"coalesce(nullif(upper(trim(department)), ''), '{NO_DEPARTMENT}')",
+            first_day="start_date",
+            gone_on="date_add(coalesce(end_date, DATE '9999-12-30'), 1)",
+        ),
     )
-    # A mode has one row per calendar day.
-    counted = daily.select("*", *named(head_count="sum(joined - departed) OVER (PARTITION BY mode ORDER BY fact_date)"))
-    in_range = " OR ".join(f"mode = {literal(mode)} AND {days.holds('fact_date')}" for mode, days in ranges.items())
-    fact.replace_where(in_range, counted.where(in_range))
+    return spells.where("worker_id IS NOT NULL AND first_day < gone_on")
+
+
+def daily_movements(spells: DataFrame) -> DataFrame:
+    """Per ``department`` and ``fact_date``, how many workers ``joined`` and ``departed``.
+
+    Spells of one worker in one department that overlap or adjoin are one stay, so a second job or a new step
+    counts nobody twice. A spell that prolongs a stay takes back the departure at the stay's earlier end.
+    """
+    held = {"held_until": greatest_before("gone_on")}
+    swept = with_running(spells, ["worker_id", "department"], ["first_day", "load_row_id"], held)
+    movements = """stack(3,
+        IF(first_day <= held_until, NULL, first_day), 1, 0,
+        IF(first_day <= held_until, held_until, NULL), 0, -1,
+        gone_on, 0, 1
+    ) AS (fact_date, joined, departed)"""
+    dated = swept.where("held_until IS NULL OR gone_on > held_until").selectExpr("department", movements)
+    per_day = dated.where("fact_date IS NOT NULL").groupBy("department", "fact_date")
+    return per_day.agg(*named(joined="sum(joined)", departed="sum(departed)"))
+
+
+def daily_head_count(movements: DataFrame, days: DayRange) -> DataFrame:
+    """One row per department and day of the range, with the day's movements and its ``head_count``."""
+    all_days = f"explode(sequence({literal(days.first or days.last)}, {literal(days.last)}))"
+    calendar = movements.select("department").distinct().selectExpr("department", all_days, "0L", "0L")
+    per_day = movements.union(calendar).groupBy("fact_date", "department")
+    # A department has one row per calendar day at most.
+    head_count = "sum(joined - departed) OVER (PARTITION BY department ORDER BY fact_date)"
+    totals = per_day.agg(*named(joined="sum(joined)", departed="sum(departed)"))
+    counted = totals.select("*", *named(head_count=head_count))
+    return counted.where(days.holds("fact_date"))
 
 
 def head_count_fact(
     spark: SparkSession,
     data_dir: str,
     *,
-    modes: Sequence[str] = (FULL, INCR),
+    mode: str = INCR,
     flow: str = INCREMENTAL_FLOW,
     warehouse_dir: str | None = None,
     as_of: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Refresh the stored daily head count for three years (FULL) or since the last extract's start (INCR).
+    """Refresh the stored daily head count since the last extract's start (INCR) or for three years (FULL).
 
-    The fact keeps the days of each mode apart, and is returned whole.
+    The first refresh is always FULL. Changes entered for days before an INCR range show with the next FULL one.
+    Returns the whole fact.
     """
-    events = read_current(spark, data_dir, "run_ledger", warehouse_dir)
-    ranges = {mode: refresh_range(mode, events, flow, as_of) for mode in modes}
     fact = Warehouse(spark, warehouse_dir).table("derived", "head_count")
+    events = read_current(spark, data_dir, "run_ledger", warehouse_dir)
+    days = refresh_range(mode if fact.exists() else FULL, events, flow, as_of)
     with scratch_scope():
-        versions = read_by_header(read_input(spark, data_dir, "landed_lines"), POSTINGS)
-        refresh_head_count(fact, daily_movements(versions), ranges)
-    return fact.read()
+        spells = materialize(current_spells(read_input(spark, data_dir, "hr_postings")))
+        return refresh_days(fact, daily_head_count(materialize(daily_movements(spells)), days), days)

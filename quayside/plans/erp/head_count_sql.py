@@ -1,33 +1,29 @@
-"""The results of the jobs in ``head_count`` on an empty warehouse, as DuckDB SQL."""
+"""The results of the jobs in ``head_count`` on an empty warehouse, as DuckDB SQL that lists every worker's days."""
 
-from quayside.plans.erp.facts_sql import LAST_EXTRACT_DAY
-from quayside.plans.shared_sql import LINES, from_text
-
-
-def _field(name: str, sql_type: str = "timestamp_ntz") -> str:
-    return from_text(f"l.fields[list_position(h.fields, '{name}')]", sql_type, "MM-dd-yyyy HH:mm:ss")
-
-
-HEAD_COUNT_FACT_SQL = f"""
-WITH {LINES}, versions AS (
-    SELECT {_field("POSTING_ID", "bigint")} AS posting_id, {_field("LAST_UPDATE_DATE")} AS changed_at,
-           {_field("START_DATE")} AS starts, {_field("END_DATE")} AS ends, l.modified_at, file_name, l.line_no
-    FROM split_lines l JOIN split_lines h USING (file_name)
-    WHERE l.table_name = 'HR_POSTINGS' AND h.line_no = 1 AND l.line_no > 1 AND len(l.fields) = len(h.fields)
-), postings AS (
-    SELECT posting_id, CAST(min(changed_at) AS DATE) AS first_day,
-           CAST(coalesce(last(starts ORDER BY changed_at, modified_at, file_name, line_no), min(changed_at)) AS DATE)
-               AS from_day,
-           CAST(last(ends ORDER BY changed_at, modified_at, file_name, line_no) AS DATE) AS to_day
-    FROM versions WHERE posting_id <> -1 AND changed_at IS NOT NULL GROUP BY posting_id
+HEAD_COUNT_FACT_SQL = """
+WITH steps AS (
+    SELECT worker_id, coalesce(nullif(upper(trim(department)), ''), 'UNKNOWN') AS department, start_date, end_date
+    FROM hr_postings QUALIFY 1 = row_number() OVER (
+        PARTITION BY posting_id, sequence_no ORDER BY last_update_date DESC NULLS LAST, load_row_id DESC
+    ) AND worker_id IS NOT NULL AND start_date <= coalesce(end_date, start_date)
+), present AS (
+    SELECT DISTINCT worker_id, department, CAST(unnest(generate_series(
+        greatest(start_date, DATE '2021-03-09'), least(end_date, DATE '2024-03-10'), INTERVAL 1 DAY
+    )) AS DATE) AS fact_date
+    FROM steps
+), compared AS (
+    SELECT department, fact_date, count(today) AS head_count, count(*) - count(yesterday) AS joined,
+           count(*) - count(today) AS departed
+    FROM (SELECT *, true AS today FROM present)
+    FULL JOIN (SELECT worker_id, department, fact_date + 1 AS fact_date, true AS yesterday FROM present)
+        USING (worker_id, department, fact_date)
+    GROUP BY department, fact_date
 ), calendar AS (
-    SELECT mode, CAST(unnest(generate_series(opens, DATE '2024-03-10', INTERVAL 1 DAY)) AS DATE) AS fact_date
-    FROM (VALUES ('FULL', DATE '2021-03-10'), ('INCR', {LAST_EXTRACT_DAY})) ranges(mode, opens)
+    SELECT department,
+           CAST(unnest(generate_series(DATE '2021-03-10', DATE '2024-03-10', INTERVAL 1 DAY)) AS DATE) AS fact_date
+    FROM (SELECT DISTINCT department FROM steps)
 )
-SELECT mode, fact_date, (SELECT count(*) FROM postings WHERE from_day = fact_date) AS joined,
-       (SELECT count(to_day) FROM postings WHERE greatest(to_day + 1, from_day) = fact_date) AS departed,
-       (SELECT count(DISTINCT posting_id) FROM versions JOIN postings USING (posting_id)
-        WHERE CAST(changed_at AS DATE) = fact_date AND first_day < fact_date) AS changed,
-       (SELECT count(*) FROM postings WHERE fact_date BETWEEN from_day AND coalesce(to_day, 'infinity')) AS head_count
-FROM calendar
+SELECT fact_date, department, coalesce(joined, 0) AS joined, coalesce(departed, 0) AS departed,
+       coalesce(head_count, 0) AS head_count, true AS refreshed
+FROM calendar LEFT JOIN compared USING (department, fact_date)
 """

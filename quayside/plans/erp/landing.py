@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import parse_record
 from quayside.functions.names import belongs_to, schema_part, table_of_file, table_part
 from quayside.functions.readable import first_unreadable, read_text
-from quayside.functions.sql_text import literal, literal_list, named, quoted
+from quayside.functions.sql_text import literal, named, quoted
 from quayside.operators.conform import compute_once
-from quayside.operators.lookup import Lookup
 from quayside.operators.ordered import position, with_running
+from quayside.operators.records import lines_of_pieces, records_of_lines
 from quayside.plans.erp.catalog import source_jobs
 from quayside.plans.runs.watermark import LOOKBACK_DAYS
 from quayside.schemas.erp import AGING_LINES, LANDED_LINES, SENTINEL_KEY, SOURCE_TABLES, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.table import retry_on_conflict
 from quayside.sources.warehouse import Warehouse
 
 # What a line turns out to be, in the order in which the verdicts are tried.
@@ -39,8 +39,16 @@ LINE_PLACE = ("modified_at", "file_name", "line_no")
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed lines, spread over all cores for parsing."""
-    return read_input(spark, data_dir, "landed_lines", spread_by=["file_name", "line_no"])
+    """The landed lines."""
+    return read_input(spark, data_dir, "landed_lines")
+
+
+def raw_file_records(spark: SparkSession, data_dir: str, *, tables: Sequence[str] | None = None) -> DataFrame:
+    """Cut the files that arrived in pieces into landed lines; all files, or those that belong to some tables."""
+    pieces = read_input(spark, data_dir, "raw_files")
+    if tables is not None:
+        pieces = pieces.where(F.expr(table_of_file("file_name")).isin(list(tables)))
+    return records_of_lines(lines_of_pieces(pieces))
 
 
 def lines_of(lines: DataFrame, table_name: str) -> DataFrame:
@@ -71,26 +79,6 @@ def places_in_header(names: str) -> str:
     return f"transform({names}, name -> CAST(array_position(header, name) AS INT) - 1)"
 
 
-def read_by_header(lines: DataFrame, table: SourceTable) -> DataFrame:
-    """Some of a landed table's columns, found by each file's header, from the lines that fit that header.
-
-    A column that a file lacks, and a value that is unreadable, is null.
-    """
-    lines = lines_of(lines, table.name)
-    wanted = literal_list(name.upper() for name in table.columns)
-    headers = lines.where("line_no = 1").select("file_name", *named(header=parse_record("line")))
-    places = named(width="array_size(header)", places=places_in_header(f"array({wanted})"))
-    per_file = Lookup(headers.select("file_name", *places), ["file_name"])
-
-    placed = per_file.join(lines.where("line_no > 1"), "inner", spread_by=["line_no"])
-    values = {
-        name: read_text(f"get(fields, places[{index}])", sql_type, table.time_layout)
-        for index, (name, sql_type) in enumerate(table.columns.items())
-    }
-    fitting = compute_once(placed, "fields", parse_record("line")).where("array_size(fields) = width")
-    return fitting.select(*LINE_PLACE, *named(**values))
-
-
 def parse_lines(lines: DataFrame, table: SourceTable) -> DataFrame:
     """Read a table's landed lines by position.
 
@@ -129,8 +117,7 @@ def valid_rows(parsed: DataFrame, table: SourceTable) -> DataFrame:
 def quarantine_lines(parsed: DataFrame, warehouse: Warehouse) -> None:
     """Keep every bad line once, with its file, its number and the reason."""
     rejected = parsed.where(IS_BAD).selectExpr(*LANDED_LINES, "verdict AS reason", "failing_column")
-    quarantine = warehouse.table("quarantine", "landed_lines")
-    retry_on_conflict(partial(quarantine.append_missing, rejected, ["file_name", "line_no"]))
+    warehouse.table("quarantine", "landed_lines").append_missing(rejected, LINE_PLACE)
 
 
 def route_files(files: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -55,3 +55,20 @@ SELECT landing_day, CAST(sum(copies) AS BIGINT) AS valid_lines,
        max(lag_days) FILTER (WHERE NOT is_reread) AS max_lag_days
 FROM judged GROUP BY landing_day
 """
+
+_RAW_FIELD = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+
+RAW_FILE_RECORDS_SQL = rf"""
+SELECT file_name, line_no, modified_at, regexp_replace(record, '\r?\n$', '') AS line
+FROM (
+    SELECT file_name, modified_at, unnest(records) AS record, generate_subscripts(records, 1) AS line_no
+    FROM (
+        SELECT file_name, max(modified_at) AS modified_at, regexp_extract_all(
+            regexp_replace(string_agg(content, '' ORDER BY piece_no), '^\x{{FEFF}}', ''),
+            '{_RAW_FIELD}(?:,{_RAW_FIELD})*(?:\r?\n|$)|[^\n]*\n?'
+        ) AS records
+        FROM raw_files GROUP BY file_name
+    )
+)
+WHERE record <> ''
+"""

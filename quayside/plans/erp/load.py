@@ -10,20 +10,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.sql_text import literal, quoted
+from quayside.functions.sql_text import literal, named, quoted
 from quayside.operators.compare import differences
-from quayside.operators.merge import flag_deleted, new_rows, outdated_flags, upsert
+from quayside.operators.merge import changed_flags, new_rows, upsert
 from quayside.plans.defaults import INCREMENTAL_FLOW, RUN_TIME
-from quayside.plans.erp.landing import LINEAGE, parse_lines, quarantine_lines, read_landed, valid_rows
+from quayside.plans.erp.commits import committed_files, pending_lines
+from quayside.plans.erp.landing import (
+    IS_VALID,
+    LINEAGE,
+    lines_of,
+    parse_lines,
+    quarantine_lines,
+    read_landed,
+    valid_rows,
+)
 from quayside.plans.runs.ledger import RunLedger
 from quayside.schemas.columns import declare
 from quayside.schemas.control import INCR, LOAD
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, SourceTable
 from quayside.session import run_together
 from quayside.sources.inputs import read_input
+from quayside.sources.keyed_tables import KeyRangeTable
 from quayside.sources.scratch import materialize, scratch_scope
-from quayside.sources.small import from_records
-from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse, read_current
 
 logger = logging.getLogger(__name__)
@@ -34,26 +42,43 @@ REFUSED_SNAPSHOTS = declare("table_name string, refused_at timestamp_ntz")
 _LOADED_BEFORE = {AGING_LINES.name: "ods_aging_period_lines"}
 
 
-def target_table(warehouse: Warehouse, table: SourceTable, data_dir: str | None = None) -> Table:
+def target_table(warehouse: Warehouse, table: SourceTable, data_dir: str | None = None) -> KeyRangeTable:
     """A source table's copy in the operational store. With ``data_dir`` it starts from what was loaded before."""
-    target, earlier = warehouse.table("ods", table.name), _LOADED_BEFORE.get(table.name)
+    target, earlier = warehouse.keyed_table("ods", table.name, [table.key]), _LOADED_BEFORE.get(table.name)
     return target.start_from(data_dir, earlier) if data_dir and earlier else target
 
 
-def merge_rows(rows: DataFrame, table: SourceTable, target: Table) -> None:
-    """Merge rows with lineage into the target: per key the latest change wins, then the line landed last.
+def merge_parsed(parsed: DataFrame, table: SourceTable, target: KeyRangeTable, warehouse: Warehouse) -> None:
+    """Quarantine the bad lines of ``parse_lines``, drop sentinels and merge the rest into the target.
 
-    The lineage is stored, so the outcome does not depend on the order or the number of merges.
+    Per key the latest change wins, then the line landed last. The lineage is stored, so the outcome does not
+    depend on the order or the number of merges.
     """
-    target.merge_newest(rows, [table.key], [table.change_column, *LINEAGE])
+    merge = partial(target.merge_newest, valid_rows(parsed, table), [table.change_column, *LINEAGE])
+    run_together(warehouse.spark, [partial(quarantine_lines, parsed, warehouse), merge])
 
 
 @scratch_scope()
-def load_lines(lines: DataFrame, table: SourceTable, target: Table, warehouse: Warehouse) -> None:
-    """Parse a table's landed lines once, quarantine the bad ones, drop sentinels and merge the rest."""
-    parsed = materialize(parse_lines(lines, table))
-    merge = partial(merge_rows, valid_rows(parsed, table), table, target)
-    run_together(warehouse.spark, [partial(quarantine_lines, parsed, warehouse), merge])
+def load_lines(lines: DataFrame, table: SourceTable, target: KeyRangeTable, warehouse: Warehouse) -> None:
+    """Parse any of a table's landed lines once and merge them."""
+    merge_parsed(materialize(parse_lines(lines, table)), table, target, warehouse)
+
+
+def commit_parsed(
+    parsed: DataFrame, table: SourceTable, target: KeyRangeTable, warehouse: Warehouse, run_no: int = 1
+) -> None:
+    """Merge the parsed lines of whole files, and then record those files as committed by that run of its batch."""
+    merge_parsed(parsed, table, target, warehouse)
+    totals = named(modified_at="max(modified_at)", run_no=str(run_no), valid_lines=f"count_if({IS_VALID})")
+    committed_files(warehouse, table.name).append(parsed.groupBy("file_name").agg(*totals))
+
+
+@scratch_scope()
+def load_new_lines(lines: DataFrame, table: SourceTable, target: KeyRangeTable, warehouse: Warehouse) -> None:
+    """Merge the table's files that are not committed yet. Without any, nothing is parsed or written."""
+    pending = pending_lines(lines_of(lines, table.name), committed_files(warehouse, table.name))
+    if pending is not None:
+        commit_parsed(materialize(parse_lines(pending, table)), table, target, warehouse)
 
 
 def _load_landed(
@@ -63,7 +88,7 @@ def _load_landed(
     target = target_table(warehouse, table, data_dir)
     ledger = RunLedger(warehouse, as_of, data_dir)
     with ledger.batch(flow, LOAD, load_type=INCR) as batch, batch.job(source="LANDING", target=table.name):
-        load_lines(read_landed(spark, data_dir), table, target, warehouse)
+        load_new_lines(read_landed(spark, data_dir), table, target, warehouse)
     return target.read().selectExpr(*map(quoted, table.columns), "source_file")
 
 
@@ -92,25 +117,38 @@ def load_landed_accounts(
 
 
 def reconcile_deletes(
-    live_keys: DataFrame, table: SourceTable, target: Table, warehouse: Warehouse, as_of: datetime
-) -> bool:
-    """Store a snapshot of the source's keys and flag the target rows that it lacks. No row is removed.
+    live_keys: DataFrame, table: SourceTable, target: KeyRangeTable, warehouse: Warehouse, as_of: datetime
+) -> None:
+    """Store a snapshot of the source's keys and flag the target rows that it lacks, unless it is empty."""
+    if live_keys.isEmpty():
+        refuse_snapshot(table.name, warehouse, as_of)
+    else:
+        snapshot = warehouse.table("ods", table.keys_only().name)
+        snapshot.overwrite(live_keys.select(table.key).distinct())
+        flag_missing(target, snapshot.read())
 
-    An empty snapshot is far more likely a failed extract than an emptied table. It is refused: nothing
-    changes, the refusal is listed in ``control/refused_snapshots``, and the result is False.
+
+def refuse_snapshot(table_name: str, warehouse: Warehouse, as_of: datetime) -> None:
+    """Note in ``control/refused_snapshots`` that a table's flags stay as they were.
+
+    A snapshot without keys is far more likely a failed extract than an emptied table.
     """
-    keys = [table.key]
-    if live_keys.isEmpty():
-        logger.warning("refused an empty key snapshot of %s", table.name)
-        refusal = from_records(warehouse.spark, [{"table_name": table.name, "refused_at": as_of}], REFUSED_SNAPSHOTS)
-        warehouse.table("control", "refused_snapshots").append(refusal)
-        return False
+    logger.warning("no usable key snapshot of %s", table_name)
+    refusal = {"table_name": table_name, "refused_at": as_of}
+    warehouse.table("control", "refused_snapshots").append_records([refusal], REFUSED_SNAPSHOTS)
+
+
+@scratch_scope()
+def flag_missing(target: KeyRangeTable, live_keys: DataFrame) -> None:
+    """Flag the rows whose key is not live, and clear the others' flags. Ranges without a change stay untouched."""
+    flags = materialize(changed_flags(target.read(), live_keys, target.keys))
+    target.merge(flags, partial(apply_flags, target))
+
 
-    snapshot = target_table(warehouse, table.keys_only())
-    snapshot.overwrite(live_keys.select(*keys).distinct())
-    live = snapshot.read()
-    target.rewrite(outdated_flags(target.read(), live, keys), lambda stored: flag_deleted(stored, live, keys))
-    return True
+def apply_flags(target: KeyRangeTable, rows: DataFrame) -> DataFrame:
+    """Within a merge, use up the rows of ``changed_flags`` to set ``is_deleted`` on the other rows of their keys."""
+    flag = F.expr(f"coalesce(max(now_deleted) {target.over_key}, is_deleted)")
+    return with_deleted_flag(rows).withColumn("is_deleted", flag).where("now_deleted IS NULL").drop("now_deleted")
 
 
 def with_deleted_flag(stored: DataFrame) -> DataFrame:
@@ -135,8 +173,9 @@ def merge_upsert(
 ) -> DataFrame:
     """Merge the whole aging source into its target by key: matched rows are replaced, the others inserted."""
     target = target_table(Warehouse(spark, warehouse_dir), AGING_LINES, data_dir)
-    target.overwrite(upsert(target.read(), read_input(spark, data_dir, "ap_aging_period_lines"), keys))
-    return target.read().selectExpr(*map(quoted, AGING_LINES.columns), "action")
+    merged = upsert(target.read(), read_input(spark, data_dir, "ap_aging_period_lines"), keys)
+    target.overwrite(merged.drop("last_upsert_action").withColumnRenamed("action", "last_upsert_action"))
+    return target.read().selectExpr(*map(quoted, AGING_LINES.columns), "last_upsert_action AS action")
 
 
 def merge_insert_only(

@@ -14,19 +14,23 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.readable import is_number_type
 from quayside.functions.sql_text import literal, named, quoted
 from quayside.functions.times import format_time
 from quayside.operators.chunks import assign_chunks
+from quayside.operators.conform import conform
 from quayside.operators.ordered import number_rows
 from quayside.plans.runs.ledger import Batch
 from quayside.plans.runs.settings import ChangeWindow
 from quayside.schemas.columns import declare
 from quayside.schemas.erp import SENTINEL_KEY, SourceTable
 from quayside.session import MAX_CONCURRENT_ACTIONS, run_together
-from quayside.sources.csv_files import read_chunks, swap_in, write_chunks
+from quayside.sources.csv_files import deal_chunks, keep_chunks, read_chunks, swap_in, write_chunks
+from quayside.sources.database import Database, read_changes, read_in_ranges
 from quayside.sources.inputs import read_input
+from quayside.sources.scratch import materialize
 from quayside.sources.warehouse import Warehouse
 
 # The sentinel holds -1 in numbers, this text in strings, the run's time in these two columns and this
@@ -46,10 +50,21 @@ class Source:
 
     table: SourceTable
     rows: DataFrame
+    database: Database | None = None
+
+    @classmethod
+    def in_database(cls, spark: SparkSession, database: Database, table: SourceTable) -> Source:
+        """The table of that name in a database, with the declared columns."""
+        return cls(table, conform(read_in_ranges(spark, database, table.name, table.key), table.columns), database)
 
     def changed_in(self, window: ChangeWindow) -> Source:
-        """The rows whose last change lies in the window."""
-        return Source(self.table, self.rows.where(window.holds(self.table.change_column)))
+        """The rows whose last change lies in the window. From a database they are fetched once, in even ranges."""
+        table, rows = self.table, self.rows
+        if self.database and window.start:
+            names = table.name, table.key, table.change_column
+            fetched = read_changes(rows.sparkSession, self.database, *names, window.start, window.end)
+            return Source(table, materialize(conform(fetched, table.columns)))
+        return Source(table, rows.where(window.holds(table.change_column)))
 
     def keys_only(self) -> Source:
         """All keys, as the source of a key extract."""
@@ -72,41 +87,56 @@ class Extract:
         """The number of files. No rows still make one."""
         return max((self.row_count + self.chunk_size - 1) // self.chunk_size, 1)
 
-    def lines(self, as_of: datetime) -> DataFrame:
+    def lines(self, as_of: datetime, only_chunks: Sequence[int] | None = None) -> DataFrame:
         """What the files hold: the rows with their times as text, and one sentinel per chunk.
 
-        ``row_num`` is a row's place in the whole extract, and 0 where ``is_sentinel``.
+        The one shuffle deals every chunk to a task. ``row_num`` is a row's place in the whole extract, and 0
+        where ``is_sentinel``.
         """
-        in_chunk = f"row_number() OVER (PARTITION BY chunk_no ORDER BY {quoted(self.table.key)})"
-        row_num = f"{self.rows_before} + (chunk_no - 1) * {self.chunk_size} + {in_chunk} AS row_num"
-        data = self.rows.selectExpr("chunk_no", row_num, *_as_text(self.table), "false AS is_sentinel")
-        return data.union(self._chunk_numbers().selectExpr("chunk_no", "0L", *_sentinel(self.table, as_of), "true"))
+        data = self.rows.selectExpr("chunk_no", *as_text(self.table), "false AS is_sentinel")
+        lines = data.union(self.chunk_numbers().selectExpr("chunk_no", *_sentinel(self.table, as_of), "true"))
+        if only_chunks is not None:
+            lines = lines.where(F.col("chunk_no").isin(list(only_chunks)))
+        in_chunk = f"row_number() OVER (PARTITION BY task_no, chunk_no ORDER BY is_sentinel, {quoted(self.table.key)})"
+        row_num = f"IF(is_sentinel, 0L, {self.rows_before} + (chunk_no - 1) * {self.chunk_size} + {in_chunk})"
+        dealt = deal_chunks(lines, self.chunks)
+        return dealt.selectExpr("chunk_no", f"{row_num} AS row_num", *map(quoted, self.table.columns), "is_sentinel")
 
     def files(self) -> DataFrame:
         """One row per file, with its number of rows and its lowest and highest key."""
         key = quoted(self.table.key)
-        keys = self.rows.selectExpr("chunk_no", key).union(self._chunk_numbers().selectExpr("chunk_no", "NULL"))
+        keys = self.rows.selectExpr("chunk_no", key).union(self.chunk_numbers().selectExpr("chunk_no", "NULL"))
         described = named(table_name=literal(self.table.name), is_bulk=literal(self.is_bulk))
         contents = named(data_rows=f"count({key})", first_id=f"min({key})", last_id=f"max({key})")
         return keys.groupBy("chunk_no").agg(*described, *contents).select(*EXTRACT_FILES)
 
-    def _chunk_numbers(self) -> DataFrame:
+    def chunk_numbers(self) -> DataFrame:
+        """One row per planned ``chunk_no``."""
         return self.rows.sparkSession.range(1, self.chunks + 1, numPartitions=1).toDF("chunk_no")
 
 
-def read_sources(spark: SparkSession, data_dir: str, tables: Sequence[SourceTable]) -> list[Source]:
-    """The tables with their rows from the data folder."""
+def read_sources(
+    spark: SparkSession, data_dir: str, tables: Sequence[SourceTable], database: Database | None = None
+) -> list[Source]:
+    """The tables with their rows from the database if there is one, and otherwise from the data folder."""
+    if database:
+        return [Source.in_database(spark, database, table) for table in tables]
     return [Source(table, read_input(spark, data_dir, table.name.lower())) for table in tables]
 
 
 def plan_extract(source: Source, chunk_size: int, bulk_rows: int = 0) -> Extract:
     """Divide rows by ascending key into chunks of ``chunk_size``; up to ``bulk_rows`` stay in one chunk."""
-    if bulk_rows and (row_count := source.rows.count()) <= bulk_rows:
-        return Extract(source.table, source.rows.selectExpr("*", "1L AS chunk_no"), row_count, bulk_rows)
     rows, row_count = assign_chunks(source.rows, source.table.key, chunk_size)
+    if bulk_rows and row_count <= bulk_rows:
+        return Extract(source.table, source.rows.selectExpr("*", "1L AS chunk_no"), row_count, bulk_rows)
     return Extract(source.table, rows, row_count, chunk_size, row_count > bulk_rows)
 
 
+def run_token(as_of: datetime, batch: Batch | None = None) -> str:
+    """What the names of one run's files have in common."""
+    return f"{as_of:%Y%m%d%H%M%S}" + (f"_{batch.id}" if batch else "")
+
+
 def extract_row_range(source: Source, row_from: int, row_to: int) -> Extract:
     """One range of an extract again, as a single chunk: rows ``row_from`` up to but excluding ``row_to``."""
     key = quoted(source.table.key)
@@ -132,29 +162,35 @@ class Outbox:
         as_of: datetime,
         batch: Batch | None = None,
         at_once: int = MAX_CONCURRENT_ACTIONS,
-    ) -> None:
-        """Write the extracts' files, as jobs of the batch if there is one.
+        keep_lines: bool = False,
+    ) -> list[DataFrame]:
+        """Write the extracts' files, as jobs of the batch if there is one, and return their lines.
+
+        With ``keep_lines`` those are stored on the way, so that using them takes no second pass over the source.
 
         Only when all are complete do they replace the previous run's, which move to the archive. So a run
         that stops, and its rerun, never leave a file half written or there twice.
         """
         spark, fresh = self._warehouse.spark, self._warehouse.folder("incoming", uuid4().hex)
-        run_token = f"{as_of:%Y%m%d%H%M%S}" + (f"_{batch.id}" if batch else "")
 
-        def write(extract: Extract) -> None:
+        def write(extract: Extract) -> DataFrame:
             with batch.job(source=extract.table.name, target="OUTBOX") if batch else nullcontext():
-                folder = f"{fresh}/{extract.table.name}"
-                write_chunks(extract.lines(as_of), extract.chunks, extract.table, folder, run_token)
+                lines = keep_chunks(extract.lines(as_of)) if keep_lines else extract.lines(as_of)
+                write_chunks(lines, extract.table, f"{fresh}/{extract.table.name}", run_token(as_of, batch))
+            return lines
 
-        run_together(spark, [partial(write, extract) for extract in extracts], at_once)
+        written = run_together(spark, [partial(write, extract) for extract in extracts], at_once)
         swap_in(spark, fresh, self.path, self._warehouse.folder("archive", self._name))
+        return written
 
     def read(self, table: SourceTable) -> DataFrame:
         """The typed rows of a table's files, sentinels included, with their ``source_file``."""
         return read_chunks(self._warehouse.spark, table, f"{self.path}/{table.name}")
 
 
-def _as_text(table: SourceTable) -> list[str]:
+def as_text(table: SourceTable) -> list[str]:
+    """The table's columns with their times in the layout of its files."""
+
     def value(name: str, sql_type: str) -> str:
         return format_time(quoted(name), table.time_layout) if sql_type == "timestamp_ntz" else quoted(name)
 

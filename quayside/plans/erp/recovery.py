@@ -3,36 +3,28 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date, datetime
-from functools import partial
+from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql_text import literal, named, quoted
 from quayside.operators.lookup import Lookup
 from quayside.plans.defaults import INCREMENTAL_FLOW, RUN_TIME
-from quayside.plans.erp.landing import (
-    IS_VALID,
-    in_load_order,
-    landed_files,
-    lines_of,
-    parse_lines,
-    quarantine_lines,
-    read_landed,
-    valid_rows,
-)
-from quayside.plans.erp.load import merge_rows, target_table
+from quayside.plans.erp.commits import FILE_KEY, committed_files, lines_of_files, pending_files
+from quayside.plans.erp.landing import in_load_order, landed_files, lines_of, parse_lines, read_landed, valid_rows
+from quayside.plans.erp.load import commit_parsed, target_table
 from quayside.plans.runs.ledger import RunLedger
 from quayside.schemas.columns import declare
 from quayside.schemas.control import LOAD
 from quayside.schemas.erp import AGING_LINES, SourceTable
-from quayside.session import run_together
+from quayside.sources.keyed_tables import KeyRangeTable
 from quayside.sources.scratch import materialize, scratch_scope
-from quayside.sources.small import from_records, read_configuration
+from quayside.sources.small import from_records
 from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse
 
-COMMITTED_FILES = declare("file_name string, load_order bigint, run_no int, valid_lines bigint")
+FILE_EFFECTS = declare("file_name string, load_order bigint, run_no int, valid_lines bigint, rows_in_target bigint")
 LOADED_DAYS = declare("load_day date, inserted bigint, updated bigint, stale bigint, target_rows bigint")
 
 
@@ -40,11 +32,6 @@ class LoadStopped(RuntimeError):
     """A load used up its allowance of files before it was done. Run it again to go on."""
 
 
-def committed_files(warehouse: Warehouse, table: SourceTable) -> Table:
-    """The landed files that have taken effect in the table's target."""
-    return warehouse.table("control", f"{table.name}_committed_files")
-
-
 @scratch_scope()
 def load_pending_files(
     lines: DataFrame,
@@ -58,54 +45,39 @@ def load_pending_files(
     """Merge the table's files that are not committed yet, in load order, a group at a time.
 
     All that a run needs is in the warehouse: the committed files, and in the ledger the unfinished
-    batch, which it takes up again. A group counts as committed only after its merge, and merging it a
-    second time changes nothing, so every file takes effect exactly once wherever a run stops. With
-    ``max_files``, the run stops after that many and raises ``LoadStopped`` if more are waiting.
+    batch, which it takes up again. With ``max_files``, the run stops after that many and raises
+    ``LoadStopped`` if more are waiting.
     """
-    committed = committed_files(warehouse, table)
     this_load = {"flow": flow, "batch_name": LOAD, "job_type": "RESUMABLE_LOAD", "job_target": table.name}
     unfinished = ledger.unfinished_batch(**this_load)
     resumed = {"batch_id": unfinished.batch_id, "start_date": unfinished.start_date} if unfinished else {}
     run_no = unfinished.runs + 1 if unfinished else 1
 
     with ledger.batch(**this_load, **resumed):
-        files, done = landed_files(lines_of(lines, table.name)), 0
-        if committed.exists():
-            files, done = files.join(committed.read(), "file_name", "left_anti"), committed.read().count()
-        files = materialize(files)
+        files = materialize(pending_files(lines_of(lines, table.name), committed_files(warehouse, table.name)))
         waiting = files.count()
-        pending = in_load_order(files, waiting).selectExpr(
-            "file_name", "modified_at", f"load_order + {done} AS load_order", f"{run_no} AS run_no"
-        )
-
-        last = done + (waiting if max_files is None else min(max_files, waiting))
-        for before in range(done, last, files_per_commit):
+        pending, last = in_load_order(files, waiting), waiting if max_files is None else min(max_files, waiting)
+        for before in range(0, last, files_per_commit):
             group = pending.where(f"load_order > {before} AND load_order <= {min(before + files_per_commit, last)}")
-            _commit_files(lines, group, table, warehouse)
-        if last < done + waiting:
-            raise LoadStopped(f"{done + waiting - last} files of {table.name} are still to be loaded")
-
-
-@scratch_scope()
-def _commit_files(lines: DataFrame, group: DataFrame, table: SourceTable, warehouse: Warehouse) -> None:
-    # Every line takes its file's time, so that ties between files follow the load order.
-    files = Lookup(group, ["file_name"])
-    parsed = materialize(parse_lines(files.join(lines.drop("modified_at"), "inner", spread_by=["line_no"]), table))
-    merge = partial(merge_rows, valid_rows(parsed, table), table, target_table(warehouse, table))
-    run_together(warehouse.spark, [partial(quarantine_lines, parsed, warehouse), merge])
-
-    counts = parsed.groupBy("file_name", "load_order", "run_no").agg(*named(valid_lines=f"count_if({IS_VALID})"))
-    committed_files(warehouse, table).append(counts)
+            with scratch_scope():
+                # Every line takes its file's time, so that ties between files follow the load order.
+                times = Lookup(group.select(*FILE_KEY), ["file_name"])
+                timed = times.join(lines.drop("modified_at"), "inner", spread_by=["line_no"])
+                parsed = materialize(parse_lines(timed, table))
+                commit_parsed(parsed, table, target_table(warehouse, table), warehouse, run_no)
+        if last < waiting:
+            raise LoadStopped(f"{waiting - last} files of {table.name} are still to be loaded")
 
 
 def file_effects(warehouse: Warehouse, table: SourceTable) -> DataFrame:
-    """The committed files, each with the number of target rows that now come from it."""
-    committed = committed_files(warehouse, table)
+    """The committed files in load order, each with the number of target rows that now come from it."""
+    committed = committed_files(warehouse, table.name)
     if not committed.exists():
-        return from_records(warehouse.spark, [], COMMITTED_FILES | {"rows_in_target": "bigint"})
+        return from_records(warehouse.spark, [], FILE_EFFECTS)
+    files = in_load_order(committed.read().select("*", *named(table_name=literal(table.name))))
     origins = target_table(warehouse, table).read().groupBy(*named(file_name="source_file")).count()
-    with_origins = committed.read().join(origins, "file_name", "left")
-    return with_origins.select(*COMMITTED_FILES, *named(rows_in_target="coalesce(count, 0)"))
+    with_origins = files.join(origins, "file_name", "left").select("*", *named(rows_in_target="coalesce(count, 0)"))
+    return with_origins.select(*FILE_EFFECTS)
 
 
 def resume_stopped_load(
@@ -149,47 +121,54 @@ def daily_changes(rows: DataFrame, stored: DataFrame, table: SourceTable) -> Dat
 
 @scratch_scope()
 def catch_up(
-    lines: DataFrame, table: SourceTable, target: Table, warehouse: Warehouse, days_per_commit: int = 31
-) -> Table:
-    """Apply the landing days that the target has not seen, oldest first; return the table of finished days.
+    lines: DataFrame, table: SourceTable, target: KeyRangeTable, warehouse: Warehouse, days_per_commit: int = 31
+) -> None:
+    """Apply the files that the target has not taken, oldest landing day first, and note what each day changed.
 
-    The last finished day is the target's bookmark and changes together with its rows, so a run that was
-    stopped resumes at the first unfinished day. A finished day is not read again.
+    A day's figures can be worked out only before its merge, so they are stored first, in one write with the names
+    of its files. After a stop such files are merged again without being counted again. A file that lands on a
+    finished day reopens it, and what it changes is added to that day's figures.
     """
-    spark, report = warehouse.spark, warehouse.table("control", f"{table.name}_loaded_days")
-    if target.bookmark:
-        lines = lines.where(f"CAST(modified_at AS DATE) > {literal(date.fromisoformat(target.bookmark))}")
-    parsed = materialize(parse_lines(lines, table))
-    rows = valid_rows(parsed, table).select("*", *named(load_day="CAST(source_modified_at AS DATE)"))
-    list_days = partial(read_configuration, rows.select("load_day").distinct(), "days to catch up")
-    pending, _ = run_together(spark, [list_days, partial(quarantine_lines, parsed, warehouse)])
-    days = sorted(row.load_day for row in pending)
-    if not days and not report.exists():
-        report.overwrite(from_records(spark, [], LOADED_DAYS))
-
-    for start in range(0, len(days), days_per_commit):
-        first, last = days[start], days[start : start + days_per_commit][-1]
-        due = rows.where(f"load_day BETWEEN {literal(first)} AND {literal(last)}")
+    steps, committed = _catch_up_steps(warehouse, table), committed_files(warehouse, table.name)
+    pending = materialize(pending_files(lines_of(lines, table.name), committed))
+
+    def parse(files: DataFrame) -> DataFrame:
+        return materialize(parse_lines(lines_of_files(lines, Lookup(files, ["file_name"])), table))
+
+    if steps.exists():
+        interrupted, pending = (pending.join(steps.read(), FILE_KEY, how) for how in ("left_semi", "left_anti"))
+        if not interrupted.isEmpty():
+            commit_parsed(parse(interrupted), table, target, warehouse)
+
+    # One row per calendar day.
+    days = sorted(day for (day,) in pending.selectExpr("CAST(modified_at AS DATE)").distinct().collect())
+    for group in batched(days, days_per_commit):
+        files = pending.where(f"CAST(modified_at AS DATE) BETWEEN {literal(group[0])} AND {literal(group[-1])}")
+        parsed = parse(files)
+        due = valid_rows(parsed, table).select("*", *named(load_day="CAST(source_modified_at AS DATE)"))
         changes = daily_changes(due, target.read() if target.exists() else due.where("false"), table)
-        with target.transaction():
-            target.set_bookmark(last.isoformat())
-            merge = partial(merge_rows, due.drop("load_day"), table, target)
-            run_together(spark, [partial(_record_days, changes, first, report), merge])
-    return report
+        sized = changes.select("*", *named(target_rows="sum(inserted) OVER (ORDER BY load_day NULLS FIRST)"))
+        steps.append(sized.where("load_day IS NOT NULL").unionByName(files.select(*FILE_KEY), allowMissingColumns=True))
+        commit_parsed(parsed, table, target, warehouse)
+
+
+def loaded_days(warehouse: Warehouse, table: SourceTable) -> DataFrame:
+    """What each landing day that ``catch_up`` applied has changed, and the target's size after it."""
+    steps = _catch_up_steps(warehouse, table)
+    if not steps.exists():
+        return from_records(warehouse.spark, [], LOADED_DAYS)
+    sums = {name: f"sum({name})" for name in ("inserted", "updated", "stale")}
+    days = steps.read().where("load_day IS NOT NULL").groupBy("load_day")
+    return days.agg(*named(**sums, target_rows="max(target_rows)"))
 
 
-def _record_days(changes: DataFrame, first: date, report: Table) -> None:
-    """Store the days of one commit with the target's size after each, in place of any unfinished attempt."""
-    records, size = [], 0
-    for day in sorted(read_configuration(changes, "days to catch up"), key=lambda row: row.load_day or date.min):
-        size += day.inserted
-        if day.load_day:
-            records.append(day.asDict() | {"target_rows": size})
-    report.replace_where(f"load_day >= {literal(first)}", from_records(report.spark, records, LOADED_DAYS))
+def _catch_up_steps(warehouse: Warehouse, table: SourceTable) -> Table:
+    """Rows of two kinds: the figures of a day, and a file whose lines those figures include."""
+    return warehouse.table("control", f"{table.name}_catch_up")
 
 
 def catch_up_daily_loads(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Apply the daily aging extracts that piled up during an outage, and report what each day changed."""
     warehouse = Warehouse(spark, warehouse_dir)
-    target = target_table(warehouse, AGING_LINES, data_dir)
-    return catch_up(read_landed(spark, data_dir), AGING_LINES, target, warehouse).read()
+    catch_up(read_landed(spark, data_dir), AGING_LINES, target_table(warehouse, AGING_LINES, data_dir), warehouse)
+    return loaded_days(warehouse, AGING_LINES)

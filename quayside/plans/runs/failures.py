@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.log_text import error_blocks, error_summary
-from quayside.functions.sql_text import literal, name_list, named
+from quayside.functions.sql_text import literal, named
 from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import Lookup
 from quayside.plans.defaults import RUN_TIME
 from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.logs import HAS_FAILED, LOG_ORDER
 from quayside.plans.runs.status import RUN_KEY
-from quayside.schemas.control import FAILED, LOAD, RUN_LEDGER, RUNNING
+from quayside.schemas.control import FAILED, LOAD, RUNNING
 from quayside.sources.inputs import read_input
-from quayside.sources.scratch import scratch_scope
+from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.warehouse import Warehouse
 
 _CHAIN = ["flow", "batch_name"]
@@ -34,32 +34,31 @@ def handle_failures(attempts: DataFrame, ledger: RunLedger) -> DataFrame:
     """Record every flow's latest failure, unless it is recorded already; return the new error rows.
 
     Each row has a summary of the task's newest log, and the batch and job that were running. Those are
-    set to FAILED in the ledger. A failure outside any running job gets a failed job of its own.
+    set to FAILED in the ledger. A failure outside any running job gets a failed job of its own. The events
+    follow from the stored error rows alone, so a run that stops between the two writes is finished by the next.
     """
     latest, errors = latest_failures(attempts), ledger.errors
     if errors.exists():
         latest = latest.join(errors.read().selectExpr("attempt_id AS failed_attempt"), "failed_attempt", "left_anti")
     failures = Lookup(latest, _CHAIN)
+    running = materialize(keep_latest(ledger.events(), RUN_KEY, ["event_seq"]).where(f"status = '{RUNNING}'"))
 
-    described = (
-        failures.rows.join(_log_summaries(attempts, failures), _CHAIN, "left")
-        .join(_stopped_runs(ledger.events(), failures), _CHAIN, "left")
-        .selectExpr("*", "job.job_id AS running_job_id")
+    described = failures.rows.join(_log_summaries(attempts, failures), _CHAIN, "left").join(
+        _stopped_runs(running, failures), _CHAIN, "left"
     )
     found = ledger.with_new_ids(described, ["job_id"], order_by=["running_job_id", *_CHAIN]).selectExpr(
         *_CHAIN,
         "failed_attempt AS attempt_id",
         "failed_task AS task_id",
         "error_summary",
-        "batch.batch_id",
+        "batch_id",
         "running_job_id",
         "coalesce(running_job_id, job_id) AS job_id",
-        "batch",
-        "job",
+        f"{ledger.last_id('event_seq')}L AS last_event_seq",
     )
-    recorded = errors.append(found.drop("batch", "job"))
-    ledger.append(_failed_events(found, ledger.now()))
-    return recorded
+    recorded = errors.append(found)
+    ledger.append(_missing_events(errors.read().where("attempt_id IS NOT NULL"), running, ledger))
+    return recorded.drop("last_event_seq")
 
 
 def _log_summaries(attempts: DataFrame, failures: Lookup) -> DataFrame:
@@ -68,28 +67,30 @@ def _log_summaries(attempts: DataFrame, failures: Lookup) -> DataFrame:
     return newest.select(*_CHAIN, *named(error_summary=error_summary(error_blocks("content"))))
 
 
-def _stopped_runs(events: DataFrame, failures: Lookup) -> DataFrame:
-    """The last events of the highest running ``batch`` and ``job``. A load's job must be the failed task."""
-    running = keep_latest(events, RUN_KEY, ["event_seq"]).where(f"status = '{RUNNING}'")
-    event = f"struct({name_list(RUN_LEDGER)})"
-    return (
-        failures.join(running, "inner", spread_by=["event_seq"])
-        .groupBy(*_CHAIN)
-        .agg(
-            *named(
-                batch=f"max_by({event}, batch_id) FILTER (WHERE job_id IS NULL)",
-                job=f"max_by({event}, job_id) FILTER (WHERE batch_name != '{LOAD}' OR job_target = failed_task)",
-            )
-        )
+def _stopped_runs(running: DataFrame, failures: Lookup) -> DataFrame:
+    """The highest running batch and job. A load's job must be the failed task."""
+    highest = named(
+        batch_id="max(batch_id) FILTER (WHERE job_id IS NULL)",
+        running_job_id=f"max(job_id) FILTER (WHERE batch_name != '{LOAD}' OR job_target = failed_task)",
     )
-
-
-def _failed_events(found: DataFrame, now: datetime) -> DataFrame:
-    stopped = found.selectExpr("inline(array_compact(array(batch, job)))").drop("event_time")
-    own_jobs = found.where("job IS NULL").select(
-        *_CHAIN, "batch_id", "job_id", *named(job_target="task_id", start_date=literal(now))
+    return failures.join(running, "inner", spread_by=["event_seq"]).groupBy(*_CHAIN).agg(*highest)
+
+
+def _missing_events(errors: DataFrame, running: DataFrame, ledger: RunLedger) -> DataFrame:
+    """FAILED events for the runs that an error row names and that have had no event since it was written."""
+    batch_and_job = "stack(2, true, batch_id, false, job_id) AS (is_batch, id)"
+    named_runs = errors.selectExpr(*_CHAIN, "last_event_seq", batch_and_job)
+    blamed = named_runs.groupBy(*_CHAIN, "is_batch", "id").agg(*named(blamed_at="max(last_event_seq)"))
+    identified = running.select("*", *named(is_batch="job_id IS NULL", id="coalesce(job_id, batch_id)"))
+    stopped = identified.join(blamed, [*_CHAIN, "is_batch", "id"]).where("event_seq <= blamed_at").drop("event_time")
+
+    now = literal(ledger.now())
+    own_jobs = (
+        errors.where("running_job_id IS NULL")
+        .join(ledger.events().select("job_id").distinct(), "job_id", "left_anti")
+        .select(*_CHAIN, "batch_id", "job_id", *named(job_target="task_id", start_date=now))
     )
-    closing = {"status": F.lit(FAILED), "end_date": F.expr(literal(now))}
+    closing = {"status": F.lit(FAILED), "end_date": F.expr(now)}
     return stopped.unionByName(own_jobs, allowMissingColumns=True).withColumns(closing)
 
 

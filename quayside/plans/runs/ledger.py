@@ -1,14 +1,13 @@
-"""Writing to the run ledger. Events are only ever appended, and several flows may write at the same time."""
+"""Writing to the run ledger. Events are only ever appended; flows of one application may write at the same time."""
 
 from __future__ import annotations
 
-import json
 import logging
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,13 +19,15 @@ from quayside.plans.runs.status import IS_BATCH_EVENT, RUN_KEY
 from quayside.schemas.control import COMPLETED, ERRORS, FAILED, RUN_LEDGER, RUNNING
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.small import from_records
-from quayside.sources.table import retry_on_conflict
 from quayside.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 _COUNTERS = ("event_seq", "batch_id", "job_id")
 
+# Per ledger, the highest values that this application has handed out, whether or not they are written yet.
+_taken: dict[str, dict[str, int]] = {}
+
 
 class RunLedger:
     """The warehouse's ledger and table of ``errors``, as a run that started at ``as_of`` writes to them.
@@ -39,6 +40,7 @@ class RunLedger:
         self.errors = warehouse.table("control", "errors")
         self._table = warehouse.working_copy("run_ledger", data_dir)
         self._started = time.monotonic()
+        self._has_read_counters = False
 
     def events(self) -> DataFrame:
         """All events so far."""
@@ -60,35 +62,40 @@ class RunLedger:
         stamped = conform(events.select("*", *named(event_time=literal(self.now()))), RUN_LEDGER)
         counters = ["event_seq", new_id] if new_id else ["event_seq"]
         numbered = self.with_new_ids(stamped, counters, order_by=[*RUN_KEY, "job_source"])
-        return retry_on_conflict(partial(self._table.append, numbered))
+        return self._table.append(numbered)
+
+    def record(self, event: dict) -> None:
+        """Append one event of the run itself."""
+        stamp = {"event_seq": self.next_id("event_seq"), "event_time": self.now()}
+        self._table.append_records([event | stamp], RUN_LEDGER)
 
-    def record(self, *events: dict) -> None:
-        """Append a few events of the run itself, in the order given."""
-        first = self._reserve("event_seq", len(events)) + 1
-        stamped = [event | {"event_seq": seq, "event_time": self.now()} for seq, event in enumerate(events, first)]
-        retry_on_conflict(partial(self._table.append, from_records(self._table.spark, stamped, RUN_LEDGER)))
+    def next_id(self, counter: str) -> int:
+        """A new value of ``event_seq``, ``batch_id`` or ``job_id``."""
+        return self._reserve(counter, 1) + 1
+
+    def last_id(self, counter: str) -> int:
+        """The highest value of a counter that is in use."""
+        return self._reserve(counter, 0)
 
     @contextmanager
     def batch(self, flow: str, batch_name: str, **details: object) -> Iterator[Batch]:
-        """Record a batch as RUNNING and, after the block, as COMPLETED or FAILED together with its jobs.
+        """Record a batch as RUNNING and, after the block, as COMPLETED or FAILED.
 
         ``details`` are further ledger columns. With a ``batch_id`` among them, no new id is drawn. The error
         of a failed batch goes to the error table and is raised again.
         """
         row = {"flow": flow, "batch_name": batch_name, "start_date": self.now()} | details
         if "batch_id" not in row:
-            row["batch_id"] = self._reserve("batch_id", 1) + 1
+            row["batch_id"] = self.next_id("batch_id")
         self.record(row | {"status": RUNNING})
-        batch = Batch(self, row)
         try:
-            yield batch
+            yield Batch(self, row)
         except BaseException as error:
-            self._close(batch, row, FAILED)
+            self._close(row, FAILED)
             summary = f"{type(error).__name__}: {error}".partition("\n")[0]
-            failure = from_records(self._table.spark, [row | {"error_summary": summary}], ERRORS)
-            retry_on_conflict(partial(self.errors.append, failure))
+            self.errors.append_records([row | {"error_summary": summary}], ERRORS)
             raise
-        self._close(batch, row, COMPLETED)
+        self._close(row, COMPLETED)
 
     def unfinished_batch(self, **described: str) -> Row | None:
         """The last batch with these column values, unless it completed: ``batch_id``, ``start_date``, ``runs``."""
@@ -109,31 +116,26 @@ class RunLedger:
         )
         return last if last and last.status != COMPLETED else None
 
-    def _close(self, batch: Batch, row: dict, status: str) -> None:
-        logger.info("%s batch %s of %s: %s", row["batch_name"], batch.id, row["flow"], status)
-        first = self._reserve("job_id", len(batch.finished_jobs)) + 1
-        jobs = (job | {"job_id": job_id} for job_id, job in enumerate(batch.finished_jobs, first))
-        self.record(*jobs, row | {"status": status, "end_date": self.now()})
+    def _close(self, row: dict, status: str) -> None:
+        logger.info("%s batch %s of %s: %s", row["batch_name"], row["batch_id"], row["flow"], status)
+        self.record(row | {"status": status, "end_date": self.now()})
 
     def _reserve(self, counter: str, count: int) -> int:
-        """Take the next ``count`` values of a counter; return the value before the first.
-
-        The highest values taken are the table's bookmark, so no two runs are given the same ones.
-        """
-
-        def take() -> int:
-            with self._table.transaction():
-                highest = json.loads(self._table.bookmark) if self._table.bookmark else self._highest_in_events()
-                self._table.set_bookmark(json.dumps(highest | {counter: highest[counter] + count}))
-            return highest[counter]
-
-        return retry_on_conflict(take)
-
-    def _highest_in_events(self) -> dict[str, int]:
-        if not self._table.exists():
-            return dict.fromkeys(_COUNTERS, 0)
-        highest = {counter: f"coalesce(max({counter}), 0)" for counter in _COUNTERS}
-        return self.events().agg(*named(**highest)).first().asDict()
+        """Take the next ``count`` values of a counter; return the value before the first."""
+        with self._table.lock:
+            taken = _taken.setdefault(self._table.path, dict.fromkeys(_COUNTERS, 0))
+            if not self._has_read_counters:
+                taken |= {name: max(taken[name], value or 0) for name, value in self._highest_stored().items()}
+                self._has_read_counters = True
+            taken[counter] += count
+            return taken[counter] - count
+
+    def _highest_stored(self) -> dict[str, int | None]:
+        """An error row may name a job whose event a crash has kept out of the ledger, so both tables count."""
+        counters = dict.fromkeys(_COUNTERS, "bigint")
+        stored = [conform(table.read(), counters) for table in (self._table, self.errors) if table.exists()]
+        highest = named(**{counter: f"max({counter})" for counter in _COUNTERS})
+        return reduce(DataFrame.union, stored).agg(*highest).first().asDict() if stored else {}
 
 
 class Batch:
@@ -141,17 +143,19 @@ class Batch:
 
     def __init__(self, ledger: RunLedger, row: dict) -> None:
         self.id: int = row["batch_id"]
-        self.finished_jobs: list[dict] = []
+        self.as_of = ledger.as_of
         self._ledger = ledger
         self._key = {name: row[name] for name in ("flow", "batch_name", "batch_id")}
 
     @contextmanager
     def job(self, source: str, target: str) -> Iterator[None]:
-        """Time a step of the batch and note whether it succeeded."""
-        job = {"start_date": self._ledger.now(), "status": FAILED}
+        """Record a step of the batch as RUNNING and, after the block, as COMPLETED or FAILED."""
+        ledger, status = self._ledger, FAILED
+        described = {"job_source": source, "job_target": target, "job_type": "SPARK"}
+        row = self._key | described | {"job_id": ledger.next_id("job_id"), "start_date": ledger.now()}
+        ledger.record(row | {"status": RUNNING})
         try:
             yield
-            job["status"] = COMPLETED
+            status = COMPLETED
         finally:
-            described = {"job_source": source, "job_target": target, "job_type": "SPARK"}
-            self.finished_jobs.append(self._key | job | described | {"end_date": self._ledger.now()})
+            ledger.record(row | {"status": status, "end_date": ledger.now()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, time
 
@@ -40,6 +41,11 @@ class ChangeWindow:
         """The window that an extract uses: from midnight of the start to midnight of the run's day."""
         return cls(start and start_of_day(start), start_of_day(as_of))
 
+    def spanning(self, others: Mapping[str, ChangeWindow]) -> ChangeWindow:
+        """This window, reaching back to the earliest start among the others."""
+        starts = [window.start for window in (self, *others.values()) if window.start]
+        return ChangeWindow(min(starts, default=None), self.end)
+
     def holds(self, column: str) -> str:
         """The condition that a column lies in the window. Literal bounds let the scan skip data."""
         if self.start is None:

@@ -6,7 +6,7 @@ rows that appear late. The merge absorbs what is read twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,14 @@ from quayside.functions.sql_text import literal, named, quoted
 from quayside.functions.times import format_time, midnight, minus_days
 from quayside.operators.lookup import Lookup
 from quayside.plans.defaults import RUN_TIME
-from quayside.plans.runs.settings import WATERMARK, start_of_day, typed_settings
+from quayside.plans.runs.settings import WATERMARK, ChangeWindow, start_of_day, typed_settings
 from quayside.plans.runs.status import current_batches, extract_batches, newest_batches
-from quayside.schemas.control import COMPLETED, EXTRACT, LOAD
+from quayside.schemas.control import COMPLETED, EXTRACT, LOAD, LOADED_WINDOWS
 from quayside.schemas.erp import ACCOUNTS, SourceTable
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
-from quayside.sources.table import Table, retry_on_conflict
+from quayside.sources.small import read_configuration
+from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse, read_current
 
 LOOKBACK_DAYS = 3
@@ -69,13 +70,35 @@ def set_watermark(table: Table, flow: str, extracted_to: datetime, lookback_days
 
 
 def _update(table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Change the parameters without undoing what another flow changes in the meantime."""
+    with table.lock:
+        table.overwrite(change(table.read()))
 
-    def write() -> None:
-        with table.transaction():
-            table.overwrite(change(table.read()))
 
-    retry_on_conflict(write)
+def table_windows(
+    warehouse: Warehouse, flow: str, window: ChangeWindow, table_names: Sequence[str]
+) -> dict[str, ChangeWindow]:
+    """The flow's window for each table, reaching further back for one that its earlier runs left out.
+
+    A flow has one watermark, but a run may load only some of its tables. Each therefore starts no later than its
+    own last loaded window allows, and one that was never loaded where the flow's first window started.
+    """
+    history, starts = warehouse.table("control", "loaded_windows"), dict.fromkeys(table_names, window.start)
+    if window.start and history.exists():
+        spans = history.read().where(f"flow = {literal(flow)}").groupBy("table_name")
+        loaded = read_configuration(spans.agg(*named(since="min(window_start)", until="max(window_end)")), "tables")
+        resumes = {row.table_name: row.until - timedelta(days=LOOKBACK_DAYS) for row in loaded}
+        first = min((row.since for row in loaded), default=window.start)
+        starts = {name: min(window.start, resumes.get(name, first)) for name in table_names}
+    return {name: ChangeWindow(start, window.end) for name, start in starts.items()}
+
+
+def record_loaded_windows(warehouse: Warehouse, flow: str, windows: Mapping[str, ChangeWindow]) -> None:
+    """Note the window that each table has been loaded for."""
+    records = (
+        {"flow": flow, "table_name": name, "window_start": window.start, "window_end": window.end}
+        for name, window in windows.items()
+    )
+    warehouse.table("control", "loaded_windows").append_records(records, LOADED_WINDOWS)
 
 
 def advance_watermark(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

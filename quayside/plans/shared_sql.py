@@ -110,17 +110,22 @@ current_deals AS (
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 
-LINES = rf"""
-split_lines AS (
+
+def split_lines(lines: str) -> str:
+    """A common table expression: landed lines with their file's table and their fields."""
+    return rf"""split_lines AS (
     SELECT *, nullif(regexp_extract(file_name, '(?s)^(.+)_UCM\w+\.csv$', 1), '') AS table_name,
            CASE WHEN regexp_full_match(line || ',', '(?:(?:{_FIELD}),)+') THEN list_transform(
                regexp_extract_all(line || ',', '({_FIELD}),', 1),
                lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
            ) END AS fields
-    FROM landed_lines
+    FROM {lines}
 )"""
 
 
+LINES = split_lines("landed_lines")
+
+
 def typed_lines(table: SourceTable, name: str) -> str:
     """A common table expression: a table's landed lines after the header, typed and with a verdict."""
     columns = list(enumerate(table.columns.items(), 1))

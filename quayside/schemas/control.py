@@ -27,7 +27,9 @@ TASK_LOGS = declare("""
 
 ROW_COUNTS = declare("flow string, table_name string, window_start timestamp_ntz, row_count bigint")
 
+LOADED_WINDOWS = declare("flow string, table_name string, window_start timestamp_ntz, window_end timestamp_ntz")
+
 ERRORS = declare("""
     flow string, batch_name string, attempt_id bigint, task_id string, error_summary string, batch_id bigint,
-    running_job_id bigint, job_id bigint
+    running_job_id bigint, job_id bigint, last_event_seq bigint
 """)

@@ -73,3 +73,10 @@ ACCOUNTS = SourceTable(
 SOURCE_TABLES = (AGING_LINES, ACCOUNTS)
 
 LANDED_LINES = declare("file_name string, line_no bigint, modified_at timestamp_ntz, line string")
+
+RAW_FILES = declare("file_name string, piece_no bigint, modified_at timestamp_ntz, content string")
+
+POSTINGS = declare("""
+    load_row_id bigint, loaded_at timestamp_ntz, posting_id bigint, sequence_no bigint, worker_id bigint,
+    department string, start_date date, end_date date, last_update_date timestamp_ntz, last_updated_by string
+""")

@@ -21,12 +21,16 @@ from quayside.schemas.columns import Columns, ddl
 from quayside.schemas.erp import SourceTable
 from quayside.session import run_together
 from quayside.sources.files import Files, TemporaryFolder, escape_glob
+from quayside.sources.scratch import materialize
 
 # A file with quoted line breaks or gzip cannot be split, so each must stay small enough for one task.
 ROWS_PER_FILE = 250_000
 
 _RENAMES_PER_THREAD = 50
 
+# A Parquet writer that never looks at the size of a row group never starts a second one.
+_ONE_ROW_GROUP = {"parquet.page.size.row.check.min": str(2**31 - 1), "maxRecordsPerFile": "0"}
+
 # Unless charToEscapeQuoteEscaping is set, the reader drops a NUL character that stands next to a quote.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
@@ -64,12 +68,21 @@ def read_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> Da
     return reader.csv(escape_glob(path), ddl(dict.fromkeys(names, "string")))
 
 
-def write_chunks(chunks: DataFrame, chunk_count: int, table: SourceTable, path: str, run_token: str) -> None:
-    """Write one file per ``chunk_no`` to a new folder: header, rows by key, then the ``is_sentinel`` row."""
-    spark = chunks.sparkSession
+def deal_chunks(rows: DataFrame, chunk_count: int) -> DataFrame:
+    """Shuffle the rows of each ``chunk_no`` into one task, whose number is added as ``task_no``."""
     # Chunks are equally large, so dealing them out in turn loads the tasks more evenly than hashing would.
-    tasks = min(chunk_count, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = chunks.repartitionById(tasks, F.expr(f"CAST(chunk_no % {tasks} AS INT)"))
+    tasks = min(chunk_count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.selectExpr("*", f"CAST(chunk_no % {tasks} AS INT) AS task_no").repartitionById(tasks, F.col("task_no"))
+
+
+def keep_chunks(dealt: DataFrame) -> DataFrame:
+    """Store dealt chunks for more than one use. Each is one row group, so it stays within one task."""
+    return materialize(dealt, ["chunk_no"], _ONE_ROW_GROUP)
+
+
+def write_chunks(dealt: DataFrame, table: SourceTable, path: str, run_token: str) -> None:
+    """Write one file per dealt chunk to a new folder: header, rows by key, then the ``is_sentinel`` row."""
+    spark = dealt.sparkSession
     in_order = dealt.sortWithinPartitions("chunk_no", "is_sentinel", table.key)
     lines = in_order.selectExpr("chunk_no", *(_extract_field(*column) for column in table.columns.items()))
     parts = TemporaryFolder(spark, path, "_parts")

@@ -4,52 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.csv_text import FIELD, QUOTED_CONTENT
 from quayside.functions.sql_text import named
-from quayside.operators.ordered import greatest_before, running_total, with_running
+from quayside.operators.lookup import Lookup
+from quayside.operators.records import as_text_lines, records_of_lines, with_lines_before
 from quayside.schemas.control import TASK_LOGS
-from quayside.schemas.erp import LANDED_LINES
 from quayside.sources.files import Files, escape_glob
-
-# Text lines that end inside a quoted field, having begun a record or having begun inside such a field.
-_OPENS_QUOTE = rf'^(?:{FIELD},)*+"{QUOTED_CONTENT}\z'
-_STAYS_IN_QUOTE = rf'^{QUOTED_CONTENT}(?:",(?:{FIELD},)*+"{QUOTED_CONTENT})?\z'
+from quayside.sources.scratch import materialize
 
 
 def read_landed_files(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per CSV record of the files at or below the paths, numbered within its file and still unparsed.
 
     Spark's CSV reader gives a file with quoted line breaks to a single task and cannot number its records.
-    Here files are split like any text, and running totals find the text lines that continue a record. A
-    stray quote spoils only its own line. File names must be unique across subfolders.
+    Here files are split like any text and stored once, and the splits' line counts give the line numbers.
+    File names must be unique across subfolders.
     """
-    text = spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True).select(
-        "value",
+    split = spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True).select(
         *named(
+            text="value",
             file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
             modified_at="CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)",
-            block="_metadata.file_block_start",
+            split_start="_metadata.file_block_start",
             place="monotonically_increasing_id()",
-            # Such a line opens a quoted field if it begins a record, and ends the record otherwise.
-            toggles=f"IF(contains(value, '\"') AND value RLIKE r'{_OPENS_QUOTE}', 1, 0)",
-            stays=f"NOT contains(value, '\"') OR value RLIKE r'{_STAYS_IN_QUOTE}'",
-        ),
-    )
-    # A line that neither toggles nor stays ends a record for certain; count the toggles since the last one.
-    begins_record = "(toggled - toggles - coalesce(settled, 0)) % 2 = 0"
-    numbered = with_running(
-        text,
-        ["file_name"],
-        ["block", "place"],
-        {"toggled": running_total("toggles")},
-        {"settled": greatest_before("IF(toggles = 0 AND NOT stays, toggled, NULL)")},
-        {"line_no": running_total(f"IF({begins_record}, 1, 0)")},
-    )
-    records = numbered.groupBy("file_name", "modified_at", "line_no").agg(
-        *named(text=r"array_join(sort_array(collect_list(struct(block, place, value))).value, '\n')")
+        )
     )
-    line = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return records.select("*", *named(line=line)).select(*LANDED_LINES)
+    text = materialize(split)
+    splits = text.groupBy("file_name", "split_start").agg(*named(lines="count(*)", first_place="min(place)"))
+    before = Lookup(with_lines_before(materialize(splits), "split_start"), ["file_name", "split_start"])
+    placed = before.join(text, "inner", spread_by=["place"])
+    return records_of_lines(as_text_lines(placed.select("*", *named(number="lines_before + place - first_place + 1"))))
 
 
 def attach_logs(attempts: DataFrame, folder: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql_text import quoted
 from quayside.schemas import control, crm, erp
 from quayside.schemas.columns import ddl
-from quayside.sources.files import Files, escape_glob
+from quayside.sources.files import escape_glob
 
 INPUT_TABLES = {
     "crm_pages": crm.PAGES,
@@ -20,6 +18,8 @@ INPUT_TABLES = {
     "gl_code_combinations": erp.ACCOUNTS.columns,
     "ods_aging_period_lines": erp.AGING_LINES.columns,
     "landed_lines": erp.LANDED_LINES,
+    "raw_files": erp.RAW_FILES,
+    "hr_postings": erp.POSTINGS,
     "job_catalog": control.JOB_CATALOG,
     "batch_parameters": control.BATCH_PARAMETERS,
     "run_ledger": control.RUN_LEDGER,
@@ -29,33 +29,18 @@ INPUT_TABLES = {
 # By default a file stream skips a new file whose time is a week before the newest it has seen.
 STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
-# Less than this is not worth a task of its own, and a table larger than that splits well by itself.
-_MIN_BYTES_PER_TASK = 2**17
-_MAX_SPREAD_BYTES = 2**30
-
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
-    """An input table with its declared schema.
-
-    Compressed text in a few files gives fewer scan tasks than there are cores. A job that parses or
-    prints such text names the table's key as ``spread_by``, and the rows are then dealt out to all cores.
-    """
-    path, columns = input_path(data_dir, name), INPUT_TABLES[name]
-    rows = spark.read.schema(ddl(columns)).parquet(escape_glob(path))
-    if rows.columns != list(columns):
-        # Partition folders add their columns at the end.
-        rows = rows.selectExpr(*map(quoted, columns))
-    if spread_by:
-        file_count, size = Files(spark, path).measure(path)
-        tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-        if file_count < tasks and size < _MAX_SPREAD_BYTES:
-            return rows.repartition(tasks, *spread_by)
-    return rows
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema."""
+    columns = INPUT_TABLES[name]
+    rows = spark.read.schema(ddl(columns)).parquet(escape_glob(input_path(data_dir, name)))
+    # Partition folders add their columns at the end.
+    return rows if rows.columns == list(columns) else rows.selectExpr(*map(quoted, columns))
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:

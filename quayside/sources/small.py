@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from quayside.functions.sql_text import Value, literal
@@ -11,6 +13,8 @@ from quayside.schemas.columns import Columns, ddl
 
 MAX_CONFIGURATION_ROWS = 100_000
 
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
+
 
 def read_configuration(rows: DataFrame, what: str) -> list[Row]:
     """Fetch a list that steers a job, such as its feeds or tables. An implausibly long one is an error."""
@@ -29,3 +33,11 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, Value]], co
 
     rows = ", ".join(map(row, records))
     return spark.sql(f"SELECT inline(CAST(array({rows}) AS ARRAY<STRUCT<{ddl(columns)}>>))")
+
+
+def parquet_bytes(records: Iterable[Mapping[str, Value]], columns: Columns) -> bytes:
+    """The content of a Parquet file with these records of text, integers and times."""
+    schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in columns.items()})
+    content = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(list(records), schema), content)
+    return content.getvalue().to_pybytes()

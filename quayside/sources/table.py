@@ -1,255 +1,196 @@
-"""Warehouse tables on plain Parquet that a failed job cannot damage.
+"""Parquet tables that a failed job cannot damage: every write goes aside first, and is then switched in.
 
-Overwriting a Parquet folder empties it before the new rows exist. Here every write goes to a new folder
-and then becomes current through one small file that lists the table's live paths. A job that stops
-early leaves the table as it was, a plan may read the table it replaces, and nothing is deleted. Of two
-writers that overlap, the second to finish fails with ``FileExistsError``.
+``<table>/current`` is a plain partitioned Parquet folder. A write becomes part of it by renames, one for each
+partition, and the partitions that it replaces move to ``<table>/replaced``. The renames are noted before the
+first is made, so whoever opens the table after a crash finishes them. One application writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from itertools import accumulate
+from threading import RLock
+from typing import Self
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.sql_text import quoted
+from quayside.functions.sql_text import Value, quoted
 from quayside.operators.conform import conform
-from quayside.operators.latest import keep_latest
-from quayside.operators.lookup import Lookup
-from quayside.operators.merge import merge_newest
 from quayside.schemas.columns import Columns, columns_of, ddl
-from quayside.session import Result
-from quayside.sources.files import NO_SUCCESS_FILE, Files, escape_glob
+from quayside.sources.files import NO_SUCCESS_FILE, Files, TemporaryFolder, escape_glob
 from quayside.sources.inputs import INPUT_TABLES, input_path
-from quayside.sources.scratch import scratch_scope
-from quayside.sources.small import from_records
+from quayside.sources.small import from_records, parquet_bytes
 
 logger = logging.getLogger(__name__)
 
-# A table up to this size is rewritten whole: finding the affected files would take as long.
-SMALL_TABLE_BYTES = 32 * 2**20
+# The innermost partition column, which tells the writes within a partition apart.
+WRITE_ID = "write_id"
 
-_WRITE_ATTEMPTS = 25
+_locks: dict[str, RLock] = {}
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    columns: Columns = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
-    paths: Sequence[str] = ()
+class _Layout:
+    """``origin`` is the input table whose rows a working copy still shares."""
+
+    columns: Columns
+    partition_by: list[str]
     origin: str | None = None
-    bookmark: str | None = None
 
 
 class Table:
-    """One table in a folder of its own. ``partition_by`` applies when the table is first written."""
+    """One table in a folder of its own. ``partition_by`` applies when the table is first written.
+
+    Threads may share a table. One that writes what it has read holds ``lock`` around both.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self._files = Files(spark, path)
         self.path = self._files.qualify(path)
-        self._version = _Version(partition_by=tuple(partition_by))
-        self._in_transaction = False
+        self.lock = _locks.setdefault(self.path, RLock())
+        self._current, self._switch_note = f"{self.path}/current", f"{self.path}/_switch.json"
+        self._unwritten = _Layout({}, list(partition_by))
 
     def exists(self) -> bool:
         """Whether the table has been written or started, even with no rows."""
-        return bool(self._current().columns)
-
-    @property
-    def bookmark(self) -> str | None:
-        """How far the table's loader has got, in the loader's own terms."""
-        return self._current().bookmark
-
-    def set_bookmark(self, bookmark: str) -> None:
-        """Note how far the loader has got. Inside a ``transaction`` this changes together with the rows."""
-        with self.transaction():
-            self._version = replace(self._version, bookmark=bookmark)
+        return bool(self._layout().columns)
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        if not self.exists():
+        """The rows as they are now. The DataFrame stays valid until some of them are replaced."""
+        layout = self._layout()
+        if not layout.columns:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._read(self._version.paths)
+        return self._scan(layout, [self._current])
 
-    def start_from(self, data_dir: str, input_name: str) -> Table:
+    def start_from(self, data_dir: str, input_name: str) -> Self:
         """Begin as a working copy of an input table, if there is that input and the table does not exist yet.
 
-        The copy shares the input's files until it has to change them, so they must stay as they are.
+        The copy shares the input's files until it first replaces rows, so they must stay as they are.
         """
         source = input_path(data_dir, input_name)
         files = Files(self.spark, source)
-        with self.transaction():
+        with self.lock:
             if not self.exists() and files.exists(source):
-                origin = files.qualify(source)
-                self._version = replace(self._version, columns=INPUT_TABLES[input_name], origin=origin, paths=[origin])
+                layout = replace(self._unwritten, columns=INPUT_TABLES[input_name], origin=files.qualify(source))
+                self._files.create_text(f"{self._current}/_layout.json", json.dumps(asdict(layout)))
         return self
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        with self.transaction():
-            self._write(rows, keep=[])
+        """Replace all rows. They may be computed from the stored ones."""
+        with self.lock:
+            self._write(rows, replace(self._layout(), origin=None), retire=self._files.find(self.path, "current"))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones, and return them as stored."""
-        with self.transaction():
-            stored, offered = self._version.columns, columns_of(rows)
-            if stored and list(stored.items()) != list(offered.items()):
-                rows = conform(rows, stored | {name: offered[name] for name in offered if name not in stored})
-            return self._read([self._write(rows, keep=self._version.paths)])
+        with self.lock:
+            layout, offered = self._layout(), columns_of(rows)
+            if layout.columns and list(layout.columns.items()) != list(offered.items()):
+                rows = conform(rows, layout.columns | offered | layout.columns)
+            folders = self._write(rows, layout, retire=[])
+            return self._scan(replace(layout, columns=columns_of(rows), origin=None), folders)
+
+    def append_records(self, records: Iterable[Mapping[str, Value]], columns: Columns) -> None:
+        """Add a few rows from the Python program to a table without partitions. It takes no Spark job."""
+        with self.lock:
+            layout, draft = self._layout(), TemporaryFolder(self.spark, self.path, "_draft")
+            self._files.create_bytes(f"{draft.path}/rows/records.parquet", parquet_bytes(records, columns))
+            self._switch(draft, replace(layout, columns=layout.columns | columns), retire=[])
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose non-null key is not stored yet, so that a repeated call adds nothing."""
-        with self.transaction():
-            if self.exists():
-                self.append(rows.join(self.read().select(*keys), list(keys), "left_anti"))
-            else:
-                self.overwrite(rows)
+        with self.lock:
+            self.append(rows.join(self.read().select(*keys), list(keys), "left_anti") if self.exists() else rows)
 
-    def replace_where(self, condition: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
+    def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Put the rows, even if there are none, in the place of all stored rows that meet the condition.
 
-        Only files that hold such a row are rewritten; ``cluster_by`` cuts the new files by those columns.
-        """
-        with self.transaction():
-            others = []
-            if self.exists():
-                affected, others = self._split(lambda stored: stored.where(condition))
-                rows = affected.where(f"({condition}) IS NOT TRUE").unionByName(rows, allowMissingColumns=True)
-            self._write(rows.repartitionByRange(*cluster_by) if cluster_by else rows, keep=others)
-
-    @scratch_scope()
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows that have one of the keys by ``change`` of them.
-
-        Files without such a row stay in place. If the keys are few enough to broadcast, the other rows of
-        the affected files are copied without a shuffle; otherwise ``change`` gets them too and must pass
-        them through. So the cost follows the change and not the size of the table.
+        Only the partitions that hold such a row are rewritten.
         """
-        with self.transaction():
-            sizes = accumulate(self._files.measure(path)[1] for path in self._version.paths)
-            if all(size <= SMALL_TABLE_BYTES for size in sizes):
-                self._write(change(self.read()), keep=[])
-                return
-
-            wanted = Lookup(keys.distinct(), keys.columns)
-            affected, others = self._split(lambda rows: wanted.join(rows, "left_semi", spread_by=["_file"]))
-            if not wanted.is_small:
-                self._write(change(affected), keep=others)
-                return
-            matching, copied = (
-                wanted.join(affected, how, spread_by=keys.columns).selectExpr(*map(quoted, affected.columns))
-                for how in ("left_semi", "left_anti")
+        with self.lock:
+            layout, affected = self._layout(), []
+            if layout.columns:
+                affected = self._partitions_with(condition, layout) if layout.partition_by else [self._current]
+                others = self._scan(layout, affected).where(f"({condition}) IS NOT TRUE")
+                rows = others.unionByName(rows, allowMissingColumns=True)
+            self._write(rows, replace(layout, origin=None), retire=affected)
+
+    def _partitions_with(self, condition: str, layout: _Layout) -> list[str]:
+        depth = len(layout.partition_by)
+        folder = f"array_join(slice(split(_metadata.file_path, '/'), {-depth - 2}, {depth}), '/') AS _folder"
+        found = self._scan(replace(layout, origin=None), [self._current], folder).where(condition)
+        return [f"{self._current}/{unquote(name)}" for (name,) in found.select("_folder").distinct().collect()]
+
+    def _scan(self, layout: _Layout, folders: Sequence[str], *extra: str) -> DataFrame:
+        """The rows in some folders of the table, and those that it shares with an input."""
+        scans = []
+        if layout.origin:
+            shared = self.spark.read.schema(ddl(layout.columns)).parquet(escape_glob(layout.origin))
+            scans.append(shared.selectExpr(*map(quoted, layout.columns)))
+        if folders:
+            reader = self.spark.read.schema(ddl(layout.columns | {WRITE_ID: "string"}))
+            # Folder names cannot tell empty text from null; partition values here are never null.
+            values = (
+                f"coalesce({quoted(name)}, '') AS {quoted(name)}"
+                if name in layout.partition_by and sql_type == "string"
+                else quoted(name)
+                for name, sql_type in layout.columns.items()
             )
-            self._write(change(matching).unionByName(copied, allowMissingColumns=True), keep=others)
+            own = reader.option("basePath", self._current).parquet(*map(escape_glob, folders))
+            scans.append(own.selectExpr(*values, *extra))
+        return reduce(DataFrame.union, scans) if scans else from_records(self.spark, [], layout.columns)
 
-    def merge_newest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        """Keep, per key, the stored or offered row with the greatest ``order`` values.
+    def _arranged(self, rows: DataFrame) -> tuple[DataFrame, Columns]:
+        """The rows as they go into the files, and the columns that readers are to see."""
+        return rows, columns_of(rows)
 
-        If ``order`` tells any two versions apart, the table does not depend on how the rows are cut into
-        merges, on the order of the merges, or on how often one is repeated.
-        """
-        with self.transaction():
-            if self.exists():
-                self.rewrite(rows.selectExpr(*map(quoted, keys)), lambda old: merge_newest(old, rows, keys, order))
-            else:
-                self.overwrite(keep_latest(rows, keys, order))
-
-    def unused_folders(self) -> list[str]:
-        """The folders that hold no current rows, for a retention policy to remove while no job is writing."""
-        current = " ".join(self._current().paths)
-        return [path for path in self._files.find(self.path, "write=*") if path.rpartition("/")[2] not in current]
-
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Make all writes of the block current at once; after an error, none of them."""
-        before, outermost = self._current(), not self._in_transaction
-        self._in_transaction = True
+    def _write(self, rows: DataFrame, layout: _Layout, retire: Sequence[str]) -> list[str]:
+        draft, (rows, columns) = TemporaryFolder(self.spark, self.path, "_draft"), self._arranged(rows)
         try:
-            yield
-            if outermost and self._version is not before:
-                self._version = replace(self._version, number=before.number + 1)
-                text = json.dumps(asdict(self._version))
-                self._files.create_text(self._version_file(self._version.number), text)
+            rows.write.options(**NO_SUCCESS_FILE).parquet(f"{draft.path}/rows", partitionBy=layout.partition_by or None)
         except BaseException:
-            self._version = before
+            draft.remove()
             raise
-        finally:
-            self._in_transaction = not outermost
-
-    def _write(self, rows: DataFrame, keep: Sequence[str]) -> str:
-        folder = f"{self.path}/write={uuid4().hex}"
-        rows.write.options(**NO_SUCCESS_FILE).parquet(folder, partitionBy=list(self._version.partition_by) or None)
-        logger.info("wrote %s", folder)
-        self._version = replace(self._version, columns=columns_of(rows), paths=[*keep, folder])
-        return folder
-
-    def _read(self, paths: Sequence[str], *extra: str) -> DataFrame:
-        version = self._version
-
-        def scan(base: str, members: list[str], values: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(ddl(version.columns))
-            if any(_local_part(member) != _local_part(base) for member in members):
-                reader = reader.option("basePath", base)
-            return reader.parquet(*map(escape_glob, members)).selectExpr(*values, *extra)
-
-        # Folder names cannot tell empty text from null; partition values here are never null.
-        own_values = [
-            f"coalesce({quoted(name)}, '') AS {quoted(name)}"
-            if name in version.partition_by and sql_type == "string"
-            else quoted(name)
-            for name, sql_type in version.columns.items()
-        ]
-        own = [path for path in paths if _local_part(path).startswith(_local_part(self.path) + "/")]
-        shared = sorted(set(paths) - set(own))
-        parts = ((version.origin, shared, list(map(quoted, version.columns))), (self.path, own, own_values))
-        scans = [scan(base, members, values) for base, members, values in parts if members]
-        return reduce(DataFrame.union, scans) if scans else from_records(self.spark, [], version.columns)
-
-    def _split(self, select: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
-        """All rows of the files that hold a selected row, and the paths of the other files."""
-        stored = self._read(self._version.paths, "_metadata.file_path AS _file")
-        files = {_local_part(file): unquote(file) for file in stored.inputFiles()}
-        if len(files) <= 1:
-            return stored.drop("_file"), []
-        # At most one name per file comes back, a part of the listing that Spark holds for any scan.
-        affected = [files.pop(_local_part(file)) for (file,) in select(stored).select("_file").distinct().collect()]
-        return self._read(affected), list(files.values())
-
-    def _current(self) -> _Version:
-        """The newest version, found by probing ahead of the last known one in doubling steps."""
-        if not self._in_transaction:
-            newest, step = self._version.number, 1
-            while step:
-                if self._files.exists(self._version_file(newest + step)):
-                    newest, step = newest + step, step * 2
-                else:
-                    step //= 2
-            if newest != self._version.number:
-                self._version = _Version(**json.loads(self._files.read_text(self._version_file(newest))))
-        return self._version
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}.json"
-
-
-def retry_on_conflict(write: Callable[[], Result]) -> Result:
-    """Repeat a write until no other writer gets in between. For the small tables that all flows share."""
-    for _ in range(_WRITE_ATTEMPTS - 1):
-        with suppress(FileExistsError):
-            return write()
-    return write()
-
-
-def _local_part(uri: str) -> str:
-    """A location without its scheme and host, which Spark and Hadoop spell in several ways."""
-    return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", uri)
+        logger.info("wrote %s", self.path)
+        return self._switch(draft, replace(layout, columns=columns), retire)
+
+    def _switch(self, draft: TemporaryFolder, layout: _Layout, retire: Sequence[str]) -> list[str]:
+        """Move some folders out and a finished draft in. Returns the folders that the draft has become."""
+        write_id, rows = draft.path.rpartition("-")[2], f"{draft.path}/rows"
+        pattern = "/".join(["rows", *(f"{name}=*" for name in layout.partition_by)])
+        arriving = {
+            folder: f"{self._current}{folder.removeprefix(rows)}/{WRITE_ID}={write_id}"
+            for folder in self._files.find(draft.path, pattern)
+        }
+        folders, before, layout_file = list(arriving.values()), self._layout(), f"{self._current}/_layout.json"
+        if layout != before or self._current in retire:
+            self._files.create_text(f"{draft.path}/_layout.json", json.dumps(asdict(layout)))
+            arriving[f"{draft.path}/_layout.json"] = layout_file
+            if before.columns and self._current not in retire:
+                retire = [*retire, layout_file]
+
+        leaving = {path: f"{self.path}/replaced/{write_id}{path.removeprefix(self._current)}" for path in retire}
+        moves = [*leaving.items(), *arriving.items()]
+        if len(moves) > 1:
+            moves.append((self._switch_note, f"{draft.path}/_switched.json"))
+            self._files.create_text(self._switch_note, json.dumps(moves))
+        self._make(moves)
+        draft.remove()
+        return folders
+
+    def _make(self, moves: Iterable[Sequence[str]]) -> None:
+        for source, target in moves:
+            if not self._files.exists(target):
+                self._files.make_folder(target.rpartition("/")[0])
+                self._files.move(source, target)
+
+    def _layout(self) -> _Layout:
+        with self.lock:
+            if self._files.exists(self._switch_note):
+                self._make(json.loads(self._files.read_text(self._switch_note)))
+            file = f"{self._current}/_layout.json"
+            return _Layout(**json.loads(self._files.read_text(file))) if self._files.exists(file) else self._unwritten

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.schemas.crm import FEED_KEY
 from quayside.schemas.erp import AGING_LINES
 from quayside.sources.inputs import read_input
+from quayside.sources.keyed_tables import KeyRangeTable
 from quayside.sources.scratch import scratch_path
 from quayside.sources.table import Table
 
@@ -44,16 +45,18 @@ class Warehouse:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, self.folder(layer, name), partition_by)
 
+    def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyRangeTable:
+        """The merge target of that name, whether or not it exists yet."""
+        return KeyRangeTable(self.spark, self.folder(layer, name), keys)
+
     def working_copy(self, input_name: str, data_dir: str | None = None) -> Table:
         """The warehouse's own version of an input table. With ``data_dir`` it starts from the input's rows."""
         table = self.table(*_WORKING_COPIES[input_name])
         return table.start_from(data_dir, input_name) if data_dir else table
 
 
-def read_current(
-    spark: SparkSession, data_dir: str, input_name: str, warehouse_dir: str | None, spread_by: Sequence[str] = ()
-) -> DataFrame:
+def read_current(spark: SparkSession, data_dir: str, input_name: str, warehouse_dir: str | None) -> DataFrame:
     """An input table that jobs change: the warehouse's working copy if it has one, and otherwise the input."""
     if warehouse_dir and (copy := Warehouse(spark, warehouse_dir).working_copy(input_name)).exists():
         return copy.read()
-    return read_input(spark, data_dir, input_name, spread_by)
+    return read_input(spark, data_dir, input_name)

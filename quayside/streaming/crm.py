@@ -13,15 +13,15 @@ from quayside.plans.crm.intake import Intake
 from quayside.plans.crm.pages import VERSION_ORDER
 from quayside.schemas.crm import RECORD_KEY, Entity
 from quayside.session import run_together
+from quayside.sources.keyed_tables import NewestOnRead
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.runner import start
 
 
-def live_table(warehouse: Warehouse, entity: Entity) -> Table:
+def live_table(warehouse: Warehouse, entity: Entity) -> NewestOnRead:
     """The newest version of each of an entity's records, with the page and position it came from."""
-    return warehouse.table("live", entity.name)
+    return NewestOnRead(warehouse.table("live", entity.name), RECORD_KEY, VERSION_ORDER)
 
 
 def start_entity_sync(
@@ -38,7 +38,6 @@ def start_entity_sync(
     def merge_batch(batch: DataFrame, _: int) -> None:
         intake = Intake(batch, entity, fields)
         arrived = intake.records(whole_pulls=False).selectExpr(*map(quoted, intake.columns), "page_id", "position")
-        merge = partial(table.merge_newest, arrived, RECORD_KEY, VERSION_ORDER)
-        run_together(warehouse.spark, [merge, partial(intake.set_aside, warehouse)])
+        run_together(warehouse.spark, [partial(table.add, arrived), partial(intake.set_aside, warehouse)])
 
     return start(pages.writeStream.foreachBatch(merge_batch), warehouse, f"sync_{entity.name}", every)

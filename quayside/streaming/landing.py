@@ -16,7 +16,6 @@ from quayside.sources.files import Files
 from quayside.sources.folders import read_landed_files
 from quayside.sources.inputs import STREAM_OPTIONS
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.small import read_configuration
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.runner import start
 
@@ -38,7 +37,7 @@ def start_file_pickup(
     def convert(batch: DataFrame, batch_id: int) -> None:
         draft, finished = f"{output}/_draft-{uuid4().hex}", f"{output}/pickup={batch_id}"
         if not files.exists(finished):
-            paths = [row.path for row in read_configuration(batch, "files in one batch")]
+            paths = [row.path for row in batch.take(files_per_batch)]
             read_landed_files(spark, *paths).write.parquet(draft)
             files.move(draft, finished)
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.log_text import error_line_count
-from quayside.functions.sql_text import named
+from quayside.functions.sql_text import literal_list, named
 from quayside.plans.runs.logs import HAS_FAILED
 from quayside.plans.runs.status import BATCH_KEY, IS_BATCH_EVENT
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.keyed_tables import KEY_RANGE, NewestOnRead
 from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.runner import start
@@ -20,23 +20,29 @@ def status_board(warehouse: Warehouse) -> Table:
     return warehouse.table("live", "status_board")
 
 
-def error_counts(warehouse: Warehouse) -> Table:
+def error_counts(warehouse: Warehouse) -> NewestOnRead:
     """The table that ``start_error_counts`` keeps."""
-    return warehouse.table("live", "error_counts")
+    return NewestOnRead(warehouse.table("live", "error_counts"), ["flow", "run_day"], order=["attempts"])
 
 
 def start_status_board(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a board of how many batches of each flow are in each status.
 
-    Any batch of the past may still be rerun, so its state can never expire. It is therefore kept in a
-    table, where only the files with changed batches are rewritten, and not in the executors' memory.
+    Any batch of the past may still be rerun, so its state can never expire. It is therefore kept in a table and
+    not in the executors' memory. Only the ranges of batch ids that changed are rewritten and counted again.
     """
-    states, board = warehouse.table("live", "batch_states"), status_board(warehouse)
+    states = warehouse.keyed_table("live", "batch_states", ["batch_id", "flow", "batch_name"])
+    subtotals, board = warehouse.table("live", "status_subtotals"), status_board(warehouse)
+    cell = "flow", "batch_name", "status"
 
     def update(batch: DataFrame, _: int) -> None:
-        states.merge_newest(batch, BATCH_KEY, ["event_seq"])
-        totals = named(batches="count(*)", oldest_start="min(start_date)", newest_batch_id="max(batch_id)")
-        board.overwrite(states.read().groupBy("flow", "batch_name", "status").agg(*totals))
+        rewritten = states.merge_newest(batch, ["event_seq"])
+        ranges = [number for (number,) in rewritten.select(KEY_RANGE).distinct().collect()]
+        counts = named(batches="count(*)", oldest_start="min(start_date)", newest_batch_id="max(batch_id)")
+        recounted = rewritten.groupBy(KEY_RANGE, *cell).agg(*counts)
+        subtotals.replace_where(f"{KEY_RANGE} IN ({literal_list([None, *ranges])})", recounted)
+        totals = named(batches="sum(batches)", oldest_start="min(oldest_start)", newest_batch_id="max(newest_batch_id)")
+        board.overwrite(subtotals.read().groupBy(*cell).agg(*totals))
 
     changes = events.where(IS_BATCH_EVENT).select(*BATCH_KEY, "event_seq", "status", "start_date")
     return start(changes.writeStream.foreachBatch(update), warehouse, "status_board", every)
@@ -56,10 +62,5 @@ def start_error_counts(attempts: DataFrame, warehouse: Warehouse, every: str | N
             error_lines=f"sum({error_line_count('content')})",
         )
     )
-
-    @scratch_scope()
-    def store(changed: DataFrame, _: int) -> None:
-        table.merge_newest(materialize(changed), ["flow", "run_day"], order=["attempts"])
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.add(changed))
     return start(writer, warehouse, "error_counts", every, state_partitions=4)

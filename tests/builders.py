@@ -133,3 +133,16 @@ def attempt(number: int, content: str | None, task: str = "MAIN_INCR/LOAD/T", st
     flow, batch_name, task_id = task.split("/")
     row = {"attempt_id": number, "flow": flow, "batch_name": batch_name, "task_id": task_id, "state": state}
     return row | {"execution_date": at("2024-03-01"), "log_path": f"{number}.log", "content": content, **fields}
+
+
+def posting(row_id: int, worker: int | None, start: str | None, end: str | None, **fields) -> dict:
+    """A step of a posting; by default the only one of a posting of its own."""
+    row = {"load_row_id": row_id, "loaded_at": at("2024-03-01"), "posting_id": row_id, "sequence_no": 1}
+    days = {"start_date": start and at(start).date(), "end_date": end and at(end).date()}
+    return row | days | {"worker_id": worker, "department": "Sales", **fields}
+
+
+def pieces(file_name: str, text: str, size: int) -> list[tuple]:
+    """A file as it arrives, in pieces of ``size`` characters."""
+    starts = range(0, max(len(text), 1), size)
+    return [(file_name, number, at("2024-03-10"), text[start : start + size]) for number, start in enumerate(starts, 1)]

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from quayside.operators import chunks, lookup, ordered
 from quayside.plans.crm import pulls
-from quayside.sources import table
+from quayside.sources import keyed_tables
 from quayside.sources.warehouse import Warehouse
 from tests.support import start_session
 
@@ -27,7 +27,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1)
     monkeypatch.setattr(chunks, "MAX_INLINE_BOUNDS", 1)
     monkeypatch.setattr(pulls, "OFFSETS_PER_BLOCK", 4)
-    monkeypatch.setattr(table, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(keyed_tables, "KEYS_PER_RANGE", 2)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",

@@ -18,6 +18,8 @@ from tests.builders import (
     landed,
     page,
     parameters,
+    pieces,
+    posting,
     switch,
 )
 
@@ -280,6 +282,21 @@ TASK_LOGS = [
     attempt(7, "\n\nERROR", state=None),
 ]
 
+RAW_FILES = [
+    *pieces("AP_AGING_PERIOD_LINES_PE_UCM9.csv", "\ufeffAGING_PERIOD_LINE_ID\r\n1\r\n1\r\n\r\n\"3\"\r\n-1", 4),
+    *pieces("NOTES_UCM1.csv", 'ID,TEXT\n1,"a\r\n\n2,b"\n3,"never closed\n4,lone\rreturn\n5,"x"\n"\n"\n"\n6,end\r', 5),
+    *pieces("empty name.tmp", "", 1),
+]
+
+HR_POSTINGS = [
+    posting(1, 1, "2020-01-01", "2021-03-09"),
+    posting(2, 1, "2021-03-10", None, department="sales "),
+    posting(3, 1, "2022-01-01", "2022-01-01", posting_id=2),
+    posting(4, 2, "2024-03-10", "4712-12-31", department=None),
+    posting(5, 3, "2025-01-01", None, department="Later"),
+    posting(6, 4, None, None),
+]
+
 ODD_TABLES = {
     "crm_pages": CRM_PAGES,
     "feed_switches": FEED_SWITCHES,
@@ -289,6 +306,8 @@ ODD_TABLES = {
     "gl_code_combinations": ACCOUNT_SOURCE,
     "ods_aging_period_lines": AGING_TARGET,
     "landed_lines": LANDED_LINES,
+    "raw_files": RAW_FILES,
+    "hr_postings": HR_POSTINGS,
     "job_catalog": JOB_CATALOG,
     "batch_parameters": BATCH_PARAMETERS,
     "run_ledger": RUN_LEDGER,

@@ -1,8 +1,10 @@
+import json
 import random
+from decimal import Decimal
 
 import pytest
 
-from quayside.plans.crm import loaded_deals, pages, pulls, staging, sync
+from quayside.plans.crm import arrivals, loaded_deals, pages, pulls, staging, sync
 from quayside.plans.crm.feeds import FeedDisabledError, planned_pulls
 from quayside.schemas.crm import DEALS, ENTITIES, FEED_SWITCHES, ORGANIZATIONS, PAGES, PRODUCTS, REGIONS
 from tests.builders import body, deal, page, switch
@@ -47,11 +49,12 @@ def test_a_sync_replaces_delivered_slices_and_keeps_failed_and_disabled_ones(spa
     assert {("HIST", "REPLACED", 3, 1), ("ACTIVE", "REPLACED", 0, 0), ("INACTIVE", "KEPT", 0, 0)} <= set(report)
 
 
-def test_live_deals_are_not_lost_when_only_the_deleted_feed_answers(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("pages_landed", [2, 1], ids=["live feed fails", "no live page"])
+def test_live_deals_are_not_lost_when_only_the_deleted_feed_answers(spark, tmp_path, warehouse, pages_landed):
     deleted, live = {"status_filter": "deleted"}, {"status_filter": "all_not_deleted"}
     first = [page(1, None) | deleted, page(2, [{"id": 1}, {"id": 2}]) | live]
     second = [page(3, [{"id": 2, "deleted": True}]) | deleted, page(4, '{"success": false}') | live]
-    for name, landed in (("1", first), ("2", second)):
+    for name, landed in (("1", first), ("2", second[:pages_landed])):
         data = write_inputs(tmp_path / name, crm_pages=landed, feed_switches=ALL_ON)
         stored = sync.sync_deals(spark, data, warehouse_dir=warehouse.path)
     assert rows_of(stored, "id", "deleted") == [(1, None), (2, True)]
@@ -221,3 +224,47 @@ def test_printed_contacts_are_read_back_and_unparsable_ones_are_counted(spark, t
         (1, "phone", 0, None, "🚢\ufffd", None),
     ]
     assert rows_of(warehouse.table("control", "contact_parse_counts").read()) == [("phone", 5, 1)]
+
+
+def test_rare_json_forms_are_read_as_written_in_a_session_without_special_settings(spark, tmp_path):
+    session, huge = spark.newSession(), "1234567890" * 4 + "12345"
+    records = f"""[
+        {{"id": 5, "title": "real", "unused": {{"a": 1, "a": 2}}}},
+        {{"id": 5.00, "title": "no integer"}},
+        {{"id": 6.0, "value": 1.23455{"0" * 34}1, "title": "a \\" 5.00,"}},
+        {{"id": 7, "value": -3.00, "title": {huge}, "org_id": {{"value": 8, "n": {huge}, "e": 1.00e2}}}}
+    ]"""
+    data = write_inputs(tmp_path, crm_pages=[page(1, f'{{"data": {records}}}')], feed_switches=ALL_ON)
+    assert rows_of(sync.sync_deals(session, data), "id", "title", "value", "org_id") == [
+        (5, "real", None, None),
+        (6, 'a " 5.00,', Decimal("1.2346"), None),
+        (7, huge, Decimal(-3), 8),
+    ]
+    encoded = json.loads(rows_of(pages.json_encode_structs(session, data), "position", "record")[3][1])
+    assert encoded["title"] == int(huge) and json.loads(encoded["org_id"]) == {"value": 8, "n": int(huge), "e": 100}
+
+
+def test_fetching_and_syncing_replaces_only_the_slices_that_arrived_whole(spark, tmp_path, warehouse):
+    data = write_inputs(tmp_path, feed_switches=[switch(1, "DEALS", 1)])
+    old, empty, first_of_two, last = body([{"id": 1}]), body(None), body([{"id": 2}], 500), body([{"id": 3}])
+    later = {
+        **{(name, "deleted", 0): empty for name in ("HIST", "ACTIVE")},
+        ("HIST", "all_not_deleted", 0): first_of_two,
+        ("HIST", "all_not_deleted", 500): last,
+        ("ACTIVE", "all_not_deleted", 0): empty,
+        ("INACTIVE", "deleted", 0): last,
+        ("INACTIVE", "all_not_deleted", 0): first_of_two,
+    }
+    for source in (lambda *_: old, lambda pull, start, limit: later.get((pull.slice, pull.status, start))):
+        options = {"source": source, "saved_filters": SAVED_FILTERS, "warehouse_dir": warehouse.path}
+        stored = arrivals.fetch_and_sync(spark, data, **options)
+
+    assert rows_of(stored, "slice", "id") == [("HIST", 2), ("HIST", 3), ("INACTIVE", 1)]
+    assert rows_of(warehouse.table("quarantine", "crm_pulls").read(), "slice", "outcome") == [("INACTIVE", "MISSING")]
+    switches = frame(spark, FEED_SWITCHES, [switch(1, "DEALS", 3)])
+    checked = arrivals.check_arrivals(warehouse.table("raw", "crm_pages").read(), switches)
+    assert rows_of(checked.groupBy("state", "pulls", "whole_pulls").count()) == [
+        ("ABSENT", 0, 0, 6),
+        ("FAILED", 2, 1, 1),
+        ("WHOLE", 2, 2, 5),
+    ]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from quayside.plans.defaults import RUN_TIME
-from quayside.plans.erp import catalog_load, extract, facts, flows, landing, load, recovery, sizing
+from quayside.plans.erp import catalog_load, extract, facts, flows, landing, load, recovery, repair, sizing
 from quayside.plans.erp.derived import DerivedTableError, SqlJob, build_derived_tables
 from quayside.plans.erp.head_count import head_count_fact
 from quayside.plans.erp.outbox import Outbox
@@ -14,8 +14,9 @@ from quayside.plans.runs.ledger import RunLedger
 from quayside.plans.runs.settings import parameter_pivot
 from quayside.plans.runs.status import latest_batches
 from quayside.schemas.erp import ACCOUNTS, AGING_LINES, LANDED_LINES
+from quayside.sources import keyed_tables
 from quayside.sources.folders import read_landed_files
-from tests.builders import AWKWARD_TEXTS, aging, aging_file, at, event, extract_line, job, landed, parameters
+from tests.builders import AWKWARD_TEXTS, aging, aging_file, at, event, extract_line, job, landed, parameters, posting
 from tests.support import frame, rows_of, write_inputs
 
 KEY = AGING_LINES.key
@@ -107,7 +108,7 @@ def test_the_watermark_moves_only_after_a_successful_load(spark, tmp_path, wareh
         batch_parameters=DAILY + HISTORY,
     )
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
-        patch.setattr(flows, "flag_deleted", fail)
+        patch.setattr(flows, "changed_flags", fail)
         flows.incremental_load(spark, data, warehouse_dir=warehouse.path)
     assert watermarks(warehouse) == [("MAIN_HIST", "2024-03-01 00:00:00"), ("MAIN_INCR", "2024-03-01 00:15:00")]
     assert rows_of(load.target_table(warehouse, AGING_LINES).read(), KEY) == [(1,), (3,)]
@@ -122,8 +123,8 @@ def test_the_watermark_moves_only_after_a_successful_load(spark, tmp_path, wareh
         ("EXTRACT", 2, "COMPLETED"),
         ("LOAD", 2, "COMPLETED"),
     ]
-    again = flows.incremental_load(spark, data, warehouse_dir=warehouse.path)
-    assert rows_of(again.drop("action")) == rows_of(stored.drop("action"))
+    values = rows_of(stored.drop("action"))
+    assert rows_of(flows.incremental_load(spark, data, warehouse_dir=warehouse.path).drop("action")) == values
 
 
 def test_reports_see_what_a_run_changed_in_the_warehouse(spark, tmp_path, warehouse):
@@ -145,10 +146,10 @@ def test_daily_loads_with_late_rows_end_like_one_full_load(spark, tmp_path, ware
         data = write_inputs(tmp_path / day, ap_aging_period_lines=rows.values(), batch_parameters=DAILY + HISTORY)
         merged = flows.incremental_load(spark, data, warehouse_dir=warehouse.path, as_of=at(day))
 
-    before = watermarks(warehouse)
+    before, live = watermarks(warehouse), rows_of(merged.where("NOT is_deleted"), *AGING_LINES.columns)
     flows.full_load(spark, data, warehouse_dir=warehouse.path, as_of=at("2024-03-05"))
     reloaded = load.target_table(warehouse, AGING_LINES).read()
-    assert rows_of(merged.where("NOT is_deleted"), *AGING_LINES.columns) == rows_of(reloaded, *AGING_LINES.columns)
+    assert live == rows_of(reloaded, *AGING_LINES.columns)
     assert rows_of(reloaded, KEY) == [(1,), (3,), (4,)]
     assert watermarks(warehouse) == before
 
@@ -249,7 +250,7 @@ def fail_on_second_call(function):
 def test_a_load_that_dies_between_merge_and_commit_resumes_its_batch(spark, warehouse, monkeypatch, backlog):
     arguments = backlog_lines(spark, backlog), AGING_LINES, warehouse, "MAIN_INCR"
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
-        patch.setattr(recovery, "merge_rows", fail_on_second_call(recovery.merge_rows))
+        patch.setattr(load, "merge_parsed", fail_on_second_call(load.merge_parsed))
         recovery.load_pending_files(*arguments, RunLedger(warehouse, RUN_TIME), files_per_commit=2)
     recovery.load_pending_files(*arguments, RunLedger(warehouse, RUN_TIME))
 
@@ -270,11 +271,11 @@ def test_catching_up_resumes_and_reports_like_one_merge_per_day(spark, warehouse
 
     lines, target = backlog_lines(spark, backlog), load.target_table(warehouse, AGING_LINES)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
-        patch.setattr(recovery, "merge_rows", fail_on_second_call(recovery.merge_rows))
+        patch.setattr(load, "merge_parsed", fail_on_second_call(load.merge_parsed))
         recovery.catch_up(lines, AGING_LINES, target, warehouse, days_per_commit=2)
-    assert target.bookmark == "2024-03-02"
     for _ in range(2):
-        assert rows_of(recovery.catch_up(lines, AGING_LINES, target, warehouse).read()) == expected
+        recovery.catch_up(lines, AGING_LINES, target, warehouse)
+        assert rows_of(recovery.loaded_days(warehouse, AGING_LINES)) == expected
     assert_holds_newest_lines(target, backlog)
 
 
@@ -291,21 +292,6 @@ def test_derived_tables_stop_at_the_failing_job_and_name_it(spark, warehouse):
     assert not warehouse.table("derived", "too_deep").exists()
 
 
-def test_the_nightly_run_follows_load_type_and_builds_the_catalogs_queries(spark, tmp_path, warehouse):
-    (tmp_path / "SHORT.sql").write_text("SELECT * FROM ap_aging_period_lines WHERE type RLIKE '^.{2}$';\n")
-    (tmp_path / "TOTAL.sql").write_text("WITH counted AS (SELECT count(*) AS n FROM short) FROM counted -- one row")
-    data = write_inputs(
-        tmp_path,
-        ap_aging_period_lines=[aging(1, "2024-03-02", type="ab"), aging(2, "2024-03-02", type="abc")],
-        ods_aging_period_lines=[aging(3, None, type="cd")],
-        job_catalog=[job(AGING_LINES.name), job("NO_QUERY", depth=1), job("SHORT", depth=2), job("TOTAL", depth=3)],
-        batch_parameters=HISTORY,
-    )
-    summary = flows.nightly_run(spark, data, flow="MAIN_HIST", sql_dir=str(tmp_path), warehouse_dir=warehouse.path)
-    assert rows_of(summary) == [(AGING_LINES.name, 2, 2, 0)]
-    assert rows_of(warehouse.table("derived", "TOTAL").read()) == [(1,)]
-
-
 def test_a_fact_refresh_clears_emptied_days_and_leaves_older_ones(spark, tmp_path, warehouse):
     ledger = [event(1, "MAIN_INCR/EXTRACT/1", "RUNNING", window=("2024-03-05 10:00", None))]
     for mode, days in (("FULL", ["2021-03-09", "2024-03-04", "2024-03-05"]), ("INCR", ["2024-03-03", "2024-03-10"])):
@@ -315,21 +301,85 @@ def test_a_fact_refresh_clears_emptied_days_and_leaves_older_ones(spark, tmp_pat
     assert rows_of(fact, "fact_date", "refreshed") == [(date(2024, 3, 4), False), (date(2024, 3, 10), True)]
 
 
-def test_head_count_follows_each_postings_newest_start_and_end(spark, tmp_path):
-    def line(posting: int, *days: int | None) -> str:
-        return ",".join([str(posting), *(f"03-{day:02}-2024 09:00:00" if day else "" for day in days)])
-
-    rows = [line(1, 1, None, None), line(2, 1, 2, None), line(2, 7, 2, 8), line(3, 6, 10, None)]
-    lines = landed("HR_POSTINGS_UCM1.csv", "2024-03-09", ["POSTING_ID,LAST_UPDATE_DATE,START_DATE,END_DATE", *rows])
-    ledger = [event(1, "MAIN_INCR/EXTRACT/1", "COMPLETED", window=("2024-03-07", None))]
-    fact = head_count_fact(spark, write_inputs(tmp_path, landed_lines=lines, run_ledger=ledger), modes=["INCR"])
-    assert rows_of(fact, "day(fact_date)", "head_count", "joined", "departed", "changed") == [
-        (7, 2, 0, 0, 1),
-        (8, 2, 0, 0, 0),
-        (9, 1, 0, 1, 0),
-        (10, 2, 1, 0, 0),
+def test_head_count_counts_a_worker_once_and_a_daily_refresh_updates_the_one_fact(spark, tmp_path, warehouse):
+    steps = [posting(1, 1, "2020-01-01", "2024-03-07"), posting(2, 1, "2024-03-08", None, department=" sales")]
+    steps += [posting(3, 1, "2024-03-01", "2024-03-09"), posting(4, 2, "2024-03-07", "4712-12-31")]
+    steps += [posting(5, None, "2024-01-01", None), posting(6, 3, "2024-03-09", "2024-03-08")]
+    ended = posting(7, 2, "2024-03-07", "2024-03-08", posting_id=4, last_update_date=at("2024-03-09"))
+    ledger = [event(1, "MAIN_INCR/EXTRACT/1", "COMPLETED", window=("2024-03-08", None))]
+    for name, rows in (("first", steps), ("second", [*steps, ended])):
+        data = write_inputs(tmp_path / name, hr_postings=rows, run_ledger=ledger)
+        fact = head_count_fact(spark, data, warehouse_dir=warehouse.path)
+
+    assert fact.count() == 1097
+    assert rows_of(fact.where("fact_date > '2024-03-05'"), "day(fact_date)", *fact.columns[1:]) == [
+        (6, "SALES", 0, 0, 1, False),
+        (7, "SALES", 1, 0, 2, False),
+        (8, "SALES", 0, 0, 2, True),
+        (9, "SALES", 0, 1, 1, True),
+        (10, "SALES", 0, 0, 1, True),
     ]
 
 
 def test_three_years_before_a_leap_day_is_the_end_of_february():
     assert facts.refresh_range("FULL", None, "MAIN_INCR", at("2024-02-29")).first == date(2021, 2, 28)
+
+
+def test_a_change_to_neighbouring_keys_leaves_the_other_partitions_alone(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "KEYS_PER_RANGE", 250)
+    target, files = load.target_table(warehouse, AGING_LINES), []
+    for day, changed in (("2024-03-10", ()), ("2024-03-20", range(1800, 2000))):
+        source = [aging(key, "2024-03-15" if key in changed else "2024-03-02") for key in range(2000)]
+        data = write_inputs(tmp_path / day, ap_aging_period_lines=source, batch_parameters=DAILY)
+        result = flows.incremental_load(spark, data, warehouse_dir=warehouse.path, as_of=at(day))
+        files.append(set(target.read().inputFiles()))
+
+    assert {file.split("/")[-3] for file in files[0] ^ files[1]} == {"key_range=7"} and len(files[0] & files[1]) >= 7
+    assert rows_of(result.groupBy("action").count()) == [("KEPT", 1800), ("UPDATED", 200)]
+    assert rows_of(target.read().groupBy("insert_batch_id", "load_batch_id").count()) == [(1, 1, 1800), (1, 2, 200)]
+
+
+def test_a_later_file_of_a_finished_day_is_caught_up(spark, tmp_path, warehouse):
+    morning = aging_file(1, "2024-03-03 08:00", [extract_line(1)])
+    evening = aging_file(2, "2024-03-03 18:00", [extract_line(1), extract_line(2)])
+    for name, lines in (("morning", morning), ("evening", morning + evening)):
+        data = write_inputs(tmp_path / name, landed_lines=lines)
+        report = recovery.catch_up_daily_loads(spark, data, warehouse_dir=warehouse.path)
+    assert rows_of(report) == [(date(2024, 3, 3), 2, 1, 0, 2)]
+    stored = load.target_table(warehouse, AGING_LINES).read()
+    assert rows_of(stored, KEY, "hour(source_modified_at)") == [(1, 18), (2, 18)]
+
+
+@pytest.mark.parametrize(
+    "run", [load.load_landed_incremental, recovery.catch_up_daily_loads, catalog_load.load_all_landed_tables]
+)
+def test_a_rerun_without_new_files_parses_and_rewrites_nothing(spark, tmp_path, warehouse, monkeypatch, run):
+    lines, catalog = aging_file(1, "2024-03-03", [extract_line(1), "bad"]), [job(AGING_LINES.name, KEY.upper())]
+    data = write_inputs(tmp_path, landed_lines=lines, job_catalog=catalog)
+
+    def data_files() -> set[Path]:
+        return {file for file in Path(warehouse.path).rglob("*.parquet") if "control" not in file.parts}
+
+    run(spark, data, warehouse_dir=warehouse.path)
+    written = data_files()
+    monkeypatch.setattr(landing, "parse_record", fail)
+    run(spark, data, warehouse_dir=warehouse.path)
+    assert data_files() == written != set()
+
+
+def test_a_repair_sends_only_lost_and_cut_ranges_again(spark, tmp_path, warehouse):
+    source = [aging(key, "2024-03-05", type="two\nlines") for key in range(1, 8)]
+    data = write_inputs(tmp_path, ap_aging_period_lines=source, job_catalog=[job(AGING_LINES.name, size=2)])
+    extract.extract_aging_lines(spark, data, warehouse_dir=warehouse.path)
+    whole = files_below(warehouse, "outbox")
+
+    # The damage is made up for the test: one file is cut inside a quoted field, and one is lost.
+    sound, cut, _, lost = sorted(Path(warehouse.path, "outbox").rglob("*.csv"))
+    cut.write_text(cut.read_text().rpartition("lines")[0])
+    for file in (lost, *(path.with_name(f".{path.name}.crc") for path in (cut, lost))):
+        file.unlink()
+    untouched = sound.stat()
+
+    repairs = [rows_of(repair.repair_aging_extract(spark, data, warehouse_dir=warehouse.path)) for _ in range(2)]
+    assert repairs == [[(2, 3, 5), (4, 7, 9)], []]
+    assert files_below(warehouse, "outbox") == whole and sound.stat().st_ino == untouched.st_ino

@@ -87,6 +87,15 @@ def test_the_win_model_learns_only_from_older_closed_deals(spark, tmp_path, seco
     assert set(scores) == {0.5} if second_outcome == "won" else scores[0] > 0.5 > scores[1]
 
 
+def test_every_pipeline_gets_a_weight_of_its_own(spark, tmp_path):
+    outcomes = [(1, "won"), (17, "lost")] * 10 + [(33, "open")]
+    added = at("2023-01-01")
+    rows = [deal(n, n, pipeline_id=line, status=end, add_time=added) for n, (line, end) in enumerate(outcomes)]
+    scored = win_model.deal_win_model(spark, write_inputs(tmp_path, wh_deals=rows))
+    scores = dict(rows_of(scored, "id", "win_probability"))
+    assert scores[0] > 0.9 and scores[1] < 0.1 and scores[20] == pytest.approx(0.5, abs=0.01)
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_failures_are_grouped_by_cause_across_wordings(spark, request, tmp_path, is_large):
     # These messages are made up for the test.
@@ -108,7 +117,8 @@ def test_failures_are_grouped_by_cause_across_wordings(spark, request, tmp_path,
         details = {"n": chance.randrange(999), "table": chance.choice(["A_B", "FIN_RATES"])}
         message = chance.choice(wordings[cause]).format(**details)
         trace = ["Cause:", *["\tin step 'run'"] * chance.randrange(4), message, "\tat line 3"]
-        lines = ["[2024-03-01 10:00:00] ERROR - step ended with a fault", *trace, "[2024-03-01 10:00:01] INFO - bye"]
+        lines = ["[2024-03-01 10:00:00] ERROR - step ended with a fault", *trace]
+        lines.append(f"[2024-03-01 10:00:01] INFO - {'option ON_ERROR=STOP' if number % 5 == 0 else 'bye'}")
         logs.append(attempt(number, chance.choice(["\n", "\r\n"]).join(lines)))
         truth[cause].add(number)
     logs += [attempt(100, None), attempt(101, ""), attempt(102, "killed"), attempt(103, "ERROR", state="success")]

@@ -53,21 +53,15 @@ class TestResults:
     "names",
     [
         ["deals_with_parties", "history_purge", "load_all_landed_tables", "lookback_extract", "sync_deals"],
-        ["deal_version_history", "route_landed_files", "tables_by_size", "window_gaps"],
-        ["incremental_load", "key_reconciliation"],
+        ["deal_version_history", "raw_file_records", "route_landed_files", "tables_by_size", "window_gaps"],
+        ["deduplicate_deals", "incremental_load", "key_reconciliation", "load_landed_incremental"],
     ],
-    ids=["salted joins", "segmented windows", "file rewrites"],
+    ids=["salted joins", "segmented windows", "many key ranges"],
 )
 def test_paths_for_large_data_give_the_same_results(spark, data_dirs, names):
     run_together(spark, [partial(compare, spark, name, data_dirs["odd"]) for name in names])
 
 
-def test_a_small_change_to_a_large_target_gives_the_same_results(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr("quayside.sources.table.SMALL_TABLE_BYTES", 0)
-    names = ["deduplicate_deals", "incremental_load", "load_landed_incremental"]
-    run_together(spark, [partial(compare, spark, name, data_dirs["odd"]) for name in names])
-
-
 def test_only_estimates_models_and_python_literals_lack_sql():
     assert {name for name in JOBS if not sql_of(name)} == {
         "approx_chunk_bounds",

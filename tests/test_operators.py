@@ -10,7 +10,7 @@ from quayside.operators.conform import conform, conform_text
 from quayside.operators.intervals import uncovered_spans
 from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import Lookup, broadcast_limit
-from quayside.operators.merge import flag_deleted, new_rows, outdated_flags, upsert
+from quayside.operators.merge import changed_flags, flag_deleted, new_rows, upsert
 from quayside.operators.ordered import greatest_before, next_value, number_rows, position, running_total, with_running
 from quayside.schemas.columns import declare
 from tests.support import frame, rows_of
@@ -175,7 +175,7 @@ def test_a_row_that_comes_back_loses_its_deleted_flag(spark):
     target = frame(spark, "key int, is_deleted boolean", [(1, False), (2, False), (3, True), (4, True), (5, None)])
     live = frame(spark, "key int", [(1,), (3,), (3,), (5,), (6,)])
     assert rows_of(flag_deleted(target, live, ["key"])) == [(1, False), (2, True), (3, False), (4, True), (5, False)]
-    assert rows_of(outdated_flags(target, live, ["key"])) == [(2,), (3,), (5,)]
+    assert rows_of(changed_flags(target, live, ["key"])) == [(2, True), (3, False)]
 
 
 def test_conform_orders_casts_drops_and_fills(spark):

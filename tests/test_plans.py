@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quayside.jobs import JOBS
 from quayside.plans.crm.pages import page_records
@@ -21,6 +22,32 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of_job(spark, data, monkeypatch):
+    """The plans of everything that a job writes on its way, and last that of its result."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def explain(rows) -> str:
+        return spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+    def noting_plan(writer, rows) -> None:
+        plans.append(explain(rows))
+        start_writer(writer, rows)
+
+    def run(name: str) -> list[str]:
+        result = JOBS[name](spark, data)
+        return [*plans, explain(result)]
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_plan)
+    return run
+
+
+def steps(plans: list[str], kind: str, containing: str) -> list[str]:
+    """The descriptions of the plans' nodes of one kind that hold some text."""
+    nodes = (node for plan in plans for node in plan.split("\n\n"))
+    return [node for node in nodes if re.match(rf"\s*\(\d+\) {kind}", node) and containing in node]
+
+
 @pytest.fixture
 def data() -> str:
     return sample_dir("sf0.001")
@@ -39,13 +66,22 @@ def data() -> str:
         "source_target_audit",
     ],
 )
-def test_no_single_task_cross_join_or_python_on_the_data_path(spark, data, plan_of, name):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan_of(JOBS[name](spark, data)))
+def test_no_single_task_cross_join_or_python_on_the_data_path(plans_of_job, name):
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", "".join(plans_of_job(name)))
+
+
+def test_an_extract_scans_its_window_once_and_shuffles_the_wide_rows_once(plans_of_job):
+    plans = plans_of_job("extract_aging_lines")
+    [scan] = [step for step in steps(plans, "Scan", "ap_aging_period_lines.parquet") if "attribute15" in step]
+    assert "GreaterThanOrEqual(last_update_date" in scan and "LessThanOrEqual(last_update_date" in scan
+    assert len(steps(plans, "Exchange", "attribute15")) == 1
 
 
-def test_the_change_window_reaches_the_scan(spark, data, plan_of):
-    pushed = re.search(r"PushedFilters: .*", plan_of(JOBS["extract_aging_lines"](spark, data)))[0]
-    assert "GreaterThanOrEqual(last_update_date" in pushed and "LessThanOrEqual(last_update_date" in pushed
+def test_the_daily_flow_compares_all_keys_once_and_merges_with_one_wide_shuffle(plans_of_job):
+    plans = plans_of_job("incremental_load")
+    scans = steps(plans, "Scan", "/ap_aging_period_lines.parquet")
+    assert len([scan for scan in scans if "last_update_date" not in scan]) == 1
+    assert len(steps(plans, "Exchange", "attribute15")) == 2
 
 
 def test_repeated_keys_are_thinned_out_before_the_shuffle_and_unused_columns_are_not_read(spark, data, plan_of):

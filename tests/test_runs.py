@@ -2,6 +2,7 @@ import pytest
 
 from quayside.plans.runs import failures, opening, watermark
 from quayside.plans.runs.ledger import RunLedger
+from quayside.plans.runs.status import current_run_status
 from quayside.sources.inputs import read_input
 from tests.builders import at, attempt, event, parameters
 from tests.support import rows_of, write_inputs
@@ -31,11 +32,13 @@ def test_flows_that_overlap_never_get_the_same_ids(warehouse):
             raise ZeroDivisionError
     assert rows_of(first.events(), "event_seq", "flow", "batch_id", "job_id", "status") == [
         (1, "A", 1, None, "RUNNING"),
-        (2, "B", 2, None, "RUNNING"),
-        (3, "B", 2, 1, "FAILED"),
-        (4, "B", 2, None, "FAILED"),
-        (5, "A", 1, 2, "COMPLETED"),
-        (6, "A", 1, None, "COMPLETED"),
+        (2, "A", 1, 1, "RUNNING"),
+        (3, "B", 2, None, "RUNNING"),
+        (4, "B", 2, 2, "RUNNING"),
+        (5, "B", 2, 2, "FAILED"),
+        (6, "B", 2, None, "FAILED"),
+        (7, "A", 1, 1, "COMPLETED"),
+        (8, "A", 1, None, "COMPLETED"),
     ]
 
 
@@ -74,3 +77,23 @@ def test_a_failure_is_recorded_once_and_fails_only_its_own_runs(spark, tmp_path,
         (2, None, "FAILED", at("2024-03-02")),
         (2, 7, "FAILED", None),
     ]
+
+
+def test_a_killed_job_is_closed_even_if_the_handler_stops_between_its_writes(spark, tmp_path, warehouse, monkeypatch):
+    data = write_inputs(tmp_path, task_logs=[attempt(1, "ERROR"), attempt(2, None, "IDLE/EXTRACT/T")])
+
+    def statuses() -> list[tuple]:
+        return rows_of(current_run_status(spark, data, warehouse_dir=warehouse.path), "job_id", "status")
+
+    # Inside the block, the ledger is as a killed run leaves it.
+    with RunLedger(warehouse, at("2024-03-10"), data).batch("MAIN_INCR", "LOAD") as batch, batch.job("OUTBOX", "T"):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(RunLedger, "append", lambda *_: 1 / 0)
+            failures.failure_log(spark, data, warehouse_dir=warehouse.path)
+        assert statuses() == [(None, "RUNNING"), (1, "RUNNING")]
+        assert failures.failure_log(spark, data, warehouse_dir=warehouse.path).isEmpty()
+        assert statuses() == [(None, "FAILED"), (1, "FAILED"), (2, "FAILED")]
+
+    with RunLedger(warehouse, at("2024-03-10")).batch("MAIN_INCR", "LOAD", batch_id=batch.id):
+        failures.failure_log(spark, data, warehouse_dir=warehouse.path)
+        assert statuses()[0] == (None, "RUNNING")

@@ -1,6 +1,8 @@
 import io
 import json
 import os
+import random
+import re
 from functools import reduce
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
@@ -9,13 +11,18 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame
 
+from quayside.operators.records import lines_of_pieces, records_of_lines
+from quayside.plans.erp.flows import run_flow
+from quayside.plans.erp.load import target_table
+from quayside.plans.erp.outbox import read_sources
 from quayside.schemas.columns import declare
+from quayside.schemas.erp import RAW_FILES, SourceTable
 from quayside.sources import csv_files
 from quayside.sources.database import Database, read_changes
 from quayside.sources.folders import attach_logs, read_landed_files
 from quayside.sources.rest import HttpPageSource, Pull, fetch_pages
-from tests.builders import AWKWARD_TEXTS, all_texts, at, body
-from tests.support import frame, rows_of
+from tests.builders import AWKWARD_TEXTS, all_texts, at, body, parameters, pieces
+from tests.support import frame, rows_of, write_inputs
 
 NOW = at("2024-03-10 00:15")
 
@@ -53,7 +60,7 @@ def test_files_with_another_header_are_refused(spark, tmp_path):
 def test_a_landing_folder_is_read_record_by_record(spark, request, tmp_path, block_bytes):
     # The stray and unclosed quotes are damage made up for the test.
     records = ["ID,TEXT", '1,"a\nb"', "", '2,stray"quote', '3,"x,""\n\n"",","\n"', '4,"\r\n",z', '5,"a,\n,"'] * 4
-    records.append('6,"cut\nshort')
+    records += ['6,"never closed', *(f"{number},good" for number in range(100)), '7,"quoted"', '8,"cut', "short"]
     (tmp_path / "sub").mkdir()
     (tmp_path / "sub" / "T a+b_UCM1.csv").write_bytes("\n".join(records).encode())
     (tmp_path / "T_UCM2.csv").write_bytes(b"ID\r\n7\r\n")
@@ -76,6 +83,28 @@ def test_every_short_text_survives_as_part_of_a_landed_record(spark, tmp_path):
     assert rows_of(read_landed_files(spark, str(tmp_path)), "line_no", "line") == list(enumerate(records, 1))
 
 
+def records_by_hand(text: str) -> list[str]:
+    """From the top, take the shortest well-formed run of lines, or else one line."""
+    field, lines, records = r'(?:"(?:[^"]|"")*"|[^",\n]*)', re.findall(r"[^\n]*\n|[^\n]+", text), []
+    while lines:
+        runs = [re.sub(r"\r?\n\Z", "", "".join(lines[:size])) for size in range(1, len(lines) + 1)]
+        last = next((last for last, run in enumerate(runs) if re.fullmatch(f"{field}(?:,{field})*", run)), 0)
+        records.append(runs[last])
+        lines = lines[last + 1 :]
+    return records
+
+
+def test_every_short_file_in_pieces_is_cut_like_by_hand(spark):
+    chance = random.Random(7)
+    texts = all_texts('a,"\n\r', 5) + ["".join(chance.choices('a,""\n\n', k=500)) for _ in range(20)]
+    texts += ["h\n" * before + '"' + "long\r\n" * 130 + '"\nlast' for before in (61, 62, 63, 64)]
+    arrived = [piece for number, text in enumerate(texts) for piece in pieces(str(number), text, chance.randint(1, 9))]
+    records = records_of_lines(lines_of_pieces(frame(spark, RAW_FILES, arrived)))
+    assert rows_of(records, "int(file_name)", "line_no", "line") == [
+        (number, *record) for number, text in enumerate(texts) for record in enumerate(records_by_hand(text), 1)
+    ]
+
+
 def test_attempts_get_the_text_and_time_of_their_log_files(spark, tmp_path):
     log = tmp_path / "flow a" / "1.log"
     log.parent.mkdir()
@@ -110,6 +139,18 @@ def test_database_ranges_cover_the_window_once_and_evenly_although_keys_cluster(
     assert read_changes(spark, database, "T", "ID", "CHANGED", at("1999-01-01"), at("1999-01-02")).isEmpty()
 
 
+def test_a_flow_extracts_from_a_database(spark, tmp_path, warehouse, database):
+    bills = SourceTable("BILLS", declare("bill_id bigint, last_update_date timestamp_ntz"))
+    rows = [(1, at("2024-02-29 23:59:59")), (2, at("2024-03-01")), (3, at("2024-03-09"))]
+    database.append(frame(spark, "BILL_ID bigint, LAST_UPDATE_DATE timestamp_ntz", rows), "BILLS")
+    settings = parameters("BILLS_INCR", SRC_EXTRACT_START_DATE="2024-03-01 00:00:00")
+    data = write_inputs(tmp_path, batch_parameters=settings)
+    target = target_table(warehouse, bills)
+    target.overwrite(frame(spark, bills.columns, [rows[0], (9, None)]))
+    run_flow(read_sources(spark, data, [bills], database), "BILLS_INCR", warehouse, data, NOW)
+    assert rows_of(target.read(), *bills.columns, "is_deleted") == [*((*row, False) for row in rows), (9, None, True)]
+
+
 def test_database_credentials_are_not_printed(spark, database, capsys):
     database.append(frame(spark, "ID bigint, CHANGED timestamp_ntz", [(1, NOW)]), "T")
     read_changes(spark, database, "T", "ID", "CHANGED", NOW, NOW).explain("extended")

@@ -5,8 +5,9 @@ from urllib.parse import urlsplit
 import pytest
 
 from quayside.session import run_together
+from quayside.sources import keyed_tables
+from quayside.sources.files import Files
 from quayside.sources.scratch import materialize, scratch_scope, shared_folder
-from quayside.sources.table import retry_on_conflict
 from quayside.sources.warehouse import Warehouse
 from tests.builders import deal
 from tests.support import frame, rows_of, write_inputs
@@ -22,53 +23,33 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     with pytest.raises(Exception, match="source broke"):
         table.overwrite(table.read().selectExpr("part", "key", "CAST(raise_error('source broke') AS INT) AS version"))
     assert rows_of(warehouse.table("test", "t").read()) == [("a", 1, 1)]
-    assert len(table.unused_folders()) <= 1
+    assert [path.name for path in Path(warehouse.path, "test", "t").iterdir()] == ["current"]
 
 
-def test_a_transaction_shows_all_of_its_writes_or_none(spark, warehouse):
-    table, other_reader = warehouse.table("test", "t"), warehouse.table("test", "t")
-    table.overwrite(numbers(spark, ("a", 1, 1)))
-    with pytest.raises(KeyboardInterrupt), table.transaction():
-        table.set_bookmark("lost")
-        table.append(numbers(spark, ("a", 2, 1)))
-        raise KeyboardInterrupt
-    with table.transaction():
-        table.set_bookmark("day 1")
-        table.append(numbers(spark, ("a", 3, 1)))
-        table.append(numbers(spark, ("a", 4, 1)))
-        assert (other_reader.read().count(), other_reader.bookmark) == (1, None)
-    assert (rows_of(other_reader.read(), "key"), other_reader.bookmark) == ([(1,), (3,), (4,)], "day 1")
-
-
-def test_a_second_writer_cannot_undo_the_first(spark, warehouse):
-    slow, fast = warehouse.table("test", "t"), warehouse.table("test", "t")
-    with pytest.raises(FileExistsError), slow.transaction():
-        slow.overwrite(numbers(spark, ("slow", 1, 1)))
-        fast.overwrite(numbers(spark, ("fast", 1, 1)))
-    assert rows_of(slow.read(), "part") == [("fast",)]
+@pytest.mark.parametrize("renames_made", range(1, 6))
+def test_a_switch_that_was_cut_short_is_finished_by_the_next_reader(spark, warehouse, monkeypatch, renames_made):
+    table, move, made = warehouse.table("test", "t", partition_by=["part"]), Files.move, []
+    table.overwrite(numbers(spark, ("a", 1, 1), ("b", 1, 1), ("kept", 1, 1)))
 
+    def move_until_stopped(files, source, target):
+        if len(made) == renames_made:
+            raise KeyboardInterrupt
+        made.append(move(files, source, target))
 
-def test_a_write_that_lost_to_another_can_be_repeated_on_top_of_it(spark, warehouse):
-    table, rivals = warehouse.table("test", "t"), [warehouse.table("test", "t")]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "move", move_until_stopped)
+        table.replace_where("part != 'kept'", numbers(spark, ("b", 2, 2), ("c", 2, 2)))
+    assert rows_of(warehouse.table("test", "t").read()) == [("b", 2, 2), ("c", 2, 2), ("kept", 1, 1)]
 
-    def write() -> None:
-        with table.transaction():
-            table.append(numbers(spark, ("mine", 1, 1)))
-            if rivals:
-                rivals.pop().append(numbers(spark, ("theirs", 1, 1)))
 
-    retry_on_conflict(write)
-    assert rows_of(table.read(), "part") == [("mine",), ("theirs",)]
-
-
-def test_a_dataframe_keeps_the_rows_it_was_read_with(spark, warehouse):
+def test_a_table_is_plain_parquet_and_keeps_what_it_replaced(spark, warehouse):
     table = warehouse.table("test", "t")
     table.overwrite(numbers(spark, ("a", 1, 1)))
-    before = table.read()
-    table.overwrite(before.selectExpr("part", "key + 1 AS key", "version"))
-    assert (rows_of(before, "key"), rows_of(table.read(), "key")) == ([(1,)], [(2,)])
-    [unused] = table.unused_folders()
-    assert urlsplit(unused).path in before.inputFiles()[0]
+    table.overwrite(table.read().selectExpr("part", "key + 1 AS key", "version"))
+    table.append_records([{"key": 3, "note": "new"}], {"key": "int", "note": "string"})
+    assert rows_of(table.read(), "key", "note") == [(2, None), (3, "new")]
+    assert rows_of(spark.read.parquet(f"{table.path}/current"), "key") == [(2,), (3,)]
+    assert rows_of(spark.read.parquet(f"{table.path}/replaced", recursiveFileLookup=True), "key") == [(1,)]
 
 
 def test_replacing_a_partition_leaves_the_files_of_the_others_in_place(spark, tmp_path):
@@ -81,13 +62,13 @@ def test_replacing_a_partition_leaves_the_files_of_the_others_in_place(spark, tm
     assert len(files & set(table.read().inputFiles())) == len(others)
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("quayside.sources.table.SMALL_TABLE_BYTES", 0)
-    table = warehouse.table("test", "t")
-    table.overwrite(spark.range(0, 120, 1, 12).selectExpr("'old' AS part", "CAST(id AS INT) AS key", "1 AS version"))
+def test_a_merge_rewrites_only_the_key_ranges_that_it_touches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "KEYS_PER_RANGE", 10)
+    table = warehouse.keyed_table("test", "t", ["key"])
+    table.merge_newest(numbers(spark, *(("old", key, 1) for key in range(120))), ["version"])
     files = set(table.read().inputFiles())
-    table.merge_newest(numbers(spark, ("new", 3, 2), ("stale", 55, 0), ("new", 500, 1)), ["key"], ["version"])
-    assert len(files & set(table.read().inputFiles())) == 10
+    table.merge_newest(numbers(spark, ("new", 3, 2), ("stale", 55, 0), ("new", 500, 1)), ["version"])
+    assert {file.split("/")[-3] for file in files - set(table.read().inputFiles())} == {"key_range=0", "key_range=5"}
     assert rows_of(table.read().where("part != 'old'")) == [("new", 3, 2), ("new", 500, 1)]
     assert table.read().count() == 121
 

@@ -10,6 +10,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.sql_text import bind
 from quayside.llm.offsets import partition_starts, with_stream_offset
 from quayside.llm.tables import ids_and_texts
 from quayside.llm.tasks import Batches, map_batches, slices
@@ -48,10 +49,10 @@ def pack_documents(
         number -> named_struct(
             'start', {first} - stream_offset,
             'length', {size},
-            'piece', substring(ids, int(({first} - stream_offset) * {_ID_BYTES} + 1), int(({size}) * {_ID_BYTES})),
+            'piece', substring(whole, int(({first} - stream_offset) * {_ID_BYTES} + 1), int(({size}) * {_ID_BYTES})),
             'sequence_id', number,
             'offset', {first} - number * {length}))"""
-    return placed.selectExpr("doc_id", "n_tokens", f"inline({pieces})").selectExpr(
+    return placed.selectExpr("doc_id", "n_tokens", f"inline({bind('ids', 'whole', pieces)})").selectExpr(
         "doc_id", "start", "length", "piece AS ids", "n_tokens AS doc_tokens", "sequence_id", "offset"
     )
 

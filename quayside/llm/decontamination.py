@@ -59,7 +59,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = RUL
     the best window's count. Null and empty texts overlap nothing, and texts of any length are read whole. On
     either side, rows that share an id, or lack one, are judged together. An empty side gives no rows.
     """
-    item_seeds = materialize(_seeds(benchmark, "item_id", rule, None))
+    needed = F.least("n_words", F.lit(rule.window - rule.substitutions)).alias("needed")
+    all_item_seeds = _seeds(benchmark, "item_id", rule, None).select("item_id", "seed", "context", needed)
+    item_seeds = materialize(all_item_seeds.distinct())
     doc_seeds = _seeds(docs, "doc_id", rule, docs.sparkSession.sparkContext.broadcast(_seed_bitmap(item_seeds)))
 
     agreement = "zip_with(d.context, i.context, (own, other) -> IF(own = other, 1L, 0L))"
@@ -72,10 +74,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = RUL
     hits = (
         doc_seeds.alias("d")
         .join(item_seeds.alias("i"), "seed")
-        .selectExpr("doc_id", "item_id", "d.first_word", "d.last_word", "i.n_words", f"{best_window} AS equal_words")
+        .selectExpr("doc_id", "item_id", "d.first_word", "d.last_word", "needed", f"{best_window} AS equal_words")
     )
     return (
-        hits.where(f"equal_words >= least({rule.window - rule.substitutions}, n_words)")
+        hits.where("equal_words >= needed")
         .groupBy("doc_id", "item_id")
         .agg(
             F.min("first_word").alias("first_word"),
@@ -100,7 +102,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = RULE) -> DataFrame:
     """The rows, unchanged, of the documents that overlap no item."""
-    return without_ids(docs, find_overlaps(docs, benchmark, rule))
+    # Which item it is does not matter here, so a passage that many items share is joined only once.
+    return without_ids(docs, find_overlaps(docs, benchmark.withColumn("item_id", F.lit(0)), rule))
 
 
 def _seeds(rows: DataFrame, id_column: str, rule: OverlapRule, bitmap: Broadcast[np.ndarray] | None) -> DataFrame:

@@ -68,17 +68,23 @@ def read_documents(spark: SparkSession, path: str, doc_ids: tuple[int, int] | No
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """The ids from offset ``start`` up to ``stop`` of the whole stream: one row ``(start, ids)`` per shard."""
-    first, size = F.col("stream_offset"), F.col("n_tokens")
-    shards = _placed_shards(spark, path).where(F.greatest(first, F.lit(start)) < F.least(first + size, F.lit(stop)))
+    # Naming the partitions lets the scan skip the files of all others.
+    holding = (f"coalesce(max(part) FILTER (WHERE part_start <= {offset}), 0)" for offset in (start, stop - 1))
+    near = _placed_shards(spark, path).where(F.col("part").between(*_starts(spark, path).selectExpr(*holding).first()))
+    shards = near.where(f"greatest(stream_offset, {start}) < least(stream_offset + n_tokens, {stop})")
     return map_batches(shards, partial(_decode_range, start, stop), "start long, ids binary")
 
 
+def _starts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(escape_glob(f"{path}/starts"))
+
+
 def _stored_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(escape_glob(f"{path}/shards"))
 
 
 def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
-    return with_stream_offset(_stored_shards(spark, path), spark.read.parquet(escape_glob(f"{path}/starts")))
+    return with_stream_offset(_stored_shards(spark, path), _starts(spark, path))
 
 
 def _compress_shards(encoder: Broadcast[Encoder], text_bytes: int, max_rules: int, batches: Batches) -> Batches:

@@ -7,6 +7,7 @@ notices, adverts, forms and comments: semantic elements, named ``div`` elements
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 _CONTENT_NAMES = ["content", "main", "post", "entry-content", "article-body", "story", "mainContent", "post-text"]
 
 
-def starter_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataFrame:
     """``count`` rows ``(html, main_text)``."""
     pages = [_PageMaker(f"{seed}:{number}").page() for number in range(count)]
     return spark.createDataFrame(pages, "html string, main_text string")
@@ -24,6 +25,8 @@ class _PageMaker(Random):
     def page(self) -> tuple[str, str]:
         self.style = self.choice(["semantic", "semantic", "named", "named", "nameless"])
         self.lines: list[str] = []
+        if self.random() < 0.1:
+            return self.bare_text(), "\n".join(self.lines)
         top = self.some(self.menu, self.masthead, self.notice, self.advert)
         middle = self.article() + self.some(self.comments, self.sidebar, self.advert, self.form)
         if self.random() < 0.4:
@@ -32,8 +35,16 @@ class _PageMaker(Random):
         wrapper = self.choice(["{}", "{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>", "<form>{}</form>"])
         return f"<html><title>{self.words(2, 6)}</title><body>{wrapper.format(body)}</body>", "\n".join(self.lines)
 
+    def bare_text(self) -> str:
+        """Main text without title, and perhaps without any markup."""
+        texts = [self.wanted(self.words(1, self.choice([3, 30, 200]))) for _ in range(self.choice([1, 1, 3]))]
+        opening, closing = self.choice([("<p>", "</p>"), ("<div>", "</div>"), ("", "<hr>")])
+        return "".join(opening + text + closing for text in texts)
+
     def article(self) -> str:
         is_marked = self.style != "nameless"
+        if is_marked and self.random() < 0.1:
+            return self.region("article", _CONTENT_NAMES, self.bare_text())
         count = self.choice([0, 1, 1, 2, 3, 5, 9, 30] if is_marked else [4, 6, 9, 15])
         title = f"<h1>{self.wanted(self.words(1, 12))}</h1>"
         parts = [f"<header>{title}</header>" if is_marked and self.random() < 0.15 else title]
@@ -108,7 +119,7 @@ class _PageMaker(Random):
         links = [f'<a href="/">{self.words(1, most_words)}</a>' for _ in range(self.randint(1, 7))]
         return " ".join(links) if self.random() < 0.3 else f"<ul><li>{'<li>'.join(links)}</ul>"
 
-    def some(self, *parts) -> str:
+    def some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self.random() < 0.5)
 
     def wanted(self, line: str) -> str:

@@ -51,12 +51,13 @@ def test_the_article_stays_and_all_around_it_goes(spark, extractor):
     ]
 
 
-def test_missing_huge_and_deep_pages(spark, extractor):
+def test_missing_bare_huge_and_deep_pages(spark, extractor):
     paragraphs = [prose(n, 40) for n in range(3000)]
     huge, deep = f"<article><p>{'<p>'.join(paragraphs)}", f"<article><h1>Deep</h1><p>{'<span>' * 20_000}{FIRST}"
     only_menu = '<nav><a href="/">Home</a></nav>'
-    assert extracted(spark, extractor, [None, "", "<", only_menu, huge, deep])[::2] == ["", "", "\n".join(paragraphs)]
-    assert extracted(spark, extractor, ["", only_menu, deep]) == ["", "", f"Deep\n{FIRST}"]
+    expected = {None: "", "": "", only_menu: "", huge: "\n".join(paragraphs), deep: f"Deep\n{FIRST}"}
+    expected |= {"no &lt;markup&gt;": "no <markup>", "<p>Hi</p>": "Hi", f"{only_menu}<article>Bare</article>": "Bare"}
+    assert extracted(spark, extractor, list(expected)) == list(expected.values())
     assert extracted(spark, extractor, [None]) == [""] and extracted(spark, extractor, []) == []
 
 

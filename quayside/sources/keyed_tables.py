@@ -15,7 +15,7 @@ from quayside.sources.table import Table
 KEY_RANGE = "key_range"
 IS_CHANGE = "_is_change"
 
-# Both belong to the stored layout: a table must be written anew when one of them changes.
+# These and the first key decide the stored layout: a table must be written anew when one of them changes.
 KEYS_PER_RANGE = 2**22
 MAX_RANGES = 4096
 

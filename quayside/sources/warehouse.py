@@ -14,10 +14,11 @@ from quayside.sources.keyed_tables import KeyRangeTable
 from quayside.sources.scratch import scratch_path
 from quayside.sources.table import Table
 
-# The input tables that jobs change, and where the warehouse keeps its copy: layer, name, partition columns.
+# The input tables that jobs change, and where the warehouse keeps its copy: layer, name, and the partition
+# columns or, in the operational store, the key.
 _WORKING_COPIES = {
     "wh_deals": ("crm", "wh_deals", FEED_KEY),
-    "ods_aging_period_lines": ("ods", AGING_LINES.name, ()),
+    "ods_aging_period_lines": ("ods", AGING_LINES.name, [AGING_LINES.key]),
     "batch_parameters": ("control", "batch_parameters", ()),
     "run_ledger": ("control", "run_ledger", ()),
 }
@@ -51,7 +52,8 @@ class Warehouse:
 
     def working_copy(self, input_name: str, data_dir: str | None = None) -> Table:
         """The warehouse's own version of an input table. With ``data_dir`` it starts from the input's rows."""
-        table = self.table(*_WORKING_COPIES[input_name])
+        layer, name, columns = _WORKING_COPIES[input_name]
+        table = (self.keyed_table if layer == "ods" else self.table)(layer, name, columns)
         return table.start_from(data_dir, input_name) if data_dir else table
 
 

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction, in a number of rounds logarithmic in their size.
+"""Connected components by repeated contraction, in a number of passes logarithmic in their size.
 
 Aggregates combine within each task before the shuffle, and both sides of every join are plain scans of stored
 rows, so adaptive execution splits the links of a crowded node over many tasks.
@@ -21,18 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Those least nodes themselves have no row.
     """
-    links, rounds = materialize(links), []
+    links, passes = materialize(links), []
     while not links.isEmpty():
         moves = chain_ends(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("successor")))
-        rounds.append(moves)
+        passes.append(moves)
         contracted = follow(follow(links, "high", moves), "low", moves).where("low != high")
         links = materialize(ordered_pairs(contracted, "low", "high"))
-    return combine_moves(rounds) if rounds else links.toDF("node", "successor")
+    return combine_moves(passes) if passes else links.toDF("node", "successor")
 
 
-def combine_moves(rounds: Sequence[DataFrame]) -> DataFrame:
-    """One table for several rounds of moves, each made on the nodes that the rounds before it left."""
-    effective = [moves for moves in rounds if not moves.isEmpty()] or rounds[:1]
+def combine_moves(passes: Sequence[DataFrame]) -> DataFrame:
+    """One table for the moves of several passes, each made on the nodes that those before it left."""
+    effective = [moves for moves in passes if not moves.isEmpty()] or passes[:1]
     return chain_ends(reduce(DataFrame.union, effective)) if len(effective) > 1 else effective[0]
 
 

@@ -5,8 +5,8 @@ time. Two filters from set-similarity joins (Xiao, Wang, Lin and Yu, 2008) rule
 With each set ordered from its rarest shingle on, two alike sets share one of their first few shingles, and what
 is left of each set from that shingle on bounds their overlap.
 
-The other pairs are compared in rounds with ever more partners per shingle. Documents that are already connected
-are never compared, so one that has found its group drops out of all later rounds.
+The other pairs are compared in passes with ever more partners per shingle. Documents that are already connected
+are never compared, so one that has found its group drops out of all later passes.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _PARTNER_GROWTH = 8
 
 
 def remaining_merges(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
-    """Rounds of moves that join the components of all alike ``members(doc_id, component)``."""
+    """The moves, pass by pass, that join the components of all alike ``members(doc_id, component)``."""
     postings = _postings(_prefixes(members.join(texts, "doc_id"), similarity))
     covered = 0
     while not (outsiders := postings.where(f"component != anchor AND list_length > {covered}")).isEmpty():

@@ -1,6 +1,6 @@
 """Re-Pair grammar compression of one shard of token ids (Larsson and Moffat, 2000).
 
-Frequent pairs of neighbouring symbols are replaced by new symbols, round after round. A round takes many
+Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. One pass takes many
 pairs at once, the more frequent one winning where two overlap, so a shard needs few passes.
 """
 
@@ -16,7 +16,7 @@ MAX_RULES = 2**15
 
 # A rule takes the room of four symbols, so a rarer pair would not pay for it.
 _MIN_PAIR_COUNT = 5
-_FIRST_ROUND_RULES = 512
+_FIRST_PASS_RULES = 512
 _SYMBOLS_PER_MARK = 1024
 _MAX_NARROW_TERMINALS = 60_000
 
@@ -86,7 +86,7 @@ def compress(ids: np.ndarray, max_rules: int = MAX_RULES) -> Grammar:
     symbols, rules, sizes = numbering.take(ids), np.empty(0, pair_type), np.ones(len(terminals), np.int64)
     while len(rules) < max_rules:
         pairs = symbols[:-1] << bits | symbols[1:]
-        added = _most_frequent(pairs, rules, min(max(len(rules), _FIRST_ROUND_RULES), max_rules - len(rules)))
+        added = _most_frequent(pairs, rules, min(max(len(rules), _FIRST_PASS_RULES), max_rules - len(rules)))
         if not len(added):
             break
         rules = np.concatenate([rules, added])

@@ -1,6 +1,6 @@
 """An index of vectors as nearest-neighbour graphs, built by NN-descent (Dong, Charikar and Li, 2011).
 
-Every vector starts with random neighbours. Each round joins the graph to itself, which offers every vector the
+Every vector starts with random neighbours. Each pass joins the graph to itself, which offers every vector the
 neighbours of its neighbours, and keeps those with the largest inner product.
 
 Vectors are dealt by hash into segments of bounded size, each with a graph of its own. The joins then carry only
@@ -24,7 +24,7 @@ from quayside.sources.scratch import materialize
 
 SEGMENT_SIZE = 16_000
 DEGREE = 20
-MAX_ROUNDS = 4
+MAX_PASSES = 4
 
 # Node numbers are 16-bit integers, with room for the chance variation of the segments' sizes.
 _MAX_SEGMENT_SIZE = 30_000
@@ -81,14 +81,14 @@ def single_precision(vectors: np.ndarray) -> np.ndarray:
 
 
 def build_index(
-    rows: DataFrame, degree: int = DEGREE, max_rounds: int = MAX_ROUNDS, segment_size: int = SEGMENT_SIZE
+    rows: DataFrame, degree: int = DEGREE, max_passes: int = MAX_PASSES, segment_size: int = SEGMENT_SIZE
 ) -> GraphIndex:
     """Index all ``usable_vectors`` that have the most common length. No such rows give an index without segments.
 
-    Rounds end early once fewer than one in a hundred links change.
+    Passes end early once fewer than one in a hundred links change.
     """
-    if degree < 1 or max_rounds < 1 or not 0 < segment_size <= _MAX_SEGMENT_SIZE:
-        raise ValueError(f"degree and max_rounds must be positive, and segment_size from 1 to {_MAX_SEGMENT_SIZE}")
+    if degree < 1 or max_passes < 1 or not 0 < segment_size <= _MAX_SEGMENT_SIZE:
+        raise ValueError(f"degree and max_passes must be positive, and segment_size from 1 to {_MAX_SEGMENT_SIZE}")
     spark, vectors = rows.sparkSession, materialize(usable_vectors(rows))
     supply_package(spark)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
@@ -99,35 +99,35 @@ def build_index(
         segment = F.pmod(F.xxhash64("vec_id"), F.lit(segment_count))
         dealt = vectors.where(F.size("embedding") == dimension).withColumn("segment", segment)
         packed = materialize(dealt.groupBy("segment").applyInArrow(_pack, _PACKED), options=LARGE_ROWS)
-        links = _descend(packed, degree, max_rounds)
+        links = _descend(packed, degree, max_passes)
         with_links = packed.groupBy("segment").cogroup(links.groupBy("segment"))
         return with_links.applyInArrow(_attach_links, f"{_PACKED}, links binary")
 
     return GraphIndex(keep_only_result(spark, compute, LARGE_ROWS), segment_count, dimension)
 
 
-def _descend(packed: DataFrame, degree: int, max_rounds: int) -> DataFrame:
+def _descend(packed: DataFrame, degree: int, max_passes: int) -> DataFrame:
     """Rows ``(segment, node, around)`` with the links to search by; a node has two."""
     nodes = packed.selectExpr("segment", "size", "explode(sequence(0S, smallint(size - 1))) AS node")
     at_random = f"transform(sequence(1, {2 * degree}), draw -> smallint(pmod(xxhash64(node, draw), size)))"
     around = nodes.selectExpr("segment", "node", f"{at_random} AS around")
     lanes = packed.selectExpr("*", f"explode(sequence(0L, (size - 1) DIV {_NODES_PER_TASK})) AS lane")
 
-    rounds = []
-    while len(rounds) < max_rounds:
+    passes = []
+    while len(passes) < max_passes:
         steps = around.selectExpr("segment", "node", "explode(around) AS via")
         offers = steps.join(around.toDF("segment", "via", "candidates"), ["segment", "via"]).selectExpr(
             "segment AS home", f"node DIV {_NODES_PER_TASK} AS lane", "node", "via", "candidates"
         )
         with_vectors = lanes.groupBy("segment", "lane").cogroup(offers.groupBy("home", "lane"))
         graph = materialize(with_vectors.applyInArrow(lambda row, rows: _keep_nearest(row, rows, degree), _GRAPH))
-        rounds.append(graph)
+        passes.append(graph)
         around = materialize(_both_directions(graph, 2 * degree))
         if (graph.agg(F.avg("changes")).first()[0] or 0) < _SETTLED_SHARE * degree:
             break
 
-    # The first round's links are the best of a random few. They lead from one tight cluster to the next.
-    long_links = rounds[0].selectExpr("segment", "node", f"slice(reverse(neighbours), 1, {_LONG_LINKS}) AS around")
+    # The links of the first pass are the best of a random few. They lead from one tight cluster to the next.
+    long_links = passes[0].selectExpr("segment", "node", f"slice(reverse(neighbours), 1, {_LONG_LINKS}) AS around")
     return around.union(long_links)
 
 

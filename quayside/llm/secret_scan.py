@@ -52,7 +52,7 @@ _PLACEHOLDER_MARKS = r"example|your|xxxx|dummy|sample|change|placeholder|redacte
 
 
 def fit_secret_filter(findings: DataFrame, max_findings: int = MAX_TRAINING_FINDINGS, seed: int = 0) -> Ensemble:
-    """Fit the forest on reviewed ``findings(value, before, after, path, is_secret)``.
+    """Fit the forest on labelled ``findings(value, before, after, path, is_secret)``.
 
     ``before`` and ``after`` are the neighbouring text. At most ``max_findings`` distinct findings, picked by hash,
     are used. Rows without value or label are ignored; both labels must occur.

@@ -1,4 +1,4 @@
-"""Labelled findings to fit the secret filter on until a team has reviewed findings of its own.
+"""Findings to fit the secret filter on until a team has labelled findings of its own.
 
 Every value here is made up by a seeded random generator, in the publicly documented shapes of real credentials
 and of the things that look like them. None is or ever was a credential.

@@ -59,9 +59,9 @@ def test_groups_equal_those_from_comparing_all_pairs(spark):
 def test_the_exact_search_alone_joins_the_components_of_all_alike_documents(spark):
     texts = dict(enumerate(crowded_texts()))
     stored = frame(spark, "doc_id bigint, text string", [(500 - component, text) for component, text in texts.items()])
-    rounds = list(remaining_merges(stored.selectExpr("doc_id", "500 - doc_id AS component"), stored, Similarity()))
+    passes = list(remaining_merges(stored.selectExpr("doc_id", "500 - doc_id AS component"), stored, Similarity()))
     expected = {doc_id: least for doc_id, least in groups_from_all_pairs(texts).items() if doc_id != least}
-    assert rows_of(combine_moves(rounds)) == sorted(expected.items())
+    assert rows_of(combine_moves(passes)) == sorted(expected.items())
 
 
 def test_one_unchanged_row_of_each_group_stays(spark):

@@ -15,13 +15,14 @@ from quayside.functions.sql_text import literal
 _MARK = "\ufdd0\ufdd1"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _GUARDED = r"-?(?:(?:0|[1-9]\d*+)\.00++|(?=[\d.]{39})(?:0|[1-9]\d*+)(?:\.\d++)?+)(?=\s*+[,\]}])"
+_SIGN_OF_GUARDED = r"[.\d](?:(?<=\.)00++\s*+[,\]}]|\d{18})"
 _UP_TO_GUARDED = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_GUARDED})[\d-][\d.eE+-]*+)*+)({_GUARDED})'
 
 
 def guard_numbers(text: str) -> str:
     """JSON text in which the numbers that a variant would alter have become marked strings."""
     guarded = f"regexp_replace({text}, r'{_UP_TO_GUARDED}', '$1\"{_MARK}$2{_MARK}\"')"
-    return rf"IF(contains({text}, '.00') OR {text} RLIKE r'\d{{19}}', {guarded}, {text})"
+    return f"IF({text} RLIKE r'{_SIGN_OF_GUARDED}', {guarded}, {text})"
 
 
 def as_json(value: str) -> str:

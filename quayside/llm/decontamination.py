@@ -28,6 +28,7 @@ from quayside.sources.scratch import materialize
 # The bitmap has 256 to 512 bits for each seed of the benchmark, and at most 16 MB.
 MAX_BITMAP_BITS = 27
 
+_SLICE_BYTES = 3 * 2**20
 _HITS_PER_BATCH = 2**15
 
 
@@ -134,7 +135,7 @@ def _passing(seeds: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 
 
 def _seed_batches(rule: OverlapRule, bitmap: Broadcast[np.ndarray] | None, batches: Batches) -> Batches:
-    for batch in slices(batches):
+    for batch in slices(batches, size=_SLICE_BYTES):
         words = hash_words(batch["text"], plain_words)
         for mask in rule.masks:
             seeds = masked_hashes(words.values, mask)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.constants import constant_table
 from quayside.llm.tables import ids_and_texts, valid_text
-from quayside.llm.tasks import supply_package
+from quayside.llm.tasks import prepare_workers
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
@@ -87,7 +87,7 @@ def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], min_margin:
 
 
 def _verdict(spark: SparkSession, dictionaries: dict[str, bytes], min_margin: float) -> Column:
-    supply_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(dictionaries)
 
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

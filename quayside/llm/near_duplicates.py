@@ -31,6 +31,7 @@ from quayside.sources.scratch import materialize
 SIMILARITY = Similarity()
 MINHASH = CirculantMinHash()
 
+_SLICE_BYTES = 3 * 2**20
 _SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
 
 
@@ -96,7 +97,7 @@ def _undecided(members: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _sketch(similarity: Similarity, minhash: CirculantMinHash, batches: Batches) -> Batches:
-    for batch in slices(batches):
+    for batch in slices(batches, size=_SLICE_BYTES):
         sets = list(similarity.hashed_sets(batch["text"]))
         buckets = [minhash.buckets(members) for members in sets]
         yield pa.record_batch(

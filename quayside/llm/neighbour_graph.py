@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import LARGE_ROWS, keep_only_result
-from quayside.llm.tasks import Ragged, offsets_of, supply_package
+from quayside.llm.tasks import Ragged, offsets_of, prepare_workers
 from quayside.sources.scratch import materialize
 
 SEGMENT_SIZE = 16_000
@@ -90,7 +90,7 @@ def build_index(
     if degree < 1 or max_passes < 1 or not 0 < segment_size <= _MAX_SEGMENT_SIZE:
         raise ValueError(f"degree and max_passes must be positive, and segment_size from 1 to {_MAX_SEGMENT_SIZE}")
     spark, vectors = rows.sparkSession, materialize(usable_vectors(rows))
-    supply_package(spark)
+    prepare_workers(spark)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     segment_count = max(ceil(count / segment_size), ceil(8 * dimension * count / _SEGMENT_BYTES), 1)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.neighbour_graph import GraphIndex, Segment, as_matrix, single_precision, usable_vectors
-from quayside.llm.tasks import supply_package
+from quayside.llm.tasks import prepare_workers
 from quayside.sources.scratch import materialize
 
 NEIGHBOURS = 20
@@ -53,7 +53,7 @@ def measure_recall(index: GraphIndex, queries: DataFrame, k: int = NEIGHBOURS, b
 
 
 def _best(index: GraphIndex, queries: DataFrame, k: int, shortlists: Shortlists) -> DataFrame:
-    supply_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asked = materialize(usable_vectors(queries).where(F.size("embedding") == index.dimension))
     blocks = max(ceil(asked.count() / QUERIES_PER_TASK), 1)
     segments = index.segments.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")

@@ -22,6 +22,8 @@ Batches = Iterable[pa.RecordBatch]
 # Text is worked on in slices of about this size, which bounds the arrays that a task holds at once.
 SLICE_BYTES = 8 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_applications: set[str] = set()
 
 
@@ -50,24 +52,33 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def slices(batches: Batches, column: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
+def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of a non-null column. No row is cut."""
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch[column]).to_numpy() + 1, dtype=np.int64)
-            count = -(-ends[-1] // (size or SLICE_BYTES))
+            count = max(round(ends[-1] / size), 1)
             bounds = np.unique(np.searchsorted(ends, np.arange(count + 1) * ends[-1] // count, side="right"))
             for first, stop in zip(bounds[:-1], bounds[1:], strict=True):
                 yield batch.slice(first, stop - first)
+    # The worker lives on for other tasks, and Arrow would keep the memory of this one.
+    pa.default_memory_pool().release_unused()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for this package's tasks. Unless it has a limit of its own, a batch is at most one slice."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Send the library's modules to the executors, once per application, so that it need not be installed there."""
     context, root = spark.sparkContext, files("quayside")
     # A package that is itself inside an archive came through --py-files and is on the executors already.

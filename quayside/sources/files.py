@@ -30,11 +30,6 @@ class Files:
         found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return [status.getPath().toString() for status in found or ()]
 
-    def measure(self, path: str) -> tuple[int, int]:
-        """The number of files at or below a path, and their size in bytes."""
-        summary = self._system.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
-
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

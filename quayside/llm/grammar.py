@@ -18,6 +18,7 @@ MAX_RULES = 2**15
 _MIN_PAIR_COUNT = 5
 _FIRST_PASS_RULES = 512
 _SYMBOLS_PER_MARK = 1024
+_MARKS_AT_ONCE = 16
 _MAX_NARROW_TERMINALS = 60_000
 
 # Rules are found through a hash table with one rule per slot. The multiplier is 2**64 over the golden ratio.
@@ -59,17 +60,19 @@ class Grammar:
         sizes = np.concatenate([np.ones(count, np.int64), self.lengths])
         lefts, rights = self.rules[0::2].astype(np.int64), self.rules[1::2].astype(np.int64)
         first, last = np.searchsorted(self.marks, [start, stop], side="right")
-        symbols = self.symbols[(first - 1) * _SYMBOLS_PER_MARK : last * _SYMBOLS_PER_MARK].astype(np.int64)
-        places = offsets_of(sizes[symbols])[:-1] + (int(self.marks[first - 1]) - start)
 
         ids = np.empty(stop - start, "<u4")
-        while len(symbols):
-            wanted = (places < len(ids)) & (places + sizes[symbols] > 0)
-            done, nested = np.flatnonzero(wanted & (symbols < count)), np.flatnonzero(wanted & (symbols >= count))
-            ids[places[done]] = self.terminals[symbols[done]]
-            rules, places = symbols[nested] - count, places[nested]
-            symbols = np.concatenate([lefts[rules], rights[rules]])
-            places = np.concatenate([places, places + sizes[symbols[: len(rules)]]])
+        for mark in range(first - 1, last, _MARKS_AT_ONCE):
+            span = slice(mark * _SYMBOLS_PER_MARK, min(mark + _MARKS_AT_ONCE, last) * _SYMBOLS_PER_MARK)
+            symbols = self.symbols[span].astype(np.int64)
+            places = offsets_of(sizes[symbols])[:-1] + (int(self.marks[mark]) - start)
+            while len(symbols):
+                wanted, is_rule = (places < len(ids)) & (places + sizes[symbols] > 0), symbols >= count
+                done, nested = np.flatnonzero(wanted & ~is_rule), np.flatnonzero(wanted & is_rule)
+                ids[places[done]] = self.terminals[symbols[done]]
+                rules, places = symbols[nested] - count, places[nested]
+                symbols = np.concatenate([lefts[rules], rights[rules]])
+                places = np.concatenate([places, places + sizes[symbols[: len(rules)]]])
         return ids
 
 
@@ -86,7 +89,7 @@ def compress(ids: np.ndarray, max_rules: int = MAX_RULES) -> Grammar:
     symbols, rules, sizes = numbering.take(ids), np.empty(0, pair_type), np.ones(len(terminals), np.int64)
     while len(rules) < max_rules:
         pairs = symbols[:-1] << bits | symbols[1:]
-        added = _most_frequent(pairs, rules, min(max(len(rules), _FIRST_PASS_RULES), max_rules - len(rules)))
+        added = _most_frequent(pairs, rules, min(max(3 * len(rules), _FIRST_PASS_RULES), max_rules - len(rules)))
         if not len(added):
             break
         rules = np.concatenate([rules, added])
@@ -94,7 +97,7 @@ def compress(ids: np.ndarray, max_rules: int = MAX_RULES) -> Grammar:
         symbols = _replace(symbols, pairs, rules, first_symbol=len(terminals))
 
     sides = np.column_stack([rules >> bits, rules & (2**bits - 1)]).ravel()
-    marks = offsets_of(sizes.take(symbols))[:-1:_SYMBOLS_PER_MARK]
+    marks = offsets_of(np.add.reduceat(sizes.take(symbols), range(0, len(symbols), _SYMBOLS_PER_MARK)))[:-1]
     return Grammar(terminals, sides, sizes[len(terminals) :], symbols, marks)
 
 
@@ -118,9 +121,18 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
 
 
 def _replace(symbols: np.ndarray, pairs: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
-    """Replace every pair whose rule comes before those of both pairs that overlap it."""
+    """Apply the rules stretch by stretch, so that all working arrays stay in the processor's cache."""
     table = np.zeros(2**_SLOT_BITS, np.min_scalar_type(len(rules)))
     table[_slots(rules)] = np.arange(len(rules))
+    size = _MARKS_AT_ONCE * _SYMBOLS_PER_MARK
+    stretches = ((symbols[at : at + size], pairs[at : at + size - 1]) for at in range(0, len(symbols), size))
+    return np.concatenate([_replace_in(*stretch, rules, table, first_symbol) for stretch in stretches])
+
+
+def _replace_in(
+    symbols: np.ndarray, pairs: np.ndarray, rules: np.ndarray, table: np.ndarray, first_symbol: int
+) -> np.ndarray:
+    """Replace every pair whose rule comes before those of both pairs that overlap it."""
     rule = table.take(_slots(pairs)).astype(np.int32)
     wins = rules.take(rule) == pairs
     # In a run of one symbol all pairs have the same rule; those at even places win.

@@ -6,6 +6,7 @@ import json
 import os
 import string
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -56,8 +57,8 @@ class Encoder:
         self._works_by_words = _is_plain_byte_level(parts)
         self._special = [token["content"] for token in parts["added_tokens"]]
         # An empty word is put after every text, and stands for the end id.
-        self._words = pa.array([""], pa.large_string())
-        self._ids = pa.array([[end_id]], pa.large_list(pa.uint32()))
+        self._words = pa.array([""])
+        self._ids = pa.array([[end_id]], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each of some non-null texts."""
@@ -65,18 +66,28 @@ class Encoder:
             rows = [np.array([*self._tokenize(text.as_py()), self._end_id], "<u4") for text in texts]
             return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
 
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, self._cut(texts)]))
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ids_of_words(coded.dictionary[known:])])
+        coded = pc.dictionary_encode(self._cut(texts))
+        ids = self._recall(coded.dictionary).take(coded.indices)
+        is_end = coded.indices.to_numpy() == coded.indices[-1].as_py()
+        ends = ids.offsets.to_numpy()[np.flatnonzero(is_end) + 1]
+        return Ragged(ids.values.to_numpy().astype("<u4", copy=False), np.concatenate([[0], ends]))
 
-        words = coded.indices[known:]
-        ids = self._ids.take(words)
-        ends = ids.offsets.to_numpy()[np.flatnonzero(words.to_numpy() == 0) + 1]
-        # Words met early are mostly the common ones, so it is the later half that is forgotten.
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. Those met for the first time are tokenized and remembered."""
+        asked_as = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null()] = pc.indices_nonzero(asked_as.is_valid())
+        fresh = np.flatnonzero(places < 0)
+        places[fresh] = len(self._words) + np.arange(len(fresh))
+        self._words = pa.concat_arrays([self._words, words.take(fresh)])
+        self._ids = pa.concat_arrays([self._ids, self._ids_of_words(words.take(fresh))])
+
+        ids = self._ids.take(places)
+        # Words met early are mostly the common ones, so it is the latest that are forgotten.
         while len(self._words) > 1 and self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        return Ragged(ids.values.to_numpy().astype("<u4", copy=False), np.concatenate([[0], ends]))
+            remembered = len(self._words) * 7 // 8
+            self._words, self._ids = self._words[:remembered], self._ids[:remembered]
+        return ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -96,13 +107,13 @@ class Encoder:
         return sizes
 
     def _tokenize(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _cut(self, texts: pa.Array) -> pa.Array:
         """The words of all texts, with an empty one after each text. They share the texts' buffer."""
-        texts = texts.cast(pa.large_string())
+        texts = texts.cast(pa.string())
         _, offset_buffer, content = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        offsets = np.frombuffer(offset_buffer, np.int32)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
         starts, ends = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
 
@@ -110,22 +121,24 @@ class Encoder:
         for token in self._special:
             for row in np.flatnonzero(pc.match_substring(texts, token)):
                 is_start[starts[row] + 1 : ends[row]] = False
-        cuts = np.append(np.flatnonzero(is_start), len(data))
+        cuts = np.append(np.flatnonzero(is_start), len(data)).astype(np.int32)
         bounds = np.insert(cuts, np.searchsorted(cuts, ends), ends)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+        return pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        """Words that are a space and letters cannot affect their neighbours, so many of them share a call."""
-        is_plain = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False)
-        order = np.argsort(~is_plain, kind="stable")
-        arranged, count = words.take(order), np.count_nonzero(is_plain)
-        plain, others = arranged[:count].to_pylist(), arranged[count:].to_pylist()
-        calls = ["".join(plain[at : at + _WORDS_PER_CALL]) for at in range(0, count, _WORDS_PER_CALL)] + others
-
-        ids = np.array([token for text in calls for token in self._tokenize(text)], np.uint32)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(arranged)))
-        return pa.LargeListArray.from_arrays(bounds, ids).take(np.argsort(order))
+        """Words that are only letters, after a space or not, cannot affect their neighbours and share calls."""
+        is_plain = pc.match_substring_regex(words, r"^ ?\pL+$")
+        plain, others = (words.filter(kind).to_numpy(zero_copy_only=False) for kind in (is_plain, pc.invert(is_plain)))
+        # A line feed parts a word that has no space from the one before; its id is left out again below.
+        parted = [word if word[0] == " " else "\n" + word for word in plain]
+        calls = ["".join(parted[at : at + _WORDS_PER_CALL]) for at in range(0, len(plain), _WORDS_PER_CALL)]
+        shared, single = (np.fromiter(chain(*map(self._tokenize, texts)), np.uint32) for texts in (calls, others))
+        ids = np.concatenate([shared[shared != self._tokenize("\n")[0]], single])
+
+        order = pc.sort_indices(pc.invert(is_plain))
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(words).take(order)))
+        return Ragged(ids, bounds).as_lists().take(pc.sort_indices(order))
 
 
 def _is_plain_byte_level(parts: dict) -> bool:

@@ -19,14 +19,14 @@ from quayside.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """From ``links(low, high)`` with ``low < high``, the moves ``(node, successor)`` to each component's least node.
 
-    Those least nodes themselves have no row.
+    Those least nodes themselves have no row. Links may repeat.
     """
     links, passes = materialize(links), []
     while not links.isEmpty():
         moves = chain_ends(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("successor")))
         passes.append(moves)
         contracted = follow(follow(links, "high", moves), "low", moves).where("low != high")
-        links = materialize(ordered_pairs(contracted, "low", "high"))
+        links = materialize(contracted.selectExpr("least(low, high) AS low", "greatest(low, high) AS high"))
     return combine_moves(passes) if passes else links.toDF("node", "successor")
 
 
@@ -40,8 +40,3 @@ def follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their successors, where they have one."""
     moved = rows.join(moves.toDF(column, "successor"), column, "left")
     return moved.withColumn(column, F.coalesce("successor", column)).drop("successor")
-
-
-def ordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    """The distinct pairs ``(low, high)`` in two columns."""
-    return rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.components import connected_components, follow, ordered_pairs
+from quayside.llm.components import connected_components, follow
 from quayside.llm.shingles import Similarity
 from quayside.llm.tasks import Batches, Ragged, map_batches, offsets_of, slices
 from quayside.sources.scratch import materialize
 
-_PARTNER_GROWTH = 8
+_PARTNER_GROWTH = 16
 
 
 def remaining_merges(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
@@ -45,7 +45,8 @@ def remaining_merges(members: DataFrame, texts: DataFrame, similarity: Similarit
                 "greatest(a.component, b.component) AS other",
             )
         )
-        moves = connected_components(ordered_pairs(similarity.confirm(pairs.distinct(), texts), "one", "other"))
+        links = similarity.confirm(pairs.distinct(), texts).selectExpr("one AS low", "other AS high")
+        moves = connected_components(links)
         covered, postings = wider, postings.where(f"list_length > {wider}")
         if not moves.isEmpty():
             yield moves

@@ -83,7 +83,8 @@ def _find_groups(sketches: DataFrame, texts: DataFrame, similarity: Similarity)
     members = materialize(entries.join(materialize(buckets.where("bucket_size > 1")), "bucket"))
     member_texts = materialize(with_ids(texts, members).distinct())
 
-    with_first = members.where("low < doc_id").selectExpr("low", "doc_id AS high").distinct()
+    # A document has one row per band at most, so one shuffle by its id serves both the distinct and the join.
+    with_first = members.where("low < doc_id").selectExpr("low", "doc_id AS high").repartition("high").distinct()
     moves = connected_components(copies.select("low", "high").union(similarity.confirm(with_first, member_texts)))
     return combine_moves([moves, *remaining_merges(_undecided(members, moves), member_texts, similarity)])
 
@@ -93,7 +94,8 @@ def _undecided(members: DataFrame, moves: DataFrame) -> DataFrame:
     crowded = members.where("bucket_size > 2").selectExpr("bucket", "doc_id", "doc_id AS component")
     labelled = materialize(follow(crowded, "component", moves))
     mixed = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed")).where("is_mixed")
-    return labelled.join(materialize(mixed), "bucket", "left_semi").select("doc_id", "component").distinct()
+    in_mixed = labelled.join(materialize(mixed), "bucket", "left_semi")
+    return in_mixed.groupBy("doc_id").agg(F.min("component").alias("component"))
 
 
 def _sketch(similarity: Similarity, minhash: CirculantMinHash, batches: Batches) -> Batches:

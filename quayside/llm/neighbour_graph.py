@@ -3,8 +3,9 @@
 Every vector starts with random neighbours. Each pass joins the graph to itself, which offers every vector the
 neighbours of its neighbours, and keeps those with the largest inner product.
 
-Vectors are dealt by hash into segments of bounded size, each with a graph of its own. The joins then carry only
-16-bit node numbers and no vectors, a search runs within one task, and recall does not fall as the table grows.
+Vectors are grouped in cells of similar direction, and a cell is cut by hash into as many segments of bounded size
+as it needs. Each segment has a graph of its own. The joins then carry only 16-bit node numbers and no vectors, a
+search of one graph runs within one task, and a crowded cell spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.constants import constant_array
+from quayside.llm.neighbour_cells import as_matrix, fit_centroids, with_nearest_cells
 from quayside.llm.tables import LARGE_ROWS, keep_only_result
-from quayside.llm.tasks import Ragged, offsets_of, prepare_workers
+from quayside.llm.tasks import Ragged, offsets_of
 from quayside.sources.scratch import materialize
 
 SEGMENT_SIZE = 16_000
@@ -33,17 +36,29 @@ _NODES_PER_TASK = 4096
 _SETTLED_SHARE = 0.01
 _LONG_LINKS = 8
 
-_PACKED = "segment long, size int, ids binary, vectors binary"
+_PACKED = "segment long, cell int, size int, ids binary, vectors binary"
 _GRAPH = "segment long, node short, neighbours array<short>, changes int"
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """``segments`` has one row per segment, with its ids, vectors and links as bytes; it can be stored as Parquet."""
+    """An index.
+
+    Attributes:
+        segments: one row per segment, with its ``cell`` and its ids, vectors and links as bytes.
+        centroids: one row per cell.
+        cell_sizes: how many vectors each cell has.
+        capacity: how many vectors a segment has on average at most.
+    """
 
     segments: DataFrame
-    segment_count: int
-    dimension: int
+    centroids: np.ndarray
+    cell_sizes: list[int]
+    capacity: int
+
+    def cells_holding(self, vectors: int) -> int:
+        """How many cells are sure to hold that many vectors, whichever cells they are."""
+        return int(np.searchsorted(np.cumsum(sorted(self.cell_sizes)), vectors)) + 1
 
 
 @dataclass(frozen=True)
@@ -70,9 +85,10 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def as_matrix(embeddings: pa.ChunkedArray) -> np.ndarray:
-    """Some vectors of one length as the rows of a matrix."""
-    return embeddings.combine_chunks().flatten().to_numpy().reshape(len(embeddings), -1)
+def segments_of_cell(cell_sizes: list[int], capacity: int) -> tuple[Column, Column]:
+    """The numbers of the first and the last segment of a row's ``cell``."""
+    starts = constant_array(offsets_of([ceil(size / capacity) for size in cell_sizes]).tolist(), "long")
+    return starts[F.col("cell")], starts[F.col("cell") + 1] - 1
 
 
 def single_precision(vectors: np.ndarray) -> np.ndarray:
@@ -90,20 +106,25 @@ def build_index(
     if degree < 1 or max_passes < 1 or not 0 < segment_size <= _MAX_SEGMENT_SIZE:
         raise ValueError(f"degree and max_passes must be positive, and segment_size from 1 to {_MAX_SEGMENT_SIZE}")
     spark, vectors = rows.sparkSession, materialize(usable_vectors(rows))
-    prepare_workers(spark)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    segment_count = max(ceil(count / segment_size), ceil(8 * dimension * count / _SEGMENT_BYTES), 1)
+    capacity = min(segment_size, _SEGMENT_BYTES // (8 * dimension) + 1)
+
+    vectors = vectors.where(F.size("embedding") == dimension)
+    centroids = fit_centroids(vectors, count, dimension, cells=ceil(count / capacity))
+    in_cells = materialize(with_nearest_cells(vectors, centroids, 1).selectExpr("* EXCEPT (cells)", "cells[0] AS cell"))
+    sizes = dict(in_cells.groupBy("cell").count().collect())
+    cell_sizes = [sizes.get(cell, 0) for cell in range(len(centroids))]
 
     def compute() -> DataFrame:
-        segment = F.pmod(F.xxhash64("vec_id"), F.lit(segment_count))
-        dealt = vectors.where(F.size("embedding") == dimension).withColumn("segment", segment)
+        first, last = segments_of_cell(cell_sizes, capacity)
+        dealt = in_cells.withColumn("segment", first + F.pmod(F.xxhash64("vec_id"), last - first + 1))
         packed = materialize(dealt.groupBy("segment").applyInArrow(_pack, _PACKED), options=LARGE_ROWS)
         links = _descend(packed, degree, max_passes)
         with_links = packed.groupBy("segment").cogroup(links.groupBy("segment"))
         return with_links.applyInArrow(_attach_links, f"{_PACKED}, links binary")
 
-    return GraphIndex(keep_only_result(spark, compute, LARGE_ROWS), segment_count, dimension)
+    return GraphIndex(keep_only_result(spark, compute, LARGE_ROWS), centroids, cell_sizes, capacity)
 
 
 def _descend(packed: DataFrame, degree: int, max_passes: int) -> DataFrame:
@@ -146,6 +167,7 @@ def _pack(rows: pa.Table) -> pa.Table:
     return pa.table(
         {
             "segment": rows["segment"][:1],
+            "cell": rows["cell"][:1],
             "size": pa.array([len(rows)], pa.int32()),
             "ids": [rows["vec_id"].to_numpy().astype("<i8").tobytes()],
             "vectors": [as_matrix(rows["embedding"]).astype("<f8").tobytes()],

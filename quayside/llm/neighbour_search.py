@@ -1,7 +1,7 @@
 """The largest inner products of a set of queries, by greedy search of a ``GraphIndex``.
 
-Queries go to every segment in blocks. Each search starts from evenly spread nodes and keeps following the links
-of the best nodes found so far, until none of those has links left to follow.
+Queries go in blocks to the segments of their nearest cells. There each search starts from evenly spread nodes and
+keeps following the links of the best nodes found so far, until none of those has links left to follow.
 """
 
 from __future__ import annotations
@@ -15,72 +15,93 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.neighbour_graph import GraphIndex, Segment, as_matrix, single_precision, usable_vectors
-from quayside.llm.tasks import prepare_workers
+from quayside.llm.constants import constant_array
+from quayside.llm.neighbour_cells import as_matrix, with_nearest_cells
+from quayside.llm.neighbour_graph import GraphIndex, Segment, segments_of_cell, single_precision, usable_vectors
 from quayside.sources.scratch import materialize
 
 NEIGHBOURS = 20
 BEAM = 200
 QUERIES_PER_TASK = 1024
+TRIAL_QUERIES = 256
+CELL_RECALL = 0.98
 
 _ENTRY_NODES = 256
 _FOLLOWED_AT_ONCE = 24
 
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_FOUND_COLUMNS = "query_id long, vec_id long, score double, probe int"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()})
 
 Shortlists = Callable[[pa.Table, np.ndarray], Iterator[np.ndarray]]
 
 
-def search(index: GraphIndex, queries: DataFrame, k: int = NEIGHBOURS, beam: int = BEAM) -> DataFrame:
+def search(
+    index: GraphIndex, queries: DataFrame, k: int = NEIGHBOURS, beam: int = BEAM, probes: int | None = None
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best vectors found for each of ``queries(vec_id, embedding)``.
 
     A query never finds its own id. Scores are inner products of the original vectors in double precision, and
-    ties go to the smaller id. A wider ``beam`` raises recall. Queries that could not be indexed get no rows.
+    ties go to the smaller id. Queries that could not be indexed get no rows.
+
+    A wider ``beam`` raises recall, and so do more ``probes``, the number of cells that a query visits. By default
+    ``TRIAL_QUERIES`` of the queries first visit all cells, and as many are then visited as held ``CELL_RECALL`` of
+    their neighbours: few if the vectors form clusters, and all if they do not. There are always enough for ``k``.
     """
-    return _best(index, queries, k, partial(_graph_shortlists, max(beam, k + 1)))
+    asked, shortlists = _stored_queries(index, queries), partial(_graph_shortlists, max(beam, k + 1))
+    if probes is None and len(index.centroids) > 1:
+        trial = asked.orderBy(F.xxhash64("vec_id")).limit(TRIAL_QUERIES)
+        places = _best(index, trial, k, shortlists, len(index.centroids)).agg(F.percentile("probe", CELL_RECALL))
+        probes = ceil(places.first()[0] or 0) + 1
+    return _best(index, asked, k, shortlists, max(probes or 1, index.cells_holding(k + 1))).drop("probe")
 
 
 def exact_neighbours(index: GraphIndex, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """What ``search`` should find, from every indexed vector."""
-    return _best(index, queries, k, _all_nodes)
+    return _best(index, _stored_queries(index, queries), k, _all_nodes, len(index.centroids)).drop("probe")
 
 
-def measure_recall(index: GraphIndex, queries: DataFrame, k: int = NEIGHBOURS, beam: int = BEAM) -> float:
+def measure_recall(index: GraphIndex, queries: DataFrame, k: int = NEIGHBOURS, **search_options: int) -> float:
     """The share of the exact neighbours that ``search`` finds; 1 if there are none."""
-    found = search(index, queries, k, beam).selectExpr("query_id", "vec_id", "true AS is_found")
+    found = search(index, queries, k, **search_options).selectExpr("query_id", "vec_id", "true AS is_found")
     compared = exact_neighbours(index, queries, k).join(found, ["query_id", "vec_id"], "left")
     return compared.selectExpr("coalesce(try_divide(count(is_found), count(*)), 1D)").first()[0]
 
 
-def _best(index: GraphIndex, queries: DataFrame, k: int, shortlists: Shortlists) -> DataFrame:
-    prepare_workers(queries.sparkSession)
-    asked = materialize(usable_vectors(queries).where(F.size("embedding") == index.dimension))
-    blocks = max(ceil(asked.count() / QUERIES_PER_TASK), 1)
-    segments = index.segments.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-    visits = asked.selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_id), {blocks}) AS block",
-        f"explode(sequence(0L, {index.segment_count - 1})) AS segment",
-    )
-    meetings = segments.groupBy("segment", "block").cogroup(visits.groupBy("segment", "block"))
-    found = meetings.applyInArrow(
-        lambda row, block: _best_in_segment(row, block, k, shortlists), "query_id long, vec_id long, score double"
-    )
+def _stored_queries(index: GraphIndex, queries: DataFrame) -> DataFrame:
+    return materialize(usable_vectors(queries).where(F.size("embedding") == index.centroids.shape[1]))
+
+
+def _best(index: GraphIndex, asked: DataFrame, k: int, shortlists: Shortlists, probes: int) -> DataFrame:
+    """The best vectors with their ``probe``: how many cells are nearer to the query than theirs."""
+    routed = materialize(with_nearest_cells(asked, index.centroids, probes))
+    visits = routed.selectExpr("vec_id", "embedding", "posexplode(cells) AS (probe, cell)")
+    visitors = dict(visits.groupBy("cell").count().collect())
+    per_cell = [ceil(visitors.get(cell, 0) / QUERIES_PER_TASK) for cell in range(len(index.centroids))]
+    blocks = constant_array(per_cell, "long")[F.col("cell")]
+    first, last = segments_of_cell(index.cell_sizes, index.capacity)
+
+    segments = index.segments.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    in_blocks = visits.where(first <= last).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+    sent = in_blocks.withColumn("segment", F.explode(F.sequence(first, last)))
+    meetings = segments.groupBy("segment", "block").cogroup(sent.groupBy("segment", "block"))
+    found = meetings.applyInArrow(lambda row, block: _best_in_segment(row, block, k, shortlists), _FOUND_COLUMNS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score", "probe").where(F.col("rank") <= k)
 
 
 def _best_in_segment(row: pa.Table, block: pa.Table, k: int, shortlists: Shortlists) -> pa.Table:
     if not (len(row) and len(block)):
         return _FOUND.empty_table()
     segment, queries, found = Segment.of(row), as_matrix(block["embedding"]), []
-    for query_id, query, nodes in zip(block["vec_id"].to_numpy(), queries, shortlists(row, queries), strict=True):
-        nodes = nodes[segment.ids[nodes] != query_id]
+    query_ids, probes = block["vec_id"].to_numpy(), block["probe"].to_numpy()
+    for number, nodes in enumerate(shortlists(row, queries)):
+        nodes = nodes[segment.ids[nodes] != query_ids[number]]
         # Summing row by row gives equal vectors equal scores, which a matrix product does not promise.
-        scores = (segment.vectors[nodes] * query).sum(axis=1)
+        scores = (segment.vectors[nodes] * queries[number]).sum(axis=1)
         best = np.lexsort((nodes, -scores))[:k]
-        found.append((np.full(len(best), query_id), segment.ids[nodes[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=_FOUND)
+        found.append((np.full(len(best), number), segment.ids[nodes[best]], scores[best]))
+    numbers, ids, scores = (np.concatenate(column) for column in zip(*found, strict=True))
+    return pa.table([query_ids[numbers], ids, scores, probes[numbers]], schema=_FOUND)
 
 
 def _all_nodes(row: pa.Table, queries: np.ndarray) -> Iterator[np.ndarray]:

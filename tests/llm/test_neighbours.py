@@ -52,3 +52,16 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_without_another_vector_there_are_no_neighbours(spark, rows):
     vectors = vectors_of(spark, rows)
     assert search(build_index(vectors), vectors).isEmpty()
+
+
+def test_clustered_queries_visit_few_cells_and_a_crowded_cell_is_split(spark, monkeypatch):
+    chance = np.random.default_rng(1)
+    centres = np.repeat(np.eye(16)[:9], [400, *[100] * 8], axis=0)
+    vectors = vectors_of(spark, enumerate((centres + 0.02 * chance.normal(size=centres.shape)).tolist()))
+    index = build_index(vectors, max_passes=2, segment_size=60)
+    assert max(index.cell_sizes) > 60 and index.segments.selectExpr("sum(size) = 1200 AND max(size) < 90").first()[0]
+
+    visited, route = [], neighbour_search.with_nearest_cells
+    monkeypatch.setattr(neighbour_search, "with_nearest_cells", lambda *args: visited.append(args[2]) or route(*args))
+    assert measure_recall(index, vectors.where("vec_id % 20 = 0")) > 0.95
+    assert visited[0] == 20 and visited[1] < 10

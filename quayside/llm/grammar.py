@@ -16,13 +16,13 @@ MAX_RULES = 2**15
 
 # A rule takes the room of four symbols, so a rarer pair would not pay for it.
 _MIN_PAIR_COUNT = 5
-_FIRST_PASS_RULES = 512
+_FIRST_PASS_RULES = 2048
 _SYMBOLS_PER_MARK = 1024
 _MARKS_AT_ONCE = 16
 _MAX_NARROW_TERMINALS = 60_000
 
 # Rules are found through a hash table with one rule per slot. The multiplier is 2**64 over the golden ratio.
-_SLOT_BITS = 20
+_SLOT_BITS = 18
 _SLOT_MULTIPLIER = 0x9E3779B97F4A7C15
 
 

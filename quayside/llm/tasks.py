@@ -52,6 +52,15 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def bytes_of(column: pa.Array | pa.ChunkedArray) -> Ragged:
+    """The bytes of a non-null column of text or binary values."""
+    column = column.cast(pa.large_binary())
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    _, offset_buffer, content = column.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[column.offset : column.offset + len(column) + 1]
+    return Ragged(np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
 def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of a non-null column. No row is cut."""
     for batch in batches:

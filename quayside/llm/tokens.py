@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from quayside.llm.tasks import Ragged, offsets_of
+from quayside.llm.tasks import Ragged, bytes_of, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
@@ -36,6 +38,10 @@ _IS_PUNCTUATION = _byte_class(b"!\"#$%&'()*+,-./:;?")
 # The first bytes of UTF-8 characters that are certainly not white space.
 _STARTS_VISIBLE = ~_byte_class(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
 
+# A byte-level vocabulary spells a printable byte as itself, and the others as the characters from U+0100 on.
+_IS_PRINTABLE = _byte_class(bytes([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]))
+_SPELLING = np.where(_IS_PRINTABLE, np.arange(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+
 
 def share_encoder(spark: SparkSession, tokenizer_file: str | None, end_id: int) -> Broadcast[Encoder]:
     """An encoder for the executors. Only this process reads the file, by default one in ``$TOKENIZER_DIR``."""
@@ -96,9 +102,15 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        merger = Tokenizer(self._tokenizer.model)
+        merger.pre_tokenizer = CharDelimiterSplit(" ")
+        return merger
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for. A byte-level vocabulary spells a byte as one character."""
+        """How many bytes of text each id stands for."""
         vocabulary = self._tokenizer.get_vocab()
         sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         sizes[list(vocabulary.values())] = [
@@ -111,12 +123,8 @@ class Encoder:
 
     def _cut(self, texts: pa.Array) -> pa.Array:
         """The words of all texts, with an empty one after each text. They share the texts' buffer."""
-        texts = texts.cast(pa.string())
-        _, offset_buffer, content = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
-        starts, ends = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
-
+        data, offsets = bytes_of(texts)
+        starts, ends = offsets[:-1], offsets[1:]
         is_start = _word_starts(data, starts[ends > starts], ends[ends > starts])
         for token in self._special:
             for row in np.flatnonzero(pc.match_substring(texts, token)):
@@ -127,19 +135,21 @@ class Encoder:
         return pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        """Words that are only letters, after a space or not, cannot affect their neighbours and share calls."""
         is_plain = pc.match_substring_regex(words, r"^ ?\pL+$")
-        plain, others = (words.filter(kind).to_numpy(zero_copy_only=False) for kind in (is_plain, pc.invert(is_plain)))
-        # A line feed parts a word that has no space from the one before; its id is left out again below.
-        parted = [word if word[0] == " " else "\n" + word for word in plain]
-        calls = ["".join(parted[at : at + _WORDS_PER_CALL]) for at in range(0, len(plain), _WORDS_PER_CALL)]
-        shared, single = (np.fromiter(chain(*map(self._tokenize, texts)), np.uint32) for texts in (calls, others))
-        ids = np.concatenate([shared[shared != self._tokenize("\n")[0]], single])
-
+        others = map(self._tokenize, words.filter(pc.invert(is_plain)).to_pylist())
+        ids = np.fromiter(chain(*self._merge_plain(words.filter(is_plain)), *others), np.uint32)
         order = pc.sort_indices(pc.invert(is_plain))
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(words).take(order)))
         return Ragged(ids, bounds).as_lists().take(pc.sort_indices(order))
 
+    def _merge_plain(self, words: pa.Array) -> Iterator[list[int]]:
+        """Words of letters only, after a space or not, need no splitting and go straight to the tokenizer's model."""
+        data, offsets = bytes_of(words)
+        spelled = np.insert(_SPELLING.take(data), offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_CALL]
+        for start, stop in pairwise([*starts, len(spelled)]):
+            yield self._merger.encode_batch_fast([spelled[start:stop]])[0].ids
+
 
 def _is_plain_byte_level(parts: dict) -> bool:
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from quayside.llm.tasks import Ragged, offsets_of
+from quayside.llm.tasks import Ragged, bytes_of, offsets_of
 
 
 def pack(rows: Ragged) -> pa.Array:
@@ -26,12 +26,7 @@ def pack(rows: Ragged) -> pa.Array:
 
 def unpack(column: pa.Array | pa.ChunkedArray) -> Ragged:
     """The rows that ``pack`` was given."""
-    column = column.cast(pa.large_binary())
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    _, offset_buffer, content = column.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
-
+    data, offsets = bytes_of(column)
     bounds = np.concatenate([[0], np.flatnonzero(data < 128) + 1])
     values = (data[bounds[:-1]] & 127).astype(np.int64)
     rest, step = np.flatnonzero(np.diff(bounds) > 1), 1
@@ -39,7 +34,7 @@ def unpack(column: pa.Array | pa.ChunkedArray) -> Ragged:
         further = data[bounds[rest] + step]
         values[rest] |= (further & 127).astype(np.int64) << 7 * step
         rest, step = rest[further > 127], step + 1
-    return Ragged(values, np.searchsorted(bounds, offsets - offsets[0]))
+    return Ragged(values, np.searchsorted(bounds, offsets))
 
 
 def pack_ascending(rows: Ragged) -> pa.Array:

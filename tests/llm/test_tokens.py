@@ -34,7 +34,8 @@ def encoded(encoder: tokens.Encoder, texts: list[str]) -> list[list[int]]:
 def test_cutting_texts_into_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 2000)
     encoder = tokens.Encoder(tokenizer().to_str())
-    texts = all_texts(["a", "s", " ", "\n", ".", "'", "é", "\xa0", "1", "<|endoftext|>"], 4) + [prose(1, 3000, "east")]
+    texts = all_texts(["a", "s", " ", "\n", ".", "'", "é", "\xa0", "1", "<|endoftext|>"], 4)
+    texts += [prose(1, 3000, "east"), " ".join(map(chr, range(0x800)))]
     for part in (texts[::2], [""], texts[1::2]):
         assert encoded(encoder, part) == [token_ids(text) for text in part]
 

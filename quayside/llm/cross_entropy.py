@@ -1,8 +1,8 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 A target and a background bigram model share one vocabulary and one smoothing rule. The target model counts the
-documents marked as examples, the background model all documents. A document scores high if its words surprise
-the target model less than the background model.
+documents marked as examples, the background model all documents, scaled down to the target's size so that both
+are smoothed alike. A document scores high if its words surprise the target model less than the background model.
 
 The counts are exact and unpruned, so they grow with the corpus and are never broadcast. Documents are gathered
 in blocks; each block sends its distinct n-grams with its own counts to the shards that own them, and gets back
@@ -26,18 +26,18 @@ from pyspark.sql import functions as F
 from quayside.llm.tables import LARGE_ROWS, ids_and_texts, keep_only_result
 from quayside.llm.tasks import Batches, Ragged, map_batches, offsets_of, slices
 from quayside.llm.varints import pack, pack_ascending, unpack, unpack_ascending
-from quayside.llm.words import hash_words, plain_words
+from quayside.llm.words import hash_words, words_and_punctuation
 from quayside.sources.scratch import materialize
 
 VOCABULARY_SIZE = 2**16
 PRIOR_WEIGHT = 1000.0
-BLOCK_BYTES = 3 * 2**20
+BLOCK_TEXT_BYTES = 6 * 2**20
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 
-_BLOCKS = "block long, doc_ids array<long>, is_target array<boolean>, tokens array<binary>"
-_REQUESTS = "shard long, block long, grams binary, background binary, target binary"
-_REPLIES = "block long, shard long, background binary, target binary"
+_BLOCKS = "block long, doc_ids array<long>, tokens binary"
+_REQUESTS = "shard long, asked_by long, grams binary, background binary, target binary"
+_REPLIES = "asked_by long, shard long, background binary, target binary"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -46,42 +46,47 @@ def score_documents(
     target_ids: DataFrame,
     vocabulary_size: int = VOCABULARY_SIZE,
     prior_weight: float = PRIOR_WEIGHT,
-    block_bytes: int = BLOCK_BYTES,
+    block_text_bytes: int = BLOCK_TEXT_BYTES,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, both models' loss in bits per token, and their difference ``score``.
 
-    ``target_ids(doc_id)`` names the examples; to use outside examples, add them to ``docs``. Tokens are the
-    words, without case or punctuation, and one end mark. The vocabulary holds the ``vocabulary_size`` most
-    frequent words that occur twice, ties going by hash; all others are one unknown word. A bigram's probability is
+    ``target_ids(doc_id)`` names the examples; to use outside examples, add them to ``docs``. Tokens are the words
+    as written, the runs of punctuation, and one end mark. The vocabulary holds the ``vocabulary_size`` most
+    frequent ones that occur twice, ties going by hash; all others are one unknown word. A bigram's probability is
     ``(its count + prior_weight * p) / (its first word's count + prior_weight)``, with the add-one probability
-    ``p`` of its second word. A document is scored without its own counts, so being an example earns it nothing.
+    ``p`` of its second word. A document is scored without its own counts, so being an example earns it nothing;
+    its copies do count, so remove those first.
 
     A null or empty text is the end mark alone, and long texts are read whole. Repeated rows and rows without id
-    are counted and scored like any other. Without examples the target model is uniform. No rows give no rows.
+    are counted and scored like any other. Without examples all scores are 0. No rows give no rows.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
-    examples = target_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("is_target")).distinct()
 
     def compute() -> DataFrame:
         vocabulary = _vocabulary(texts, vocabulary_size)
-        encode = partial(_encode, spark.sparkContext.broadcast(vocabulary))
-        marked = map_batches(texts, encode, "doc_id long, tokens binary").join(materialize(examples), "doc_id", "left")
-        blocks = materialize(map_batches(marked, partial(_gather_blocks, block_bytes), _BLOCKS), options=LARGE_ROWS)
+        encode = partial(_encode_blocks, spark.sparkContext.broadcast(vocabulary), block_text_bytes)
+        stored = materialize(map_batches(texts, encode, _BLOCKS), options=LARGE_ROWS)
+        # The tokens are shuffled once, and that shuffle serves both the requests and the scoring.
+        blocks = stored.repartition("block").join(_example_places(stored, target_ids), "block", "left")
 
         symbols = len(vocabulary) + _FIRST_WORD
-        shards = next(number for number in count(max(blocks.count(), 1)) if gcd(number, symbols) == 1)
+        shards = next(number for number in count(max(stored.count(), 1)) if gcd(number, symbols) == 1)
         models = _Models(symbols, shards, prior_weight)
         replies = map_batches(blocks, models.requests, _REQUESTS).groupBy("shard").applyInArrow(_sum_counts, _REPLIES)
-        # Fresh column identities, since both sides come from the same stored table.
-        replies = replies.toDF(*replies.columns)
-        losses = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-            lambda block, counts: models.losses(block, counts), _LOSSES
-        )
+        answered = blocks.groupBy("block").cogroup(replies.groupBy("asked_by"))
+        losses = answered.applyInArrow(lambda block, counts: models.losses(block, counts), _LOSSES)
         return losses.withColumn("score", F.col("background_loss") - F.col("target_loss"))
 
     return keep_only_result(spark, compute)
 
 
+def _example_places(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """For each block that has ``examples``, their places among its documents."""
+    members = blocks.selectExpr("block", "posexplode(doc_ids) AS (place, doc_id)")
+    examples = members.join(target_ids.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+    return materialize(examples.groupBy("block").agg(F.collect_list("place").alias("examples")))
+
+
 def _vocabulary(texts: DataFrame, size: int) -> np.ndarray:
     """The hashes of the most frequent words. The least count is found first, so that no rarer word is fetched."""
     counts = map_batches(texts, _count_words, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
@@ -96,37 +101,59 @@ def _vocabulary(texts: DataFrame, size: int) -> np.ndarray:
 
 def _count_words(batches: Batches) -> Batches:
     for batch in slices(batches):
-        words, uses = np.unique(hash_words(batch["text"], plain_words).values, return_counts=True)
+        words, uses = np.unique(hash_words(batch["text"], words_and_punctuation).values, return_counts=True)
         yield pa.record_batch({"word": words.view(np.int64), "uses": uses})
 
 
-def _encode(vocabulary: Broadcast[np.ndarray], batches: Batches) -> Batches:
-    for batch in slices(batches):
-        words = hash_words(batch["text"], plain_words)
+def _encode_blocks(vocabulary: Broadcast[np.ndarray], text_bytes: int, batches: Batches) -> Batches:
+    for number, batch in enumerate(slices(batches, size=text_bytes)):
+        words = hash_words(batch["text"], words_and_punctuation)
         ranks = pc.index_in(pa.array(words.values), value_set=pa.array(vocabulary.value))
         tokens = np.insert(pc.add(ranks, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy(), words.offsets[1:], _BOUNDARY)
-        packed = pack(Ragged(tokens, offsets_of(words.lengths + 1)))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": packed})
+        yield pa.record_batch(
+            {
+                "block": [TaskContext.get().partitionId() << 32 | number],
+                "doc_ids": pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"]),
+                "tokens": pack(Ragged(tokens, offsets_of([len(tokens)]))),
+            }
+        )
 
 
-def _gather_blocks(block_bytes: int, batches: Batches) -> Batches:
-    for number, batch in enumerate(slices(batches, "tokens", block_bytes)):
-        members = {"doc_ids": batch["doc_id"], "is_target": batch["is_target"].is_valid(), "tokens": batch["tokens"]}
-        lists = {name: pa.ListArray.from_arrays([0, batch.num_rows], column) for name, column in members.items()}
-        yield pa.record_batch({"block": [TaskContext.get().partitionId() << 32 | number]} | lists)
+def _contents(block: pa.RecordBatch | pa.Table) -> tuple[Ragged, np.ndarray]:
+    """The tokens of one block's documents, and which of those are examples."""
+    stream = unpack(block["tokens"]).values
+    tokens = Ragged(stream, np.concatenate([[0], np.flatnonzero(stream == _BOUNDARY) + 1]))
+    return tokens, np.isin(np.arange(len(tokens.lengths)), block["examples"][0].as_py() or [])
 
 
 def _sum_counts(requests: pa.Table) -> pa.Table:
     """Answer every block's request to one shard with the counts of all blocks, in the order asked."""
     grams = unpack_ascending(requests["grams"])
     _, distinct = np.unique(grams.values, return_inverse=True)
-    replies = {"block": requests["block"], "shard": requests["shard"]}
+    replies = {"asked_by": requests["asked_by"], "shard": requests["shard"]}
     for model in ("background", "target"):
         sums = np.bincount(distinct, weights=unpack(requests[model]).values).astype(np.int64)
         replies[model] = pack(Ragged(sums[distinct], grams.offsets))
     return pa.table(replies)
 
 
+@dataclass(frozen=True)
+class _Uses:
+    """A block's ``distinct`` n-grams; and for each token, which of them it ends and how often its document has it."""
+
+    distinct: np.ndarray
+    gram: np.ndarray
+    own: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, lengths: np.ndarray) -> _Uses:
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        uses, use_of_token, own = np.unique(grams * len(lengths) + owners, return_inverse=True, return_counts=True)
+        distinct, users = np.unique(uses // len(lengths), return_counts=True)
+        gram_of_use = np.repeat(np.arange(len(distinct), dtype=np.int32), users)
+        return cls(distinct, gram_of_use[use_of_token], own.astype(np.int32)[use_of_token])
+
+
 @dataclass(frozen=True)
 class _Models:
     """Numbers the n-grams, deals them to shards, and turns their counts into losses.
@@ -140,58 +167,61 @@ class _Models:
     prior_weight: float
 
     def requests(self, batches: Batches) -> Batches:
-        for batch in batches:
-            for block, is_target, packed in zip(batch["block"], batch["is_target"], batch["tokens"], strict=True):
-                tokens = unpack(packed.values)
-                grams = self._grams(tokens.values)
-                in_target = np.repeat(is_target.values.to_numpy(zero_copy_only=False), tokens.lengths)
-                distinct, background = np.unique(grams, return_counts=True)
-                target_grams, target_counts = np.unique(grams[:, in_target], return_counts=True)
-                target = np.zeros_like(background)
-                target[np.searchsorted(distinct, target_grams)] = target_counts
-
-                order = self._by_shard(distinct)
-                shards, sizes = np.unique(distinct % self.shards, return_counts=True)
-                offsets = offsets_of(sizes)
-                yield pa.record_batch(
-                    {
-                        "shard": shards,
-                        "block": np.full(len(shards), block.as_py()),
-                        "grams": pack_ascending(Ragged(distinct[order] // self.shards, offsets)),
-                        "background": pack(Ragged(background[order], offsets)),
-                        "target": pack(Ragged(target[order], offsets)),
-                    }
-                )
+        return (self._request(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows))
+
+    def _request(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, is_example = _contents(block)
+        grams, in_target = self._grams(tokens.values), np.repeat(is_example, tokens.lengths)
+        distinct, background = self._counted(grams)
+        target_grams, target_counts = self._counted(grams[:, in_target])
+        target = np.zeros_like(background)
+        target[np.searchsorted(distinct, target_grams)] = target_counts
+
+        shards, sizes = np.unique(distinct % self.shards, return_counts=True)
+        order, offsets = self._by_shard(distinct), offsets_of(sizes)
+        return pa.record_batch(
+            {
+                "shard": shards,
+                "asked_by": np.full(len(shards), block["block"][0].as_py()),
+                "grams": pack_ascending(Ragged(distinct[order] // self.shards, offsets)),
+                "background": pack(Ragged(background[order], offsets)),
+                "target": pack(Ragged(target[order], offsets)),
+            }
+        )
 
     def losses(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        tokens, replies = unpack(block["tokens"][0].values), replies.sort_by("shard")
-        documents = len(tokens.lengths)
-        owners = np.repeat(np.arange(documents), tokens.lengths)
-        uses, use_of_token, own = np.unique(
-            self._grams(tokens.values) * documents + owners, return_inverse=True, return_counts=True
-        )
-        distinct, users = np.unique(uses // documents, return_counts=True)
-        in_target = block["is_target"][0].values.to_numpy(zero_copy_only=False)[uses % documents]
-        order = self._by_shard(distinct)
+        (tokens, is_example), replies = _contents(block), replies.sort_by("shard")
+        pairs, singles = (_Uses.of(grams, tokens.lengths) for grams in self._grams(tokens.values))
+        order = self._by_shard(np.concatenate([pairs.distinct, singles.distinct, [self._empty_gram]]))
 
         result = {"doc_id": block["doc_ids"][0].values, "n_tokens": tokens.lengths}
-        for model, own_counts in (("target", own * in_target), ("background", own)):
-            counts = np.empty(len(distinct), np.int64)
-            counts[order] = unpack(replies[model]).values
-            pairs, words, total = (np.repeat(counts, users) - own_counts)[use_of_token].reshape(3, -1)
+        target, background = np.empty((2, len(order)), np.int64)
+        target[order], background[order] = unpack(replies["target"]).values, unpack(replies["background"]).values
+        models = {"target": (target, is_example), "background": (background, np.ones_like(is_example))}
+        for model, (counts, is_counted) in models.items():
+            in_model, scale = np.repeat(is_counted, tokens.lengths), target[-1] / max(counts[-1], 1)
+            pair_counts = scale * (counts[pairs.gram] - pairs.own * in_model)
+            word_counts = scale * (counts[len(pairs.distinct) :][singles.gram] - singles.own * in_model)
+            other_tokens = scale * (counts[-1] - tokens.lengths * is_counted)
+            prior = (word_counts + 1) / np.repeat(other_tokens + self.symbols, tokens.lengths)
             # A word begins as many pairs as it ends, and a text's first pair begins with its end mark.
-            contexts = np.roll(words, 1)
-            contexts[tokens.offsets[:-1]] = words[tokens.offsets[1:] - 1]
-            prior = (words + 1) / (total + self.symbols)
-            bits = -np.log2((pairs + self.prior_weight * prior) / (contexts + self.prior_weight))
+            contexts = np.roll(word_counts, 1)
+            contexts[tokens.offsets[:-1]] = word_counts[tokens.offsets[1:] - 1]
+            bits = -np.log2((pair_counts + self.prior_weight * prior) / (contexts + self.prior_weight))
             result[f"{model}_loss"] = np.add.reduceat(bits, tokens.offsets[:-1]) / tokens.lengths
         return pa.table(result)
 
+    @property
+    def _empty_gram(self) -> int:
+        return self.symbols**2 + self.symbols
+
     def _grams(self, tokens: np.ndarray) -> np.ndarray:
-        """Three rows: the pair, the single word and the empty n-gram that each token ends."""
-        single = self.symbols**2
-        pairs = np.roll(tokens, 1) * self.symbols + tokens
-        return np.stack([pairs, single + tokens, np.full(len(tokens), single + self.symbols)])
+        """Two rows: the pair and the single word that each token ends."""
+        return np.stack([np.roll(tokens, 1) * self.symbols + tokens, self.symbols**2 + tokens])
+
+    def _counted(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, counts = np.unique(grams, return_counts=True)
+        return np.append(distinct, self._empty_gram), np.append(counts, grams.shape[1])
 
     def _by_shard(self, ascending_grams: np.ndarray) -> np.ndarray:
         return np.argsort((ascending_grams % self.shards).astype(np.min_scalar_type(self.shards)), kind="stable")

@@ -11,13 +11,21 @@ from xxhash import xxh3_64_intdigest
 
 from quayside.llm.tasks import Ragged, offsets_of
 
+# Chinese and Japanese are written without spaces, so each of their signs counts as a word.
+_WORD_SIGN = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+
+
+def words_and_punctuation(texts: pa.Array) -> pa.Array:
+    """Set every run of punctuation and symbols apart as a word of its own. Case is kept."""
+    return pc.replace_substring_regex(texts, rf"[^\pL\pM\pN]+|{_WORD_SIGN}", r" \0 ")
+
 
 def plain_words(texts: pa.Array) -> pa.Array:
-    """Fold case and Unicode forms, and blank all but letters and digits. A Chinese or Japanese sign is a word."""
+    """Fold case and Unicode forms, and blank all but letters and digits."""
     folded = pc.utf8_lower(pc.utf8_normalize(texts, "NFKC"))
     folded = pc.replace_substring(pc.replace_substring(folded, "ß", "ss"), "ς", "σ")
     blanked = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " ")
-    return pc.replace_substring_regex(blanked, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
+    return pc.replace_substring_regex(blanked, _WORD_SIGN, r" \0 ")
 
 
 def hash_words(texts: pa.Array, normalize: Callable[[pa.Array], pa.Array]) -> Ragged:

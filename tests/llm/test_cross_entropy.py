@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pytest
@@ -15,13 +15,13 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
 
-def loss_by_hand(own: list[str], others: list[list[str]], symbols: int, weight: float) -> float:
+def loss_by_hand(own: list[str], others: list[list[str]], symbols: int, weight: float, scale: float) -> float:
     words = Counter(word for tokens in others for word in tokens)
     pairs = Counter(pair for tokens in others for pair in pairwise(["<end>", *tokens]))
     bits = 0.0
     for before, word in pairwise(["<end>", *own]):
-        prior = (words[word] + 1) / (words.total() + symbols)
-        bits -= math.log2((pairs[before, word] + weight * prior) / (words[before] + weight))
+        prior = (scale * words[word] + 1) / (scale * words.total() + symbols)
+        bits -= math.log2((scale * pairs[before, word] + weight * prior) / (scale * words[before] + weight))
     return bits / len(own)
 
 
@@ -33,15 +33,17 @@ def test_losses_equal_those_of_models_counted_by_hand(spark):
     tokens = [[word if word in vocabulary else "<unk>" for word in each] + ["<end>"] for each in words]
     is_target = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
 
+    target_share = sum(map(len, compress(tokens, is_target))) / sum(map(len, tokens))
     expected = []
     for number, own in enumerate(tokens):
         others = [each for each in range(len(rows)) if each != number]
-        target = loss_by_hand(own, [tokens[each] for each in others if is_target[each]], 7, 5.0)
-        background = loss_by_hand(own, [tokens[each] for each in others], 7, 5.0)
+        target = loss_by_hand(own, [tokens[each] for each in others if is_target[each]], 7, 5.0, 1)
+        background = loss_by_hand(own, [tokens[each] for each in others], 7, 5.0, target_share)
         expected.append((rows[number][0], len(own), target, background, background - target))
 
     docs = documents(spark, rows)
-    scored = score_documents(docs, docs.where("doc_id % 3 = 0"), vocabulary_size=5, prior_weight=5.0, block_bytes=100)
+    examples = docs.where("doc_id % 3 = 0")
+    scored = score_documents(docs, examples, vocabulary_size=5, prior_weight=5.0, block_text_bytes=200)
     in_order = sorted(expected, key=lambda row: -1 if row[0] is None else row[0])
     assert rows_of(scored) == [pytest.approx(row) for row in in_order]
 
@@ -54,9 +56,9 @@ def test_unlabelled_documents_like_the_examples_score_above_all_others(spark):
     assert len(scores) == 90 and all(map(math.isfinite, scores.values()))
 
 
-def test_no_examples_give_a_uniform_target_and_no_documents_no_rows(spark):
+def test_no_examples_give_uniform_models_and_no_documents_no_rows(spark):
     nothing = documents(spark, [])
-    assert rows_of(score_documents(documents(spark, [(1, "a b, A B")]), nothing), "target_loss") == [(2.0,)]
+    assert rows_of(score_documents(documents(spark, [(1, "a b, a b")]), nothing)) == [(1, 6, 2.0, 2.0, 0.0)]
     assert score_documents(nothing, nothing).isEmpty()
 
 

@@ -12,7 +12,9 @@ from quayside.sources.inputs import input_path
 from quayside.sources.scratch import scratch_path, scratch_scope
 
 # For Parquet tables whose rows take megabytes. Small row groups keep a reader's batch small and let it skip rows.
+# The values are dense already, and compressing such large pages takes much memory outside the heap.
 LARGE_ROWS = {
+    "compression": "none",
     "parquet.block.size": str(8 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",

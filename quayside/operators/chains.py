@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quayside.operators.lookup import HotKeys
 from quayside.sources.scratch import materialize
 
 
@@ -20,22 +21,23 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
         if found.isEmpty():
             return reached
         reached = reached.unionByName(found)
-        edges = materialize(_two_steps(edges, "inner").selectExpr("node", "further AS successor"))
+        edges = materialize(edges.join(_next_steps(edges), "successor").selectExpr("node", "further AS successor"))
 
 
 def chain_ends(edges: DataFrame) -> DataFrame:
     """``edges(node, successor)`` with every successor replaced by the end of its chain.
 
     A chain ends at a node that has no edge or is its own successor. Chains must not loop otherwise.
+    Any number of them may run into one node, whose rows are then salted.
     """
     edges = materialize(edges)
     while True:
-        stepped = materialize(_two_steps(edges, "left"))
+        hot = HotKeys(edges, ["successor"])
+        stepped = materialize(hot.join(edges, _next_steps(edges), ["successor"], "left", spread_by=["node"]))
         if stepped.where("further != successor").isEmpty():
             return edges
         edges = stepped.selectExpr("node", "coalesce(further, successor) AS successor")
 
 
-def _two_steps(edges: DataFrame, how: str) -> DataFrame:
-    """Both sides are plain scans of stored rows, so adaptive execution can split a crowded successor."""
-    return edges.join(edges.select("node", "successor").toDF("successor", "further"), "successor", how)
+def _next_steps(edges: DataFrame) -> DataFrame:
+    return edges.select("node", "successor").toDF("successor", "further")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.sql_text import name_list, named, quoted
@@ -16,6 +16,9 @@ ROWS_PER_TASK = 100_000
 # Keys are counted in this many hash cells, which bounds the list of crowded cells that is broadcast.
 _CELLS = 2**20
 
+# A number in an array, with room for its null flag.
+_ELEMENT_BYTES = {"array<int>": 5, "array<bigint>": 9}
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """How many bytes the session allows a measured join side to have for a broadcast; negative for none."""
@@ -25,6 +28,40 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
+class HotKeys:
+    """The keys that hold more rows than one task should join. Found once, they can serve several joins.
+
+    They are counted in ``rows``, unless its column ``size`` already says how many rows each key has.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: str | None = None) -> None:
+        total = f"max({quoted(size)})" if size else "count(*)"
+        candidates = rows.where(f"{quoted(size)} >= {ROWS_PER_TASK}") if size else rows
+        ways = candidates.groupBy(_cell(keys)).agg(*named(_ways=f"{total} DIV {ROWS_PER_TASK} + 1"))
+        crowded = materialize(ways.where("_ways > 1"))
+        self._crowded = None if crowded.isEmpty() else F.broadcast(crowded)
+
+    def join(
+        self, large: DataFrame, side: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    ) -> DataFrame:
+        """Join with each hot key's rows of ``large`` dealt over several tasks, which all get its rows of ``side``.
+
+        ``keys`` must have the types of the counted ones, and ``how`` is inner, left, left_semi or left_anti.
+        ``spread_by`` names columns of the large side that differ among the rows of one key. The salt is
+        their hash, so a task that runs again sends every row where it went before.
+        """
+        if self._crowded is None:
+            return large.join(side, list(keys), how)
+
+        def salted(rows: DataFrame, salt: str) -> DataFrame:
+            with_ways = rows.select("*", _cell(keys)).join(self._crowded, "_cell", "left")
+            return with_ways.selectExpr("*", f"{salt} AS _salt").drop("_cell", "_ways")
+
+        dealt = salted(large, f"pmod(xxhash64({name_list(spread_by)}), coalesce(_ways, 1))")
+        copied = salted(side, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
+        return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """The side that is looked up. It is computed once and measured, and can serve several joins.
 
@@ -39,27 +76,14 @@ class Lookup:
         self.is_small: bool = size <= broadcast_limit(rows.sparkSession)
 
     def join(self, large: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
-        """Join on the keys; ``how`` is inner, left, left_semi or left_anti.
-
-        ``spread_by`` names columns of the large side that differ among the rows of one key. The salt is
-        their hash, so a task that runs again sends every row where it went before.
-        """
+        """Join on the keys. ``how`` and ``spread_by`` are as in ``HotKeys.join``."""
         if self.is_small:
             return large.join(F.broadcast(self.rows), self.keys, how)
+        return HotKeys(large, self.keys).join(large, self.rows.hint("merge"), self.keys, how, spread_by)
 
-        cell = f"pmod(xxhash64({name_list(self.keys)}), {_CELLS}) AS _cell"
-        ways = large.selectExpr(cell).groupBy("_cell").agg(*named(_ways=f"count(*) DIV {ROWS_PER_TASK} + 1"))
-        crowded = materialize(ways.where("_ways > 1"))
-        if crowded.isEmpty():
-            return large.join(self.rows.hint("merge"), self.keys, how)
-
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            with_ways = side.selectExpr("*", cell).join(F.broadcast(crowded), "_cell", "left")
-            return with_ways.selectExpr("*", f"{salt} AS _salt").drop("_cell", "_ways")
 
-        dealt = salted(large, f"pmod(xxhash64({name_list(spread_by)}), coalesce(_ways, 1))")
-        copied = salted(self.rows, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
-        return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+def _cell(keys: Sequence[str]) -> Column:
+    return F.expr(f"pmod(xxhash64({name_list(keys)}), {_CELLS})").alias("_cell")
 
 
 def _row_bytes(rows: DataFrame) -> str:
@@ -68,6 +92,8 @@ def _row_bytes(rows: DataFrame) -> str:
     for name, sql_type in rows.dtypes:
         if sql_type in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif sql_type in _ELEMENT_BYTES:
+            sizes.append(f"24 + {_ELEMENT_BYTES[sql_type]}L * coalesce(array_size({quoted(name)}), 0)")
         elif "<" in sql_type:
             sizes.append(f"4L * coalesce(octet_length(to_json({quoted(name)})), 0)")
     return " + ".join(sizes)

@@ -9,7 +9,7 @@ from quayside.operators.chunks import assign_chunks, even_key_ranges, row_ranges
 from quayside.operators.conform import conform, conform_text
 from quayside.operators.intervals import uncovered_spans
 from quayside.operators.latest import keep_latest
-from quayside.operators.lookup import Lookup, broadcast_limit
+from quayside.operators.lookup import HotKeys, Lookup, broadcast_limit
 from quayside.operators.merge import changed_flags, flag_deleted, new_rows, upsert
 from quayside.operators.ordered import greatest_before, next_value, number_rows, position, running_total, with_running
 from quayside.schemas.columns import declare
@@ -122,6 +122,16 @@ def test_lookup_spreads_a_crowded_key_over_tasks(spark):
     assert max(count for _, count in per_task.collect()) < 200
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_keys_of_known_size_are_spread_under_any_column_name(spark):
+    hot = HotKeys(frame(spark, "id int, members bigint", [(7, 400), (7, 5), (9, 1)]), ["id"], size="members")
+    large = frame(spark, "key int, n int", [(9, -1), (None, -2), *((7, n) for n in range(400))])
+    side = frame(spark, "key int, name string", [(7, "hot"), (9, "cold")])
+    joined = hot.join(large, side, ["key"], "left", ["n"])
+    assert rows_of(joined) == rows_of(large.join(side, "key", "left"))
+    assert max(count for _, count in joined.selectExpr("spark_partition_id()").groupBy(1).count().collect()) < 200
+
+
 def test_lookup_judges_size_by_content_and_not_by_compressed_files(spark):
     repetitive = spark.range(40).selectExpr("id", f"repeat('x', {2**20}) AS text")
     assert broadcast_limit(spark) == 32 * 2**20
@@ -134,6 +144,7 @@ def test_chains_are_followed_to_any_length_and_through_loops(spark):
     assert rows_of(reached) == list(zip([*range(21), 60, 99]))
 
 
+@pytest.mark.usefixtures("any_size")
 def test_every_node_finds_the_end_of_its_chain(spark):
     edges = frame(spark, "node int, successor int", [(node, node + 1) for node in range(9)] + [(30, 4), (40, 40)])
     assert rows_of(chain_ends(edges)) == [(node, 9) for node in [*range(9), 30]] + [(40, 40)]

@@ -1,7 +1,6 @@
 """Connected components by repeated contraction, in a number of passes logarithmic in their size.
 
-Aggregates combine within each task before the shuffle, and both sides of every join are plain scans of stored
-rows, so adaptive execution splits the links of a crowded node over many tasks.
+Aggregates combine within each task before the shuffle, and the joins salt the links of a crowded node.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.chains import chain_ends
+from quayside.operators.lookup import HotKeys
 from quayside.sources.scratch import materialize
 
 
@@ -25,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         moves = chain_ends(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("successor")))
         passes.append(moves)
-        contracted = follow(follow(links, "high", moves), "low", moves).where("low != high")
-        links = materialize(contracted.selectExpr("least(low, high) AS low", "greatest(low, high) AS high"))
+        contracted = follow_crowded(links, ["low", "high"], moves).where("low != high")
+        links = materialize(contracted.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct())
     return combine_moves(passes) if passes else links.toDF("node", "successor")
 
 
@@ -37,6 +37,22 @@ def combine_moves(passes: Sequence[DataFrame]) -> DataFrame:
 
 
 def follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their successors, where they have one."""
-    moved = rows.join(moves.toDF(column, "successor"), column, "left")
-    return moved.withColumn(column, F.coalesce("successor", column)).drop("successor")
+    """Replace the nodes in a column by their successors, where they have one. No node may fill many rows."""
+    return _moved(rows.join(moves.toDF(column, "successor"), column, "left"), column)
+
+
+def follow_crowded(rows: DataFrame, columns: Sequence[str], moves: DataFrame) -> DataFrame:
+    """``follow`` for stored rows in whose columns a node may occur any number of times."""
+    hot = hot_nodes(rows, columns)
+    for column in columns:
+        rows = _moved(hot.join(rows, moves.toDF(column, "successor"), [column], "left", rows.columns), column)
+    return rows
+
+
+def hot_nodes(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """The nodes that fill many rows of any of these columns."""
+    return HotKeys(rows.select(F.explode(F.array(*columns)).alias("node")), ["node"])
+
+
+def _moved(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.coalesce("successor", column)).drop("successor")

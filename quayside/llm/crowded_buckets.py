@@ -19,57 +19,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.components import connected_components, follow
+from quayside.llm.components import connected_components, follow_crowded, hot_nodes
 from quayside.llm.shingles import Similarity
 from quayside.llm.tasks import Batches, Ragged, map_batches, offsets_of, slices
+from quayside.operators.lookup import HotKeys
 from quayside.sources.scratch import materialize
 
 _PARTNER_GROWTH = 16
+_SETS = "doc_id long, component long, variant long, shingles array<long>"
 
 
 def remaining_merges(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
     """The moves, pass by pass, that join the components of all alike ``members(doc_id, component)``."""
-    postings = _postings(_prefixes(members.join(texts, "doc_id"), similarity))
-    covered = 0
+    keyed = members.join(texts, "doc_id").select("doc_id", "component", F.xxhash64("text").alias("variant"), "text")
+    sets = materialize(map_batches(keyed, partial(_with_sets, similarity), _SETS))
+    rows = sets.selectExpr("doc_id", "component", "variant", "size(shingles) AS size", "explode(shingles) AS shingle")
+    shared = materialize(rows.groupBy("shingle").count().where("count > 1"))
+    hot = HotKeys(shared, ["shingle"], size="count")
+
+    covered, postings = 0, _postings(_prefixes(rows, shared, hot, similarity.percent), hot)
     while not (outsiders := postings.where(f"component != anchor AND list_length > {covered}")).isEmpty():
         wider = max(covered, 1) * _PARTNER_GROWTH
-        partners = postings.where(f"turn >= {covered} AND turn < {wider}")
-        pairs = (
-            outsiders.alias("a")
-            .join(partners.alias("b"), "shingle")
-            .where("a.component != b.component AND a.size <= b.largest_partner AND b.size <= a.largest_partner")
-            .selectExpr(
-                "least(a.doc_id, b.doc_id) AS low",
-                "greatest(a.doc_id, b.doc_id) AS high",
-                "least(a.component, b.component) AS one",
-                "greatest(a.component, b.component) AS other",
-            )
-        )
-        links = similarity.confirm(pairs.distinct(), texts).selectExpr("one AS low", "other AS high")
-        moves = connected_components(links)
+        pairs = _open_pairs(outsiders, postings.where(f"turn >= {covered} AND turn < {wider}"), hot)
+        alike = similarity.confirm(pairs, texts, hot_nodes(pairs, ["low", "high"]))
+        moves = connected_components(alike.selectExpr("one AS low", "other AS high").distinct())
         covered, postings = wider, postings.where(f"list_length > {wider}")
         if not moves.isEmpty():
             yield moves
-            postings = materialize(follow(follow(postings, "component", moves), "anchor", moves))
+            postings = materialize(follow_crowded(postings, ["component", "anchor"], moves))
+
+
+def _open_pairs(outsiders: DataFrame, partners: DataFrame, hot: HotKeys) -> DataFrame:
+    """Documents ``(low, high)`` of different components ``(one, other)`` that pass both filters on some list."""
+    offered = partners.selectExpr("shingle", "struct(doc_id, component, size, largest_partner) AS partner")
+    met = hot.join(outsiders, offered, ["shingle"], "inner", spread_by=["doc_id"])
+    sizes_fit = "size <= partner.largest_partner AND partner.size <= largest_partner"
+    pairs = met.where(f"component != partner.component AND {sizes_fit}").selectExpr(
+        "least(doc_id, partner.doc_id) AS low",
+        "greatest(doc_id, partner.doc_id) AS high",
+        "least(component, partner.component) AS one",
+        "greatest(component, partner.component) AS other",
+    )
+    return materialize(pairs.distinct())
 
 
-def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(rows: DataFrame, shared: DataFrame, hot: HotKeys, percent: int) -> DataFrame:
     """The shingles that can be the rarest one a set shares with an alike set, and how large that set may be."""
-    keyed = members.select("doc_id", "component", F.xxhash64("text").alias("variant"), "text")
-    schema = "doc_id long, component long, variant long, shingles array<long>"
-    sets = materialize(map_batches(keyed, partial(_with_sets, similarity), schema))
-    rows = sets.selectExpr("doc_id", "component", "variant", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = materialize(rows.groupBy("shingle").count().where("count > 1"))
-
+    counted = hot.join(rows, shared, ["shingle"], "inner", spread_by=["doc_id"])
     from_commonest = Window.partitionBy("doc_id", "variant").orderBy(F.desc("count"), "shingle")
-    ranked = rows.join(shared, "shingle").withColumn("left_over", F.row_number().over(from_commonest).cast("long"))
-    percent = similarity.percent
+    ranked = counted.withColumn("left_over", F.row_number().over(from_commonest).cast("long"))
     largest_partner = f"{100 + percent} * left_over DIV {percent} - size AS largest_partner"
     prefixes = ranked.where(f"100 * left_over >= {percent}L * size")
     return materialize(prefixes.selectExpr("shingle", "doc_id", "component", "size", largest_partner))
 
 
-def _postings(prefixes: DataFrame) -> DataFrame:
+def _postings(prefixes: DataFrame, hot: HotKeys) -> DataFrame:
     """The prefix rows that may have a partner in another component, each with its ``turn`` to serve as one.
 
     ``anchor`` is the largest component on a shingle's list. Every open pair has a member outside it, so only
@@ -90,7 +94,8 @@ def _postings(prefixes: DataFrame) -> DataFrame:
         F.max("most_allowed").alias("most_allowed"),
     )
     contested = materialize(lists.where("components > 1"))
-    possible = prefixes.join(contested, "shingle").where("size <= most_allowed AND least_size <= largest_partner")
+    listed = hot.join(prefixes, contested, ["shingle"], "inner", spread_by=["doc_id"])
+    possible = listed.where("size <= most_allowed AND least_size <= largest_partner")
     # A document's draw is the same on every list, so the lists of one group propose the same few pairs.
     turn = F.floor(F.shiftrightunsigned(F.xxhash64("doc_id"), 24) / 2.0**40 * F.col("list_length"))
     return materialize(possible.select(*prefixes.columns, "anchor", "list_length", turn.alias("turn")))

@@ -6,7 +6,8 @@
    and settles a group of near copies however large it is.
 4. Buckets that still hold several groups are finished exactly in ``crowded_buckets``.
 
-Only the texts of documents that share a bucket are ever shuffled.
+Only the texts of documents that share a bucket are ever shuffled. Every join on a set, a bucket or a group is
+salted where one of those holds more rows than a task should.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from quayside.llm.prefilter import with_ids, without_ids
 from quayside.llm.shingles import Similarity
 from quayside.llm.tables import ids_and_texts, keep_only_result, unused_name
 from quayside.llm.tasks import Batches, Ragged, map_batches, offsets_of, slices
+from quayside.operators.lookup import HotKeys
 from quayside.sources.scratch import materialize
 
 SIMILARITY = Similarity()
@@ -75,26 +77,30 @@ def _find_groups(sketches: DataFrame, texts: DataFrame, similarity: Similarity)
             F.min("doc_id").alias("low"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
         )
     )
-    copied = sets.where("copies > 1").select("digest", "low")
-    copies = sketches.selectExpr("digest", "doc_id AS high").join(copied, "digest").where("low < high")
+    digests, copied = sketches.selectExpr("digest", "doc_id AS high"), sets.where("copies > 1").select("digest", "low")
+    copies = HotKeys(sets, ["digest"], size="copies").join(digests, copied, ["digest"], "inner", spread_by=["high"])
 
     entries = sets.selectExpr("explode(buckets) AS bucket", "low AS doc_id")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.count("*").alias("bucket_size"))
-    members = materialize(entries.join(materialize(buckets.where("bucket_size > 1")), "bucket"))
+    shared = materialize(buckets.where("bucket_size > 1"))
+    hot_buckets, hot_firsts = (HotKeys(shared, [key], size="bucket_size") for key in ("bucket", "low"))
+    members = materialize(hot_buckets.join(entries, shared, ["bucket"], "inner", spread_by=["doc_id"]))
     member_texts = materialize(with_ids(texts, members).distinct())
 
     # A document has one row per band at most, so one shuffle by its id serves both the distinct and the join.
     with_first = members.where("low < doc_id").selectExpr("low", "doc_id AS high").repartition("high").distinct()
-    moves = connected_components(copies.select("low", "high").union(similarity.confirm(with_first, member_texts)))
-    return combine_moves([moves, *remaining_merges(_undecided(members, moves), member_texts, similarity)])
+    alike = similarity.confirm(with_first, member_texts, hot_firsts)
+    moves = connected_components(copies.where("low < high").select("low", "high").union(alike))
+    undecided = _undecided(members, moves, hot_buckets)
+    return combine_moves([moves, *remaining_merges(undecided, member_texts, similarity)])
 
 
-def _undecided(members: DataFrame, moves: DataFrame) -> DataFrame:
+def _undecided(members: DataFrame, moves: DataFrame, hot_buckets: HotKeys) -> DataFrame:
     """``(doc_id, component)`` for the members of buckets with a pair that is neither compared nor connected."""
     crowded = members.where("bucket_size > 2").selectExpr("bucket", "doc_id", "doc_id AS component")
     labelled = materialize(follow(crowded, "component", moves))
     mixed = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed")).where("is_mixed")
-    in_mixed = labelled.join(materialize(mixed), "bucket", "left_semi")
+    in_mixed = hot_buckets.join(labelled, materialize(mixed), ["bucket"], "left_semi", spread_by=["doc_id"])
     return in_mixed.groupBy("doc_id").agg(F.min("component").alias("component"))
 
 

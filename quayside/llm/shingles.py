@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from quayside.llm.tasks import Batches, map_batches
 from quayside.llm.words import hash_words, masked_hashes
+from quayside.operators.lookup import HotKeys
 from quayside.schemas.columns import columns_of, ddl
 
 
@@ -45,15 +46,16 @@ class Similarity:
             else:
                 yield np.empty(0, np.uint64)
 
-    def confirm(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def confirm(self, pairs: DataFrame, texts: DataFrame, hot_ids: HotKeys) -> DataFrame:
         """The rows of ``pairs(low, high, ...)`` whose ``texts(doc_id, text)`` are alike, by the words themselves.
 
-        Very many pairs may share their low id. It is joined last, when the rows have their full size, so that
-        adaptive execution splits it evenly and its text is not shuffled once per pair.
+        The pairs of ``hot_ids`` are dealt over many tasks. The low id is the one that pairs usually share; it is
+        joined last, so that its text is not shuffled once per pair.
         """
-        with_high = pairs.join(texts.toDF("high", "high_text"), "high")
-        with_both = with_high.join(texts.toDF("low", "low_text"), "low").select(*pairs.columns, "low_text", "high_text")
-        return map_batches(with_both, self._alike, ddl(columns_of(pairs)))
+        with_high = hot_ids.join(pairs, texts.toDF("high", "high_text"), ["high"], "inner", spread_by=["low"])
+        with_both = hot_ids.join(with_high, texts.toDF("low", "low_text"), ["low"], "inner", spread_by=["high"])
+        compared = with_both.select(*pairs.columns, "low_text", "high_text")
+        return map_batches(compared, self._alike, ddl(columns_of(pairs)))
 
     def _alike(self, batches: Batches) -> Batches:
         shingles_of = lru_cache(maxsize=4)(self._exact_set)

@@ -10,6 +10,7 @@ from quayside.llm.crowded_buckets import remaining_merges
 from quayside.llm.minhash import CirculantMinHash
 from quayside.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from quayside.llm.shingles import Similarity
+from quayside.operators import lookup
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import frame, rows_of
 
@@ -41,7 +42,9 @@ def crowded_texts() -> list[str]:
     return sharing + [edited(base, chance.sample(range(120), chance.randint(2, 3)), n) for n in range(60)]
 
 
-def test_groups_equal_those_from_comparing_all_pairs(spark):
+@pytest.mark.parametrize("rows_per_task", [lookup.ROWS_PER_TASK, 8], ids=["plain", "salted"])
+def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(lookup, "ROWS_PER_TASK", rows_per_task)
     walk, exact = prose("walk", 200).split(), prose("exact", 104).split()
     chain = [" ".join(walk[start : start + 100]) for start in range(0, 100, 10)]
     at_the_threshold = [" ".join(words) for words in (exact, exact[:79], exact[26:])]

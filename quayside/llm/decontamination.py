@@ -4,7 +4,8 @@ A seed is the hash of the words under the ``#`` signs of a mask; those under its
 documents are joined to those of the benchmark, and the words around each hit are compared place by place.
 
 A bitmap of the benchmark's seeds, of bounded size, keeps nearly all seeds of the documents out of the join.
-It only saves work: the join decides, for a benchmark of any size.
+It only saves work: the join decides, for a benchmark of any size. A benchmark that is measured to be small is
+broadcast; against a larger one, the seeds of a passage that very many documents hold are salted.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from quayside.llm.prefilter import bitmap_words, without_ids
 from quayside.llm.tables import ids_and_texts
 from quayside.llm.tasks import Batches, Ragged, map_batches, slices
 from quayside.llm.words import hash_words, masked_hashes, plain_words
+from quayside.operators.lookup import Lookup
 from quayside.sources.scratch import materialize
 
 # The bitmap has 256 to 512 bits for each seed of the benchmark, and at most 16 MB.
@@ -61,21 +63,21 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = RUL
     either side, rows that share an id, or lack one, are judged together. An empty side gives no rows.
     """
     needed = F.least("n_words", F.lit(rule.window - rule.substitutions)).alias("needed")
-    all_item_seeds = _seeds(benchmark, "item_id", rule, None).select("item_id", "seed", "context", needed)
-    item_seeds = materialize(all_item_seeds.distinct())
-    doc_seeds = _seeds(docs, "doc_id", rule, docs.sparkSession.sparkContext.broadcast(_seed_bitmap(item_seeds)))
+    item_seeds = _seeds(benchmark, "item_id", rule, None).withColumnRenamed("context", "item_context")
+    items = Lookup(item_seeds.select("item_id", "seed", "item_context", needed).distinct(), ["seed"])
+    doc_seeds = _seeds(docs, "doc_id", rule, docs.sparkSession.sparkContext.broadcast(_seed_bitmap(items.rows)))
+    # A salted join reads its large side twice, and the texts should be read only once.
+    doc_seeds = doc_seeds if items.is_small else materialize(doc_seeds)
 
-    agreement = "zip_with(d.context, i.context, (own, other) -> IF(own = other, 1L, 0L))"
+    agreement = "zip_with(context, item_context, (own, other) -> IF(own = other, 1L, 0L))"
     best_window = bind(
         f"aggregate({agreement}, 0L, (bits, bit) -> bits * 2 + bit)",
         "equal",
-        f"""array_max(transform(sequence(0, size(d.context) - {rule.window}),
+        f"""array_max(transform(sequence(0, size(context) - {rule.window}),
             shift -> bit_count(shiftright(equal, shift) & {2**rule.window - 1})))""",
     )
-    hits = (
-        doc_seeds.alias("d")
-        .join(item_seeds.alias("i"), "seed")
-        .selectExpr("doc_id", "item_id", "d.first_word", "d.last_word", "needed", f"{best_window} AS equal_words")
+    hits = items.join(doc_seeds, "inner", spread_by=["doc_id", "first_word"]).selectExpr(
+        "doc_id", "item_id", "first_word", "last_word", "needed", f"{best_window} AS equal_words"
     )
     return (
         hits.where("equal_words >= needed")

@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from quayside.llm import decontamination
 from quayside.llm.decontamination import RULE, drop_contaminated, find_overlaps, mark_contaminated
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -65,6 +67,15 @@ def test_leaks_are_found_through_case_punctuation_and_length_and_clean_rows_stay
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(documents(spark, clean))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_passage_in_many_documents_is_salted_when_the_benchmark_is_too_large_to_broadcast(spark):
+    item = prose("item", 15)
+    texts = [f"{prose(n, 5)} {edited(item, [n % 15], n)}" if n % 3 else prose(n, 20) for n in range(45)]
+    found = find_overlaps(documents(spark, enumerate(texts)), benchmark_of(spark, [(1, item), (2, prose("other", 15))]))
+    assert rows_of(found, "doc_id", "item_id") == [(n, 1) for n in range(45) if n % 3]
+    assert "_salt" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_side_gives_no_overlaps(spark):
     assert find_overlaps(documents(spark, []), benchmark_of(spark, [(1, prose(1, 20))])).isEmpty()
     assert rows_of(mark_contaminated(documents(spark, [(1, prose(1, 20))]), benchmark_of(spark, []))) == [

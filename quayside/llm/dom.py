@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import groupby
@@ -95,7 +95,7 @@ class _Parser(HTMLParser):
         super().__init__()
         self.page = Page()
         self._open = [_Open("", 0, 0, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._levels: defaultdict[str, list[int]] = defaultdict(list, {"": [0]})
         self._block = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,19 +115,16 @@ class _Parser(HTMLParser):
         node = self._add(_TAG_TRAITS.get(tag, 0) | traits) if is_block or traits & FURNITURE_TOKEN else outer.node
         self.page.tags[node] += 1
         level = len(self._open) if is_block else outer.block_level
+        self._levels[tag].append(len(self._open))
         self._open.append(_Open(tag, node, level, outer.is_unseen or is_hidden or tag in _UNSEEN))
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         is_block = tag in _TAG_TRAITS
         self._block += is_block and tag not in ("button", "label")
-        if self._open_tags[tag]:
-            # The end of an inline element does not end the blocks that were opened inside it.
-            outermost = 0 if is_block or tag in _UNSEEN else self._open[-1].block_level
-            for level in range(len(self._open) - 1, outermost, -1):
-                if self._open[level].tag == tag:
-                    self._close_from(level)
-                    break
+        # The end of an inline element does not end the blocks that were opened inside it.
+        outermost = 0 if is_block or tag in _UNSEEN else self._open[-1].block_level
+        if (levels := self._levels[tag]) and levels[-1] > outermost:
+            self._close_from(levels[-1])
 
     def handle_data(self, data: str) -> None:
         page, outer = self.page, self._open[-1]
@@ -139,7 +136,7 @@ class _Parser(HTMLParser):
             if not (in_same_block and page.parent[node] == outer.node):
                 node = self._add(TEXT)
                 page.leaves[node] = (self._block, [])
-            if self._open_tags["a"]:
+            if self._levels["a"]:
                 page.link_chars[node] += len(data)
         elif not in_same_block:
             return
@@ -161,7 +158,7 @@ class _Parser(HTMLParser):
     def _close_from(self, level: int) -> None:
         for element in self._open[level:]:
             self.page.stop[element.node] = len(self.page.parent)
-            self._open_tags[element.tag] -= 1
+            self._levels[element.tag].pop()
         del self._open[level:]
 
 

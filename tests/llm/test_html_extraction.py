@@ -51,6 +51,11 @@ def test_the_article_stays_and_all_around_it_goes(spark, extractor):
     ]
 
 
+def test_end_tags_that_close_nothing_do_not_search_the_open_elements():
+    page = parse_page(f"<b><div>{'<span>' * 100_000}{'</b>' * 100_000}deep</div>after")
+    assert page.text([True] * len(page.parent)) == "deep\nafter"
+
+
 def test_missing_bare_huge_and_deep_pages(spark, extractor):
     paragraphs = [prose(n, 40) for n in range(3000)]
     huge, deep = f"<article><p>{'<p>'.join(paragraphs)}", f"<article><h1>Deep</h1><p>{'<span>' * 20_000}{FIRST}"

@@ -31,15 +31,17 @@ def broadcast_limit(spark: SparkSession) -> int:
 class HotKeys:
     """The keys that hold more rows than one task should join. Found once, they can serve several joins.
 
-    They are counted in ``rows``, unless its column ``size`` already says how many rows each key has.
+    They are counted in the ``stored`` rows, unless the column ``size`` already says how many rows each key has.
+    Where the sizes or the number of rows rule out a hot key, that takes no shuffle.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], size: str | None = None) -> None:
-        total = f"max({quoted(size)})" if size else "count(*)"
-        candidates = rows.where(f"{quoted(size)} >= {ROWS_PER_TASK}") if size else rows
-        ways = candidates.groupBy(_cell(keys)).agg(*named(_ways=f"{total} DIV {ROWS_PER_TASK} + 1"))
-        crowded = materialize(ways.where("_ways > 1"))
-        self._crowded = None if crowded.isEmpty() else F.broadcast(crowded)
+    def __init__(self, stored: DataFrame, keys: Sequence[str], size: str | None = None) -> None:
+        if size:
+            large = stored.where(f"{quoted(size)} >= {ROWS_PER_TASK}")
+            self._crowded = None if large.isEmpty() else _crowded_cells(large, keys, f"max({quoted(size)})")
+        else:
+            fits_one_task = stored.select().offset(ROWS_PER_TASK).isEmpty()
+            self._crowded = None if fits_one_task else _crowded_cells(stored, keys)
 
     def join(
         self, large: DataFrame, side: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
@@ -50,16 +52,7 @@ class HotKeys:
         ``spread_by`` names columns of the large side that differ among the rows of one key. The salt is
         their hash, so a task that runs again sends every row where it went before.
         """
-        if self._crowded is None:
-            return large.join(side, list(keys), how)
-
-        def salted(rows: DataFrame, salt: str) -> DataFrame:
-            with_ways = rows.select("*", _cell(keys)).join(self._crowded, "_cell", "left")
-            return with_ways.selectExpr("*", f"{salt} AS _salt").drop("_cell", "_ways")
-
-        dealt = salted(large, f"pmod(xxhash64({name_list(spread_by)}), coalesce(_ways, 1))")
-        copied = salted(side, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
-        return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return _salted_join(self._crowded, large, side, keys, how, spread_by)
 
 
 class Lookup:
@@ -79,7 +72,29 @@ class Lookup:
         """Join on the keys. ``how`` and ``spread_by`` are as in ``HotKeys.join``."""
         if self.is_small:
             return large.join(F.broadcast(self.rows), self.keys, how)
-        return HotKeys(large, self.keys).join(large, self.rows.hint("merge"), self.keys, how, spread_by)
+        return _salted_join(_crowded_cells(large, self.keys), large, self.rows.hint("merge"), self.keys, how, spread_by)
+
+
+def _crowded_cells(rows: DataFrame, keys: Sequence[str], total: str = "count(*)") -> DataFrame | None:
+    """The cells whose rows need several tasks, and how many; None if there are none."""
+    ways = rows.groupBy(_cell(keys)).agg(*named(_ways=f"{total} DIV {ROWS_PER_TASK} + 1"))
+    crowded = materialize(ways.where("_ways > 1"))
+    return None if crowded.isEmpty() else crowded
+
+
+def _salted_join(
+    cells: DataFrame | None, large: DataFrame, side: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    if cells is None:
+        return large.join(side, list(keys), how)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        with_ways = rows.select("*", _cell(keys)).join(F.broadcast(cells), "_cell", "left")
+        return with_ways.selectExpr("*", f"{salt} AS _salt").drop("_cell", "_ways")
+
+    dealt = salted(large, f"pmod(xxhash64({name_list(spread_by)}), coalesce(_ways, 1))")
+    copied = salted(side, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _cell(keys: Sequence[str]) -> Column:

@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import pytest
 
+from quayside.operators import lookup
 from quayside.operators.chains import chain_ends, reachable
 from quayside.operators.chunks import assign_chunks, even_key_ranges, row_ranges
 from quayside.operators.conform import conform, conform_text
@@ -132,6 +133,16 @@ def test_keys_of_known_size_are_spread_under_any_column_name(spark):
     assert max(count for _, count in joined.selectExpr("spark_partition_id()").groupBy(1).count().collect()) < 200
 
 
+def test_hot_keys_are_counted_only_where_there_can_be_some(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(lookup, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(lookup, "_crowded_cells", lambda rows, *_: counted.append(rows.count()))
+    for rows in (spark.range(10), spark.range(12)):
+        HotKeys(rows, ["id"])
+        HotKeys(rows, ["id"], size="id")
+    assert counted == [12, 2]
+
+
 def test_lookup_judges_size_by_content_and_not_by_compressed_files(spark):
     repetitive = spark.range(40).selectExpr("id", f"repeat('x', {2**20}) AS text")
     assert broadcast_limit(spark) == 32 * 2**20

@@ -4,9 +4,10 @@ A target and a background bigram model share one vocabulary and one smoothing ru
 documents marked as examples, the background model all documents, scaled down to the target's size so that both
 are smoothed alike. A document scores high if its words surprise the target model less than the background model.
 
-The counts are exact and unpruned, so they grow with the corpus and are never broadcast. Documents are gathered
-in blocks; each block sends its distinct n-grams with its own counts to the shards that own them, and gets back
-the sums over all blocks. However frequent an n-gram is, it travels once per block.
+The vocabulary and the exact, unpruned counts grow with the corpus, so neither is collected or broadcast. Documents
+are gathered in blocks. Each block sends its distinct words with its own counts to the shards that own them, and gets
+back their numbers in the vocabulary; then it sends its distinct n-grams likewise, and gets back the sums over all
+blocks. However frequent a word or an n-gram is, it travels once per block.
 """
 
 from __future__ import annotations
@@ -14,28 +15,32 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from math import gcd
+from math import gcd, isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import LARGE_ROWS, ids_and_texts, keep_only_result
-from quayside.llm.tasks import Batches, Ragged, map_batches, offsets_of, slices
+from quayside.llm.tasks import Batches, Ragged, bytes_of, map_batches, offsets_of, slices
 from quayside.llm.varints import pack, pack_ascending, unpack, unpack_ascending
 from quayside.llm.words import hash_words, words_and_punctuation
 from quayside.sources.scratch import materialize
 
-VOCABULARY_SIZE = 2**16
 PRIOR_WEIGHT = 1000.0
 BLOCK_TEXT_BYTES = 6 * 2**20
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 
-_BLOCKS = "block long, doc_ids array<long>, tokens binary"
+# A pair of word numbers has to fit a long, which allows for three billion words.
+_MAX_RADIX = isqrt(2**63)
+
+_BLOCKS = "block long, doc_ids array<long>, words binary, uses binary, tokens binary"
+_WORD_REQUESTS = "shard long, asked_by long, words binary, uses binary"
+_WORD_REPLIES = "block long, shard long, symbols binary, known_words long"
 _REQUESTS = "shard long, asked_by long, grams binary, background binary, target binary"
 _REPLIES = "asked_by long, shard long, background binary, target binary"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
@@ -44,15 +49,16 @@ _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss doubl
 def score_documents(
     docs: DataFrame,
     target_ids: DataFrame,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    vocabulary_size: int | None = None,
     prior_weight: float = PRIOR_WEIGHT,
     block_text_bytes: int = BLOCK_TEXT_BYTES,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, both models' loss in bits per token, and their difference ``score``.
 
     ``target_ids(doc_id)`` names the examples; to use outside examples, add them to ``docs``. Tokens are the words
-    as written, the runs of punctuation, and one end mark. The vocabulary holds the ``vocabulary_size`` most
-    frequent ones that occur twice, ties going by hash; all others are one unknown word. A bigram's probability is
+    as written, the runs of punctuation, and one end mark. The vocabulary holds all that occur at least twice; those
+    seen once are one unknown word. A caller who wants a smaller model may ask for only the ``vocabulary_size`` most
+    frequent ones, ties going by hash. A bigram's probability is
     ``(its count + prior_weight * p) / (its first word's count + prior_weight)``, with the add-one probability
     ``p`` of its second word. A document is scored without its own counts, so being an example earns it nothing;
     its copies do count, so remove those first.
@@ -63,15 +69,15 @@ def score_documents(
     spark, texts = docs.sparkSession, ids_and_texts(docs)
 
     def compute() -> DataFrame:
-        vocabulary = _vocabulary(texts, vocabulary_size)
-        encode = partial(_encode_blocks, spark.sparkContext.broadcast(vocabulary), block_text_bytes)
-        stored = materialize(map_batches(texts, encode, _BLOCKS), options=LARGE_ROWS)
+        stored = materialize(map_batches(texts, partial(_encode_blocks, block_text_bytes), _BLOCKS), options=LARGE_ROWS)
+        word_shards = max(stored.count(), 1)
+        numbers, symbols, radix = _vocabulary(stored, word_shards, vocabulary_size)
         # The tokens are shuffled once, and that shuffle serves both the requests and the scoring.
-        blocks = stored.repartition("block").join(_example_places(stored, target_ids), "block", "left")
+        blocks = stored.drop("words").repartition("block").join(numbers, "block", "left")
+        blocks = blocks.join(_example_places(stored, target_ids), "block", "left")
 
-        symbols = len(vocabulary) + _FIRST_WORD
-        shards = next(number for number in count(max(stored.count(), 1)) if gcd(number, symbols) == 1)
-        models = _Models(symbols, shards, prior_weight)
+        shards = next(number for number in count(word_shards) if gcd(number, radix) == 1)
+        models = _Models(symbols, radix, shards, prior_weight)
         replies = map_batches(blocks, models.requests, _REQUESTS).groupBy("shard").applyInArrow(_sum_counts, _REPLIES)
         answered = blocks.groupBy("block").cogroup(replies.groupBy("asked_by"))
         losses = answered.applyInArrow(lambda block, counts: models.losses(block, counts), _LOSSES)
@@ -87,41 +93,99 @@ def _example_places(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
     return materialize(examples.groupBy("block").agg(F.collect_list("place").alias("examples")))
 
 
-def _vocabulary(texts: DataFrame, size: int) -> np.ndarray:
-    """The hashes of the most frequent words. The least count is found first, so that no rarer word is fetched."""
-    counts = map_batches(texts, _count_words, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    repeated = materialize(counts.where("uses > 1"))
-    least, taken = 0, 0
-    for uses, words in repeated.groupBy("uses").count().orderBy(F.desc("uses")).take(size):
-        if taken < size:
-            least, taken = uses, taken + words
-    chosen = repeated.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").take(size)
-    return np.array([row.word for row in chosen], np.int64).view(np.uint64)
-
-
-def _count_words(batches: Batches) -> Batches:
-    for batch in slices(batches):
-        words, uses = np.unique(hash_words(batch["text"], words_and_punctuation).values, return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "uses": uses})
-
-
-def _encode_blocks(vocabulary: Broadcast[np.ndarray], text_bytes: int, batches: Batches) -> Batches:
+def _encode_blocks(text_bytes: int, batches: Batches) -> Batches:
+    """Blocks with their distinct ``words`` in hash order, the ``uses`` of each, and ``tokens`` as ranks from 1."""
     for number, batch in enumerate(slices(batches, size=text_bytes)):
-        words = hash_words(batch["text"], words_and_punctuation)
-        ranks = pc.index_in(pa.array(words.values), value_set=pa.array(vocabulary.value))
-        tokens = np.insert(pc.add(ranks, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy(), words.offsets[1:], _BOUNDARY)
+        hashes = hash_words(batch["text"], words_and_punctuation)
+        words, uses = np.unique(hashes.values.view(np.int64), return_counts=True)
+        places = pc.index_in(pa.array(hashes.values.view(np.int64)), value_set=pa.array(words)).to_numpy()
+        tokens = np.insert(_ranks(uses)[places] + 1, hashes.offsets[1:], _BOUNDARY)
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 32 | number],
                 "doc_ids": pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"]),
+                "words": Ragged(words, offsets_of([len(words)])).as_binary(),
+                "uses": pack(Ragged(uses, offsets_of([len(uses)]))),
                 "tokens": pack(Ragged(tokens, offsets_of([len(tokens)]))),
             }
         )
 
 
+def _ranks(uses: np.ndarray) -> np.ndarray:
+    """Each word's rank from 0, the most used first, so that frequent words pack into few bytes."""
+    ranks = np.empty(len(uses), np.int64)
+    ranks[np.argsort(-uses, kind="stable")] = np.arange(len(uses))
+    return ranks
+
+
+def _vocabulary(blocks: DataFrame, shards: int, size: int | None) -> tuple[DataFrame, int, int]:
+    """The ``symbols`` of each block's words, in pieces; how many symbols there are; and a number above them all."""
+    asked = map_batches(blocks.select("block", "words", "uses"), partial(_word_requests, shards), _WORD_REQUESTS)
+    requests, first_unknown = asked.groupBy("shard"), (1, -(2**63))
+    if size is not None:
+        repeated = requests.applyInArrow(lambda rows: _sum_uses(rows)[0], "uses long, word long").where("uses > 1")
+        first_unknown = repeated.orderBy(F.desc("uses"), "word").offset(size).first() or first_unknown
+    numbered = requests.applyInArrow(lambda rows: _number_words(rows, shards, first_unknown), _WORD_REPLIES)
+    replies = materialize(numbered, options=LARGE_ROWS)
+
+    sizes = replies.select("shard", "known_words").distinct()
+    known, most = sizes.selectExpr("coalesce(sum(known_words), 0)", "coalesce(max(known_words), 0)").first()
+    radix = most * shards + _FIRST_WORD
+    if radix > _MAX_RADIX:
+        raise OverflowError(f"the pairs of {known} words cannot be numbered in 64 bits")
+    pieces = F.sort_array(F.collect_list(F.struct("shard", "symbols")))["symbols"]
+    return replies.groupBy("block").agg(pieces.alias("symbols")), known + _FIRST_WORD, radix
+
+
+def _word_requests(shards: int, batches: Batches) -> Batches:
+    """Each shard owns a range of hashes, so its part of a block's words is one stretch of them."""
+    for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        words = bytes_of(block["words"]).values.view(np.int64)
+        owners, sizes = np.unique(((words >> 32) + 2**31) * shards >> 32, return_counts=True)
+        yield pa.record_batch(
+            {
+                "shard": owners,
+                "asked_by": np.full(len(owners), block["block"][0].as_py()),
+                "words": Ragged(words, offsets_of(sizes)).as_binary(),
+                "uses": pack(Ragged(unpack(block["uses"]).values, offsets_of(sizes))),
+            }
+        )
+
+
+def _sum_uses(requests: pa.Table) -> tuple[pa.Table, Ragged]:
+    """One shard's distinct words with their uses in all blocks, and which of them each request names."""
+    uses = unpack(requests["uses"])
+    words, places = np.unique(bytes_of(requests["words"]).values.view(np.int64), return_inverse=True)
+    sums = np.bincount(places, weights=uses.values).astype(np.int64)
+    return pa.table({"uses": sums, "word": words}), Ragged(places, uses.offsets)
+
+
+def _number_words(requests: pa.Table, shards: int, first_unknown: tuple[int, int]) -> pa.Table:
+    """Answer every block's request to one shard with the words' symbols, in the order asked.
+
+    A word is known if it ranks before ``first_unknown``, which is a count and a hash. The shards take turns in
+    numbering, so none needs to know how many words the others have.
+    """
+    (totals, asked), (least_uses, first_word) = _sum_uses(requests), first_unknown
+    uses, words = totals["uses"].to_numpy(), totals["word"].to_numpy()
+    is_known = (uses > least_uses) | (uses == least_uses) & (words < first_word)
+    symbols = np.where(is_known, _ranks(uses) * shards + requests["shard"][0].as_py() + _FIRST_WORD, _UNKNOWN)
+    return pa.table(
+        {
+            "block": requests["asked_by"],
+            "shard": requests["shard"],
+            "symbols": pack(Ragged(symbols[asked.values], asked.offsets)),
+            "known_words": np.full(requests.num_rows, is_known.sum()),
+        }
+    )
+
+
 def _contents(block: pa.RecordBatch | pa.Table) -> tuple[Ragged, np.ndarray]:
-    """The tokens of one block's documents, and which of those are examples."""
-    stream = unpack(block["tokens"]).values
+    """The tokens of one block's documents as symbols, and which of the documents are examples."""
+    ranks = _ranks(unpack(block["uses"]).values)
+    symbols = np.full(len(ranks) + 1, _BOUNDARY)
+    symbols[ranks + 1] = unpack(pa.array(block["symbols"][0].as_py() or [b""])).values
+    stream = symbols[unpack(block["tokens"]).values]
     tokens = Ragged(stream, np.concatenate([[0], np.flatnonzero(stream == _BOUNDARY) + 1]))
     return tokens, np.isin(np.arange(len(tokens.lengths)), block["examples"][0].as_py() or [])
 
@@ -148,21 +212,21 @@ class _Uses:
     @classmethod
     def of(cls, grams: np.ndarray, lengths: np.ndarray) -> _Uses:
         owners = np.repeat(np.arange(len(lengths)), lengths)
-        uses, use_of_token, own = np.unique(grams * len(lengths) + owners, return_inverse=True, return_counts=True)
-        distinct, users = np.unique(uses // len(lengths), return_counts=True)
-        gram_of_use = np.repeat(np.arange(len(distinct), dtype=np.int32), users)
-        return cls(distinct, gram_of_use[use_of_token], own.astype(np.int32)[use_of_token])
+        distinct, gram = np.unique(grams, return_inverse=True)
+        _, use_of_token, own = np.unique(gram * len(lengths) + owners, return_inverse=True, return_counts=True)
+        return cls(distinct, gram.astype(np.int32), own.astype(np.int32)[use_of_token])
 
 
 @dataclass(frozen=True)
 class _Models:
     """Numbers the n-grams, deals them to shards, and turns their counts into losses.
 
-    The pair (a, b) is ``a * symbols + b``. Single words follow as pairs with ``a = symbols``, and last comes
-    the empty n-gram, whose count is that of all tokens.
+    The ``symbols`` have numbers below ``radix``, with gaps. The pair (a, b) is ``a * radix + b``. Single words follow
+    as pairs with ``a = radix``, and last comes the empty n-gram, whose count is that of all tokens.
     """
 
     symbols: int
+    radix: int
     shards: int
     prior_weight: float
 
@@ -213,11 +277,11 @@ class _Models:
 
     @property
     def _empty_gram(self) -> int:
-        return self.symbols**2 + self.symbols
+        return self.radix**2 + self.radix
 
     def _grams(self, tokens: np.ndarray) -> np.ndarray:
         """Two rows: the pair and the single word that each token ends."""
-        return np.stack([np.roll(tokens, 1) * self.symbols + tokens, self.symbols**2 + tokens])
+        return np.stack([np.roll(tokens, 1) * self.radix + tokens, self.radix**2 + tokens])
 
     def _counted(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distinct, counts = np.unique(grams, return_counts=True)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm import varints
-from quayside.llm.cross_entropy import score_documents
+from quayside.llm.cross_entropy import _Uses, score_documents
 from quayside.llm.tasks import Ragged, offsets_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -18,9 +18,9 @@ from tests.support import rows_of
 def loss_by_hand(own: list[str], others: list[list[str]], symbols: int, weight: float, scale: float) -> float:
     words = Counter(word for tokens in others for word in tokens)
     pairs = Counter(pair for tokens in others for pair in pairwise(["<end>", *tokens]))
-    bits = 0.0
+    bits, total = 0.0, words.total()
     for before, word in pairwise(["<end>", *own]):
-        prior = (scale * words[word] + 1) / (scale * words.total() + symbols)
+        prior = (scale * words[word] + 1) / (scale * total + symbols)
         bits -= math.log2((scale * pairs[before, word] + weight * prior) / (scale * words[before] + weight))
     return bits / len(own)
 
@@ -48,6 +48,35 @@ def test_losses_equal_those_of_models_counted_by_hand(spark):
     assert rows_of(scored) == [pytest.approx(row) for row in in_order]
 
 
+def test_every_repeated_word_of_a_large_vocabulary_keeps_its_own_counts(spark):
+    chance, vocabulary = random.Random(2), [f"w{number}" for number in range(70_000)]
+    shuffled = chance.sample(vocabulary, len(vocabulary))
+    words = [vocabulary[:40_000], vocabulary[40_000:], shuffled, vocabulary[:500], ["once"], []]
+    tokens = [["<unk>" if word == "once" else word for word in each] + ["<end>"] for each in words]
+
+    target_share = len(tokens[0]) / sum(map(len, tokens))
+    expected = []
+    for number, own in enumerate(tokens):
+        target = loss_by_hand(own, tokens[:1] if number else [], 70_002, 1000.0, 1)
+        background = loss_by_hand(own, tokens[:number] + tokens[number + 1 :], 70_002, 1000.0, target_share)
+        expected.append((number, len(own), target, background, background - target))
+
+    docs = documents(spark, list(enumerate(map(" ".join, words))))
+    scored = score_documents(docs, docs.where("doc_id = 0"), block_text_bytes=100_000)
+    assert rows_of(scored) == [pytest.approx(row) for row in expected]
+
+
+def test_pairs_of_high_word_numbers_are_counted_without_overflow():
+    uses = _Uses.of(np.array([2**62, 2**62, 5, 2**62, 5]), np.array([2, 1, 1, 1]))
+    assert uses.distinct.tolist() == [5, 2**62]
+    assert (uses.gram.tolist(), uses.own.tolist()) == ([1, 1, 0, 1, 0], [2, 2, 1, 1, 1])
+
+
+def test_documents_without_any_word_are_their_end_marks(spark):
+    docs = documents(spark, [(1, None), (2, " ")])
+    assert rows_of(score_documents(docs, docs.limit(0))) == [(1, 1, 1.0, 1.0, 0.0), (2, 1, 1.0, 1.0, 0.0)]
+
+
 def test_unlabelled_documents_like_the_examples_score_above_all_others(spark):
     rows = [(n, prose(n, 200, "south" if n < 40 else "north")) for n in range(80)]
     docs = documents(spark, [*rows, *enumerate([*ODD_TEXTS, prose(1, 30_000, "east")], 100)])

@@ -21,6 +21,7 @@ from quayside.llm import (
 from quayside.llm.starter_findings import starter_findings
 from quayside.llm.starter_pages import starter_pages
 from quayside.llm.tables import read_table
+from quayside.sources.files import escape_glob
 from quayside.sources.scratch import scratch_path
 
 SHARDS = 40
@@ -34,12 +35,14 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The shard and slot of every document, in 40 shards whose row counts are at most one apart."""
+    """Write all documents to 40 shards with row counts at most one apart, read those back, and report each place."""
+    path = scratch_path(spark, "shards")
+    assigned = sharding.assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
+    sharding.write_shards(assigned, path, in_order=True)
+    stored = spark.read.schema(assigned.schema).parquet(escape_glob(path))
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    digests = read_table(spark, sf_dir, "documents").select(
-        "doc_id", (F.length(content).cast("long") + 16).alias("size"), F.crc32(content).alias("text_crc32")
-    )
-    return sharding.assign_shards(digests, SHARDS).selectExpr(
+    digests = stored.withColumns({"size": F.length(content).cast("long") + 16, "text_crc32": F.crc32(content)})
+    return digests.selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
     )
 

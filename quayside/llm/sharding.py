@@ -5,12 +5,13 @@ takes keys only up to its capacity; the others continue clockwise to the first p
 
 All keys of one arc between two points take the same way, so the overflow is settled on the arcs' row counts,
 whose number depends on the ring alone. The rows are touched only by DataFrame functions: they are counted,
-shuffled once to be ranked within their arc, and that rank gives both shard and slot.
+shuffled once to be ranked within their arc, and that rank gives both shard and slot. An arc that goes
+whole to one shard has a known place there, so the same shuffle puts it in slot order; only the rest needs another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from quayside.functions.sql_text import quoted
 from quayside.llm.constants import constant_table
-from quayside.operators.ordered import position, with_running
+from quayside.operators import ordered
 
 VIRTUAL_NODES = 128
 
@@ -28,6 +29,8 @@ MAX_RING_POINTS = 2**20
 
 RING_BITS = 62
 
+_RUN_COLUMNS = {"arc": "int", "first_rank": "long", "last_rank": "long", "shard": "int", "first_slot": "long"}
+
 
 def assign_shards(
     rows: DataFrame, shards: int, key: str = "doc_id", slack: float = 0.0, virtual_nodes: int = VIRTUAL_NODES
@@ -38,7 +41,8 @@ def assign_shards(
     are at most one apart; with more of it, fewer keys move when rows or shards are added.
 
     Every row is placed. A null key is a key like any other. Rows of one key stay together until their shard is
-    full, in the order of a hash of their content. The result does not depend on partitioning.
+    full, in the order of a hash of their content. The result does not depend on partitioning. A shard's slots
+    ascend from each partition of the result to the next.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
@@ -51,23 +55,25 @@ def assign_shards(
     on_ring = _with_arc(spark, rows.select(F.struct(*kept).alias("row"), place.alias("place")), ring)
     counts = dict(on_ring.groupBy("arc").count().collect())
 
-    run_columns = {"arc": "int", "first_rank": "long", "last_rank": "long", "shard": "int", "first_slot": "long"}
-    runs = constant_table(spark, run_columns, _settle(counts, [shard for _, shard in ring], shards, slack))
-    ranked = with_running(
-        on_ring.withColumn("tie", F.xxhash64(F.to_json("row"))),
-        ["arc"],
-        ["place", "tie"],
-        {"rank": position()},
-        group_bound=max(counts.values(), default=0),
-    )
-    placed = ranked.join(F.broadcast(runs), "arc").where("rank BETWEEN first_rank AND last_rank")
-    return placed.selectExpr("row.*", "shard", "first_slot + rank - first_rank AS slot")
+    whole, rest = _leading_whole_arcs(_settle(counts, [shard for _, shard in ring], shards, slack), counts)
+    whole_runs, other_runs = (constant_table(spark, _RUN_COLUMNS, runs) for runs in (whole, rest))
+    columns = "row.*", "shard", "first_slot + rank - first_rank AS slot"
+
+    in_place = on_ring.join(F.broadcast(whole_runs), "arc").repartitionByRange("shard", "first_slot")
+    leading = _ranked(in_place, ["shard", "first_slot"], ordered.ROWS_PER_TASK)
+    others = on_ring.join(F.broadcast(other_runs), "arc", "left_semi")
+    ranked = _ranked(others, ["arc"], max((counts[arc] for arc, *_ in rest), default=0))
+    trailing = ranked.join(F.broadcast(other_runs), "arc").where("rank BETWEEN first_rank AND last_rank")
+    return leading.selectExpr(*columns).union(trailing.selectExpr(*columns).repartitionByRange("shard", "slot"))
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one folder per shard, in slot order. A large shard is written by many tasks, as several files."""
-    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, in_order: bool = False) -> None:
+    """Write one folder per shard, in slot order. A large shard is written by many tasks, as several files.
+
+    Rows that come straight from ``assign_shards`` are ``in_order``, which saves shuffling them again.
+    """
+    ranged = assigned if in_order else assigned.repartitionByRange("shard", "slot")
+    ranged.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def ring_points(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
@@ -93,6 +99,22 @@ def _with_arc(spark: SparkSession, placed: DataFrame, ring: list[tuple[int, int]
     return in_cells.where("place > arc_after AND place <= arc_end").select("row", "place", "arc")
 
 
+def _ranked(on_ring: DataFrame, group_by: list[str], group_bound: int) -> DataFrame:
+    tied = on_ring.withColumn("tie", F.xxhash64(F.to_json("row")))
+    return ordered.with_running(tied, group_by, ["place", "tie"], {"rank": ordered.position()}, group_bound=group_bound)
+
+
+def _leading_whole_arcs(runs: Iterable[tuple], counts: dict[int, int]) -> tuple[list[tuple], list[tuple]]:
+    """Each shard's runs up to the first that is only part of an arc or too large for one task; and all others."""
+    whole, rest, interrupted = [], [], set()
+    for run in runs:
+        arc, first_rank, last_rank, shard, _ = run
+        if last_rank - first_rank + 1 < counts[arc] or counts[arc] > ordered.ROWS_PER_TASK:
+            interrupted.add(shard)
+        (rest if shard in interrupted else whole).append(run)
+    return whole, rest
+
+
 def _settle(counts: dict[int, int], owners: list[int], shards: int, slack: float) -> Iterator[tuple]:
     """Runs ``(arc, first_rank, last_rank, shard, first_slot)``: first all that fits at home, then the overflow."""
     total = sum(counts.values())

@@ -58,3 +58,19 @@ def test_the_reports_carry_checksums_of_the_real_outputs(spark, tmp_path):
         (1, 16, 0, "rows", 0, None),
         (2, 20, zlib.crc32("é b".encode()), "rows", 0, None),
     ]
+
+
+def test_the_shard_report_describes_written_shards_of_whole_documents(spark, tmp_path, monkeypatch):
+    rows = [*((n, prose(n, 30), "north") for n in range(90)), (7, "é b", "south"), (None, None, None)]
+    data, shards = write_corpus(spark, tmp_path, rows), str(tmp_path / "shards")
+    monkeypatch.setattr(queries, "scratch_path", lambda *_: shards)
+    report = rows_of(queries.document_shards(spark, data), "shard", "slot", "doc_id", "size", "text_crc32")
+
+    docs, stored = documents(spark, rows).drop("shard", "slot"), spark.read.parquet(shards)
+    assert rows_of(stored.select(docs.columns)) == rows_of(docs)
+    contents = [(place, (text or "").encode()) for *place, text in rows_of(stored, "shard", "slot", "doc_id", "text")]
+    assert report == [(*place, len(content) + 16, zlib.crc32(content)) for place, content in contents]
+
+
+def test_an_empty_corpus_has_an_empty_shard_report(spark, tmp_path):
+    assert queries.document_shards(spark, write_corpus(spark, tmp_path, [])).isEmpty()

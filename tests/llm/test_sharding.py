@@ -1,9 +1,11 @@
 from bisect import bisect_left
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.llm.sharding import assign_shards, ring_points, write_shards
+from quayside.operators import ordered
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
@@ -43,6 +45,19 @@ def test_a_crowded_key_and_odd_rows_are_spread_evenly_with_gapless_slots(spark,
     assert rows_of(spark.read.parquet(str(tmp_path / "shards" / "shard=3")), "slot") == [(n,) for n in range(12)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("rows_per_task", [40, 1000])
+def test_assigned_rows_give_files_in_slot_order_without_another_shuffle(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", rows_per_task)
+    keys, path = spark.range(900).toDF("doc_id"), tmp_path / "shards"
+    write_shards(assign_shards(keys, 3, virtual_nodes=16), str(path), in_order=True)
+    assert rows_of(spark.read.parquet(str(path)), "doc_id") == rows_of(keys)
+    assert len(list(path.glob("*/*.parquet"))) > 3
+    for shard in range(3):
+        files = sorted(path.glob(f"shard={shard}/*.parquet"))
+        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(300))
+
+
 def test_no_rows_are_fine_and_impossible_rings_are_refused(spark):
     assert assign_shards(documents(spark, []), 40).isEmpty()
     for shards in (0, 10**6):

@@ -74,6 +74,16 @@ def next_value(column: str) -> Running:
     )
 
 
+def next_known(column: str) -> Running:
+    """A column's first value that is not null in the group's later rows; null if there is none."""
+    return Running(
+        within=f"lead({column}) IGNORE NULLS OVER ({{window}})",
+        summary=f"min_by({column}, struct({{order}})) FILTER (WHERE {column} IS NOT NULL)",
+        across="lead({summary}) IGNORE NULLS OVER ({window})",
+        combined="coalesce({within}, {across})",
+    )
+
+
 def greatest_before(column: str) -> Running:
     """A column's greatest value in the group's earlier rows; null in its first."""
     return Running(

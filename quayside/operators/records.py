@@ -1,120 +1,141 @@
 """Cutting CSV text into numbered records, for files of any size.
 
 A record is the shortest well-formed run of lines. Where none starts, the line alone is a record, so a stray or
-unclosed quote costs only its own line. The text stays where it is: line counts and quote states are summarised,
-carried along each file, and joined back. Only the parts of lines and records that were cut apart are shuffled.
+unclosed quote costs only its own line. Lines stay together in blocks, whose record counts and quote states are
+summarised, carried along each file, and joined back. That join shuffles the text once, whatever its size. Only the
+parts of lines and records that were cut apart are shuffled besides.
 
-A table of *text lines* has ``file_name``, ``modified_at``, ``number`` (from 1), ``line`` and its ``line_end``.
+A table of *line blocks* has ``file_name``, ``modified_at``, ``block``, which orders the blocks of a file, and
+``text``: one or more whole lines, each with its line end.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.csv_text import FIELD, QUOTED_CONTENT
-from quayside.functions.sql_text import named
-from quayside.operators.lookup import Lookup
-from quayside.operators.ordered import greatest_before, next_value, position, running_total, with_running
+from quayside.functions.csv_text import QUOTED_CONTENT
+from quayside.functions.sql_text import bind, named
+from quayside.operators.ordered import greatest_before, next_known, running_total, with_running
 from quayside.schemas.erp import LANDED_LINES
 from quayside.sources.scratch import materialize
 
-# A line that begins a record and ends inside a quoted field; and two that begin inside such a field.
-_OPENS = rf'^(?:{FIELD},)*+"{QUOTED_CONTENT}\z'
-_STAYS = rf'^{QUOTED_CONTENT}(?:",(?:{FIELD},)*+"{QUOTED_CONTENT})?\z'
-_CLOSES = rf'^{QUOTED_CONTENT}"(?:,{FIELD})*+\z'
-
-
-def with_lines_before(parts: DataFrame, order: str) -> DataFrame:
-    """For the parts of files, each with its count of ``lines``: how many lie before it in its file."""
-    totals = with_running(parts, ["file_name"], [order], {"lines_so_far": running_total("lines")})
-    return totals.selectExpr("* EXCEPT (lines, lines_so_far)", "lines_so_far - lines AS lines_before")
-
-
-def as_text_lines(rows: DataFrame, is_ended: str = "true") -> DataFrame:
-    """Text lines from rows whose ``text`` is all that stood before a line feed, or before the end of the file."""
-    has_return = rf"{is_ended} AND endswith(text, '\r')"
-    line, line_end = f"IF({has_return}, left(text, length(text) - 1), text)", rf"IF({has_return}, '\r\n', '\n')"
-    return rows.select("file_name", "modified_at", "number", *named(line=line, line_end=line_end))
+_FIELD = rf'(?:"{QUOTED_CONTENT}"|[^",\n]*+)'
+_LATER_FIELDS = rf"(?:,{_FIELD})*+\r?\n"
+# A line without quotes, a well-formed run of lines, or else one line.
+_RECORD = rf'[^"\n]*+\n|{_FIELD}{_LATER_FIELDS}|[^\n]*+\n'
+# Text that begins inside a quoted field and brings its record to a well-formed end.
+_CLOSES = rf'^{QUOTED_CONTENT}"{_LATER_FIELDS}'
 
 
 def lines_of_pieces(pieces: DataFrame) -> DataFrame:
-    """The text lines of files that are given as pieces ``(file_name, piece_no, modified_at, content)``.
+    """The line blocks of files that are given as pieces ``(file_name, piece_no, modified_at, content)``.
 
-    A piece may end anywhere. One leading byte order mark is dropped, and a final line end starts no line.
+    A piece may end anywhere. The lines between its first and last line feed are one block, and so is each line that
+    is put together from the ends of pieces. One leading byte order mark is dropped, and a final line end starts no
+    line.
     """
-    line_feeds = r"octet_length(content) - octet_length(replace(content, '\n', ''))"
-    counts = materialize(pieces.select("file_name", "piece_no", *named(lines=line_feeds)))
-    before = Lookup(with_lines_before(counts, "piece_no"), ["file_name", "piece_no"])
-    placed = before.join(pieces, "inner", spread_by=["piece_no"]).select("*", *named(last=line_feeds))
-    fragments = placed.selectExpr("* EXCEPT (content)", r"posexplode(split(content, '\n')) AS (place, text)").select(
-        "*", *named(number="lines_before + place + 1", is_ended="place < last")
+    head, tail = r"left(content, instr(content, '\n'))", r"substring_index(content, '\n', -1)"
+    with_ends = pieces.select("*", *named(head=head, tail=tail, lines=_line_feeds("content")))
+    between = "substr(content, length(head) + 1, length(content) - length(head) - length(tail))"
+    inner = with_ends.where(r"locate('\n', content, length(head) + 1) > 0").select("*", *named(side="1", text=between))
+    columns = "file_name", "modified_at", "struct(piece_no, side) AS block", "text"
+    rejoined = _rejoined_lines(materialize(with_ends.drop("content")))
+    return inner.selectExpr(*columns).union(materialize(rejoined.selectExpr(*columns)))
+
+
+def _rejoined_lines(ends: DataFrame) -> DataFrame:
+    """The lines that the ``head`` and ``tail`` of pieces make up, each before or after the inner lines of a piece."""
+    counts = ends.select("file_name", "piece_no", "lines")
+    totals = with_running(counts, ["file_name"], ["piece_no"], {"lines_so_far": running_total("lines")})
+    fragments = ends.join(totals.drop("lines").hint("shuffle_hash"), ["file_name", "piece_no"]).selectExpr(
+        "* EXCEPT (head, tail)", "stack(2, lines_so_far - lines, head, lines_so_far, tail) AS (lines_before, text)"
     )
-
-    is_whole = "place > 0 AND is_ended"
-    joined = "array_join(sort_array(collect_list(struct(piece_no, text))).text, '')"
-    rejoined = (
-        fragments.where(f"NOT ({is_whole})")
-        .groupBy("file_name", "number")
-        .agg(*named(modified_at="max(modified_at)", is_ended="bool_or(is_ended)", joined=joined))
-        .select("*", *named(text=r"IF(number = 1, regexp_replace(joined, '^\ufeff', ''), joined)"))
-        .where("is_ended OR text != ''")
+    lines = fragments.groupBy("file_name", "lines_before").agg(
+        *named(piece_no="max(piece_no)", modified_at="max(modified_at)", joined=_joined("text", "piece_no"))
     )
-    return materialize(as_text_lines(fragments.where(is_whole)).union(as_text_lines(rejoined, "is_ended")))
-
-
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Stored text lines as landed lines: one row per record, numbered from 1 within its file."""
-    # Lines are summarised in blocks of 64, with one bit for each.
-    in_blocks = lines.select("*", *named(block="number DIV 64", bit="int(number % 64)"))
-    blocks = in_blocks.select("file_name", "block")
-    marks = _block_marks(_quoted_runs(lines)).unionByName(blocks, allowMissingColumns=True)
-    bitmaps = marks.groupBy("file_name", "block").agg(
-        *named(in_run="coalesce(bit_or(in_run), 0L)", continues="coalesce(bit_or(continues), 0L)")
+    is_ended = r"endswith(line, '\n')"
+    # An unended last line gets CRLF, so that a carriage return at its end stays part of it.
+    return (
+        lines.select("*", *named(line=r"IF(lines_before = 0, regexp_replace(joined, '^\ufeff', ''), joined)"))
+        .where("line != ''")
+        .select("*", *named(side=f"IF({is_ended}, 0, 2)", text=rf"IF({is_ended}, line, line || '\r\n')"))
     )
-    summaries = with_lines_before(materialize(bitmaps.select("*", *named(lines="bit_count(continues)"))), "block")
 
-    line_no = "number - lines_before - bit_count(shiftleft(continues, 63 - bit))"
-    placed = Lookup(summaries, ["file_name", "block"]).join(in_blocks, "inner", spread_by=["number"])
-    numbered = placed.select("*", *named(line_no=line_no, is_alone="getbit(in_run, bit) = 0"))
-    parts = "sort_array(collect_list(struct(number, line, line_end)))"
-    text = "array_join(transform(parts, (part, i) -> part.line || IF(i + 1 < size(parts), part.line_end, '')), '')"
+
+def records_of_lines(blocks: DataFrame) -> DataFrame:
+    """Line blocks, which are read twice, as landed lines: one row per record, numbered from 1 within its file."""
+    # A hash join spares the text a sort, and both branches below read the same shuffled blocks.
+    placed = blocks.join(materialize(_block_states(blocks)).hint("shuffle_hash"), ["file_name", "block"])
     joined = (
-        numbered.where("NOT is_alone")
+        _record_parts(placed.where("starts_inside OR ends_inside"))
+        .where("NOT is_whole")
         .groupBy("file_name", "line_no")
-        .agg(*named(modified_at="max(modified_at)", parts=parts))
-        .select("*", *named(line=text))
+        .agg(*named(modified_at="max(modified_at)", line=_joined("line", "block")))
     )
-    return numbered.where("is_alone").select(*LANDED_LINES).union(joined.select(*LANDED_LINES))
+    return _record_parts(placed).where("is_whole").select(*LANDED_LINES).union(joined.select(*LANDED_LINES))
 
 
-def _quoted_runs(lines: DataFrame) -> DataFrame:
-    """``first`` and ``last`` line of each record that spans several.
+def _block_summaries(blocks: DataFrame) -> DataFrame:
+    """How each block reads from the start of a record (``fresh``) and from inside a quoted field (``resumed``).
 
-    A run leads from an opening line to the next one that does not stay inside the quotes, if that one closes
-    them. A line may both close and open; of such chained runs, every second one is a record.
+    A reading has the number of records ``ended`` and the ``open_lines`` after them, which end inside quotes.
+    ``closes`` says whether a record that reaches into the block ends well, and is null if it passes right through.
     """
-    turns = lines.where(f"contains(line, '\"') AND NOT line RLIKE r'{_STAYS}'").select(
-        "file_name", "number", *named(opens=f"line RLIKE r'{_OPENS}'", ending=f"IF(line RLIKE r'{_CLOSES}', number, 0)")
+    open_lines = f"{_line_feeds('element_at(records, -1)')} - 1"
+    reading = f"named_struct('ended', size(records) - 1, 'open_lines', {open_lines})"
+    fresh, resumed = (bind(_cut(starts_inside, "true"), "records", reading) for starts_inside in ("false", "true"))
+    closes = f"IF(resumed.ended > 0, text RLIKE r'{_CLOSES}', NULL)"
+    readings = blocks.select("*", *named(fresh=fresh, resumed=resumed))
+    return readings.select("file_name", "block", "fresh", "resumed", *named(closes=closes))
+
+
+def _block_states(blocks: DataFrame) -> DataFrame:
+    """Whether each block starts and ends inside a record, and how many ``records`` end in it and before it.
+
+    A block either ends in the same quote state however it starts, and so settles the state, or keeps or flips it.
+    A quote is therefore open after an odd number of flips, counted from the last block that settled the state.
+    """
+    opens = "(fresh.open_lines > 0)"
+    summaries = materialize(_block_summaries(blocks)).select(
+        "*", *named(flips=f"int({opens})", settles=f"closes <=> false OR {opens} = (resumed.open_lines > 0)")
     )
-    followed = with_running(materialize(turns), ["file_name"], ["number"], {"last": next_value("ending")})
-    runs = materialize(followed.where("opens AND last > 0").selectExpr("file_name", "number AS first", "last"))
-    heads_chain = "NOT first <=> last_before"
-    chained = with_running(
-        runs,
+    is_open = "(flips_so_far - flips - coalesce(flips_settled, 0)) % 2 = 1"
+    starts_inside = f"{is_open} AND coalesce(closes, next_closes, false)"
+    reading = f"IF({starts_inside}, resumed, fresh)"
+    ends_inside = f"{reading}.open_lines > 0 AND next_closes <=> true"
+    # After a quote that is never closed well, each line is a record of its own.
+    records = f"{reading}.ended + IF({ends_inside}, 0, {reading}.open_lines)"
+    carried = with_running(
+        summaries,
         ["file_name"],
-        ["first"],
-        {"place": position(), "last_before": greatest_before("last")},
-        {"chain_head": greatest_before(f"IF({heads_chain}, place, NULL)")},
+        ["block"],
+        {"flips_so_far": running_total("flips"), "next_closes": next_known("closes")},
+        {"flips_settled": greatest_before("IF(settles, flips_so_far - flips, NULL)")},
+        {"records_so_far": running_total(records)},
     )
-    return chained.where(f"{heads_chain} OR (place - chain_head) % 2 = 0")
+    states = named(starts_inside=starts_inside, ends_inside=ends_inside, records=records)
+    return carried.select("file_name", "block", *states, *named(records_before=f"records_so_far - ({records})"))
+
+
+def _record_parts(placed: DataFrame) -> DataFrame:
+    """What each block holds of each record, as landed lines that say whether the record ``is_whole``."""
+    parts = placed.selectExpr("* EXCEPT (text)", f"posexplode({_cut('starts_inside', 'ends_inside')}) AS (place, part)")
+    is_resumed, goes_on = "starts_inside AND place = 0", "place = records"
+    before, after = f"int({is_resumed})", rf"IF({goes_on} OR endswith(part, '\r\n'), 2, 1)"
+    line = f"substr(part, {before} + 1, length(part) - {before} - {after})"
+    is_whole = f"NOT ({is_resumed} OR {goes_on})"
+    return parts.select("*", *named(line_no="records_before + place + 1", line=line, is_whole=is_whole))
+
+
+def _cut(starts_inside: str, ends_inside: str) -> str:
+    """The records of a block with their line ends. A quote stands in for what lies before or after the block."""
+    text = rf"""concat(IF({starts_inside}, '"', ''), text, IF({ends_inside}, '"\n', ''))"""
+    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
 
 
-def _block_marks(runs: DataFrame) -> DataFrame:
-    """For each block that a run touches: the bits of the run's lines, and of those after its first."""
+def _line_feeds(text: str) -> str:
+    return rf"octet_length({text}) - octet_length(replace({text}, '\n', ''))"
 
-    def bits(first: str) -> str:
-        low, high = f"int(greatest({first} - block * 64, 0))", "int(least(last - block * 64, 63))"
-        return f"IF({low} > 63, 0L, shiftleft(-1L, {low}) & shiftrightunsigned(-1L, 63 - {high}))"
 
-    blocks = runs.select("*", *named(block="explode(sequence(first DIV 64, last DIV 64))"))
-    return blocks.select("file_name", "block", *named(in_run=bits("first"), continues=bits("first + 1")))
+def _joined(text: str, order: str) -> str:
+    return f"array_join(sort_array(collect_list(struct({order}, {text}))).{text}, '')"

@@ -2,37 +2,61 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.sql_text import named
-from quayside.operators.lookup import Lookup
-from quayside.operators.records import as_text_lines, records_of_lines, with_lines_before
+from quayside.operators.records import records_of_lines
 from quayside.schemas.control import TASK_LOGS
+from quayside.schemas.erp import LANDED_LINES
 from quayside.sources.files import Files, escape_glob
 from quayside.sources.scratch import materialize
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_BYTES = 2**14
+
 
 def read_landed_files(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per CSV record of the files at or below the paths, numbered within its file and still unparsed.
 
     Spark's CSV reader gives a file with quoted line breaks to a single task and cannot number its records.
-    Here files are split like any text and stored once, and the splits' line counts give the line numbers.
+    Here files are split like any text and stored once, as blocks of the lines that each split holds.
     File names must be unique across subfolders.
     """
     split = spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True).select(
         *named(
-            text="value",
+            text=r"CAST(value || '\n' AS BINARY)",
             file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
             modified_at="CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)",
             split_start="_metadata.file_block_start",
             place="monotonically_increasing_id()",
         )
     )
-    text = materialize(split)
-    splits = text.groupBy("file_name", "split_start").agg(*named(lines="count(*)", first_place="min(place)"))
-    before = Lookup(with_lines_before(materialize(splits), "split_start"), ["file_name", "split_start"])
-    placed = before.join(text, "inner", spread_by=["place"])
-    return records_of_lines(as_text_lines(placed.select("*", *named(number="lines_before + place - first_place + 1"))))
+    # With one character for each byte, text that is not valid UTF-8 passes through unchanged.
+    blocks = materialize(split.mapInArrow(_join_lines, split.schema)).select(
+        "file_name", "modified_at", *named(block="struct(split_start, place)", text="decode(text, 'ISO-8859-1')")
+    )
+    line = "CAST(encode(line, 'ISO-8859-1') AS STRING) AS line"
+    return records_of_lines(blocks).selectExpr("* EXCEPT (line)", line).select(*LANDED_LINES)
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the neighbouring lines of each split into rows of about ``BLOCK_BYTES``, which takes no shuffle."""
+    for lines in batches:
+        text = lines["text"]
+        stretch = np.cumsum(pc.binary_length(text), dtype=np.int64) // BLOCK_BYTES
+        keys = np.stack([lines["file_name"].dictionary_encode().indices, lines["split_start"], stretch])
+        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        joined = pc.binary_join(pa.ListArray.from_arrays([*starts, len(text)], text), pa.scalar(b"", text.type))
+        yield lines.take(starts).set_column(0, "text", joined)
 
 
 def attach_logs(attempts: DataFrame, folder: str) -> DataFrame:

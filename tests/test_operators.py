@@ -12,7 +12,15 @@ from quayside.operators.intervals import uncovered_spans
 from quayside.operators.latest import keep_latest
 from quayside.operators.lookup import HotKeys, Lookup, broadcast_limit
 from quayside.operators.merge import changed_flags, flag_deleted, new_rows, upsert
-from quayside.operators.ordered import greatest_before, next_value, number_rows, position, running_total, with_running
+from quayside.operators.ordered import (
+    greatest_before,
+    next_known,
+    next_value,
+    number_rows,
+    position,
+    running_total,
+    with_running,
+)
 from quayside.schemas.columns import declare
 from tests.support import frame, rows_of
 
@@ -61,6 +69,17 @@ def test_running_values_match_a_loop_over_each_group(spark):
     assert rows_of(result) == expected
 
 
+@pytest.mark.usefixtures("any_size")
+def test_the_next_known_value_is_found_beyond_any_run_of_nulls(spark):
+    known = {3: 30, 4: 40, 90: 900}
+    rows = [("a", n, known.get(n)) for n in range(100)] + [("b", 0, 1), ("c", 0, None), ("c", 1, None)]
+    given = frame(spark, "name string, n int, value int", rows)
+    assert rows_of(with_running(given, ["name"], ["n"], {"following": next_known("value")})) == [
+        (name, n, value, next((known[later] for later in known if name == "a" and later > n), None))
+        for name, n, value in rows
+    ]
+
+
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("count", [0, 1, 300])
 def test_rows_are_numbered_without_gaps_whatever_the_keys(spark, count):

@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter on large data and that no result would reveal."""
 
+import random
 import re
 
 import pytest
@@ -9,8 +10,10 @@ from quayside.jobs import JOBS
 from quayside.plans.crm.pages import page_records
 from quayside.plans.erp.landing import parse_lines, valid_rows
 from quayside.schemas.erp import AGING_LINES
+from quayside.sources import scratch
 from quayside.sources.inputs import read_input
-from tests.support import sample_dir
+from tests.builders import pieces
+from tests.support import sample_dir, write_inputs
 
 
 @pytest.fixture
@@ -84,6 +87,31 @@ def test_the_daily_flow_compares_all_keys_once_and_merges_with_one_wide_shuffle(
     assert len(steps(plans, "Exchange", "attribute15")) == 2
 
 
+def shuffled_bytes(plan) -> int:
+    """The size of the rows that an executed plan has shuffled, before compression."""
+    kind, children = plan.nodeName(), plan.children()
+    if kind == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if kind == "Exchange" else 0
+    return own + sum(shuffled_bytes(children.apply(place)) for place in range(children.size()))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_cutting_large_files_shuffles_their_text_once_and_stores_no_copy(spark, tmp_path, monkeypatch):
+    chance = random.Random(3)
+    records = [f'{number},"{chance.randbytes(12).hex()}\n{chance.randbytes(12).hex()}"' for number in range(10_000)]
+    text = "\n".join(records)
+    data = write_inputs(tmp_path / "data", raw_files=pieces("T_UCM1.csv", text, 16_000))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+
+    result = JOBS["raw_file_records"](spark, data)
+    assert sorted((row.line_no, row.line) for row in result.collect()) == list(enumerate(records, 1))
+    assert 0 < shuffled_bytes(result._jdf.queryExecution().executedPlan()) < 1.2 * len(text)
+    assert 0 < sum(file.stat().st_size for file in (tmp_path / "scratch").rglob("*.parquet")) < 0.3 * len(text)
+
+
 def test_repeated_keys_are_thinned_out_before_the_shuffle_and_unused_columns_are_not_read(spark, data, plan_of):
     plan = plan_of(JOBS["organization_deal_totals"](spark, data))
     assert "row_number(), 1, Partial" in plan

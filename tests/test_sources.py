@@ -105,6 +105,36 @@ def test_every_short_file_in_pieces_is_cut_like_by_hand(spark):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_quotes_are_followed_through_pieces_of_many_lines_and_across_tasks(spark):
+    chance = random.Random(11)
+    # The stray and unclosed quotes are damage made up for the test.
+    alphabets = 'é,""\n\n\r', 'a😀,"' + "\n" * 12, ['"\n', '","\n', ',"\r\n', "a\n"]
+    texts = ["".join(chance.choices(alphabet, k=200)) for alphabet in alphabets for _ in range(20)]
+    texts += ['h\n"' + "long\n" * 150 + end for end in ('"', '"\r', 'x"x\n"a\nb"\n', "")]
+    arrived = [
+        piece
+        for number, text in enumerate(texts)
+        for size in (7, 30, 90)
+        for piece in pieces(f"{number:02} {size:02}", "\ufeff" * (number % 2) + text, size)
+    ]
+    chance.shuffle(arrived)
+    records = records_of_lines(lines_of_pieces(frame(spark, RAW_FILES, arrived)))
+    assert rows_of(records, "file_name", "line_no", "line") == [
+        (f"{number:02} {size:02}", *record)
+        for number, expected in enumerate(map(records_by_hand, texts))
+        for size in (7, 30, 90)
+        for record in enumerate(expected, 1)
+    ]
+
+
+def test_landed_records_keep_their_bytes_in_any_encoding(spark, tmp_path):
+    # The bytes that are not UTF-8 are damage made up for the test.
+    records = [b"ID,TEXT", '1,"Å\n😀\u2028"'.encode(), b'2,"caf\xe9\n\xff\x85"', b"3,\xf0"]
+    (tmp_path / "T_UCM1.csv").write_bytes(b"\n".join(records))
+    assert rows_of(read_landed_files(spark, str(tmp_path)), "line_no", "binary(line)") == list(enumerate(records, 1))
+
+
 def test_attempts_get_the_text_and_time_of_their_log_files(spark, tmp_path):
     log = tmp_path / "flow a" / "1.log"
     log.parent.mkdir()
